@@ -1,0 +1,192 @@
+"""Scaling proposals behind guardrails: gather evidence, let an agent propose, then check every proposal.
+
+The agent is any function from the evidence to the same rows with ``proposed_action`` and ``proposed_gpus``,
+be it rules, a trained model or a text model. It is not trusted: only ``apply_guardrails`` decides what may
+happen without a person. Nothing here touches a deployment.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
+from fleetmeter.functions.clock import HOUR_MS, hour_start
+from fleetmeter.functions.numeric import share
+from fleetmeter.functions.serving import HOURS_PER_MONTH
+from fleetmeter.models.seasonal import score_windows
+from fleetmeter.operators import rules
+from fleetmeter.operators.selection import owners
+from fleetmeter.operators.windows import efficiency_windows
+from fleetmeter.schema import UNKNOWN_GPU
+
+HOLD = "hold"
+RAISE_BATCHING = "raise_batching"
+SCALE_OUT = "scale_out"
+SCALE_DOWN = "scale_down"
+SCALE_TO_ZERO = "scale_to_zero"
+
+Agent = Callable[[DataFrame], DataFrame]
+
+_REVIEW_KEY = ["deployment_id", "hour_start"]
+
+
+@dataclass(frozen=True)
+class Guardrails:
+    """The limits within which a proposal needs no person.
+
+    Attributes:
+        min_windows: Windows of evidence that an hour must have before anything is changed.
+        max_queued_share: No GPU is taken away if a larger share of polls found requests waiting.
+        max_step_share: One step changes the GPUs by at most this share of them, though by one at least.
+        max_added_usd_per_mo: A step that adds more rent than this needs approval.
+    """
+
+    min_windows: int = 36
+    max_queued_share: float = 0.05
+    max_step_share: float = 0.5
+    max_added_usd_per_mo: float = 1_000.0
+
+
+@dataclass(frozen=True)
+class RuleAgent:
+    """The default agent. It sizes a deployment for a target load when alerts or forecasts point the same way."""
+
+    target_util: float = 70.0
+    unused_share: float = 0.9
+    wasteful_share: float = 0.5
+    backlog_share: float = 0.1
+
+    def __call__(self, evidence: DataFrame) -> DataFrame:
+        gpus, saturation = F.col("gpus"), F.col("saturation_alerts")
+        needed = F.greatest(F.ceil(gpus * F.col("avg_gpu_util") / self.target_util), F.lit(1))
+        unused = (F.col("idle_share") >= self.unused_share) & F.col("ends_at_risk")
+        strained = (F.col("queued_share") >= self.backlog_share) & ((saturation > 0) | (needed > gpus))
+        slack = (needed < gpus) & (F.col("idle_alerts") + F.col("risk_windows") > saturation)
+
+        def propose(action: str, count: Column) -> Column:
+            return F.struct(F.lit(action).alias("action"), count.cast("bigint").alias("gpus"))
+
+        proposal = (
+            F.when(unused, propose(SCALE_TO_ZERO, F.lit(0)))
+            .when(F.col("waste_share") >= self.wasteful_share, propose(RAISE_BATCHING, gpus))
+            .when(strained, propose(SCALE_OUT, F.greatest(needed, gpus + 1)))
+            .when(slack, propose(SCALE_DOWN, needed))
+            .otherwise(propose(HOLD, gpus))
+        )
+        return evidence.withColumns({"proposed_action": proposal["action"], "proposed_gpus": proposal["gpus"]})
+
+
+DEFAULT_GUARDRAILS = Guardrails()
+DEFAULT_AGENT = RuleAgent()
+
+
+def _signals(telemetry: DataFrame, policy: Policy, model: SeasonalModel) -> DataFrame:
+    flag = rules.efficiency_flag()
+    at_risk = F.coalesce(rules.next_forecast()["forecast_value"] < policy.risk_util, F.lit(False))
+    return (
+        score_windows(efficiency_windows(telemetry, policy), model)
+        .groupBy("deployment_id", hour_start(F.unix_millis("window_start")))
+        .agg(
+            F.count("*").alias("windows"),
+            F.avg("avg_gpu_util").alias("avg_gpu_util"),
+            share(rules.is_idle(policy)).alias("idle_share"),
+            share(rules.is_wasteful(policy)).alias("waste_share"),
+            F.count_if(flag == rules.IDLE_WASTE).alias("idle_alerts"),
+            F.count_if(flag == rules.SATURATION).alias("saturation_alerts"),
+            F.count_if(at_risk).alias("risk_windows"),
+            F.max_by(at_risk, "window_start").alias("ends_at_risk"),
+        )
+    )
+
+
+def _allocation(telemetry: DataFrame, devices: DataFrame) -> DataFrame:
+    named = F.when(F.col("gpu_uuid") != UNKNOWN_GPU, F.col("gpu_uuid"))
+    return (
+        telemetry.groupBy("deployment_id", hour_start("ts"), "gpu_uuid", "gpu_model")
+        .agg(F.count("*").alias("polls"), F.count_if(F.col("num_requests_waiting") > 0).alias("queued"))
+        .join(devices, "gpu_model", "left")
+        .groupBy(*_REVIEW_KEY)
+        .agg(
+            F.greatest(F.count_distinct(named), F.lit(1)).alias("gpus"),
+            (F.sum("queued") / F.sum("polls")).alias("queued_share"),
+            F.when(F.every(F.col("hourly_usd").isNotNull()), F.avg("hourly_usd")).alias("gpu_hourly_usd"),
+        )
+    )
+
+
+def gather_evidence(
+    telemetry: DataFrame,
+    watchlist: DataFrame,
+    devices: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    model: SeasonalModel = DEFAULT_MODEL,
+) -> DataFrame:
+    """Per deployment and UTC hour: its load, alerts and capacity risk, with its GPUs, queue, rent and owner.
+
+    Of several owning teams the first in alphabetical order is named.
+    """
+    contacts = owners(watchlist).groupBy("deployment_id").agg(F.min("owner_team").alias("owner_team"))
+    evidence = _signals(telemetry, policy, model).join(_allocation(telemetry, devices), _REVIEW_KEY)
+    return evidence.join(contacts, "deployment_id", "left")
+
+
+def _reasons(**conditions: Column) -> Column:
+    return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def apply_guardrails(proposals: DataFrame, guardrails: Guardrails = DEFAULT_GUARDRAILS) -> DataFrame:
+    """Add the ``decision`` on each proposal, its ``reasons``, the ``target_gpus`` and the change in rent.
+
+    The decision is ``no_action``, ``blocked``, ``needs_approval`` or ``approved``. A step that is too large is
+    cut down to the limit, except a full stop, which always needs approval.
+    """
+    action, gpus, wanted = F.col("proposed_action"), F.col("gpus"), F.col("proposed_gpus")
+    direction = F.signum(wanted - gpus)
+    coherent = (
+        F.when(action.isin(HOLD, RAISE_BATCHING), wanted == gpus)
+        .when(action == SCALE_OUT, wanted > gpus)
+        .when(action == SCALE_DOWN, wanted.between(1, gpus - 1))
+        .when(action == SCALE_TO_ZERO, wanted == 0)
+    )
+    hours = Window.partitionBy("deployment_id").orderBy(F.unix_millis("hour_start"))
+    objections = _reasons(
+        invalid_proposal=~coherent.eqNullSafe(True),
+        too_little_evidence=(action != HOLD) & (F.col("windows") < guardrails.min_windows),
+        requests_queued=(direction < 0) & (F.col("queued_share") > guardrails.max_queued_share),
+        reverses_last_hour=direction * F.max(direction).over(hours.rangeBetween(-HOUR_MS, -HOUR_MS)) < 0,
+    )
+
+    blocked, added_usd = F.col("objections") != "", F.col("rent_change_usd_per_mo")
+    step = F.greatest(F.floor(gpus * guardrails.max_step_share), F.lit(1))
+    limited = F.least(F.greatest(wanted, gpus - step), gpus + step)
+    target = F.when(blocked, gpus).when(action == SCALE_TO_ZERO, 0).otherwise(limited)
+    change = F.col("target_gpus") - gpus
+    rent_change = F.when(change == 0, 0.0).otherwise(change * F.col("gpu_hourly_usd") * HOURS_PER_MONTH)
+    concerns = _reasons(
+        stops_service=action == SCALE_TO_ZERO,
+        no_owner=(action != HOLD) & F.col("owner_team").isNull(),
+        unknown_price=added_usd.isNull(),
+        over_budget=added_usd > guardrails.max_added_usd_per_mo,
+    )
+    decision = (
+        F.when(blocked, "blocked")
+        .when(action == HOLD, "no_action")
+        .when(concerns != "", "needs_approval")
+        .otherwise("approved")
+    )
+    return (
+        proposals.withColumn("objections", objections)
+        .withColumn("target_gpus", target)
+        .withColumn("rent_change_usd_per_mo", rent_change)
+        .withColumns({"decision": decision, "reasons": F.when(blocked, F.col("objections")).otherwise(concerns)})
+        .drop("objections")
+    )
+
+
+def review_deployments(
+    evidence: DataFrame, agent: Agent = DEFAULT_AGENT, guardrails: Guardrails = DEFAULT_GUARDRAILS
+) -> DataFrame:
+    """The evidence with the agent's proposal and the guardrails' decision on it."""
+    return apply_guardrails(agent(evidence), guardrails)
