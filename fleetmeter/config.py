@@ -11,6 +11,8 @@ class Policy:
     Attributes:
         window_ms: Length of the tumbling, epoch-aligned windows.
         lateness_ms: How far event time may pass a window's end before the window closes.
+        max_clock_lead_ms: If set, continuous jobs keep rows out of their windows whose poll time lies further
+            in the future than this. One such row would otherwise make all others late.
         idle_util: A window is idle strictly below this mean utilisation.
         risk_util: A forecast strictly below this utilisation is a capacity risk.
         busy_util: A window looks busy from this mean utilisation on.
@@ -23,6 +25,7 @@ class Policy:
 
     window_ms: int = 15_000
     lateness_ms: int = 5_000
+    max_clock_lead_ms: int | None = None
     idle_util: float = 25.0
     risk_util: float = 20.0
     busy_util: float = 90.0

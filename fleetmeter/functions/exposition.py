@@ -42,8 +42,9 @@ def samples_of(body: ColumnOrName) -> Column:
 
     Blank lines, remarks and lines without a well-formed value are skipped. A null body has no samples.
     """
-    text = F.replace(F.replace(body, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    # Splitting at one plain character is several times faster than at a pattern, and most bodies have no CR.
+    body = F.coalesce(body, F.lit(""))
+    lines = F.split(F.when(body.contains("\r"), F.regexp_replace(body, "\r\n?", "\n")).otherwise(body), "\n")
 
     # One match per line rewrites a sample as its three parts, set apart by the one character no line holds.
     def cut(line: Column, index: Column) -> Column:
@@ -62,7 +63,12 @@ def samples_of(body: ColumnOrName) -> Column:
     return F.transform(matched, to_sample)
 
 
-def _label_pairs(label_text: ColumnOrName) -> Column:
+def label_pairs(label_text: ColumnOrName) -> Column:
+    """A sample's labels in text order, as ``array<struct<label_name, label_value>>``.
+
+    Commas within quotes do not split, and pieces without an equals sign are dropped.
+    """
+
     def to_pair(piece: Column) -> Column:
         value = _trim(F.substr(piece, F.instr(piece, "=") + 1))
         return F.struct(
@@ -74,28 +80,24 @@ def _label_pairs(label_text: ColumnOrName) -> Column:
     return F.transform(F.filter(pieces, lambda piece: piece.contains("=")), to_pair)
 
 
-def labels_of(label_text: ColumnOrName) -> Column:
-    """A sample's labels as a map. Commas within quotes do not split; the last of a repeated name wins."""
-
-    def to_map(newest_first: Column) -> Column:
-        def wins(pair: Column, index: Column) -> Column:
-            return F.array_position(newest_first["label_name"], pair["label_name"]) == index + 1
+def distinct_labels(pairs: Column) -> Column:
+    """The ``label_pairs`` that count: of a repeated name, the last."""
+    names = pairs["label_name"]
 
-        return F.map_from_entries(F.reverse(F.filter(newest_first, wins)))
+    def is_last(pair: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(pairs)), pair["label_name"])
 
-    # The one-element array binds the pairs to a variable, so that the text is split only once.
-    return F.transform(F.array(F.reverse(_label_pairs(label_text))), to_map)[0]
+    return F.when(F.size(F.array_distinct(names)) == F.size(pairs), pairs).otherwise(F.filter(pairs, is_last))
 
 
-def label_value(label_text: ColumnOrName, name: str) -> Column:
-    """The value of one label, null if the sample lacks it."""
-    named = F.filter(_label_pairs(label_text), lambda pair: pair["label_name"] == name)
-    return F.try_element_at(named, F.lit(-1))["label_value"]
+def label_value(pairs: Column, name: str) -> Column:
+    """The value of one label among ``label_pairs``, null if it is absent."""
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["label_name"] == name), F.lit(-1))["label_value"]
 
 
-def device_id(label_text: ColumnOrName) -> Column:
-    """The GPU that a sample names: its non-empty ``UUID`` label, else its non-empty ``uuid`` label."""
-    ids = F.array(label_value(label_text, "UUID"), label_value(label_text, "uuid"))
+def device_id(pairs: Column) -> Column:
+    """The GPU that ``label_pairs`` name: a non-empty ``UUID``, else a non-empty ``uuid``."""
+    ids = F.array(label_value(pairs, "UUID"), label_value(pairs, "uuid"))
     return F.get(F.filter(ids, lambda value: value != ""), 0)
 
 
@@ -108,7 +110,7 @@ def device_ids(samples: Column) -> Column:
 
     # All of a GPU's samples tend to share one label text, which is then split only once.
     label_texts = F.array_distinct(F.sort_array(F.transform(samples, place))["label_text"])
-    return F.array_distinct(F.array_compact(F.transform(label_texts, device_id)))
+    return F.array_distinct(F.array_compact(F.transform(F.transform(label_texts, label_pairs), device_id)))
 
 
 def _values(samples: Column, metric: Column | str) -> Column:

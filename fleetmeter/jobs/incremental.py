@@ -2,14 +2,15 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
-from fleetmeter.functions.clock import HOUR_MS
+from fleetmeter.functions.clock import HOUR_MS, floor_ms
 from fleetmeter.operators import windows
+from fleetmeter.operators.selection import arrived_between
 from fleetmeter.sources.folders import exists, subfolder, touch
-from fleetmeter.sources.journal import DELIVERY, HOUR, HourlyTable, Journal, epoch_hour
+from fleetmeter.sources.journal import DELIVERY, PERIOD, Journal, PeriodTable, with_period
 
 REVISED_WINDOW_SCHEMA = f"{windows.WINDOW_SCHEMA}, revision bigint, last_delivery bigint"
 
@@ -20,29 +21,31 @@ class WindowStore:
     A delivery is reduced to mergeable summaries per GPU and window, so earlier telemetry is never read again.
     """
 
-    def __init__(self, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        self.table = HourlyTable(subfolder(folder, "windows"), REVISED_WINDOW_SCHEMA)
+    def __init__(self, folder: str, policy: Policy = DEFAULT_POLICY, period_ms: int = HOUR_MS) -> None:
+        self.table = PeriodTable(subfolder(folder, "windows"), REVISED_WINDOW_SCHEMA)
         self._partials = Journal(subfolder(folder, "partials"), windows.PARTIAL_SCHEMA)
         self._policy = policy
+        self._period_ms = period_ms
 
     def apply(self, telemetry: DataFrame, delivery: int) -> Collection[int]:
-        """Merge a delivery into the hours it touches, and tell which those are. Repeating it changes nothing."""
+        """Merge a delivery into the periods it touches, and return those. Repeating it changes nothing."""
         rows = windows.measurable(telemetry)
         partials = windows.gpu_partials(rows, "deployment_id", windows.window_start(self._policy))
-        hours = self._partials.record(partials.withColumn(HOUR, epoch_hour(F.unix_millis("window_start"))), delivery)
-        if hours:
-            self.table.replace_hours(_merge(self._partials.read_hours(telemetry.sparkSession, hours)), hours)
-        return hours
+        entries = with_period(partials, F.unix_millis("window_start"), self._period_ms)
+        periods = self._partials.record(entries, delivery)
+        if periods:
+            self.table.replace(_merge(self._partials.read_periods(telemetry.sparkSession, periods)))
+        return periods
 
 
 def _merge(partials: DataFrame) -> DataFrame:
-    key = [HOUR, *windows.WINDOW_KEY]
-    per_gpu = windows.merge_partials(
-        partials.repartition(*windows.WINDOW_KEY), *key, also=[F.collect_set(DELIVERY).alias("deliveries")]
-    )
-    deliveries = F.array_distinct(F.flatten(F.collect_set("deliveries")))
-    history = [F.size(deliveries).cast("bigint").alias("revision"), F.array_max(deliveries).alias("last_delivery")]
-    return windows.roll_up(per_gpu, *key, also=history).drop("gpus", "avg_running", "energy_joules_win")
+    # Numbering a window's deliveries takes the only exchange; both aggregations then run where the rows are.
+    key = [*windows.WINDOW_KEY, PERIOD]
+    revision = F.dense_rank().over(Window.partitionBy(*key).orderBy(DELIVERY)).cast("bigint")
+    numbered = partials.withColumns({"revision": revision, "last_delivery": F.col(DELIVERY)})
+    newest = [F.max(name).alias(name) for name in ("revision", "last_delivery")]
+    merged = windows.roll_up(windows.merge_partials(numbered, *key, also=newest), *key, also=newest)
+    return merged.drop("gpus", "avg_running", "energy_joules_win")
 
 
 def merge_hourly_loads(
@@ -54,13 +57,11 @@ def merge_hourly_loads(
     hour has grown since. The table tells how many ``loads`` fed each window, and the ``last_load``.
     """
     store = WindowStore(output, policy)
-    arrival = F.col("appended_at")
-    loads = log.groupBy(epoch_hour(F.unix_millis(arrival))).count()
-    for load, size in sorted(loads.collect()):
-        receipt = subfolder(output, "finished_loads", f"hour-{load}-rows-{size}")
+    loads = log.groupBy(floor_ms(F.unix_millis("appended_at"), HOUR_MS)).count()
+    for start_ms, size in sorted(loads.collect()):
+        receipt = subfolder(output, "finished_loads", f"from-{start_ms}-rows-{size}")
         if not exists(spark, receipt):
-            start, end = (F.timestamp_millis(F.lit(hour * HOUR_MS)) for hour in (load, load + 1))
-            store.apply(log.where((arrival >= start) & (arrival < end)), load)
+            store.apply(arrived_between(log, start_ms, start_ms + HOUR_MS), delivery=start_ms)
             touch(spark, receipt)
     table = store.table.read(spark).withColumnsRenamed({"revision": "loads", "last_delivery": "last_load"})
-    return table.withColumn("last_load", F.timestamp_millis(F.col("last_load") * HOUR_MS))
+    return table.withColumn("last_load", F.timestamp_millis("last_load"))

@@ -10,27 +10,29 @@ from fleetmeter.operators.sketches import ENERGY_SUMMARY_SCHEMA, hourly_energy_s
 from fleetmeter.operators.windows import WINDOW_KEY
 from fleetmeter.runtime import cut_lineage
 from fleetmeter.sources.folders import subfolder
-from fleetmeter.sources.journal import HOUR, HourlyTable, epoch_hour
+from fleetmeter.sources.journal import PeriodTable, with_period
 
 
 def _model_folder(output: str) -> str:
     return subfolder(output, "idle_risk_model")
 
 
+def _with_stored_model(examples: DataFrame, output: str) -> DataFrame:
+    return idle_risk.with_idle_probability(examples, LogisticRegressionModel.load(_model_folder(output)))
+
+
 def train_idle_risk(windows: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Train the idle model on each deployment's earlier windows, store it, and score the later, labelled ones."""
     split = idle_risk.with_training_split(idle_risk.with_features(windows, policy))
     examples = cut_lineage(split.dropna(subset="next_idle"))
-    model = idle_risk.train(examples.where("is_training"))
-    model.write().overwrite().save(_model_folder(output))
-    held_out = idle_risk.with_idle_probability(examples.where(~F.col("is_training")), model)
+    idle_risk.train(examples.where("is_training")).write().overwrite().save(_model_folder(output))
+    held_out = _with_stored_model(examples.where(~F.col("is_training")), output)
     return held_out.select(*WINDOW_KEY, "next_idle", "idle_probability")
 
 
 def score_idle_risk(windows: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Give every window the ``idle_probability`` of the model that ``train_idle_risk`` stored in a folder."""
-    model = LogisticRegressionModel.load(_model_folder(output))
-    scored = idle_risk.with_idle_probability(idle_risk.with_features(windows, policy), model)
+    scored = _with_stored_model(idle_risk.with_features(windows, policy), output)
     return scored.select(*WINDOW_KEY, "idle_probability")
 
 
@@ -39,6 +41,6 @@ def store_energy_summaries(windows: DataFrame, output: str) -> DataFrame:
 
     An hour that is summarised again is replaced, so pass whole hours.
     """
-    table = HourlyTable(subfolder(output, "energy_summaries"), ENERGY_SUMMARY_SCHEMA)
-    table.replace_hours(hourly_energy_summaries(windows).withColumn(HOUR, epoch_hour(F.unix_millis("hour_start"))))
+    table = PeriodTable(subfolder(output, "energy_summaries"), ENERGY_SUMMARY_SCHEMA)
+    table.replace(with_period(hourly_energy_summaries(windows), F.unix_millis("hour_start")))
     return table.read(windows.sparkSession)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetmeter.config import DEFAULT_MODEL
 from fleetmeter.models.seasonal import in_time
 from fleetmeter.runtime import fixed_partitions
+from fleetmeter.schema import as_schema
 
 _GRID = np.arange(-19, 20) / 20
 _MA1, _MA_SEASONAL = (axis.ravel() for axis in np.meshgrid(_GRID, _GRID))
@@ -88,5 +89,5 @@ def select_arima(windows: DataFrame, period: int = DEFAULT_MODEL.period) -> Data
         .dropna(subset="difference")
         .sortWithinPartitions("deployment_id", "window_start")
         .select("deployment_id", "difference")
-        .mapInPandas(fit_all, ", ".join(f"{name} {kind}" for name, kind in fields.items()))
+        .mapInPandas(fit_all, as_schema(fields))
     )

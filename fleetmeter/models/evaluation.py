@@ -9,6 +9,7 @@ from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalMod
 from fleetmeter.functions.clock import period_no
 from fleetmeter.functions.numeric import share
 from fleetmeter.models import seasonal
+from fleetmeter.operators.windows import WINDOW_KEY
 
 
 def backtest(
@@ -50,20 +51,15 @@ def holdout_forecasts(windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL)
     model = replace(model, horizon=model.period)
     whole = seasonal.in_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     horizon = F.col("horizon")
-    is_origin = (horizon == 0) & (F.col("window_no") >= model.forecast_training)
+    is_origin = (horizon == 0) & (F.col("window_no") >= model.forecast_training) & seasonal.is_usable("fit")
+    forecasts = F.array(*(seasonal.predict("fit", step, model) for step in range(1, model.horizon + 1)))
     return (
         seasonal.with_fits(windows, model)
         .withColumn("horizon", (F.col("window_no") - F.count("*").over(whole) + model.period).cast("int"))
         .where(horizon >= 0)
-        .withColumn("origin", F.first(F.when(is_origin, seasonal.solve(F.col("fit")))).over(whole))
-        .where((horizon > 0) & F.col("origin").isNotNull())
-        .select(
-            "deployment_id",
-            "window_start",
-            "horizon",
-            F.col("avg_gpu_util").alias("actual_util"),
-            *seasonal.predict(F.col("origin"), horizon, model).columns(),
-        )
+        .withColumn("forecast", F.get(F.first(F.when(is_origin, forecasts)).over(whole), horizon - 1))
+        .dropna(subset="forecast")
+        .select(*WINDOW_KEY, "horizon", F.col("avg_gpu_util").alias("actual_util"), "forecast.*")
     )
 
 
@@ -75,7 +71,7 @@ def season_lengths(
     Lags are measured on the clock, so missing windows add nothing. A deployment needs at least twice as many
     windows as the longest lag, and values that are not all equal.
     """
-    util, slot = F.col("avg_gpu_util"), F.col("slot")
+    util = F.col("avg_gpu_util")
     on_clock = Window.partitionBy("deployment_id").orderBy("slot")
     whole = on_clock.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within_reach = F.collect_list(F.struct("slot", "deviation")).over(on_clock.rangeBetween(-longest, -shortest))
@@ -85,8 +81,7 @@ def season_lengths(
         .withColumn("earlier", F.map_from_entries(within_reach))
     )
     products = (
-        F.coalesce(F.sum(F.col("deviation") * F.try_element_at("earlier", slot - lag)), F.lit(0.0))
-        for lag in range(shortest, longest + 1)
+        F.expr(f"coalesce(sum(deviation * earlier[slot - {lag}]), 0)") for lag in range(shortest, longest + 1)
     )
     sums = paired.groupBy("deployment_id").agg(
         F.count("*").alias("windows"),

@@ -4,21 +4,25 @@ import math
 from dataclasses import dataclass, field
 
 from fleetmeter.config import SeasonalModel
+from fleetmeter.models.seasonal import FLAT_VARIANCE, MAX_PHI
 
 STATE_SCHEMA = (
-    "windows bigint, recent array<double>, slot_sums array<double>, latest double, pairs bigint, "
+    "windows bigint, recent array<double>, slot_sums array<double>, adjusted double, pairs bigint, "
     "mean_u double, mean_v double, spread_u double, spread_v double, co_spread double"
 )
 
 
 @dataclass
 class RunningFit:
-    """All that the model remembers of a series: two numbers per place in the cycle, and eight more."""
+    """All that the model remembers of a series: two numbers per place in the cycle, and eight more.
+
+    A number that is not defined yet is NaN.
+    """
 
     windows: int = 0
     recent: list[float] = field(default_factory=list)
     slot_sums: list[float] = field(default_factory=list)
-    latest: float | None = None
+    adjusted: float = math.nan
     pairs: int = 0
     mean_u: float = 0.0
     mean_v: float = 0.0
@@ -29,32 +33,30 @@ class RunningFit:
     def add(self, value: float, model: SeasonalModel) -> None:
         """Take in the series' next value."""
         self.windows += 1
-        seasonal = self._seasonal(self.windows - model.period, model)
-        if seasonal is not None:
-            if self.latest is not None:
-                self._add_pair(self.latest, value - seasonal)
-            self.latest = value - seasonal
+        earlier, self.adjusted = self.adjusted, value - self._seasonal(model.period, model)
+        if not math.isnan(earlier):
+            self._add_pair(earlier, self.adjusted)
 
         self.recent = [*self.recent, value][-model.period :]
         if self.windows >= model.period:
             self.slot_sums = self.slot_sums or [0.0] * model.period
-            self.slot_sums[self.windows % model.period] += value - math.fsum(self.recent) / model.period
+            self.slot_sums[self.windows % model.period] += value - sum(self.recent) / model.period
 
-    def fit(self, model: SeasonalModel) -> list[float] | None:
-        """The ``FIT_FIELDS`` followed by the coming seasonal terms; None before the first pair."""
-        if not self.pairs:
-            return None
-        moments = (spread / self.pairs for spread in (self.spread_u, self.spread_v, self.co_spread))
-        steps = range(1, model.horizon + 1)
-        upcoming = (self._seasonal(self.windows - (-step % model.period), model) for step in steps)
-        return [float(self.pairs), self.mean_u, self.mean_v, *moments, self.latest, *upcoming]
+    def fit(self, model: SeasonalModel) -> list[float]:
+        """The present fit, in the order of ``seasonal.fit_fields``."""
+        count = max(self.pairs, 1)
+        var_u, var_v, cov = self.spread_u / count, self.spread_v / count, self.co_spread / count
+        phi = min(max(cov / var_u, -MAX_PHI), MAX_PHI) if var_u > FLAT_VARIANCE else 0.0
+        mse = max(var_v - 2 * phi * cov + phi * phi * var_u, 0.0)
+        upcoming = [self._seasonal(-step % model.period, model) for step in range(1, model.horizon + 1)]
+        return [self.pairs, phi, self.mean_v - phi * self.mean_u, mse, self.adjusted, *upcoming]
 
-    def _seasonal(self, window_no: int, model: SeasonalModel) -> float | None:
-        """The seasonal term as of a window, which must be the newest one added at its place in the cycle."""
+    def _seasonal(self, windows_back: int, model: SeasonalModel) -> float:
+        """The seasonal term of an earlier window, which must be the last one summed at its place."""
         if not model.seasonal:
             return 0.0
-        cycles, slot = divmod(window_no, model.period)
-        return self.slot_sums[slot] / cycles if cycles > 0 else None
+        cycles, slot = divmod(self.windows - windows_back, model.period)
+        return self.slot_sums[slot] / cycles if cycles > 0 else math.nan
 
     def _add_pair(self, u: float, v: float) -> None:
         # Welford's update stays accurate however long the series runs.

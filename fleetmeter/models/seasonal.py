@@ -4,53 +4,41 @@ The model is causal: what it says about a window depends on that series' past al
 
 1. ``trend`` is the mean of the last ``period`` values, and ``seasonal`` the running mean of value minus trend
    at the same place in the cycle. ``adjusted`` is the value less the seasonal term of one cycle earlier.
-2. Each adjusted value is regressed on the one before it, over all history. The moments of these pairs, with
-   the latest adjusted value and the coming seasonal terms, make up a row's ``fit``.
+2. Each adjusted value is regressed on the one before it, over all history. That line, the latest adjusted
+   value and the coming seasonal terms make up a row's ``fit``.
 3. Forecasts and bands follow from a fit. ``models.online`` keeps the same fits in stream state, and both end
    in ``score_fits``, so that tables and streams agree.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_MODEL, SeasonalModel
-from fleetmeter.functions.numeric import clamp, is_finite
+from fleetmeter.functions.numeric import ColumnOrName, is_finite
 from fleetmeter.operators.windows import DEPLOYMENT
 
-# The numbers in a fit, u being the earlier and v the later value of a pair. The array "upcoming" follows them.
-FIT_FIELDS = ("pairs", "mean_u", "mean_v", "var_u", "var_v", "cov", "latest")
+# The slope is held within this bound, and is 0 for values whose variance is below the next.
+MAX_PHI = 0.99
+FLAT_VARIANCE = 1e-9
 
-_MAX_PHI = 0.99
-_FLAT_VARIANCE = 1e-9
 _MIN_SIGMA = 1e-6
-# Intercept, slope and noise variance.
+# A fit estimates intercept, slope and noise variance, so it needs at least this many pairs.
 _PARAMETERS = 3
 
 
-class Forecast(NamedTuple):
-    """An expected value and its symmetric, unclamped band."""
+def fit_fields(model: SeasonalModel) -> list[str]:
+    """The doubles in a fit: the line's pairs, slope, intercept and mean squared residual, then its inputs."""
+    upcoming = (f"seasonal_{step}" for step in range(1, model.horizon + 1))
+    return ["pairs", "phi", "intercept", "mse", "adjusted", *upcoming]
 
-    forecast_value: Column
-    lower_bound: Column
-    upper_bound: Column
 
-    def columns(self) -> list[Column]:
-        """The three figures under their names."""
-        return [column.alias(name) for name, column in self._asdict().items()]
-
-
-def in_time(keys: Sequence[str] = DEPLOYMENT) -> WindowSpec:
+def in_time(keys: Sequence[ColumnOrName] = DEPLOYMENT) -> WindowSpec:
     """Each series' windows in time order. Gaps are not filled."""
     return Window.partitionBy(*keys).orderBy("window_start")
 
 
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def decompose(
     windows: DataFrame,
     period: int = DEFAULT_MODEL.period,
@@ -62,12 +50,13 @@ def decompose(
     Trend and seasonal term start with a series' first full cycle, the adjusted value with its second.
     """
     series, number, observed = in_time(keys), F.col("window_no"), F.col(value)
-    same_slot = Window.partitionBy(*keys, number % period).orderBy("window_start")
+    last_cycle = series.rowsBetween(1 - period, Window.currentRow)
+    same_slot = in_time([*keys, number % period]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         windows.where(is_finite(observed))
-        .withColumn("window_no", F.row_number().over(series).cast("bigint"))
-        .withColumn("trend", F.when(number >= period, F.avg(observed).over(series.rowsBetween(1 - period, 0))))
-        .withColumn("seasonal", F.avg(observed - F.col("trend")).over(_so_far(same_slot)))
+        .withColumns({"window_no": F.row_number().over(series), "trend": F.avg(observed).over(last_cycle)})
+        .withColumns({"window_no": number.cast("bigint"), "trend": F.when(number >= period, F.col("trend"))})
+        .withColumn("seasonal", F.avg(observed - F.col("trend")).over(same_slot))
         .withColumn("adjusted", observed - F.lag("seasonal", period).over(series))
     )
 
@@ -79,75 +68,78 @@ def with_fits(
     keys: Sequence[str] = DEPLOYMENT,
 ) -> DataFrame:
     """Add ``window_no``, the ``fit`` up to and including each window, and the ``prior_fit`` without it."""
-    series, steps = in_time(keys), range(1, model.horizon + 1)
-    parts = decompose(windows, model.period, value, keys)
-    if model.seasonal:
-        upcoming = [F.lag("seasonal", -step % model.period).over(series) for step in steps]
-    else:
-        parts, upcoming = parts.withColumn("adjusted", F.col(value)), [F.lit(0.0) for _ in steps]
-
-    u = F.col("earlier")
-    v = F.when(u.isNotNull(), F.col("adjusted"))
-    moments = (F.count(u), F.avg(u), F.avg(v), F.var_pop(u), F.var_pop(v), F.covar_pop(u, v))
-    numbers = [*(moment.over(_so_far(series)).cast("double") for moment in moments), F.col("adjusted")]
+    series = in_time(keys)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def seasonal(windows_back: int) -> Column:
+        return F.lag("seasonal", windows_back).over(series) if model.seasonal else F.lit(0.0)
+
+    # In each pair, u is the earlier and v the later adjusted value.
+    inputs = {
+        "adjusted": F.col(value) - seasonal(model.period),
+        "u": F.lag(value).over(series) - seasonal(model.period + 1),
+        **{f"seasonal_{step}": seasonal(-step % model.period) for step in range(1, model.horizon + 1)},
+    }
+    moments = {
+        "pairs": F.count("u"),
+        "mean_u": F.avg("u"),
+        "mean_v": F.avg("v"),
+        "var_u": F.var_pop("u"),
+        "var_v": F.var_pop("v"),
+        "cov": F.covar_pop("u", "v"),
+    }
+    slope = f"least(greatest(try_divide(cov, var_u), {-MAX_PHI}), {MAX_PHI})"
     return (
-        parts.withColumn("earlier", F.lag("adjusted").over(series))
-        .withColumn("fit", as_fit(numbers, F.array(*upcoming)))
+        decompose(windows, model.period, value, keys)
+        .withColumns(inputs)
+        .selectExpr("*", "nvl2(u, adjusted, NULL) AS v")
+        .withColumns({name: moment.over(so_far) for name, moment in moments.items()})
+        .selectExpr("*", f"if(var_u > {FLAT_VARIANCE}, {slope}, 0) AS phi")
+        .selectExpr(
+            "*",
+            "mean_v - phi * mean_u AS intercept",
+            "greatest(var_v - 2 * phi * cov + phi * phi * var_u, 0) AS mse",
+        )
+        .withColumn("fit", F.struct(*fit_fields(model)))
         .select(*windows.columns, "window_no", "fit", F.lag("fit").over(series).alias("prior_fit"))
     )
 
 
-def as_fit(numbers: Sequence[Column], upcoming: Column) -> Column:
-    """Assemble a fit from its ``FIT_FIELDS`` and the seasonal terms of the coming windows."""
-    named = (number.alias(name) for number, name in zip(numbers, FIT_FIELDS, strict=True))
-    return F.struct(*named, upcoming.alias("upcoming"))
-
+def predict(fit: str, step: int, model: SeasonalModel) -> Column:
+    """The forecast some windows after the fit in the named column.
 
-def solve(fit: Column) -> Column:
-    """Add to a fit the slope ``phi``, the mean squared residual ``mse`` and the noise level ``sigma``.
-
-    The result is null until the fit has three pairs.
+    It is a struct of ``forecast_value``, ``lower_bound`` and ``upper_bound``. The band is symmetric, is not
+    clamped, and never narrows as the step grows.
     """
-    slope = clamp(F.try_divide(fit["cov"], fit["var_u"]), -_MAX_PHI, _MAX_PHI)
-    phi = F.when(fit["var_u"] > _FLAT_VARIANCE, slope).otherwise(0.0)
-    mse = F.greatest(fit["var_v"] - 2 * phi * fit["cov"] + phi * phi * fit["var_u"], F.lit(0.0))
-    sigma = F.greatest(F.sqrt(F.try_divide(mse * fit["pairs"], fit["pairs"] - 2)), F.lit(_MIN_SIGMA))
-    return F.when(fit["pairs"] > 2, fit.withField("phi", phi).withField("mse", mse).withField("sigma", sigma))
-
-
-def predict(solved: Column, step: Column | int, model: SeasonalModel) -> Forecast:
-    """The forecast ``step`` windows after a solved fit. Its band never narrows as the step grows."""
-    phi = solved["phi"]
-    decay = F.pow(phi, step)
-    drift = (solved["mean_v"] - phi * solved["mean_u"]) * ((1 - decay) / (1 - phi))
-    expected = F.get(solved["upcoming"], step - 1) + drift + decay * solved["latest"]
-    margin = model.band_sigmas * solved["sigma"] * F.sqrt((1 - decay * decay) / (1 - phi * phi))
-    return Forecast(expected, expected - margin, expected + margin)
-
-
-def score_fits(fitted: DataFrame, model: SeasonalModel = DEFAULT_MODEL, value: str = "avg_gpu_util") -> DataFrame:
-    """Solve the fits, and add the struct ``anomaly`` and the list ``fc``. Both are null during warm-up."""
-    observed, number, fit, prior = F.col(value), F.col("window_no"), F.col("fit"), F.col("prior_fit")
-    solved = fitted.withColumns(
-        {
-            "fit": F.when(number >= model.forecast_training, solve(fit)),
-            "prior_fit": F.when(number > model.anomaly_training, solve(prior)),
-        }
+    phi, decay = f"{fit}.phi", f"pow({fit}.phi, {step})"
+    drift = f"{fit}.intercept * ((1 - {decay}) / (1 - {phi}))"
+    expected = f"({fit}.seasonal_{step} + {drift} + {decay} * {fit}.adjusted)"
+    sigma = f"greatest(sqrt(try_divide({fit}.mse * {fit}.pairs, {fit}.pairs - 2)), {_MIN_SIGMA})"
+    margin = f"({model.band_sigmas} * {sigma} * sqrt((1 - {decay} * {decay}) / (1 - {phi} * {phi})))"
+    return F.expr(
+        f"struct({expected} AS forecast_value, "
+        f"{expected} - {margin} AS lower_bound, {expected} + {margin} AS upper_bound)"
     )
 
-    band = predict(prior, 1, model)
-    outside = (observed < band.lower_bound) | (observed > band.upper_bound)
-    anomaly = F.struct(outside.alias("is_anomaly"), *band.columns())
 
-    quality = (
-        observed.alias("actual_value"),
-        F.sqrt(fit["mse"]).alias("rmse"),
-        (fit["pairs"] * F.ln(fit["mse"]) + 2 * _PARAMETERS).alias("aic"),
-    )
-    steps = range(1, model.horizon + 1)
-    forecasts = F.array(*(F.struct(*predict(fit, step, model).columns(), *quality) for step in steps))
-    return solved.withColumns(
-        {"anomaly": F.when(prior.isNotNull(), anomaly), "fc": F.when(fit.isNotNull(), forecasts)}
+def is_usable(fit: str) -> Column:
+    """The fit in the named column rests on enough pairs to predict from."""
+    return F.expr(f"{fit}.pairs >= {_PARAMETERS}")
+
+
+def score_fits(
+    fitted: DataFrame, model: SeasonalModel = DEFAULT_MODEL, value: str = "avg_gpu_util"
+) -> DataFrame:
+    """Add the struct ``anomaly`` and the list ``fc`` to rows with fits. Both are null during warm-up."""
+    forecasts = {f"_step_{step}": predict("fit", step, model) for step in range(1, model.horizon + 1)}
+    quality = f"sqrt(fit.mse) AS rmse, fit.pairs * ln(fit.mse) + {2 * _PARAMETERS} AS aic"
+    fc = F.array(*(F.expr(f"struct({name}.*, {value} AS actual_value, {quality})") for name in forecasts))
+    outside = f"{value} < _band.lower_bound OR {value} > _band.upper_bound"
+    anomaly, number = F.expr(f"struct({outside} AS is_anomaly, _band.*)"), F.col("window_no")
+    return fitted.withColumns({"_band": predict("prior_fit", 1, model), **forecasts}).select(
+        *fitted.columns,
+        F.when((number > model.anomaly_training) & is_usable("prior_fit"), anomaly).alias("anomaly"),
+        F.when((number >= model.forecast_training) & is_usable("fit"), fc).alias("fc"),
     )
 
 
@@ -157,7 +149,7 @@ def score_windows(
     value: str = "avg_gpu_util",
     keys: Sequence[str] = DEPLOYMENT,
 ) -> DataFrame:
-    """Detect anomalies and forecast in one pass: add ``window_no``, ``anomaly``, ``fc`` and the solved fits.
+    """Detect anomalies and forecast in one pass: add ``window_no``, ``anomaly``, ``fc`` and the fits.
 
     ``anomaly`` judges a window against a band from earlier windows only. ``fc`` lists the forecasts for the
     next ``model.horizon`` windows, each with the fit's ``rmse`` and ``aic``.
@@ -166,6 +158,6 @@ def score_windows(
 
 
 def band_columns() -> list[Column]:
-    """The ``anomaly`` struct as flat ``expected_util``, ``lower_bound``, ``upper_bound`` and ``is_anomaly``."""
-    others = (F.col("anomaly")[name].alias(name) for name in ("lower_bound", "upper_bound", "is_anomaly"))
+    """The ``anomaly`` struct as ``expected_util``, ``lower_bound``, ``upper_bound`` and ``is_anomaly``."""
+    others = (F.col(f"anomaly.{name}") for name in ("lower_bound", "upper_bound", "is_anomaly"))
     return [F.col("anomaly.forecast_value").alias("expected_util"), *others]

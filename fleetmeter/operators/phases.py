@@ -14,7 +14,7 @@ from fleetmeter.functions.clock import MINUTE_MS
 from fleetmeter.functions.numeric import finite_or_null, is_finite, positive_or_null
 from fleetmeter.functions.serving import joules_per_1k, latency_goal_share
 from fleetmeter.operators.quantiles import Quantile, exact_quantiles
-from fleetmeter.operators.series import OrderedSeries, highest, latest, lowest
+from fleetmeter.operators.series import OrderedSeries, highest, latest, lowest, total
 
 PHASE_KEY = ("run_id", "concurrency")
 
@@ -23,10 +23,6 @@ _COUNTERS = ("energy_mj", "prompt_tokens_total", "generation_tokens_total")
 _TTFT_P95 = Quantile("ttft_seconds", 0.95)
 
 
-def _powered(samples: DataFrame) -> DataFrame:
-    return samples.where(is_finite("power_watts"))
-
-
 def order_samples(samples: DataFrame, columns: Sequence[str]) -> OrderedSeries:
     """Some columns of each run's samples in time order, ties in capture order."""
     return OrderedSeries.of(samples.select("run_id", *_CAPTURE_ORDER, *columns), ["run_id"], _CAPTURE_ORDER)
@@ -63,19 +59,20 @@ def label_samples(
     samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCOL, columns: Sequence[str] = ()
 ) -> OrderedSeries:
     """The samples with a finite power reading and a phase, with ``concurrency``, ``kept`` and some columns."""
-    ordered = order_samples(_powered(samples), ["num_requests_running", *columns])
-    return trim_phases(assign_phases(ordered, protocol), protocol)
+    ordered = order_samples(samples, ["num_requests_running", "power_watts", *columns])
+    return trim_phases(assign_phases(ordered.where(is_finite("power_watts")), protocol), protocol)
 
 
 def _plateaus(samples: DataFrame, protocol: SweepProtocol, columns: Sequence[str]) -> OrderedSeries:
-    """The kept rows, each with the ``previous`` kept row's counters within its phase."""
-    counters = F.struct(*(name for name in _COUNTERS if name in columns))
+    """The kept rows, with their ``position`` in the phase and the counters of the kept row before them."""
+    previous = {f"previous_{name}": latest(name) for name in _COUNTERS if name in columns}
     kept = label_samples(samples, protocol, columns).where(F.col("kept"))
-    return kept.with_earlier(["concurrency"], previous=latest(counters))
+    placed = kept.with_earlier(["concurrency"], position=total(F.lit(1)), **previous)
+    return placed.with_columns(position=F.coalesce("position", F.lit(0)))
 
 
 def _energy_moved() -> Column:
-    return F.col("energy_mj") != F.col("previous.energy_mj")
+    return F.col("energy_mj") != F.col("previous_energy_mj")
 
 
 def counter_steps(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCOL) -> DataFrame:
@@ -86,7 +83,7 @@ def counter_steps(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCOL
         .with_earlier(["concurrency"], previous_step_ts=latest("ts"))
         .with_row_number("step_no", ["concurrency"])
     )
-    step_mj = F.col("energy_mj") - F.col("previous.energy_mj")
+    step_mj = F.col("energy_mj") - F.col("previous_energy_mj")
     interval_s = (F.col("ts") - F.col("previous_step_ts")) / 1000
     return steps.to_frame().select(
         "run_id",
@@ -101,9 +98,8 @@ def counter_steps(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCOL
 
 def _throughput() -> list[Column]:
     """Token rates from a phase's first to its last row, and energy per token by the power method."""
-    position = F.struct(*_CAPTURE_ORDER)
     prompt, generated = (
-        F.max_by(counter, position) - F.min_by(counter, position)
+        F.max_by(counter, "position") - F.min_by(counter, "position")
         for counter in ("prompt_tokens_total", "generation_tokens_total")
     )
     seconds, power = (F.max("ts") - F.min("ts")) / 1000, F.avg("power_watts")
@@ -128,9 +124,9 @@ def _counter_method_energy(protocol: SweepProtocol) -> Column:
 
     The span holds about one update period more of energy than of tokens, so the figure tends to be high.
     """
-    step = F.when(_energy_moved(), F.struct(*_CAPTURE_ORDER))
+    step = F.when(_energy_moved(), F.col("position"))
     energy, prompt, generated = (
-        F.max_by(counter, step) - F.min_by(F.col("previous")[counter], step) for counter in _COUNTERS
+        F.max_by(counter, step) - F.min_by(f"previous_{counter}", step) for counter in _COUNTERS
     )
     trusted = (F.count(step) >= protocol.min_counter_steps) & (energy != 0)
     return F.when(trusted, F.try_divide(energy, prompt + generated))
@@ -142,7 +138,7 @@ def measure_phases(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCO
     Spark drops the aggregates and input columns of figures that a caller does not select. The record's
     latencies are means, so ``ttft_p95_s`` is a quantile of means and not of single requests.
     """
-    columns = [*_COUNTERS, "power_watts", "gpu_util_pct", "ttft_seconds"]
+    columns = [*_COUNTERS, "gpu_util_pct", "ttft_seconds"]
     plateaus = _plateaus(samples, protocol, columns).with_columns(ttft_seconds=positive_or_null("ttft_seconds"))
     rows = plateaus.to_frame()
     figures = [
@@ -205,7 +201,7 @@ def idle_baseline(samples: DataFrame) -> DataFrame:
     running, power = F.col("num_requests_running"), F.col("power_watts")
     idle, loaded = F.avg(F.when(running == 0, power)), F.avg(F.when(running > 0, power))
     return (
-        _powered(samples)
+        samples.where(is_finite(power))
         .groupBy("run_id")
         .agg(
             F.count_if(running == 0).alias("idle_samples"),

@@ -33,8 +33,8 @@ def scrape_samples(scrapes: DataFrame, *keep: str) -> DataFrame:
 
 def sample_labels(samples: DataFrame) -> DataFrame:
     """One row per sample and label name."""
-    labels = F.explode(exposition.labels_of("label_text")).alias("label_name", "label_value")
-    return samples.select("scrape_id", "line_no", "metric", labels)
+    labelled = samples.withColumn("labels", exposition.label_pairs("label_text"))
+    return labelled.select("scrape_id", "line_no", "metric", F.inline(exposition.distinct_labels(F.col("labels"))))
 
 
 def metric_totals(samples: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def device_identity(scrapes: DataFrame) -> DataFrame:
 
 def per_gpu_readings(scrapes: DataFrame) -> DataFrame:
     """One row per hardware scrape and value of the ``gpu`` label. An absent reading is null, not 0."""
-    samples = scrape_samples(_from(scrapes, GPU_EXPORTER))
+    labels = F.col("labels")
 
     def first(value: str, condition: Column) -> Column:
         return F.min_by(value, F.when(condition, F.col("line_no")))
@@ -69,10 +69,12 @@ def per_gpu_readings(scrapes: DataFrame) -> DataFrame:
         for name, metric in _DEVICE_METRICS.items()
     )
     return (
-        samples.withColumn("id", exposition.device_id("label_text"))
-        .groupBy("scrape_id", exposition.label_value("label_text", "gpu").alias("gpu_label"))
+        scrape_samples(_from(scrapes, GPU_EXPORTER))
+        .withColumn("labels", exposition.label_pairs("label_text"))
+        .withColumn("id", exposition.device_id(labels))
+        .withColumn("gpu_label", F.explode(F.array_compact(F.array(exposition.label_value(labels, "gpu")))))
+        .groupBy("scrape_id", "gpu_label")
         .agg(first("id", F.col("id").isNotNull()).alias("gpu_uuid"), *readings)
-        .where(F.col("gpu_label").isNotNull())
     )
 
 
@@ -131,7 +133,8 @@ def merged_buckets(scrapes: DataFrame, histogram: str = TTFT_HISTOGRAM) -> DataF
     metric = f"{histogram}_bucket"
 
     def to_bucket(sample: Column) -> Column:
-        bound = exposition.parse_number(exposition.label_value(sample["label_text"], "le"))
+        labels = exposition.label_pairs(sample["label_text"])
+        bound = exposition.parse_number(exposition.label_value(labels, "le"))
         return F.struct(bound.alias("bound"), sample["value"].alias("requests"))
 
     counted = F.filter(exposition.samples_of("body"), lambda s: (s["metric"] == metric) & is_finite(s["value"]))

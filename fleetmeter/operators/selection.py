@@ -27,6 +27,12 @@ def select_deployments(telemetry: DataFrame, deployments: Collection[str] | Data
     return telemetry.where(F.col("deployment_id").isin(list(deployments)))
 
 
+def arrived_between(log: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """The rows appended from one instant up to, but without, another. The filter reaches the scan."""
+    start, end = (F.timestamp_millis(F.lit(instant)) for instant in (start_ms, end_ms))
+    return log.where((F.col("appended_at") >= start) & (F.col("appended_at") < end))
+
+
 def attach_specs(rows: DataFrame, models: DataFrame, devices: DataFrame) -> DataFrame:
     """Add model and hardware constants by ``model_id`` and ``gpu_model``; null where one is not listed."""
     return rows.join(models, "model_id", "left").join(devices, "gpu_model", "left")

@@ -147,16 +147,10 @@ class OrderedSeries:
         if not self.sliced:
             return replace(self, rows=rows)
         before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._summaries([*group, _SLICE], folds).select(
-            *group,
-            _SLICE,
-            F.struct(*(f.reduce(F.col(name)).over(before).alias(name) for name, f in folds.items())).alias(
-                _CARRIED
-            ),
+        carried = self._summaries([*group, _SLICE], folds).withColumns(
+            {name: fold.reduce(F.col(name)).over(before) for name, fold in folds.items()}
         )
-        corrected = {name: fold.combine(F.col(_CARRIED)[name], F.col(name)) for name, fold in folds.items()}
-        rows = rows.join(F.broadcast(carried), [*group, _SLICE], "left").withColumns(corrected)
-        return replace(self, rows=rows.drop(_CARRIED))
+        return self._corrected(rows, carried, {name: fold.combine for name, fold in folds.items()})
 
     def with_overall(self, within: Sequence[str] = (), **folds: Fold) -> Self:
         """Add each fold over all rows of the series. ``within`` is as in ``with_earlier``."""
@@ -165,10 +159,7 @@ class OrderedSeries:
         rows = self._with_local(folds, self._local(group).orderBy(*self.order).rowsBetween(*everything))
         if not self.sliced:
             return replace(self, rows=rows)
-        carried = self._summaries(group, folds).select(*group, F.struct(*folds).alias(_CARRIED))
-        corrected = {name: F.coalesce(F.col(_CARRIED)[name], F.col(name)) for name in folds}
-        rows = rows.join(F.broadcast(carried), group, "left").withColumns(corrected)
-        return replace(self, rows=rows.drop(_CARRIED))
+        return self._corrected(rows, self._summaries(group, folds), dict.fromkeys(folds, F.coalesce))
 
     def with_row_number(self, name: str, within: Sequence[str] = ()) -> Self:
         """Number the rows of each series from 1, as a bigint."""
@@ -182,11 +173,19 @@ class OrderedSeries:
         return self.rows.withColumns({name: f.reduce(f.value).over(frame) for name, f in folds.items()})
 
     def _summaries(self, group: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-        """Reduce the sliced rows. The result may be broadcast, since its size does not depend on the data.
-
-        Slices are contiguous and number no more than the shuffle partitions, and so do the sliced keys. There
-        are thus fewer pairs of key and slice than twice the shuffle partitions.
-        """
         position = F.struct(*self.order)
         reductions = (fold.aggregate(position).alias(name) for name, fold in folds.items())
         return self.rows.where(F.col(_SLICE) != _UNSLICED).groupBy(*group).agg(*reductions)
+
+    def _corrected(
+        self, rows: DataFrame, carried: DataFrame, combine: Mapping[str, Callable[[Column, Column], Column]]
+    ) -> Self:
+        """Combine each row's result within its slice with what is carried over from other slices.
+
+        The broadcast is bounded whatever the data: slices are contiguous, and neither they nor the sliced keys
+        outnumber the shuffle partitions, so pairs of key and slice stay below twice that number.
+        """
+        group = [name for name in carried.columns if name not in combine]
+        joined = rows.join(F.broadcast(carried.select(*group, F.struct(*combine).alias(_CARRIED))), group, "left")
+        corrected = {name: merge(F.col(_CARRIED)[name], F.col(name)) for name, merge in combine.items()}
+        return replace(self, rows=joined.withColumns(corrected).select(*rows.columns))

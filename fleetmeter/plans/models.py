@@ -1,9 +1,10 @@
 """Queries that fit and test statistical models of the fleet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmeter.jobs.learning import train_idle_risk
-from fleetmeter.models import arima, energy, evaluation, power, regimes, seasonal, stl
+from fleetmeter.models import arima, energy, evaluation, power, refitted, regimes, seasonal, stl
 from fleetmeter.operators.windows import WINDOW_KEY, efficiency_windows, utilization_windows
 from fleetmeter.runtime import new_workspace
 from fleetmeter.sources.files import load_table
@@ -26,7 +27,8 @@ def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 def seasonal_ar_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's expected utilisation, 95% band and anomaly flag, with the slope behind them."""
     scored = seasonal.score_windows(_utilization(spark, data_dir))
-    return scored.select(*WINDOW_KEY, "avg_gpu_util", "prior_fit.phi", *seasonal.band_columns())
+    phi = F.when(F.col("anomaly").isNotNull(), F.col("prior_fit.phi")).alias("phi")
+    return scored.select(*WINDOW_KEY, "avg_gpu_util", phi, *seasonal.band_columns())
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,12 @@ def stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     return stl.stl_decompose(_utilization(spark, data_dir))
 
 
+def stl_arma_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's expectation, band and anomaly flag from a model that is refitted on recent history."""
+    scored = refitted.refitted_anomalies(_utilization(spark, data_dir))
+    return scored.select(*WINDOW_KEY, "avg_gpu_util", *seasonal.band_columns())
+
+
 def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal ARIMA model that fits each deployment's utilisation best."""
     return arima.select_arima(_utilization(spark, data_dir))

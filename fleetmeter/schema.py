@@ -1,5 +1,13 @@
 """The telemetry record and the schemas of the input tables. Nothing in the library infers a schema."""
 
+from collections.abc import Iterable, Mapping
+
+
+def as_schema(types: Mapping[str, str] | Iterable[tuple[str, str]]) -> str:
+    """Column names with their SQL types, such as ``DataFrame.dtypes``, as a schema in DDL."""
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in dict(types).items())
+
+
 # The telemetry record: field names and SQL types, in wire order.
 RECORD_TYPES = {
     "deployment_id": "string",
@@ -25,7 +33,7 @@ RECORD_TYPES = {
     "e2e_latency_seconds": "double",
 }
 RECORD_FIELDS = tuple(RECORD_TYPES)
-RECORD_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in RECORD_TYPES.items())
+RECORD_SCHEMA = as_schema(RECORD_TYPES)
 
 # The measured fields: everything after the identity and the poll time.
 READING_FIELDS = RECORD_FIELDS[RECORD_FIELDS.index("ts") + 1 :]

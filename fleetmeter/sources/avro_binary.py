@@ -5,6 +5,7 @@ Spark's ``from_avro`` needs an extra package, takes one writer schema, and accep
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fleetmeter.sources.registry import Field
 
@@ -24,14 +25,15 @@ class RecordCursor:
         self.sound = np.ones(len(starts), dtype=bool)
 
     def read(self, field: Field) -> pa.Array:
-        """The next field of every message. Text comes as bytes, not yet checked to be UTF-8."""
+        """The next field of every message."""
         present = self.sound.copy()
         if field.branches:
             branch = self._integers(present)
             self.sound &= (branch >= 0) & (branch < len(field.branches))
             present = self.sound & (branch == field.branches.index(field.type))
         if field.type in ("string", "bytes"):
-            return self._byte_strings(present)
+            data = self._byte_strings(present)
+            return self._as_text(data) if field.type == "string" else data
         return pa.array(self._numbers(field.type, present), mask=~present)
 
     def finish(self) -> np.ndarray:
@@ -82,3 +84,12 @@ class RecordCursor:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self._buffer)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
         return stretches.take(pa.array(np.arange(0, len(offsets), 2), mask=~reading))
+
+    def _as_text(self, data: pa.Array) -> pa.Array:
+        try:
+            return data.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            # Only a batch that holds broken UTF-8 is gone through value by value.
+            values = data.fill_null(b"").to_pylist()
+            self.sound &= [value.decode(errors="ignore").encode() == value for value in values]
+            return pc.if_else(self.sound, data, None).cast(pa.large_string())

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.schema import RECORD_FIELDS, RECORD_TYPES
+from fleetmeter.schema import RECORD_FIELDS, RECORD_TYPES, as_schema
 from fleetmeter.sources.avro_binary import RecordCursor
 from fleetmeter.sources.files import Source
 from fleetmeter.sources.registry import SQL_TYPES, Field, RecordSchema, SchemaError
@@ -21,7 +21,6 @@ from fleetmeter.sources.registry import SQL_TYPES, Field, RecordSchema, SchemaEr
 OK = "ok"
 
 _HEADER_BYTES = 5
-# Text leaves Python as bytes and is checked in the JVM.
 _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "int": pa.int32(),
@@ -29,7 +28,7 @@ _ARROW_TYPES = {
     "float": pa.float32(),
     "double": pa.float64(),
     "bytes": pa.binary(),
-    "string": pa.binary(),
+    "string": pa.string(),
 }
 _AVRO_TYPES = {sql_type: avro_type for avro_type, sql_type in SQL_TYPES.items()}
 _TELEMETRY_FIELDS = tuple(Field(name, _AVRO_TYPES[sql_type]) for name, sql_type in RECORD_TYPES.items())
@@ -62,8 +61,7 @@ def decode_frames(
     The other statuses are ``no_value``, ``bad_header``, ``unknown_schema`` and ``bad_body``. Fields match by
     name; one that the writer lacks takes its default.
     """
-    added = {"is_record": "boolean"}
-    added |= {field.name: "binary" if field.type == "string" else field.sql_type for field in fields}
+    added = {"is_record": "boolean", **{field.name: field.sql_type for field in fields}}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,20 +75,16 @@ def decode_frames(
     has_header = (F.length(message) >= _HEADER_BYTES) & (F.substring(message, 1, 1) == F.lit(b"\x00"))
     named_version = F.conv(F.hex(F.substring(message, 2, _HEADER_BYTES - 1)), 16, 10).cast("bigint")
     headed = frames.withColumn("writer_version", F.when(has_header, named_version))
-    schema = headed.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
-
-    is_record = F.col("is_record")
-    for name in (field.name for field in fields if field.type == "string"):
-        is_record &= F.col(name).isNull() | F.is_valid_utf8(F.col(name).cast("string"))
     status = (
         F.when(message.isNull(), "no_value")
         .when(F.col("writer_version").isNull(), "bad_header")
         .when(~F.col("writer_version").isin(list(registry)), "unknown_schema")
-        .when(~is_record, "bad_body")
+        .when(~F.col("is_record"), "bad_body")
         .otherwise(OK)
     )
-    values = (F.when(F.col("status") == OK, F.col(f.name).cast(f.sql_type)).alias(f.name) for f in fields)
-    return headed.mapInArrow(decode, schema).withColumn("status", status).select(*headed.columns, "status", *values)
+    values = (f"CASE WHEN is_record THEN {field.name} END AS {field.name}" for field in fields)
+    decoded = headed.mapInArrow(decode, as_schema({**dict(headed.dtypes), **added}))
+    return decoded.withColumn("status", status).selectExpr(*headed.columns, "status", *values)
 
 
 def newest_reader(registry: Mapping[int, RecordSchema]) -> RecordSchema:

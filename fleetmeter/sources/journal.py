@@ -1,57 +1,61 @@
-"""Upserts on plain Parquet: changes go to a journal, and the hours they touch are rebuilt from it.
+"""Upserts on plain Parquet: changes go to a journal, and the partitions they touch are rebuilt from it.
 
-Both steps overwrite whole partitions with a function of the journal. A delivery can therefore be applied twice,
-or again after a failure at any point, and the outcome is the same. Work is proportional to the hours touched,
-and nothing is held in stream state, so rows may come arbitrarily late.
+Both steps overwrite whole partitions with a function of the journal. A delivery can therefore be applied
+twice, or again after a failure at any point, and the outcome is the same. Nothing is held in stream state, so
+rows may come arbitrarily late.
+
+A partition is a period of event time. The work per delivery is proportional to the periods touched, so a job
+that runs often on a large fleet should choose short ones.
 """
 
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import HOUR_MS, period_no
+from fleetmeter.functions.clock import HOUR_MS, floor_ms
 from fleetmeter.functions.numeric import ColumnOrName
 from fleetmeter.sources.files import no_rows, read_output, read_partitions
 from fleetmeter.sources.folders import exists, subfolder
 
-HOUR = "epoch_hour"
+PERIOD = "period_start_ms"
 DELIVERY = "delivery"
 
 
-def epoch_hour(epoch_ms: ColumnOrName) -> Column:
-    """The partition of an instant: whole hours since the epoch."""
-    return period_no(epoch_ms, HOUR_MS)
+def with_period(rows: DataFrame, epoch_ms: ColumnOrName, period_ms: int = HOUR_MS) -> DataFrame:
+    """Add the partition column, which rows must carry to be written to a journal or a table here."""
+    return rows.withColumn(PERIOD, floor_ms(epoch_ms, period_ms))
 
 
 def _overwrite_partitions(rows: DataFrame, folder: str, *partition_columns: str) -> set[int]:
-    """Replace the partitions in which there are rows, and tell their hours."""
+    """Replace the partitions in which there are rows, and tell their periods."""
     seen = Observation()
-    writer = rows.observe(seen, F.collect_set(HOUR).alias("hours")).write.partitionBy(*partition_columns)
+    writer = rows.observe(seen, F.collect_set(PERIOD).alias("periods")).write.partitionBy(*partition_columns)
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
-    return set(seen.get.get("hours", ()))
+    return set(seen.get.get("periods", ()))
 
 
-def _partitions(hours: Collection[int]) -> list[str]:
-    return [f"{HOUR}={hour}" for hour in sorted(hours)]
+def _partitions(periods: Collection[int]) -> list[str]:
+    return [f"{PERIOD}={period}" for period in sorted(periods)]
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Entries of a given schema, kept by the hour they concern and by the delivery that brought them."""
+    """Entries of a given schema, kept by the period they concern and by the delivery that brought them."""
 
     folder: str
     schema: str
 
     def record(self, entries: DataFrame, delivery: int) -> set[int]:
-        """Store a delivery's entries, which carry their ``epoch_hour``, and tell which hours they touch."""
-        return _overwrite_partitions(entries.withColumn(DELIVERY, F.lit(delivery)), self.folder, HOUR, DELIVERY)
+        """Store a delivery's entries, and tell which periods they touch."""
+        delivered = entries.withColumn(DELIVERY, F.lit(delivery))
+        return _overwrite_partitions(delivered, self.folder, PERIOD, DELIVERY)
 
-    def read_hours(self, spark: SparkSession, hours: Collection[int]) -> DataFrame:
-        """All entries for some hours, with ``epoch_hour`` and ``delivery``."""
-        schema = f"{self.schema}, {HOUR} bigint, {DELIVERY} bigint"
-        return read_partitions(spark, self.folder, _partitions(hours), schema)
+    def read_periods(self, spark: SparkSession, periods: Collection[int]) -> DataFrame:
+        """All entries for some periods, with their period and ``delivery``."""
+        schema = f"{self.schema}, {PERIOD} bigint, {DELIVERY} bigint"
+        return read_partitions(spark, self.folder, _partitions(periods), schema)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All entries."""
@@ -59,23 +63,23 @@ class Journal:
 
 
 @dataclass(frozen=True)
-class HourlyTable:
-    """A Parquet table that is rewritten one hour at a time."""
+class PeriodTable:
+    """A Parquet table that is rewritten one period at a time."""
 
     folder: str
     schema: str
 
-    def replace_hours(self, rows: DataFrame, hours: Collection[int] = ()) -> None:
-        """Make rows the whole content of their ``epoch_hour``. Any of the given hours without rows is emptied."""
+    def replace(self, rows: DataFrame, periods: Collection[int] = ()) -> None:
+        """Make rows the whole content of their periods. Any of the given periods without rows is emptied."""
         spark = rows.sparkSession
-        emptied = set(hours) - _overwrite_partitions(rows, self.folder, HOUR)
+        emptied = set(periods) - _overwrite_partitions(rows, self.folder, PERIOD)
         for partition in _partitions(emptied):
             if exists(spark, path := subfolder(self.folder, partition)):
                 no_rows(spark, self.schema).write.parquet(path, mode="overwrite")
 
-    def read_hours(self, spark: SparkSession, hours: Collection[int]) -> DataFrame:
-        """The rows of some hours."""
-        return read_partitions(spark, self.folder, _partitions(hours), self.schema).drop(HOUR)
+    def read_periods(self, spark: SparkSession, periods: Collection[int]) -> DataFrame:
+        """The rows of some periods."""
+        return read_partitions(spark, self.folder, _partitions(periods), self.schema).drop(PERIOD)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""

@@ -7,6 +7,8 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
+from fleetmeter.schema import as_schema
+
 # Each Avro primitive with its SQL type.
 SQL_TYPES = {
     "boolean": "boolean",
@@ -86,7 +88,7 @@ class RecordSchema:
     @property
     def sql_schema(self) -> str:
         """The columns that records of this schema have."""
-        return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields.values())
+        return as_schema((name, field.sql_type) for name, field in self.fields.items())
 
     def check_reads(self, writer: "RecordSchema") -> None:
         """Refuse to read another schema's records unless each field has a value or a default for them."""

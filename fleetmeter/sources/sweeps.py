@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.runtime import fixed_partitions
-from fleetmeter.schema import RECORD_FIELDS, SWEEP_SAMPLES_SCHEMA
+from fleetmeter.schema import RECORD_FIELDS, SWEEP_SAMPLES_SCHEMA, as_schema
 
 # The columns of a result file, in order.
 _FRONTIER_TYPES = {
@@ -54,6 +54,6 @@ def write_frontiers(frontier: DataFrame, folder: str) -> None:
 
 def read_frontiers(spark: SparkSession, folder: str) -> DataFrame:
     """The published frontiers of all runs. A file with another header or an unreadable cell is an error."""
-    schema = ", ".join(["run_id bigint", *(f"{name} {kind}" for name, kind in _FRONTIER_TYPES.items())])
+    schema = f"run_id bigint, {as_schema(_FRONTIER_TYPES)}"
     frontiers = spark.read.csv(folder, schema, header=True, enforceSchema=False, mode="FAILFAST")
     return frontiers.select("run_id", *_FRONTIER_TYPES)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
+from fleetmeter.functions.clock import HOUR_MS
 from fleetmeter.jobs.incremental import REVISED_WINDOW_SCHEMA, WindowStore
 from fleetmeter.operators.windows import WINDOW_INPUTS, WINDOW_KEY
 from fleetmeter.sources.files import Source, read_output, write_batch
@@ -23,12 +24,19 @@ class WindowChangelogJob(StreamJob):
     """Append every revision of a window to a changelog, and keep a table of only the current ones.
 
     Windows never close, so every row counts however late it is. The job holds no stream state: what it needs
-    of earlier batches is in the ``WindowStore``.
+    of earlier batches is in the ``WindowStore``, which it rewrites in partitions of ``period_ms``.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, source, output, policy)
-        self._store = WindowStore(output, policy)
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        output: str,
+        policy: Policy = DEFAULT_POLICY,
+        period_ms: int = HOUR_MS,
+    ) -> None:
+        super().__init__(spark, source, output)
+        self._store = WindowStore(output, policy, period_ms)
 
     def current(self) -> DataFrame:
         """Each window's newest revision."""
@@ -43,5 +51,5 @@ class WindowChangelogJob(StreamJob):
         yield Query("revisions", rows.writeStream.foreachBatch(self._revise))
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._store.table.read_hours(batch.sparkSession, self._store.apply(batch, batch_id))
+        touched = self._store.table.read_periods(batch.sparkSession, self._store.apply(batch, batch_id))
         write_batch(touched.where(F.col("last_delivery") == batch_id), self._folder("changelog"), batch_id)

@@ -1,17 +1,17 @@
 """Continuous ingestion: scrapes and encoded messages become telemetry, and repeated records are removed."""
 
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetmeter.functions.clock import HOUR_MS
 from fleetmeter.operators import bridge
-from fleetmeter.runtime import cached, run_together, spread
+from fleetmeter.runtime import cached, spread
 from fleetmeter.schema import RECORD_FIELDS, RECORD_SCHEMA, TABLE_SCHEMAS
 from fleetmeter.sources.files import Source, read_output, write_batch
 from fleetmeter.sources.frames import OK, decode_frames
-from fleetmeter.sources.journal import DELIVERY, HOUR, HourlyTable, Journal, epoch_hour
+from fleetmeter.sources.journal import DELIVERY, PERIOD, Journal, PeriodTable, with_period
 from fleetmeter.sources.registry import RecordSchema
 from fleetmeter.streaming.job import Query, StreamJob
 
@@ -19,15 +19,16 @@ from fleetmeter.streaming.job import Query, StreamJob
 class ScrapeIngestJob(StreamJob):
     """Keep one telemetry record per polling tick, from scrapes whose sides arrive apart, late or twice.
 
-    Each scrape's digest goes to a journal, and the ticks of the hours touched are paired again from it. A late
+    Each scrape's digest goes to a journal, and the ticks of the periods touched are paired again from it. A late
     side thus completes its record, and a newer fetch can move a tick into or out of the quarantine.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str, period_ms: int = HOUR_MS) -> None:
         super().__init__(spark, source, output)
+        self._period_ms = period_ms
         self._readings = Journal(self._folder("readings"), bridge.READINGS_SCHEMA)
-        self._records = HourlyTable(self._folder("telemetry"), f"node_id bigint, {RECORD_SCHEMA}")
-        self._quarantine = HourlyTable(self._folder("quarantine"), f"{bridge.TICK_SCHEMA}, problems string")
+        self._records = PeriodTable(self._folder("telemetry"), f"node_id bigint, {RECORD_SCHEMA}")
+        self._quarantine = PeriodTable(self._folder("quarantine"), f"{bridge.TICK_SCHEMA}, problems string")
 
     def records(self) -> DataFrame:
         """The current record of every tick that passes the check."""
@@ -42,20 +43,14 @@ class ScrapeIngestJob(StreamJob):
 
     def _upsert(self, scrapes: DataFrame, batch_id: int) -> None:
         spark = scrapes.sparkSession
-        readings = bridge.scrape_readings(spread(scrapes)).withColumn(HOUR, epoch_hour("ts"))
-        hours = self._readings.record(readings, batch_id)
-        checked = bridge.checked_records(bridge.latest_readings(self._readings.read_hours(spark, hours)))
-        ordered = checked.withColumn(HOUR, epoch_hour("ts")).sortWithinPartitions(HOUR, "deployment_id", "ts")
-        passed = F.col("problems") == ""
-        records = ordered.where(passed).drop("problems")
-        failures = ordered.where(~passed).select(*bridge.TICK_KEY, "problems", HOUR)
-        run_together(
-            spark,
-            [
-                partial(self._records.replace_hours, records, hours),
-                partial(self._quarantine.replace_hours, failures, hours),
-            ],
-        )
+        readings = with_period(bridge.scrape_readings(spread(scrapes)), "ts", self._period_ms)
+        periods = self._readings.record(readings, batch_id)
+        checked = bridge.checked_records(bridge.latest_readings(self._readings.read_periods(spark, periods)))
+        ordered = with_period(checked, "ts", self._period_ms).sortWithinPartitions(PERIOD, "deployment_id", "ts")
+        with cached(ordered) as ticks:
+            passed = F.col("problems") == ""
+            self._records.replace(ticks.where(passed).drop("problems"), periods)
+            self._quarantine.replace(ticks.where(~passed).select(*bridge.TICK_KEY, "problems", PERIOD), periods)
 
 
 class TopicDecodeJob(StreamJob):
@@ -96,11 +91,12 @@ class DeduplicationJob(StreamJob):
     """Append each distinct telemetry record once, however long after the first a repeat comes.
 
     Stream state for that would have to hold every record for ever. A repeat has its original's poll time,
-    though, so each batch is instead checked against the hours of the clean table that it touches.
+    though, so each batch is instead checked against the periods of the clean table that it touches.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str, period_ms: int = HOUR_MS) -> None:
         super().__init__(spark, source, output)
+        self._period_ms = period_ms
         self._clean = Journal(self._folder("telemetry"), RECORD_SCHEMA)
 
     def records(self) -> DataFrame:
@@ -108,14 +104,14 @@ class DeduplicationJob(StreamJob):
         return self._clean.read(self.spark)
 
     def _queries(self) -> Iterator[Query]:
-        records = self.source.stream(self.spark).select(*RECORD_FIELDS, epoch_hour("ts").alias(HOUR))
+        records = with_period(self.source.stream(self.spark).select(*RECORD_FIELDS), "ts", self._period_ms)
         yield Query("records", records.writeStream.foreachBatch(self._append_new))
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         fresh = batch.distinct()
         if batch_id > 0:
-            hours, oldest = batch.agg(F.collect_set(HOUR), F.min("ts")).first()
-            stored = self._clean.read_hours(batch.sparkSession, hours)
+            periods, oldest = batch.agg(F.collect_set(PERIOD), F.min("ts")).first()
+            stored = self._clean.read_periods(batch.sparkSession, periods)
             earlier = stored.where((F.col(DELIVERY) < batch_id) & (F.col("ts") >= F.lit(oldest)))
-            fresh = fresh.join(earlier, [fresh[name].eqNullSafe(earlier[name]) for name in fresh.columns], "anti")
-        self._clean.record(fresh.sortWithinPartitions(HOUR, "ts"), batch_id)
+            fresh = batch.subtract(earlier.drop(DELIVERY))
+        self._clean.record(fresh.sortWithinPartitions(PERIOD, "ts"), batch_id)

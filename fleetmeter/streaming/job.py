@@ -70,11 +70,10 @@ class StreamJob(ABC):
     A job made anew with the same source and output goes on where the last one stopped.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str, policy: Policy = DEFAULT_POLICY) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str) -> None:
         self.spark = spark
         self.source = source
         self.output = output
-        self.policy = policy
         self.running: dict[str, StreamingQuery] = {}
 
     @abstractmethod
@@ -141,6 +140,12 @@ class StreamJob(ABC):
 class WindowedJob(StreamJob):
     """A job that holds each window open until event time has passed its end by the lateness bound."""
 
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str, policy: Policy = DEFAULT_POLICY
+    ) -> None:
+        super().__init__(spark, source, output)
+        self.policy = policy
+
     def drain(self) -> Self:
         """Process all rows that the source holds now, close every window up to the newest row's, and stop.
 
@@ -150,10 +155,24 @@ class WindowedJob(StreamJob):
         if self.source.is_paced:
             self.catch_up()
         size, lateness = self.policy.window_ms, self.policy.lateness_ms
-        marker = self.source.read(self.spark).agg((floor_ms(F.max("ts"), size) + size + lateness).alias("ts"))
-        marker.dropna().write.parquet(self._folder("drain_markers"), mode="append")
+        newest = self._plausible(self.source.read(self.spark)).agg(F.max("ts").alias("ts")).dropna()
+        marker = newest.withColumn("ts", floor_ms("ts", size) + size + lateness)
+        marker.write.parquet(self._folder("drain_markers"), mode="append")
         return self.catch_up()
 
+    def dropped_by_watermark(self) -> int:
+        """How often the recent batches refused a late contribution to a closed window.
+
+        Rows are combined within a task before this check, so several late rows may count as one.
+        """
+        batches = (progress for query in self.running.values() for progress in query.recentProgress)
+        return sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+
     def _with_drain_markers(self, rows: DataFrame) -> DataFrame:
         """Add the markers with which ``drain`` moves event time on. All their columns but ``ts`` are null."""
-        return rows.unionByName(self._own_stream("drain_markers", "ts bigint"), allowMissingColumns=True)
+        markers = self._own_stream("drain_markers", "ts bigint")
+        return self._plausible(rows).unionByName(markers, allowMissingColumns=True)
+
+    def _plausible(self, rows: DataFrame) -> DataFrame:
+        lead = self.policy.max_clock_lead_ms
+        return rows if lead is None else rows.where(F.col("ts") <= F.unix_millis(F.current_timestamp()) + lead)

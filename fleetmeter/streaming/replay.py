@@ -6,6 +6,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.operators.selection import arrived_between
+from fleetmeter.schema import as_schema
 from fleetmeter.sources.files import FileSource, Source
 from fleetmeter.sources.folders import exists, subfolder
 from fleetmeter.streaming.job import StreamJob
@@ -18,17 +20,15 @@ def replay(log: DataFrame, inbox: str, make_job: Callable[[Source], Job], delive
 
     A replay that was interrupted goes on with the first delivery that is not complete.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in log.dtypes)
-    job = make_job(FileSource(inbox, schema, options={"recursiveFileLookup": "true"}))
-    arrival = F.col("appended_at")
-    first, last = log.agg(F.unix_millis(F.min(arrival)), F.unix_millis(F.max(arrival))).first()
+    job = make_job(FileSource(inbox, as_schema(log.dtypes), options={"recursiveFileLookup": "true"}))
+    first, last = log.agg(F.unix_millis(F.min("appended_at")), F.unix_millis(F.max("appended_at"))).first()
     if first is None:
         return job
     span = (last - first) // deliveries + 1
     for number in range(deliveries):
         folder = subfolder(inbox, f"delivery-{number}")
         if not exists(log.sparkSession, subfolder(folder, "_SUCCESS")):
-            start, end = (F.timestamp_millis(F.lit(first + edge * span)) for edge in (number, number + 1))
-            log.where((arrival >= start) & (arrival < end)).write.parquet(folder, mode="overwrite")
+            start = first + number * span
+            arrived_between(log, start, start + span).write.parquet(folder, mode="overwrite")
         job.catch_up()
     return job

@@ -1,22 +1,25 @@
 """Operators on streams: closing event-time windows, and carrying state from one window to the next."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import astuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
-from fleetmeter.models import online, seasonal
+from fleetmeter.models import seasonal
+from fleetmeter.models.online import STATE_SCHEMA, RunningFit
 from fleetmeter.operators import rules
 from fleetmeter.operators.selection import with_event_time
 from fleetmeter.operators.windows import WINDOW_KEY, gpu_partials, roll_up
+from fleetmeter.schema import as_schema
 
-# Gets a deployment's state, or None at first, and its new windows in time order. Gives the next state and the
-# windows with further columns.
-WindowStep = Callable[[tuple | None, pd.DataFrame], tuple[tuple, pd.DataFrame]]
+# Gets a deployment's state, or None at first, and one column of its new windows in time order. Gives the next
+# state, and an array for each column that it adds to those windows.
+WindowStep = Callable[[tuple | None, np.ndarray], tuple[tuple, Sequence[np.ndarray]]]
 
 
 def with_watermark(telemetry: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -39,18 +42,22 @@ def closed_windows(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
 
 
-def fold_windows(windows: DataFrame, step: WindowStep, added_schema: str, state_schema: str) -> DataFrame:
+def fold_windows(
+    windows: DataFrame, column: str, step: WindowStep, added: Mapping[str, str], state_schema: str
+) -> DataFrame:
     """Run a step over each deployment's closed windows in time order, with its state kept between batches."""
 
     def advance(_key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        in_order = pd.concat(chunks).sort_values("start_ms", ignore_index=True)
-        next_state, result = step(state.getOption, in_order)
+        new = pd.concat(chunks)
+        in_time = new["start_ms"].to_numpy().argsort()
+        given = {name: values.to_numpy()[in_time] for name, values in new.items()}
+        next_state, results = step(state.getOption, given[column])
         state.update(next_state)
-        yield result
+        yield pd.DataFrame(given | dict(zip(added, results, strict=True)))
 
     # Times cross into Python as numbers, where no time zone can touch them.
     rows = windows.withColumn("start_ms", F.unix_millis("window_start")).drop("window_start")
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in rows.dtypes), added_schema])
+    schema = as_schema({**dict(rows.dtypes), **added})
     folded = rows.groupBy("deployment_id").applyInPandasWithState(
         advance, schema, state_schema, "append", GroupStateTimeout.NoTimeout
     )
@@ -60,35 +67,32 @@ def fold_windows(windows: DataFrame, step: WindowStep, added_schema: str, state_
 def scored_windows(windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL) -> DataFrame:
     """The streaming form of ``seasonal.score_windows``: add ``anomaly`` and ``fc`` to closed windows."""
 
-    def step(state: tuple | None, new: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        running = online.RunningFit(*state or ())
-        fits, numbers = [running.fit(model)], new.index + running.windows + 1
-        for util in new["avg_gpu_util"].tolist():
+    def step(state: tuple | None, utilizations: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
+        running = RunningFit(*state or ())
+        numbers, fits = running.windows + np.arange(1, len(utilizations) + 1), [running.fit(model)]
+        for util in utilizations.tolist():
             running.add(util, model)
             fits.append(running.fit(model))
-        return astuple(running), new.assign(window_no=numbers, fit=fits[1:], prior_fit=fits[:-1])
+        by_field = np.array(fits).T
+        return astuple(running), [numbers, *by_field[:, 1:], *by_field[:, :-1]]
 
-    def as_fit(name: str) -> Column:
-        count = len(seasonal.FIT_FIELDS)
-        return seasonal.as_fit([F.get(name, index) for index in range(count)], F.slice(name, count + 1, model.horizon))
-
-    added = "window_no bigint, fit array<double>, prior_fit array<double>"
-    fitted = fold_windows(windows, step, added, online.STATE_SCHEMA)
-    scored = seasonal.score_fits(fitted.withColumns({name: as_fit(name) for name in ("fit", "prior_fit")}), model)
-    return scored.select(*windows.columns, "anomaly", "fc")
+    fits, fields = ("fit", "prior_fit"), seasonal.fit_fields(model)
+    added = {"window_no": "bigint", **{f"{fit}_{field}": "double" for fit in fits for field in fields}}
+    structs = {fit: F.struct(*(F.expr(f"{fit}_{field} AS {field}") for field in fields)) for fit in fits}
+    fitted = fold_windows(windows, "avg_gpu_util", step, added, STATE_SCHEMA).withColumns(structs)
+    return seasonal.score_fits(fitted, model).select(*windows.columns, "anomaly", "fc")
 
 
 def running_waste_fraction(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Each closed window's ``verdict``, and the share of its deployment's windows so far that were not ok."""
 
-    def step(state: tuple | None, new: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        seen, flagged = state or (0, 0)
-        seen_so_far, flagged_so_far = new.index + seen + 1, (new["verdict"] != "ok").cumsum() + flagged
-        counted = new.assign(windows_so_far=seen_so_far, fraction_so_far=flagged_so_far / seen_so_far)
-        return (seen + len(new), int(flagged_so_far.iloc[-1])), counted
+    def step(state: tuple | None, verdicts: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
+        seen_before, flagged_before = state or (0, 0)
+        seen = seen_before + np.arange(1, len(verdicts) + 1)
+        flagged = flagged_before + np.cumsum(verdicts != "ok")
+        return (int(seen[-1]), int(flagged[-1])), [seen, flagged / seen]
 
-    verdicts = windows.select(*WINDOW_KEY, rules.verdict(policy).alias("verdict"))
-    counted = fold_windows(
-        verdicts, step, "windows_so_far bigint, fraction_so_far double", "seen bigint, flagged bigint"
-    )
-    return counted.select(*verdicts.columns, "windows_so_far", "fraction_so_far")
+    judged = windows.select(*WINDOW_KEY, rules.verdict(policy).alias("verdict"))
+    added = {"windows_so_far": "bigint", "fraction_so_far": "double"}
+    counted = fold_windows(judged, "verdict", step, added, "seen bigint, flagged bigint")
+    return counted.select(*judged.columns, *added)
