@@ -113,19 +113,16 @@ def device_ids(samples: Column) -> Column:
     return F.array_distinct(F.array_compact(F.transform(F.transform(label_texts, label_pairs), device_id)))
 
 
-def _values(samples: Column, metric: Column | str) -> Column:
-    return F.filter(samples, lambda sample: sample["metric"] == metric)["value"]
-
-
 def metric_first(samples: Column, *metrics: str) -> Column:
     """The first sample of the first of the metrics that is present, even if it is 0; null without any."""
-    return F.coalesce(*(F.get(_values(samples, metric), 0) for metric in metrics))
+    positions = (F.array_position(samples["metric"], metric).cast("int") for metric in metrics)
+    return F.coalesce(*(F.get(samples, position - 1) for position in positions))["value"]
 
 
 def metric_sum(samples: Column, metric: Column | str) -> Column:
     """The sum over a metric's label series; null if the metric is absent."""
-    nothing = F.lit(None).cast("double")
-    return F.aggregate(_values(samples, metric), nothing, lambda total, value: F.coalesce(total + value, value))
+    values = F.filter(samples, lambda sample: sample["metric"] == metric)["value"]
+    return F.aggregate(values, F.lit(None).cast("double"), lambda total, value: F.coalesce(total + value, value))
 
 
 def histogram_mean(total: Column, count: Column) -> Column:

@@ -11,7 +11,7 @@ from fleetmeter.functions.clock import hour_start
 from fleetmeter.models.seasonal import score_windows
 from fleetmeter.operators import rules
 from fleetmeter.operators.windows import WINDOW_KEY, efficiency_windows
-from fleetmeter.runtime import cached, run_together
+from fleetmeter.runtime import cut_lineage, run_together
 from fleetmeter.sources.files import read_output
 from fleetmeter.sources.folders import subfolder
 from fleetmeter.sources.lake import HourlyLake, raw_archive
@@ -150,12 +150,10 @@ def backfill(
     """
     store = GovernanceStore(spark, output)
     windows = efficiency_windows(raw_archive(archive).read(spark), policy)
-    scores = score_windows(windows, model).select(*WINDOW_KEY, *WINDOW_FIGURES, "anomaly", "fc")
-    with cached(scores) as scored:
+    scored = cut_lineage(score_windows(windows, model).select(*WINDOW_KEY, *WINDOW_FIGURES, "anomaly", "fc"))
 
-        def write(name: str) -> None:
-            derive_table(name, scored, policy).write.parquet(store.table_folder(name), mode="overwrite")
+    def write(name: str) -> None:
+        derive_table(name, scored, policy).write.parquet(store.table_folder(name), mode="overwrite")
 
-        scored.count()
-        run_together(spark, [partial(write, name) for name in TABLES])
+    run_together(spark, [partial(write, name) for name in TABLES])
     return store

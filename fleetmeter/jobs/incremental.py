@@ -1,8 +1,8 @@
 """A stored window table that is refreshed from deliveries of telemetry, however late their rows are."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
@@ -27,15 +27,18 @@ class WindowStore:
         self._policy = policy
         self._period_ms = period_ms
 
-    def apply(self, telemetry: DataFrame, delivery: int) -> Collection[int]:
-        """Merge a delivery into the periods it touches, and return those. Repeating it changes nothing."""
-        rows = windows.measurable(telemetry)
-        partials = windows.gpu_partials(rows, "deployment_id", windows.window_start(self._policy))
+    def receive(self, telemetry: DataFrame, delivery: Column | int) -> Mapping[int, Collection[int]]:
+        """Journal one or more whole deliveries, and tell which periods each touches. This may be repeated."""
+        rows = windows.measurable(telemetry).withColumn(DELIVERY, F.lit(delivery))
+        partials = windows.gpu_partials(rows, DELIVERY, "deployment_id", windows.window_start(self._policy))
         entries = with_period(partials, F.unix_millis("window_start"), self._period_ms)
-        periods = self._partials.record(entries, delivery)
+        return self._partials.record(entries, F.col(DELIVERY))
+
+    def merge(self, spark: SparkSession, periods: Collection[int], waiting: Collection[int] = ()) -> None:
+        """Bring some periods of the table up to date with all deliveries received, but for those still waiting."""
         if periods:
-            self.table.replace(_merge(self._partials.read_periods(telemetry.sparkSession, periods)))
-        return periods
+            partials = self._partials.read_periods(spark, periods)
+            self.table.replace(_merge(partials.where(~F.col(DELIVERY).isin(list(waiting)))))
 
 
 def _merge(partials: DataFrame) -> DataFrame:
@@ -56,12 +59,18 @@ def merge_hourly_loads(
     Loads go oldest first. A finished load is recorded with its size and is skipped by later runs, unless its
     hour has grown since. The table tells how many ``loads`` fed each window, and the ``last_load``.
     """
-    store = WindowStore(output, policy)
-    loads = log.groupBy(floor_ms(F.unix_millis("appended_at"), HOUR_MS)).count()
-    for start_ms, size in sorted(loads.collect()):
-        receipt = subfolder(output, "finished_loads", f"from-{start_ms}-rows-{size}")
-        if not exists(spark, receipt):
-            store.apply(arrived_between(log, start_ms, start_ms + HOUR_MS), delivery=start_ms)
-            touch(spark, receipt)
+    store, load = WindowStore(output, policy), floor_ms(F.unix_millis("appended_at"), HOUR_MS)
+    receipts = {
+        start_ms: subfolder(output, "finished_loads", f"from-{start_ms}-rows-{size}")
+        for start_ms, size in log.groupBy(load).count().collect()
+    }
+    waiting = sorted(start_ms for start_ms, receipt in receipts.items() if not exists(spark, receipt))
+    if waiting:
+        # However many loads are waiting, the log is read once to summarise them all.
+        new_rows = arrived_between(log, waiting[0], waiting[-1] + HOUR_MS).where(load.isin(waiting))
+        touched = store.receive(new_rows, load)
+        for done, start_ms in enumerate(waiting, start=1):
+            store.merge(spark, touched[start_ms], waiting[done:])
+            touch(spark, receipts[start_ms])
     table = store.table.read(spark).withColumnsRenamed({"revision": "loads", "last_delivery": "last_load"})
     return table.withColumn("last_load", F.timestamp_millis("last_load"))

@@ -19,7 +19,7 @@ _MIN_LOG_MARGIN = 0.01
 
 
 def energy_anomalies(windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL, cycles: int = 5) -> DataFrame:
-    """Judge each window's energy per token against a band from its deployment's last few load cycles.
+    """Hold each window's energy per token against a band from its deployment's last few load cycles.
 
     One counter restart inflates the figure a millionfold, which would ruin any mean or variance. The band is
     therefore built on a logarithmic scale from the median and the outer deciles, each side on its own. Windows

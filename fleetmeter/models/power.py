@@ -9,77 +9,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numeric import clamp, is_finite, positive_or_null
-from fleetmeter.runtime import cut_lineage
+from fleetmeter.runtime import broadcast_if_small, cut_lineage
 
 # The curvature granted to outliers. At 1 a step is one of reweighted least squares, which always descends.
 # Near 0 it is Newton's. Each pass tries them all and keeps the best.
 _DAMPINGS = (1.0, 0.25, 0.05, 0.005, 1e-4, 1e-9)
-_TOLERANCE_W = 1e-7
+# A line is final once the readings pull on it by less than this, on average.
+_TOLERANCE_W = 1e-9
 _MAX_PASSES = 200
-_MAX_BROADCAST_TYPES = 10_000
 
 
-def _line(idle_watts: Column, watts_per_pct: Column) -> Column:
-    return F.struct(idle_watts.alias("idle_watts"), watts_per_pct.alias("watts_per_pct"))
-
-
-def _first_guesses(readings: DataFrame) -> DataFrame:
+def _first_trials(readings: DataFrame) -> DataFrame:
     """Least squares is close when spikes are mild, and a flat median is safe however wild they are."""
-    pair = F.col("watts"), F.col("util")
     guesses = F.array(
-        _line(F.regr_intercept(*pair), F.regr_slope(*pair)),
-        _line(F.percentile_approx("watts", 0.5, 100), F.lit(0.0)),
+        F.expr("struct(regr_intercept(watts, util) AS idle_watts, regr_slope(watts, util) AS watts_per_pct)"),
+        F.expr("struct(percentile_approx(watts, 0.5, 100) AS idle_watts, 0D AS watts_per_pct)"),
     )
     types = readings.groupBy("gpu_model").agg(
         (F.min("util") < F.max("util")).alias("has_slope"),
         F.filter(guesses, lambda line: is_finite(line["idle_watts"])).alias("trials"),
     )
-    return types.where("has_slope").select("gpu_model", F.lit(float("inf")).alias("loss"), "trials")
-
-
-def _step(damping: float) -> tuple[Column, Column]:
-    """Solve the two normal equations for the change in intercept and slope."""
-    h0, h1, h2 = (F.col(f"inner{power}") + damping * F.col(f"outer{power}") for power in range(3))
-    pull0, pull1, determinant = F.col("pull0"), F.col("pull1"), h0 * h2 - h1 * h1
-    return F.try_divide(h2 * pull0 - h1 * pull1, determinant), F.try_divide(h0 * pull1 - h1 * pull0, determinant)
-
+    return types.where("has_slope").select("gpu_model", "trials", F.lit(float("inf")).alias("loss_to_beat"))
 
-class _Pass:
-    """One pass over the readings: score each type's trial lines, keep the best, and propose the next ones."""
 
-    def __init__(self, huber_w: float) -> None:
-        util, copies, line = F.col("util"), F.col("copies"), F.col("line")
-        residual = F.col("watts") - line["idle_watts"] - line["watts_per_pct"] * util
-        size, pull = F.abs(residual), clamp(residual, -huber_w, huber_w)
-        terms = {
-            "pull": pull,
-            "inner": (size <= huber_w).cast("double"),
-            "outer": F.when(size > huber_w, huber_w / size).otherwise(0.0),
-        }
-        powers = (copies, copies * util, copies * util * util)
-        self._sums = [
-            F.sum(copies).alias("samples"),
-            F.sum(copies * pull * (residual - pull / 2)).alias("new_loss"),
-            *(F.sum(term * x).alias(f"{name}{n}") for name, term in terms.items() for n, x in enumerate(powers)),
-        ]
+def _best_trials(readings: DataFrame, trials: DataFrame, huber_w: float) -> DataFrame:
+    """Each type's trial line with the least loss, with the sums that make up the loss's gradient and curvature."""
+    pulled = (
+        readings.join(trials, "gpu_model")
+        .selectExpr("*", "inline(trials)")
+        .selectExpr("*", "watts - idle_watts - watts_per_pct * util AS residual")
+        .withColumn("pull", clamp("residual", -huber_w, huber_w))
+        .selectExpr("*", "int(pull = residual) AS inlier", "if(pull = residual, 0, pull / residual) AS outlier")
+    )
+    moments = (
+        F.expr(f"sum(copies * {term} * {factor}) AS {term}{power}")
+        for term in ("pull", "inlier", "outlier")
+        for power, factor in enumerate(("1", "util", "util * util"))
+    )
+    scored = pulled.groupBy("gpu_model", "loss_to_beat", "idle_watts", "watts_per_pct").agg(
+        F.expr("sum(copies) AS samples"), F.expr("sum(copies * pull * (residual - pull / 2)) AS loss"), *moments
+    )
+    best = scored.groupBy("gpu_model").agg(F.min_by(F.struct(*scored.columns), "loss").alias("best"))
+    return best.select("best.*")
+
+
+def _next_trials() -> Column:
+    """For each damping, solve the two normal equations for the change in intercept and slope."""
+    h0, h1, h2 = (f"(inlier{power} + damping * outlier{power})" for power in range(3))
+    determinant = f"{h0} * {h2} - {h1} * {h1}"
+    return F.expr(
+        f"""
+        transform(array{_DAMPINGS}, damping -> struct(
+            idle_watts + coalesce(try_divide({h2} * pull0 - {h1} * pull1, {determinant}), 0) AS idle_watts,
+            watts_per_pct + coalesce(try_divide({h0} * pull1 - {h1} * pull0, {determinant}), 0) AS watts_per_pct
+        ))
+        """
+    )
 
-        steps = [_step(damping) for damping in _DAMPINGS]
-        trials = (_line(line["idle_watts"] + up, line["watts_per_pct"] + tilt) for up, tilt in steps)
-        safe_up, safe_tilt = steps[0]
-        moves = F.abs(safe_up) + 100 * F.abs(safe_tilt) > _TOLERANCE_W
-        self._trials = F.when(moves & (F.col("new_loss") <= F.col("loss")), F.array(*trials))
 
-    def __call__(self, readings: DataFrame, trials: DataFrame) -> DataFrame:
-        scored = (
-            readings.join(trials, "gpu_model")
-            .withColumn("line", F.explode("trials"))
-            .groupBy("gpu_model", "loss", "line")
-            .agg(*self._sums)
-        )
-        best = scored.groupBy("gpu_model").agg(F.min_by(F.struct(*scored.columns), "new_loss").alias("best"))
-        return best.select("best.*").select(
-            "gpu_model", "samples", "line", F.col("new_loss").alias("loss"), self._trials.alias("trials")
-        )
+def _with_next_trials(best: DataFrame) -> DataFrame:
+    """A line that has settled stays its own only trial, with no loss left to beat."""
+    moving = F.expr(f"abs(pull0) + abs(pull1) / 100 > {_TOLERANCE_W} * samples AND loss < loss_to_beat")
+    trials = F.when(moving, _next_trials()).otherwise(F.array(F.struct("idle_watts", "watts_per_pct")))
+    return best.withColumns({"trials": F.array_distinct(trials), "loss_to_beat": F.when(moving, F.col("loss"))})
 
 
 def power_models(telemetry: DataFrame, huber_w: float = 5.0) -> DataFrame:
@@ -92,24 +84,17 @@ def power_models(telemetry: DataFrame, huber_w: float = 5.0) -> DataFrame:
         .groupBy("gpu_model", F.col("gpu_util_pct").alias("util"), F.col("power_watts").alias("watts"))
         .agg(F.count("*").alias("copies"))
     )
-    improve = _Pass(huber_w)
-    unsettled = cut_lineage(_first_guesses(readings))
-    settled = improve(readings, unsettled).limit(0)
+    fits = cut_lineage(_first_trials(readings))
     for _ in range(_MAX_PASSES):
-        remaining = unsettled.count()
-        if not remaining:
-            break
-        trials = unsettled.select("gpu_model", "loss", "trials")
-        fits = cut_lineage(improve(readings, F.broadcast(trials) if remaining <= _MAX_BROADCAST_TYPES else trials))
-        settled = settled.unionByName(fits.where(F.col("trials").isNull()))
-        unsettled = fits.where(F.col("trials").isNotNull())
-    else:
-        raise RuntimeError(f"The power model did not settle in {_MAX_PASSES} passes")
-    return settled.select(
-        "gpu_model",
-        "samples",
-        "line.idle_watts",
-        "line.watts_per_pct",
-        (F.col("line.idle_watts") + 100 * F.col("line.watts_per_pct")).alias("full_load_watts"),
-        (F.col("loss") / F.col("samples")).alias("mean_loss"),
-    )
+        trials = broadcast_if_small(fits.select("gpu_model", "trials", "loss_to_beat"))
+        fits = cut_lineage(_with_next_trials(_best_trials(readings, trials, huber_w)))
+        if fits.dropna(subset="loss_to_beat").isEmpty():
+            return fits.selectExpr(
+                "gpu_model",
+                "samples",
+                "idle_watts",
+                "watts_per_pct",
+                "idle_watts + 100 * watts_per_pct AS full_load_watts",
+                "loss / samples AS mean_loss",
+            )
+    raise RuntimeError(f"The power model did not settle in {_MAX_PASSES} passes")

@@ -14,7 +14,7 @@ from fleetmeter.functions.clock import MINUTE_MS
 from fleetmeter.functions.numeric import finite_or_null, is_finite, positive_or_null
 from fleetmeter.functions.serving import joules_per_1k, latency_goal_share
 from fleetmeter.operators.quantiles import Quantile, exact_quantiles
-from fleetmeter.operators.series import OrderedSeries, highest, latest, lowest, total
+from fleetmeter.operators.series import OrderedSeries, highest, latest, lowest
 
 PHASE_KEY = ("run_id", "concurrency")
 
@@ -67,8 +67,7 @@ def _plateaus(samples: DataFrame, protocol: SweepProtocol, columns: Sequence[str
     """The kept rows, with their ``position`` in the phase and the counters of the kept row before them."""
     previous = {f"previous_{name}": latest(name) for name in _COUNTERS if name in columns}
     kept = label_samples(samples, protocol, columns).where(F.col("kept"))
-    placed = kept.with_earlier(["concurrency"], position=total(F.lit(1)), **previous)
-    return placed.with_columns(position=F.coalesce("position", F.lit(0)))
+    return kept.with_row_number("position", ["concurrency"], **previous)
 
 
 def _energy_moved() -> Column:
@@ -77,12 +76,8 @@ def _energy_moved() -> Column:
 
 def counter_steps(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCOL) -> DataFrame:
     """The kept rows at which the energy counter moved, with the power that each step implies."""
-    steps = (
-        _plateaus(samples, protocol, ["energy_mj"])
-        .where(_energy_moved())
-        .with_earlier(["concurrency"], previous_step_ts=latest("ts"))
-        .with_row_number("step_no", ["concurrency"])
-    )
+    moves = _plateaus(samples, protocol, ["energy_mj"]).where(_energy_moved())
+    steps = moves.with_row_number("step_no", ["concurrency"], previous_step_ts=latest("ts"))
     step_mj = F.col("energy_mj") - F.col("previous_energy_mj")
     interval_s = (F.col("ts") - F.col("previous_step_ts")) / 1000
     return steps.to_frame().select(
@@ -140,19 +135,20 @@ def measure_phases(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCO
     """
     columns = [*_COUNTERS, "gpu_util_pct", "ttft_seconds"]
     plateaus = _plateaus(samples, protocol, columns).with_columns(ttft_seconds=positive_or_null("ttft_seconds"))
-    rows = plateaus.to_frame()
     figures = [
         *_throughput(),
         _counter_method_energy(protocol).alias("j_per_1k_counter"),
         F.avg(finite_or_null("gpu_util_pct")).alias("util_pct"),
         latency_goal_share(protocol.ttft_goal_s).alias("goal_share"),
     ]
-    if not plateaus.sliced:
-        return rows.groupBy(*PHASE_KEY).agg(*figures, F.percentile(*_TTFT_P95).alias("ttft_p95_s"))
-    latencies = exact_quantiles(rows, PHASE_KEY, {"ttft_p95_s": _TTFT_P95})
+    short = plateaus.whole.groupBy(*PHASE_KEY).agg(*figures, F.percentile(*_TTFT_P95).alias("ttft_p95_s"))
+    if plateaus.sliced is None:
+        return short
+    latencies = exact_quantiles(plateaus.sliced, PHASE_KEY, {"ttft_p95_s": _TTFT_P95})
     # Grouping tells Spark that the join cannot multiply rows, so it is skipped where no latency is selected.
     latencies = latencies.groupBy(*PHASE_KEY).agg(F.max("ttft_p95_s").alias("ttft_p95_s"))
-    return rows.groupBy(*PHASE_KEY).agg(*figures).join(latencies, list(PHASE_KEY), "left")
+    long = plateaus.sliced.groupBy(*PHASE_KEY).agg(*figures).join(latencies, list(PHASE_KEY), "left")
+    return short.unionByName(long)
 
 
 def run_timeline(samples: DataFrame) -> DataFrame:

@@ -14,15 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numeric import ColumnOrName, as_column
-from fleetmeter.runtime import cut_lineage, shuffle_partitions
+from fleetmeter.runtime import broadcast_if_small, cut_lineage, shuffle_partitions
 
 # A series of up to this many rows is never worth slicing, however small the rest of the data is.
 MIN_SLICED_ROWS_SETTING = "spark.fleetmeter.series.minSlicedRows"
 _MIN_SLICED_ROWS = 50_000
 
 _SLICE = "_slice"
-_UNSLICED = -1
 _CARRIED = "_carried"
+_CARRIED_TO = "_carried_to"
 
 
 @dataclass(frozen=True)
@@ -73,35 +73,35 @@ def latest(value: ColumnOrName) -> Fold:
     )
 
 
-def oversized_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that hold more rows than one shuffle partition should get, or None if there are none.
+def _oversized(keys: DataFrame) -> Column | None:
+    """A test for the keys that hold more than a shuffle partition's share of the rows; None if there are none.
 
-    Each holds more than one partition's share, so there are fewer of them than shuffle partitions. The check
-    reads only the key columns and is combined before its shuffle.
+    There cannot be as many such keys as shuffle partitions, which bounds what is fetched here.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
-    longest, overall = sizes.agg(F.max("count"), F.sum("count")).first()
-    floor = int(spark.conf.get(MIN_SLICED_ROWS_SETTING, str(_MIN_SLICED_ROWS)))
-    fair_share = max(floor, (overall or 0) / shuffle_partitions(spark))
-    if (longest or 0) <= fair_share:
-        return None
-    return sizes.where(F.col("count") > fair_share).select(*keys)
+    spark, key = keys.sparkSession, F.xxhash64(*keys.columns)
+    floor, partitions = int(spark.conf.get(MIN_SLICED_ROWS_SETTING, str(_MIN_SLICED_ROWS))), shuffle_partitions(spark)
+    largest = keys.groupBy(key).count().where(F.col("count") > floor).orderBy(F.desc("count")).take(partitions)
+    fair_share = keys.count() / partitions if largest else 0
+    oversized = [key_hash for key_hash, size in largest if size > fair_share]
+    return key.isin(oversized) if oversized else None
 
 
 @dataclass(frozen=True)
 class OrderedSeries:
-    """The rows of a DataFrame seen as one ordered series per key. The order must have no ties."""
+    """The rows of a DataFrame seen as one ordered series per key. The order must have no ties.
+
+    Attributes:
+        whole: The rows of the series that fit one task each.
+        sliced: The rows of the other series, if there are any, with the number of their slice.
+    """
 
-    rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    whole: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None
-    ) -> Self:
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None) -> Self:
         """Measure the keys and slice the series that are too long for one task.
 
         Args:
@@ -110,82 +110,69 @@ class OrderedSeries:
             order: The columns that order it.
             sized_by: A cheaper stand-in for measuring: some of the key columns, in the same proportions.
         """
-        sizing = rows.select(*keys) if sized_by is None else sized_by
-        long_keys = oversized_keys(sizing, sizing.columns)
-        if long_keys is None:
-            return cls(rows, tuple(keys), tuple(order), sliced=False)
-        long_keys = F.broadcast(cut_lineage(long_keys))
-        short = rows.join(long_keys, sizing.columns, "left_anti").withColumn(_SLICE, F.lit(_UNSLICED))
+        is_long = _oversized(rows.select(*keys) if sized_by is None else sized_by)
+        if is_long is None:
+            return cls(tuple(keys), tuple(order), rows)
+        ranges = rows.where(is_long).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         # Range boundaries are drawn at random, so the slice numbers are fixed by storing them.
-        long = cut_lineage(
-            rows.join(long_keys, sizing.columns, "left_semi")
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        return cls(short.unionByName(long), tuple(keys), tuple(order), sliced=True)
+        sliced = cut_lineage(ranges.withColumn(_SLICE, F.spark_partition_id()))
+        return cls(tuple(keys), tuple(order), rows.where(~is_long), sliced)
 
     def to_frame(self) -> DataFrame:
         """The rows with all added columns."""
-        return self.rows.drop(_SLICE)
+        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
 
     def where(self, condition: Column) -> Self:
         """Keep some rows. Later steps see only these."""
-        return replace(self, rows=self.rows.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns that depend on their own row only."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def with_earlier(self, within: Sequence[str] = (), **folds: Fold) -> Self:
         """Add each fold over all strictly earlier rows of the series; null where there are none.
 
         ``within`` names columns with a handful of values each that divide a series further.
         """
-        group = [*self.keys, *within]
-        earlier = self._local(group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self._with_local(folds, earlier)
-        if not self.sliced:
-            return replace(self, rows=rows)
-        before = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._summaries([*group, _SLICE], folds).withColumns(
-            {name: fold.reduce(F.col(name)).over(before) for name, fold in folds.items()}
-        )
-        return self._corrected(rows, carried, {name: fold.combine for name, fold in folds.items()})
+        return self._fold(within, folds, until=-1)
 
     def with_overall(self, within: Sequence[str] = (), **folds: Fold) -> Self:
         """Add each fold over all rows of the series. ``within`` is as in ``with_earlier``."""
-        group = [*self.keys, *within]
-        everything = Window.unboundedPreceding, Window.unboundedFollowing
-        rows = self._with_local(folds, self._local(group).orderBy(*self.order).rowsBetween(*everything))
-        if not self.sliced:
-            return replace(self, rows=rows)
-        return self._corrected(rows, self._summaries(group, folds), dict.fromkeys(folds, F.coalesce))
-
-    def with_row_number(self, name: str, within: Sequence[str] = ()) -> Self:
-        """Number the rows of each series from 1, as a bigint."""
-        counted = self.with_earlier(within, **{name: total(F.lit(1))})
+        return self._fold(within, folds, until=Window.unboundedFollowing)
+
+    def with_row_number(self, name: str, within: Sequence[str] = (), **earlier: Fold) -> Self:
+        """Number the rows of each series from 1, as a bigint, and add any ``earlier`` folds in the same pass."""
+        counted = self.with_earlier(within, **{name: total(F.lit(1))}, **earlier)
         return counted.with_columns(**{name: F.coalesce(name, F.lit(0)) + 1})
 
-    def _local(self, group: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*group, _SLICE) if self.sliced else Window.partitionBy(*group)
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(self, whole=step(self.whole), sliced=None if self.sliced is None else step(self.sliced))
+
+    def _fold(self, within: Sequence[str], folds: Mapping[str, Fold], until: int) -> Self:
+        group = [*self.keys, *within]
 
-    def _with_local(self, folds: Mapping[str, Fold], frame: WindowSpec) -> DataFrame:
-        return self.rows.withColumns({name: f.reduce(f.value).over(frame) for name, f in folds.items()})
+        def frame(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
 
-    def _summaries(self, group: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-        position = F.struct(*self.order)
-        reductions = (fold.aggregate(position).alias(name) for name, fold in folds.items())
-        return self.rows.where(F.col(_SLICE) != _UNSLICED).groupBy(*group).agg(*reductions)
+        def folded(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+            window = frame(partition, self.order)
+            return rows.withColumns({name: fold.reduce(fold.value).over(window) for name, fold in folds.items()})
 
-    def _corrected(
-        self, rows: DataFrame, carried: DataFrame, combine: Mapping[str, Callable[[Column, Column], Column]]
-    ) -> Self:
-        """Combine each row's result within its slice with what is carried over from other slices.
+        if self.sliced is None:
+            return replace(self, whole=folded(self.whole, group))
 
-        The broadcast is bounded whatever the data: slices are contiguous, and neither they nor the sliced keys
-        outnumber the shuffle partitions, so pairs of key and slice stay below twice that number.
-        """
-        group = [name for name in carried.columns if name not in combine]
-        joined = rows.join(F.broadcast(carried.select(*group, F.struct(*combine).alias(_CARRIED))), group, "left")
-        corrected = {name: merge(F.col(_CARRIED)[name], F.col(name)) for name, merge in combine.items()}
-        return replace(self, rows=joined.withColumns(corrected).select(*rows.columns))
+        own_slice, position, other_slices = [*group, _SLICE], F.struct(*self.order), frame(group, [_SLICE])
+        summaries = self.sliced.groupBy(*own_slice).agg(*(f.aggregate(position).alias(n) for n, f in folds.items()))
+        # Structs are equal even where their fields are null, so a null key finds its summaries too.
+        carried = summaries.select(
+            F.struct(*own_slice).alias(_CARRIED_TO),
+            F.struct(*(f.reduce(F.col(n)).over(other_slices).alias(n) for n, f in folds.items())).alias(_CARRIED),
+        )
+        rows = self.sliced.join(broadcast_if_small(cut_lineage(carried)), F.struct(*own_slice) == F.col(_CARRIED_TO))
+        results = {name: F.col(_CARRIED)[name] for name in folds}
+        if until != Window.unboundedFollowing:
+            rows = folded(rows, own_slice)
+            results = {name: fold.combine(results[name], F.col(name)) for name, fold in folds.items()}
+        sliced = rows.withColumns(results).drop(_CARRIED_TO, _CARRIED)
+        return replace(self, whole=folded(self.whole, group), sliced=sliced)

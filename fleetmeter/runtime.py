@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MAX_BROADCAST_ROWS = 500_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -62,6 +64,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Count narrow, stored rows, and have them broadcast if they are few. Otherwise joins shuffle them."""
+    return stored.hint("broadcast") if stored.count() <= _MAX_BROADCAST_ROWS else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache while several actions read them."""

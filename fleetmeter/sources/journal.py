@@ -8,10 +8,11 @@ A partition is a period of event time. The work per delivery is proportional to
 that runs often on a large fleet should choose short ones.
 """
 
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import HOUR_MS, floor_ms
@@ -28,12 +29,12 @@ def with_period(rows: DataFrame, epoch_ms: ColumnOrName, period_ms: int = HOUR_M
     return rows.withColumn(PERIOD, floor_ms(epoch_ms, period_ms))
 
 
-def _overwrite_partitions(rows: DataFrame, folder: str, *partition_columns: str) -> set[int]:
-    """Replace the partitions in which there are rows, and tell their periods."""
+def _overwrite_partitions(rows: DataFrame, folder: str, *columns: str) -> list[Row]:
+    """Replace the partitions in which there are rows, and return the values that name them."""
     seen = Observation()
-    writer = rows.observe(seen, F.collect_set(PERIOD).alias("periods")).write.partitionBy(*partition_columns)
+    writer = rows.observe(seen, F.collect_set(F.struct(*columns)).alias("partitions")).write.partitionBy(*columns)
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
-    return set(seen.get.get("periods", ()))
+    return seen.get.get("partitions", [])
 
 
 def _partitions(periods: Collection[int]) -> list[str]:
@@ -47,10 +48,12 @@ class Journal:
     folder: str
     schema: str
 
-    def record(self, entries: DataFrame, delivery: int) -> set[int]:
-        """Store a delivery's entries, and tell which periods they touch."""
-        delivered = entries.withColumn(DELIVERY, F.lit(delivery))
-        return _overwrite_partitions(delivered, self.folder, PERIOD, DELIVERY)
+    def record(self, entries: DataFrame, delivery: Column | int) -> defaultdict[int, set[int]]:
+        """Store the entries of one or more whole deliveries, and tell which periods each delivery touches."""
+        delivered, touched = entries.withColumn(DELIVERY, F.lit(delivery)), defaultdict(set)
+        for period, number in _overwrite_partitions(delivered, self.folder, PERIOD, DELIVERY):
+            touched[number].add(period)
+        return touched
 
     def read_periods(self, spark: SparkSession, periods: Collection[int]) -> DataFrame:
         """All entries for some periods, with their period and ``delivery``."""
@@ -72,8 +75,8 @@ class PeriodTable:
     def replace(self, rows: DataFrame, periods: Collection[int] = ()) -> None:
         """Make rows the whole content of their periods. Any of the given periods without rows is emptied."""
         spark = rows.sparkSession
-        emptied = set(periods) - _overwrite_partitions(rows, self.folder, PERIOD)
-        for partition in _partitions(emptied):
+        written = {period for (period,) in _overwrite_partitions(rows, self.folder, PERIOD)}
+        for partition in _partitions(set(periods) - written):
             if exists(spark, path := subfolder(self.folder, partition)):
                 no_rows(spark, self.schema).write.parquet(path, mode="overwrite")
 

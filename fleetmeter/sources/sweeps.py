@@ -20,7 +20,7 @@ _FRONTIER_TYPES = {
     "j_per_1k_counter": "bigint",
 }
 # Gzip files cannot be split for reading, so a very long capture is written in parts.
-_LINES_PER_CAPTURE_FILE = 100_000
+_LINES_PER_CAPTURE_FILE = 10_000
 
 
 def _replacing_runs(rows: DataFrame) -> DataFrameWriter:

@@ -51,5 +51,7 @@ class WindowChangelogJob(StreamJob):
         yield Query("revisions", rows.writeStream.foreachBatch(self._revise))
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._store.table.read_periods(batch.sparkSession, self._store.apply(batch, batch_id))
-        write_batch(touched.where(F.col("last_delivery") == batch_id), self._folder("changelog"), batch_id)
+        spark, periods = batch.sparkSession, self._store.receive(batch, batch_id)[batch_id]
+        self._store.merge(spark, periods)
+        revised = self._store.table.read_periods(spark, periods).where(F.col("last_delivery") == batch_id)
+        write_batch(revised, self._folder("changelog"), batch_id)

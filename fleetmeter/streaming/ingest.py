@@ -44,7 +44,7 @@ class ScrapeIngestJob(StreamJob):
     def _upsert(self, scrapes: DataFrame, batch_id: int) -> None:
         spark = scrapes.sparkSession
         readings = with_period(bridge.scrape_readings(spread(scrapes)), "ts", self._period_ms)
-        periods = self._readings.record(readings, batch_id)
+        periods = self._readings.record(readings, batch_id)[batch_id]
         checked = bridge.checked_records(bridge.latest_readings(self._readings.read_periods(spark, periods)))
         ordered = with_period(checked, "ts", self._period_ms).sortWithinPartitions(PERIOD, "deployment_id", "ts")
         with cached(ordered) as ticks:

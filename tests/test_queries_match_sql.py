@@ -128,7 +128,8 @@ def check(actual, query, folder):
 
 class TestOnRealisticTables:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, data_dir):
+    @classmethod
+    def outcomes(cls, request, spark, data_dir):
         return run_side_by_side(request, spark, data_dir)
 
     @pytest.mark.parametrize("query", EQUIVALENT_SQL)
@@ -138,7 +139,8 @@ class TestOnRealisticTables:
 
 class TestOnHostileTablesWithHotKeysSliced:
     @pytest.fixture(scope="class")
-    def outcomes(self, request, spark, hostile_dir):
+    @classmethod
+    def outcomes(cls, request, spark, hostile_dir):
         with settings(spark, {MIN_SLICED_ROWS_SETTING: "0"}):
             return run_side_by_side(request, spark, hostile_dir)
 

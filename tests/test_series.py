@@ -27,7 +27,7 @@ def skewed(spark):
 
 def fold(rows, expect_sliced):
     ordered = OrderedSeries.of(rows, ["key"], ["ts", "id"])
-    assert ordered.sliced == expect_sliced
+    assert (ordered.sliced is not None) == expect_sliced
     return (
         ordered.with_earlier(previous=latest("amount"), peak=highest("amount"), spent=total("amount"))
         .where(F.col("id") % 5 != 0)
@@ -65,7 +65,7 @@ def test_sliced_series_give_the_same_rows(skewed, data_dir):
 def test_even_a_group_of_copies_is_shared_out(spark):
     copies = spark.range(9_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "7 AS ts", "id")
     ordered = OrderedSeries.of(copies, ["key"], ["ts", "id"])
-    slices = ordered.rows.drop("id")
+    slices = ordered.sliced.drop("id")
     largest = slices.groupBy(*slices.columns).count().agg(F.max("count")).first()[0]
     assert largest < 9_000 / 8
 
