@@ -1,9 +1,11 @@
 """Expressions over Prometheus exposition text.
 
 ``samples_of`` turns a body into an array of samples, and the other functions reduce such an array. A scrape
-is therefore digested within its own row: neither bodies nor samples are ever shuffled.
+can thus be digested within its own row, without a shuffle.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -101,16 +103,34 @@ def device_id(pairs: Column) -> Column:
     return F.get(F.filter(ids, lambda value: value != ""), 0)
 
 
-def device_ids(samples: Column) -> Column:
-    """The distinct GPUs that a scrape names, reading it metric by metric in order of first appearance."""
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once however often it is used. Spark shares no subexpressions within array functions."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _named_device(label_text: Column) -> Column:
+    return _once(label_pairs(label_text), device_id)
+
+
+def device_count(samples: Column) -> Column:
+    """How many GPUs a scrape names. A GPU's samples tend to share one label text, which is split only once."""
+    ids = F.transform(F.array_distinct(samples["label_text"]), _named_device)
+    return F.size(F.array_distinct(F.array_compact(ids)))
+
+
+def first_device(samples: Column) -> Column:
+    """The first GPU that a scrape names when it is read metric by metric, in order of first appearance."""
+
+    def with_id(sample: Column) -> Column:
+        return F.struct(sample["metric"].alias("metric"), _named_device(sample["label_text"]).alias("id"))
 
-    def place(sample: Column) -> Column:
-        metric_position = F.array_position(samples["metric"], sample["metric"])
-        return F.struct(metric_position, sample["line_no"], sample["label_text"].alias("label_text"))
+    def earliest(named: Column) -> Column:
+        metric = F.get(F.array_intersect(samples["metric"], named["metric"]), 0)
+        return F.get(named, F.array_position(named["metric"], metric).cast("int") - 1)["id"]
 
-    # All of a GPU's samples tend to share one label text, which is then split only once.
-    label_texts = F.array_distinct(F.sort_array(F.transform(samples, place))["label_text"])
-    return F.array_distinct(F.array_compact(F.transform(F.transform(label_texts, label_pairs), device_id)))
+    naming = F.filter(F.transform(samples, with_id), lambda sample: sample["id"].isNotNull())
+    # Nearly always the very first sample names a GPU, and the others need not be looked at.
+    return F.coalesce(_named_device(F.get(samples, 0)["label_text"]), _once(naming, earliest))
 
 
 def metric_first(samples: Column, *metrics: str) -> Column:

@@ -22,9 +22,14 @@ def _with_stored_model(examples: DataFrame, output: str) -> DataFrame:
 
 
 def train_idle_risk(windows: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Train the idle model on each deployment's earlier windows, store it, and score the later, labelled ones."""
+    """Train the idle model on each deployment's earlier windows, store it, and score the later, labelled ones.
+
+    If no deployment has two windows there is nothing to learn or to score, and no model is stored.
+    """
     split = idle_risk.with_training_split(idle_risk.with_features(windows, policy))
     examples = cut_lineage(split.dropna(subset="next_idle"))
+    if examples.isEmpty():
+        return examples.select(*WINDOW_KEY, "next_idle", F.lit(None).cast("double").alias("idle_probability"))
     idle_risk.train(examples.where("is_training")).write().overwrite().save(_model_folder(output))
     held_out = _with_stored_model(examples.where(~F.col("is_training")), output)
     return held_out.select(*WINDOW_KEY, "next_idle", "idle_probability")

@@ -119,7 +119,7 @@ def _if_from(exporter: str, value: Column) -> Column:
 def scrape_readings(scrapes: DataFrame) -> DataFrame:
     """Reduce each scrape to its tick, ``exporter``, ``scrape_id`` and the raw readings of that exporter."""
     samples = F.col("samples")
-    readings = {"gpu_uuid": F.get(exposition.device_ids(samples), 0)}
+    readings = {"gpu_uuid": exposition.first_device(samples)}
     for source in FIELD_SOURCES:
         readings.update(zip(source.parts, source.read(samples), strict=True))
     own = (_if_from(_READING_EXPORTERS[name], reading).alias(name) for name, reading in readings.items())

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 # Spark's own percentile holds a group's values in one task's memory; it is used up to this group size.
 IN_MEMORY_GROUP_ROWS = 100_000
 
-# Values are bucketed on a logarithmic scale, about 0.4% apart.
+# Values are bucketed on a logarithmic scale, about 0.4% apart. Nulls rank after all values.
 _BUCKETS_PER_E = 256
+_NULL_BUCKET = float("inf")
 
 
 class Quantile(NamedTuple):
@@ -59,26 +60,26 @@ def _select_by_rank(rows: DataFrame, keys: list[str], wanted: Mapping[str, Quant
     counts = (
         rows.select(F.struct(*keys).alias("group"), F.posexplode(values).alias("column_no", "value"))
         .groupBy("group", "column_no", "value")
-        .agg(F.count("*").alias("rows"), F.count("value").alias("copies"))
-        .withColumn("bucket", F.coalesce(bucket, F.lit(float("inf"))))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("bucket", F.coalesce(bucket, F.lit(_NULL_BUCKET)))
     )
 
     whole = Window.partitionBy("group", "column_no")
-    cell = ["group", "column_no", "bucket"]
+    cell, holds_nulls = ["group", "column_no", "bucket"], F.col("bucket") == _NULL_BUCKET
     buckets = (
         counts.groupBy(*cell)
-        .agg(F.sum("rows").alias("rows"), F.sum("copies").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .select(
             *cell,
             "copies",
             (F.sum("copies").over(whole.orderBy("bucket")) - F.col("copies")).alias("first_rank"),
-            F.sum("copies").over(whole).alias("defined_rows"),
-            F.sum("rows").over(whole).alias("group_rows"),
+            F.sum(F.when(holds_nulls, 0).otherwise(F.col("copies"))).over(whole).alias("defined_rows"),
+            F.sum("copies").over(whole).alias("group_rows"),
         )
     )
     # The bucket of nulls stays, so that a group without values keeps its row.
     needed = [_holds(rank) for quantile in wanted.values() for rank in _ranks(quantile)]
-    buckets = buckets.where(reduce(or_, needed, F.col("copies") == 0)).drop("copies")
+    buckets = buckets.where(reduce(or_, needed, holds_nulls)).drop("copies")
 
     below = F.sum("copies").over(Window.partitionBy(*cell).orderBy("value")) - F.col("copies")
     ranked = counts.join(buckets, cell).withColumn("first_rank", F.col("first_rank") + below)

@@ -49,11 +49,10 @@ def metric_totals(samples: DataFrame) -> DataFrame:
 def device_identity(scrapes: DataFrame) -> DataFrame:
     """Per hardware scrape: the GPU that its record speaks for, and how many GPUs it really covers."""
     parsed = _from(scrapes, GPU_EXPORTER).select("scrape_id", exposition.samples_of("body").alias("samples"))
-    named = parsed.select("scrape_id", exposition.device_ids(F.col("samples")).alias("ids"))
-    return named.select(
+    return parsed.select(
         "scrape_id",
-        F.coalesce(F.get("ids", 0), F.lit(UNKNOWN_GPU)).alias("gpu_uuid"),
-        F.size("ids").cast("bigint").alias("devices"),
+        F.coalesce(exposition.first_device(F.col("samples")), F.lit(UNKNOWN_GPU)).alias("gpu_uuid"),
+        exposition.device_count(F.col("samples")).cast("bigint").alias("devices"),
     )
 
 

@@ -1,10 +1,14 @@
-"""A Kafka topic as a source of frames. Reading needs Spark's Kafka connector on the class path."""
+"""Telemetry on a Kafka topic. Reading needs Spark's Kafka package, and encoding needs its Avro package."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import to_avro
+
+from fleetmeter.sources.avro_files import check_fits
+from fleetmeter.sources.registry import RecordSchema
 
 # A frame's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
@@ -21,6 +25,18 @@ def as_frames(messages: DataFrame) -> DataFrame:
     )
 
 
+def as_messages(
+    records: DataFrame, version: int, schema: RecordSchema, encode: Callable[[Column, str], Column] = to_avro
+) -> DataFrame:
+    """Turn records into the ``key`` and ``value`` that Spark's Kafka sink takes.
+
+    The key is the deployment, so that its records share a partition. The value names the schema version.
+    """
+    check_fits(records, schema)
+    header, body = b"\x00" + version.to_bytes(4, "big"), encode(F.struct(*schema.fields), schema.text)
+    return records.select(F.col("deployment_id").alias("key"), F.concat(F.lit(header), body).alias("value"))
+
+
 @dataclass(frozen=True)
 class KafkaSource:
     """A topic read from its earliest offset. ``options`` go to the connector, for security or rate limits."""

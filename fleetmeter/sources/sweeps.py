@@ -46,7 +46,10 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_frontiers(frontier: DataFrame, folder: str) -> None:
-    """Write one headed CSV per run in concurrency order, null as an empty cell. Other runs' results stay."""
+    """Write one headed CSV per run that has rows, in concurrency order and with null as an empty cell.
+
+    The earlier results of those runs are replaced, and all others stay.
+    """
     rows = frontier.select("run_id", *_FRONTIER_TYPES)
     runs = rows.repartition(fixed_partitions(rows.sparkSession), "run_id")
     _replacing_runs(runs.sortWithinPartitions("run_id", "concurrency")).csv(folder, header=True)

@@ -3,15 +3,17 @@
 import json
 import math
 from random import Random
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetmeter.jobs.ingest import ingest_lines
 from fleetmeter.operators.validation import validate_lines
 from fleetmeter.plans import records
-from fleetmeter.schema import RECORD_FIELDS
+from fleetmeter.schema import RECORD_FIELDS, RECORD_SCHEMA
 from fleetmeter.sources.frames import decode_frames, evolved_records, newest_reader
-from fleetmeter.sources.kafka import as_frames
+from fleetmeter.sources.kafka import KafkaSource, as_messages
 from fleetmeter.sources.registry import RecordSchema, SchemaError
 from tests.support.builders import avro_schema, moment, record, table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -56,7 +58,7 @@ class TestJsonLines:
         texts = [f'{good[:-1]},"{field}":{value}}}' for field in fields for value in values]
         texts += [None, "", " ", "null", "7", "{}", f"[{good}]", f" {good}\r\n", good[:-1], good[:-1] + ",}"]
         texts += [good + rest for rest in (good, f",{good}", " x", "]", ',{"ts":1}]', "}", "// note")]
-        texts += ["﻿" + good, good.replace('"ts"', '"ts":"first","ts"')]
+        texts += ["\ufeff" + good, good.replace('"ts"', '"ts":"first","ts"')]
         found = validate_lines(table(spark, enumerate(texts), "line_id bigint, line_text string"))
         expected = [{"line_id": n, "line_text": text, **validate_line(text)} for n, text in enumerate(texts)]
         assert_same_rows(found, expected, tolerance=0)
@@ -136,8 +138,20 @@ class TestFrames:
         with pytest.raises(SchemaError, match=complaint):
             newest_reader(registry_of({1: avro_schema(), 2: avro_schema(field, without=[field["name"]])}))
 
+
+class TestKafka:
+    """Spark's connector and encoder are optional packages, so stand-ins take their place here."""
+
     def test_broker_messages_become_frames_with_distinct_ids(self, spark):
         schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-        frames = as_frames(table(spark, [(b"chat", b"\x00", part, 5, moment(0)) for part in (0, 1)], schema))
+        session = Mock()
+        session.read.load.return_value = table(spark, [(b"chat", b"", part, 5, moment(0)) for part in (0, 1)], schema)
+        frames = KafkaSource("broker.invalid:9092", "telemetry").read(session)
+        assert session.read.load.call_args.kwargs["subscribe"] == "telemetry"
         assert frames.dtypes == table(spark, [], "topic_frames").dtypes
         assert frames.select("frame_id", "msg_key").collect() == [(5, "chat"), (2**48 + 5, "chat")]
+
+    def test_published_messages_are_keyed_and_name_their_schema(self, spark):
+        message, rows = encode_frame(258, SCHEMAS[1], record()), table(spark, [record()], RECORD_SCHEMA)
+        published = as_messages(rows, 258, RecordSchema.parse(SCHEMAS[1]), encode=lambda *_: F.lit(message[5:]))
+        assert published.collect() == [("chat", message)]

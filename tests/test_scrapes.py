@@ -26,7 +26,7 @@ def test_only_sample_lines_give_samples(spark):
         "m -INF",
         'm{a="}"} 1',
         "m{open 1",
-        "m 1 ",
+        "m 1\u2028",
     ]
     body = "\r\n".join(lines[:6]) + "\r" + "\n".join(lines[6:])
     samples = scrapes.scrape_samples(fetched(spark, scrape("gpu", body), scrape("gpu", None))).drop("scrape_id")
