@@ -133,10 +133,9 @@ def first_device(samples: Column) -> Column:
     return F.coalesce(_named_device(F.get(samples, 0)["label_text"]), _once(naming, earliest))
 
 
-def metric_first(samples: Column, *metrics: str) -> Column:
-    """The first sample of the first of the metrics that is present, even if it is 0; null without any."""
-    positions = (F.array_position(samples["metric"], metric).cast("int") for metric in metrics)
-    return F.coalesce(*(F.get(samples, position - 1) for position in positions))["value"]
+def metric_first(samples: Column, metric: Column | str) -> Column:
+    """The value of a metric's first label series, even if it is 0 or NaN; null if the metric is absent."""
+    return F.get(samples, F.array_position(samples["metric"], metric).cast("int") - 1)["value"]
 
 
 def metric_sum(samples: Column, metric: Column | str) -> Column:

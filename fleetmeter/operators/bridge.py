@@ -6,6 +6,8 @@ few numbers per scrape, cross the network.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,9 @@ from fleetmeter.schema import RECORD_FIELDS, RECORD_TYPES, UNKNOWN_GPU
 
 TICK_KEY = ("node_id", "deployment_id", "model_id", "gpu_model", "ts")
 TICK_SCHEMA = "node_id bigint, deployment_id string, model_id string, gpu_model string, ts bigint"
+READINGS_SCHEMA = f"{TICK_SCHEMA}, exporter string, scrape_id bigint, gpu_uuid string, readings map<string, double>"
 
+_EXPORTERS = (GPU_EXPORTER, SERVING_EXPORTER)
 _INTEGER_BITS = {"int": 32, "bigint": 64}
 
 
@@ -43,36 +47,35 @@ class FieldSource:
     other_name: str | None = None
 
     @property
-    def parts(self) -> list[str]:
-        """The columns of raw readings that the field is made from."""
-        return [f"{self.field}_sum", f"{self.field}_count"] if self.reduction == "mean" else [self.field]
-
-    def read(self, samples: Column) -> list[Column]:
-        """The raw readings in a scrape's samples, one per part; null where the metric is absent."""
-        if self.reduction == "first":
-            return [exposition.metric_first(samples, *filter(None, (self.metric, self.other_name)))]
-        suffixes = ("_sum", "_count") if self.reduction == "mean" else ("",)
-        return [exposition.metric_sum(samples, self.metric + suffix) for suffix in suffixes]
+    def metrics(self) -> list[str]:
+        """The names of the samples that the field is made from."""
+        if self.reduction == "mean":
+            return [f"{self.metric}_sum", f"{self.metric}_count"]
+        return [self.metric, self.other_name] if self.other_name else [self.metric]
 
     def is_missing(self) -> Column:
-        """The body lacks a sample that the field needs."""
-        return F.col(self.parts[0]).isNull() | F.col(self.parts[-1]).isNull()
+        """The tick lacks a sample that the field needs."""
+        return reduce(or_, map(F.isnull, self._readings()))
 
     def problem(self) -> Column:
-        """Why the raw readings cannot become the field, or null if they can."""
-        first, last = F.col(self.parts[0]), F.col(self.parts[-1])
-        problem = F.when(~is_finite(first) | ~is_finite(last), f"non_finite:{self.field}")
+        """Why the tick's readings cannot become the field, or null if they can."""
+        readings = self._readings()
+        problem = F.when(~reduce(and_, map(is_finite, readings)), f"non_finite:{self.field}")
         if bits := _INTEGER_BITS.get(RECORD_TYPES[self.field]):
-            limit, truncated = 2.0 ** (bits - 1), first - first % 1
+            limit, truncated = 2.0 ** (bits - 1), readings[0] - readings[0] % 1
             problem = problem.when((truncated < -limit) | (truncated >= limit), f"overflow:{self.field}")
         return problem
 
     def value(self) -> Column:
         """The field's value. An absent metric gives 0."""
-        readings = [F.coalesce(part, F.lit(0.0)) for part in self.parts]
+        readings, sql_type = self._readings(), RECORD_TYPES[self.field]
         value = exposition.histogram_mean(*readings) if self.reduction == "mean" else readings[0]
-        sql_type = RECORD_TYPES[self.field]
-        return value.try_cast(sql_type) if sql_type in _INTEGER_BITS else round_half_even(value, self.decimals)
+        typed = value.try_cast(sql_type) if sql_type in _INTEGER_BITS else round_half_even(value, self.decimals)
+        return F.coalesce(typed, F.lit(0))
+
+    def _readings(self) -> list[Column]:
+        found = [F.expr(f"{self.exporter}['{metric}']") for metric in self.metrics]
+        return found if self.reduction == "mean" else [F.coalesce(*found)]
 
 
 # The exporters' metric behind each measured field, in record order.
@@ -102,36 +105,43 @@ FIELD_SOURCES = (
     FieldSource("e2e_latency_seconds", SERVING_EXPORTER, "mean", "vllm:e2e_request_latency_seconds", 3),
 )
 
-# Each column of raw readings, with the exporter that supplies it.
-_READING_EXPORTERS = {
-    "gpu_uuid": GPU_EXPORTER,
-    **{part: source.exporter for source in FIELD_SOURCES for part in source.parts},
-}
-READINGS_SCHEMA = f"{TICK_SCHEMA}, exporter string, scrape_id bigint, gpu_uuid string, " + ", ".join(
-    f"{part} double" for source in FIELD_SOURCES for part in source.parts
-)
-
 
 def _if_from(exporter: str, value: Column) -> Column:
     return F.when(F.col("exporter") == exporter, value)
 
 
+def _readings_in(samples: Column, exporter: str) -> Column:
+    """Map each metric that the record takes from an exporter to its first or summed sample; null if absent."""
+    sources = [source for source in FIELD_SOURCES if source.exporter == exporter]
+    firsts = [metric for source in sources if source.reduction == "first" for metric in source.metrics]
+
+    def read(metric: Column) -> Column:
+        first = F.when(metric.isin(firsts), exposition.metric_first(samples, metric))
+        return first.otherwise(exposition.metric_sum(samples, metric))
+
+    metrics = F.lit([metric for source in sources for metric in source.metrics])
+    return F.map_from_arrays(metrics, F.transform(metrics, read))
+
+
 def scrape_readings(scrapes: DataFrame) -> DataFrame:
-    """Reduce each scrape to its tick, ``exporter``, ``scrape_id`` and the raw readings of that exporter."""
+    """Reduce each scrape to its tick, ``exporter`` and ``scrape_id``, the GPU it names, and its raw ``readings``."""
     samples = F.col("samples")
-    readings = {"gpu_uuid": exposition.first_device(samples)}
-    for source in FIELD_SOURCES:
-        readings.update(zip(source.parts, source.read(samples), strict=True))
-    own = (_if_from(_READING_EXPORTERS[name], reading).alias(name) for name, reading in readings.items())
-    parsed = scrapes.withColumn("samples", exposition.samples_of("body"))
-    return parsed.select(*TICK_KEY, "exporter", "scrape_id", *own)
+    return scrapes.withColumn("samples", exposition.samples_of("body")).select(
+        *TICK_KEY,
+        "exporter",
+        "scrape_id",
+        _if_from(GPU_EXPORTER, exposition.first_device(samples)).alias("gpu_uuid"),
+        F.coalesce(*(_if_from(side, _readings_in(samples, side)) for side in _EXPORTERS)).alias("readings"),
+    )
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """One row per tick, with the raw readings of each exporter's newest fetch, even if that one is empty."""
-    fetch = {exporter: _if_from(exporter, F.col("scrape_id")) for exporter in (GPU_EXPORTER, SERVING_EXPORTER)}
-    newest = (F.max_by(name, fetch[exporter]).alias(name) for name, exporter in _READING_EXPORTERS.items())
-    return readings.groupBy(*TICK_KEY).agg(*newest)
+    """One row per tick, with a column per exporter: the readings of its newest fetch, even if that is empty."""
+    fetch = {side: _if_from(side, F.col("scrape_id")) for side in _EXPORTERS}
+    return readings.groupBy(*TICK_KEY).agg(
+        F.max_by("gpu_uuid", fetch[GPU_EXPORTER]).alias("gpu_uuid"),
+        *(F.max_by("readings", fetch[side]).alias(side) for side in _EXPORTERS),
+    )
 
 
 def checked_records(ticks: DataFrame) -> DataFrame:
@@ -152,7 +162,7 @@ def scrapes_to_telemetry(scrapes: DataFrame) -> DataFrame:
 def pair_scrapes(scrapes: DataFrame) -> DataFrame:
     """Per tick: each exporter's newest fetch, and which of the two hold any sample."""
     fetches = scrapes.withColumn("usable", F.size(exposition.samples_of("body")) > 0)
-    gpu_id, serving_id = (_if_from(side, F.col("scrape_id")) for side in (GPU_EXPORTER, SERVING_EXPORTER))
+    gpu_id, serving_id = (_if_from(side, F.col("scrape_id")) for side in _EXPORTERS)
     gpu, serving = F.max_by("usable", gpu_id), F.max_by("usable", serving_id)
     status = F.when(gpu & serving, "both").when(gpu, "gpu_only").when(serving, "serving_only")
     return fetches.groupBy(*TICK_KEY).agg(

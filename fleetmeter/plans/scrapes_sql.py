@@ -86,8 +86,8 @@ _SOURCE_LIST = [
         "field_name": source.field,
         "exporter": source.exporter,
         "reduction": source.reduction,
-        "main": source.metric + ("_sum" if source.reduction == "mean" else ""),
-        "other": source.other_name or f"{source.metric}_count",
+        "main": source.metrics[0],
+        "other": source.metrics[-1],
         "decimals": source.decimals,
     }
     for source in FIELD_SOURCES
