@@ -4,7 +4,9 @@
 can thus be digested within its own row, without a shuffle.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,18 +41,29 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_NUMBER}\z"), _to_double(text))
 
 
-def samples_of(body: ColumnOrName) -> Column:
+def _lines(body: ColumnOrName) -> Column:
+    # Splitting at one plain character is several times faster than at a pattern, and most bodies have no CR.
+    body = F.coalesce(body, F.lit(""))
+    return F.split(F.when(body.contains("\r"), F.regexp_replace(body, "\r\n?", "\n")).otherwise(body), "\n")
+
+
+def has_sample(body: ColumnOrName) -> Column:
+    """Whether a body holds any sample. Matching stops at the first."""
+    return F.exists(_lines(body), lambda line: line.rlike(_SAMPLE_LINE))
+
+
+def samples_of(body: ColumnOrName, mentioning: Sequence[str] = ()) -> Column:
     """A body's samples in text order, as ``array<struct<line_no, metric, label_text, value>>``.
 
-    Blank lines, remarks and lines without a well-formed value are skipped. A null body has no samples.
+    Blank lines, remarks and lines without a well-formed value are skipped. A null body has no samples. If any
+    texts are given in ``mentioning``, lines that hold none of them are skipped without being parsed.
     """
-    # Splitting at one plain character is several times faster than at a pattern, and most bodies have no CR.
-    body = F.coalesce(body, F.lit(""))
-    lines = F.split(F.when(body.contains("\r"), F.regexp_replace(body, "\r\n?", "\n")).otherwise(body), "\n")
 
     # One match per line rewrites a sample as its three parts, set apart by the one character no line holds.
     def cut(line: Column, index: Column) -> Column:
         parts = F.split(F.regexp_replace(line, _SAMPLE_LINE, "$1$3\n$2\n$4"), "\n")
+        if mentioning:
+            parts = F.when(reduce(or_, map(line.contains, mentioning)), parts)
         return F.struct((index + 1).alias("line_no"), parts.alias("parts"))
 
     def to_sample(line: Column) -> Column:
@@ -61,7 +74,7 @@ def samples_of(body: ColumnOrName) -> Column:
             _to_double(line["parts"][2]).alias("value"),
         )
 
-    matched = F.filter(F.transform(lines, cut), lambda line: F.size(line["parts"]) == 3)
+    matched = F.filter(F.transform(_lines(body), cut), lambda line: F.size(line["parts"]) == 3)
     return F.transform(matched, to_sample)
 
 

@@ -10,7 +10,7 @@ from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalMod
 from fleetmeter.functions.clock import hour_start
 from fleetmeter.models.seasonal import score_windows
 from fleetmeter.operators import rules
-from fleetmeter.operators.windows import WINDOW_KEY, efficiency_windows
+from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY, efficiency_windows
 from fleetmeter.runtime import cut_lineage, run_together
 from fleetmeter.sources.files import read_output
 from fleetmeter.sources.folders import subfolder
@@ -38,16 +38,11 @@ TABLES = {
         f"{_KEY}, avg_gpu_util double, {_TOKENS}, useful_tokens_win bigint, useful_tokens_per_sec double, "
         "waste_flag string"
     ),
-    "remediation": (
-        f"{_KEY}, condition_flag string, recommended_action string, est_reclaimable_usd_per_mo double"
-    ),
+    "remediation": f"{_KEY}, condition_flag string, recommended_action string, est_reclaimable_usd_per_mo double",
 }
 RAW_LAKE = "telemetry"
 LAKES = (RAW_LAKE, "alerts", "capacity_risk")
 
-# The figures of a window that the tables are derived from.
-WINDOW_FIGURES = ("avg_gpu_util", "gen_tokens_win", "prompt_tokens_win", "joules_per_1k_tokens")
-
 
 def derive_table(name: str, scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows that some scored windows add to one of the ``TABLES``."""

@@ -51,9 +51,7 @@ def _merge(partials: DataFrame) -> DataFrame:
     return merged.drop("gpus", "avg_running", "energy_joules_win")
 
 
-def merge_hourly_loads(
-    spark: SparkSession, log: DataFrame, output: str, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def merge_hourly_loads(spark: SparkSession, log: DataFrame, output: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Merge the log into a window table in one load per UTC hour of ``appended_at``, and return the table.
 
     Loads go oldest first. A finished load is recorded with its size and is skipped by later runs, unless its

@@ -37,9 +37,7 @@ def compact_archive(archived: DataFrame, table: str, output: str, buckets: int =
     it stands for. Only the dates in the input are replaced, so pass whole UTC days.
     """
     rest = [name for name in ("record_id", *RECORD_FIELDS) if name not in _POLL_KEY]
-    polls = archived.groupBy(*_POLL_KEY).agg(
-        F.min(F.struct(*rest)).alias("first"), F.count("*").alias("archived_rows")
-    )
+    polls = archived.groupBy(*_POLL_KEY).agg(F.min(F.struct(*rest)).alias("first"), F.count("*").alias("archived_rows"))
     history = polls.select(*_POLL_KEY, "first.*", "archived_rows").select(
         "record_id", *RECORD_FIELDS, "archived_rows", utc_date("ts").alias("event_date")
     )

@@ -1,4 +1,4 @@
-"""Statistical models over windows and readings.
+"""Statistical models over windows and readings, and the agent that acts on them.
 
 The per-deployment models work on windows, never on raw rows. A series thus has at most 5,760 rows a day,
 whether its deployment runs on one GPU or holds a third of the fleet.

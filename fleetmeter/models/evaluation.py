@@ -12,9 +12,7 @@ from fleetmeter.models import seasonal
 from fleetmeter.operators.windows import WINDOW_KEY
 
 
-def backtest(
-    windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
+def backtest(windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per deployment: next-window errors against naive rules, band coverage and the idle warnings' record."""
     actual, expected = F.col("avg_gpu_util"), F.col("anomaly.forecast_value")
     warned, idle = expected < policy.risk_util, actual < policy.risk_util
@@ -80,9 +78,7 @@ def season_lengths(
         .withColumn("deviation", util - F.avg(util).over(whole))
         .withColumn("earlier", F.map_from_entries(within_reach))
     )
-    products = (
-        F.expr(f"coalesce(sum(deviation * earlier[slot - {lag}]), 0)") for lag in range(shortest, longest + 1)
-    )
+    products = (F.expr(f"coalesce(sum(deviation * earlier[slot - {lag}]), 0)") for lag in range(shortest, longest + 1))
     sums = paired.groupBy("deployment_id").agg(
         F.count("*").alias("windows"),
         (F.min(util) < F.max(util)).alias("varies"),

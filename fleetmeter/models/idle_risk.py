@@ -15,9 +15,7 @@ _SOFTNESS_PCT = 4.0
 _REGULARIZATION = 1e-3
 
 
-def with_features(
-    windows: DataFrame, policy: Policy = DEFAULT_POLICY, period: int = DEFAULT_MODEL.period
-) -> DataFrame:
+def with_features(windows: DataFrame, policy: Policy = DEFAULT_POLICY, period: int = DEFAULT_MODEL.period) -> DataFrame:
     """Add ``features``, made from each window and its past, and the label ``next_idle``, null for the newest."""
     series, util, idle = in_time(), F.col("util"), F.col("idleness")
 

@@ -70,8 +70,8 @@ def _starting_centres(features: DataFrame, regimes: int) -> np.ndarray:
 
 def _nearest(centres: np.ndarray) -> Column:
     def candidate(index: int, centre: list[float]) -> Column:
-        distance = sum(F.pow(F.col(name) - value, 2) for name, value in zip(FEATURES, centre, strict=True))
-        return F.struct(distance.alias("distance"), F.lit(index).alias("index"))
+        distance = " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(FEATURES, centre, strict=True))
+        return F.expr(f"struct({distance} AS distance, {index} AS index)")
 
     return F.array_min(F.array(*(candidate(*indexed) for indexed in enumerate(centres.tolist()))))["index"]
 
@@ -83,11 +83,12 @@ def cluster_regimes(windows: DataFrame, regimes: int = 4) -> DataFrame:
     assignment = F.lit(-1)
     for _ in range(_MAX_PASSES):
         nearest = _nearest(centres)
-        groups = features.groupBy(nearest.alias("regime")).agg(
+        per_regime = features.groupBy(nearest.alias("regime")).agg(
             F.array(*(F.avg(name) for name in FEATURES)).alias("mean"),
             F.count("*").alias("windows"),
             F.count_if(nearest != assignment).alias("moved"),
-        ).collect()
+        )
+        groups = per_regime.collect()
         if sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.windows for group in groups):
             break
         assignment = nearest

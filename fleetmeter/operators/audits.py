@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetmeter.config import DEFAULT_POLICY, Policy
 from fleetmeter.functions.clock import floor_ms, period_no
 from fleetmeter.functions.numeric import finite_or_null, is_finite
-from fleetmeter.operators.counters import GPU_KEY, gpu_polls
+from fleetmeter.operators.counters import gpu_polls
 from fleetmeter.operators.series import OrderedSeries, highest
-from fleetmeter.schema import READING_FIELDS
+from fleetmeter.schema import GPU_KEY, READING_FIELDS
 
 # The highest possible value of the fields that have one on every GPU.
 _UPPER_LIMITS = {

@@ -161,7 +161,7 @@ def scrapes_to_telemetry(scrapes: DataFrame) -> DataFrame:
 
 def pair_scrapes(scrapes: DataFrame) -> DataFrame:
     """Per tick: each exporter's newest fetch, and which of the two hold any sample."""
-    fetches = scrapes.withColumn("usable", F.size(exposition.samples_of("body")) > 0)
+    fetches = scrapes.withColumn("usable", exposition.has_sample("body"))
     gpu_id, serving_id = (_if_from(side, F.col("scrape_id")) for side in _EXPORTERS)
     gpu, serving = F.max_by("usable", gpu_id), F.max_by("usable", serving_id)
     status = F.when(gpu & serving, "both").when(gpu, "gpu_only").when(serving, "serving_only")

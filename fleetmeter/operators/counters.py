@@ -15,10 +15,7 @@ from fleetmeter.functions.clock import HOUR_MS, hour_start
 from fleetmeter.functions.numeric import percent_change
 from fleetmeter.operators.series import OrderedSeries, latest
 from fleetmeter.operators.windows import window_start
-from fleetmeter.schema import UNKNOWN_GPU
-
-GPU_KEY = ("deployment_id", "gpu_uuid")
-SETUP_KEY = ("model_id", "gpu_model")
+from fleetmeter.schema import GPU_KEY, SETUP_KEY, UNKNOWN_GPU
 
 # Each counter of the record, with the name of its increase.
 _INCREASES = {
@@ -143,9 +140,7 @@ def live_energy_per_token(telemetry: DataFrame) -> DataFrame:
     return (
         counter_increases(telemetry, SETUP_KEY)
         .groupBy("deployment_id", *SETUP_KEY)
-        .agg(
-            *_sums("gen_tokens"), F.try_divide(F.sum("energy_mj"), F.sum("gen_tokens")).alias("live_j_per_1k")
-        )
+        .agg(*_sums("gen_tokens"), F.try_divide(F.sum("energy_mj"), F.sum("gen_tokens")).alias("live_j_per_1k"))
     )
 
 

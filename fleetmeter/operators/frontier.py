@@ -110,9 +110,7 @@ def frontier_curve(frontier: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's drawable points, numbered by rising useful throughput and labelled with the run's setup."""
     point_no = F.row_number().over(Window.partitionBy("run_id").orderBy("useful_tok_s", "concurrency"))
     points = frontier.dropna(subset=["useful_tok_s", "j_per_1k"]).withColumn("point_no", point_no)
-    return with_setup(points, runs).select(
-        *PHASE_KEY, "model_id", "gpu_model", "point_no", "useful_tok_s", "j_per_1k"
-    )
+    return with_setup(points, runs).select(*PHASE_KEY, "model_id", "gpu_model", "point_no", "useful_tok_s", "j_per_1k")
 
 
 def compare_frontiers(frontier: DataFrame, runs: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from fleetmeter.config import DEFAULT_PROTOCOL, SweepProtocol
 from fleetmeter.functions.numeric import percent_change
 from fleetmeter.functions.serving import usd_per_1m_tokens
-from fleetmeter.operators.counters import SETUP_KEY
 from fleetmeter.operators.frontier import productive, with_setup
 from fleetmeter.operators.phases import PHASE_KEY
 from fleetmeter.operators.quantiles import exact_quantiles, median_of
+from fleetmeter.schema import SETUP_KEY
 
 SETTING_KEY = (*SETUP_KEY, "concurrency")
 

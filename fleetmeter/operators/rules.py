@@ -32,16 +32,13 @@ class Action(NamedTuple):
 PLAYBOOK = {
     IDLE_WASTE: Action("Consolidate or scale down: GPU allocated but idle", 0.40),
     SATURATION: Action("Scale out or rate-limit: GPU saturated, latency at risk", 0.0),
-    WASTE_HIGH_UTIL: Action(
-        "Raise batch concurrency or right-size the model: high util, low useful throughput", 0.25
-    ),
+    WASTE_HIGH_UTIL: Action("Raise batch concurrency or right-size the model: high util, low useful throughput", 0.25),
 }
 OTHER_ACTION = Action("Review deployment", 0.0)
 
 # The text of an idle event: deployment, mean utilisation and window start.
 IDLE_SUMMARY = (
-    "GPU efficiency event: deployment=%s avg_util=%.4f window=%s"
-    " -- idle-but-allocated GPU; recommend a remediation."
+    "GPU efficiency event: deployment=%s avg_util=%.4f window=%s -- idle-but-allocated GPU; recommend a remediation."
 )
 
 
@@ -143,9 +140,7 @@ def remediation(
 
     listed = (F.when(F.col("condition_flag") == flag, advice(action)) for flag, action in playbook.items())
     chosen = F.coalesce(*listed, advice(OTHER_ACTION))
-    return conditions.withColumns(
-        {"recommended_action": chosen["text"], "est_reclaimable_usd_per_mo": chosen["usd"]}
-    )
+    return conditions.withColumns({"recommended_action": chosen["text"], "est_reclaimable_usd_per_mo": chosen["usd"]})
 
 
 def idle_events(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

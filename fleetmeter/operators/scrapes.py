@@ -92,7 +92,7 @@ def histogram_totals(scrapes: DataFrame) -> DataFrame:
             exposition.metric_sum(samples, F.concat(name, F.lit("_count"))).alias("count"),
         )
 
-    finite = F.filter(exposition.samples_of("body"), lambda sample: is_finite(sample["value"]))
+    finite = F.filter(exposition.samples_of("body", ["_sum", "_count"]), lambda sample: is_finite(sample["value"]))
     sum_metrics = F.array_distinct(F.filter(samples["metric"], lambda metric: metric.endswith("_sum")))
     return (
         _from(scrapes, SERVING_EXPORTER)
@@ -136,7 +136,8 @@ def merged_buckets(scrapes: DataFrame, histogram: str = TTFT_HISTOGRAM) -> DataF
         bound = exposition.parse_number(exposition.label_value(labels, "le"))
         return F.struct(bound.alias("bound"), sample["value"].alias("requests"))
 
-    counted = F.filter(exposition.samples_of("body"), lambda s: (s["metric"] == metric) & is_finite(s["value"]))
+    samples = exposition.samples_of("body", mentioning=[metric])
+    counted = F.filter(samples, lambda sample: (sample["metric"] == metric) & is_finite(sample["value"]))
     buckets = F.col("buckets")
     recency = F.when(F.array_contains(buckets["bound"], float("inf")), F.struct("ts", "scrape_id"))
     return (

@@ -23,6 +23,8 @@ _SUMS = ("samples", "util_sum", "running_sum")
 
 # The record fields that windows are made from.
 WINDOW_INPUTS = ("deployment_id", "gpu_uuid", "ts", "gpu_util_pct", "num_requests_running", *_COUNTERS.values())
+# The figures of a window that rules and models work on.
+WINDOW_FIGURES = ("avg_gpu_util", "gen_tokens_win", "prompt_tokens_win", "joules_per_1k_tokens")
 
 WINDOW_SCHEMA = (
     "deployment_id string, window_start timestamp, samples bigint, avg_gpu_util double, "

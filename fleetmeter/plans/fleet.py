@@ -8,66 +8,62 @@ from fleetmeter.operators import consolidation, counters, matrix, sketches
 from fleetmeter.operators.phases import measure_phases
 from fleetmeter.operators.windows import efficiency_windows
 from fleetmeter.runtime import new_workspace
-from fleetmeter.sources.files import load_table
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "gpu_telemetry")
+from fleetmeter.sources.files import load_log, load_table
 
 
 def window_reset_aware(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's tokens and energy, with no increment lost between windows and no restart miscounted."""
-    return counters.reset_aware_windows(_log(spark, data_dir))
+    return counters.reset_aware_windows(load_log(spark, data_dir))
 
 
 def counter_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a counter that should only rise has fallen."""
-    return counters.counter_resets(_log(spark, data_dir))
+    return counters.counter_resets(load_log(spark, data_dir))
 
 
 def hourly_efficiency_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's energy per useful token by the hour, and its change from the hour before."""
-    return counters.hourly_efficiency_trend(_log(spark, data_dir))
+    return counters.hourly_efficiency_trend(load_log(spark, data_dir))
 
 
 def production_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The efficiency frontier of live traffic, by the batch size that was running."""
-    return counters.production_frontier(_log(spark, data_dir))
+    return counters.production_frontier(load_log(spark, data_dir))
 
 
 def frontier_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times more energy each deployment's tokens take than the best sweep of its setup."""
-    live = counters.live_energy_per_token(_log(spark, data_dir))
+    live = counters.live_energy_per_token(load_log(spark, data_dir))
     phases = measure_phases(load_table(spark, data_dir, "sweep_samples"))
     return matrix.frontier_gap(live, phases, load_table(spark, data_dir, "sweep_runs"))
 
 
 def fleet_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPU hours, energy, rent and the price of a million tokens by GPU type and model, with subtotals."""
-    return counters.fleet_cost_rollup(_log(spark, data_dir), load_table(spark, data_dir, "device_specs"))
+    return counters.fleet_cost_rollup(load_log(spark, data_dir), load_table(spark, data_dir, "device_specs"))
 
 
 def utilization_energy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely energy per token varies on each GPU type among windows of equal utilisation."""
-    return energy_by_utilization(_log(spark, data_dir))
+    return energy_by_utilization(load_log(spark, data_dir))
 
 
 def latency_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the time to first token per model and GPU type, and the share within the goal."""
-    return sketches.latency_quantiles(_log(spark, data_dir))
+    return sketches.latency_quantiles(load_log(spark, data_dir))
 
 
 def energy_kpi_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of energy per token over all history up to each hour, from stored hourly summaries."""
-    windows = efficiency_windows(_log(spark, data_dir))
+    windows = efficiency_windows(load_log(spark, data_dir))
     return sketches.running_energy_quantiles(store_energy_summaries(windows, new_workspace(spark, "energy")))
 
 
 def active_gpus_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of allocated and of working GPUs per type, by hour and over all time."""
-    return sketches.active_gpus(_log(spark, data_dir))
+    return sketches.active_gpus(load_log(spark, data_dir))
 
 
 def consolidation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which GPUs' loads could share one GPU, hour by hour."""
-    return consolidation.consolidation_plan(_log(spark, data_dir))
+    return consolidation.consolidation_plan(load_log(spark, data_dir))

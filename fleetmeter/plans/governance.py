@@ -4,14 +4,15 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, WINDOW_FIGURES, GovernanceStore, backfill
+from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, GovernanceStore, backfill
 from fleetmeter.jobs.recommendations import recommend
+from fleetmeter.models import agent
 from fleetmeter.models.seasonal import band_columns
-from fleetmeter.operators import agent, rules
-from fleetmeter.operators.windows import WINDOW_KEY, utilization_windows
+from fleetmeter.operators import rules
+from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY, utilization_windows
 from fleetmeter.runtime import new_workspace, spread
 from fleetmeter.schema import RECORD_FIELDS
-from fleetmeter.sources.files import load_table, table_source
+from fleetmeter.sources.files import load_log, load_table, table_source
 from fleetmeter.sources.lake import raw_archive
 from fleetmeter.streaming.governance import GovernanceJob
 from fleetmeter.streaming.monitors import IdleEventJob
@@ -37,7 +38,7 @@ def governance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def governance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log, rebuild the six tables from the archive, and count their rows per deployment and hour."""
     archive = raw_archive(new_workspace(spark, "archive"))
-    archive.write(spread(load_table(spark, data_dir, "gpu_telemetry").drop("appended_at")))
+    archive.write(spread(load_log(spark, data_dir).drop("appended_at")))
     return backfill(spark, archive.path, new_workspace(spark, "backfill")).hourly_counts()
 
 
@@ -89,7 +90,7 @@ def stream_idle_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored recommendation per idle event, here from the offline stand-in for a text model."""
-    events = rules.idle_events(utilization_windows(load_table(spark, data_dir, "gpu_telemetry")))
+    events = rules.idle_events(utilization_windows(load_log(spark, data_dir)))
     return recommend(events, new_workspace(spark, "recommendations"))
 
 

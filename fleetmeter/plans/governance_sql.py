@@ -76,8 +76,7 @@ FROM gpu_telemetry
 
 IDLE_EVENTS = f"""
 SELECT deployment_id, window_start, avg_gpu_util, 'IDLE_WINDOW' AS event_type, printf(
-    'GPU efficiency event: deployment=%s avg_util=%.4f window=%s'
-        || ' -- idle-but-allocated GPU; recommend a remediation.',
+    'GPU efficiency event: deployment=%s avg_util=%.4f window=%s -- idle-but-allocated GPU; recommend a remediation.',
     deployment_id, round(avg_gpu_util, 4), strftime(window_start, '%Y-%m-%d %H:%M:%S')
 ) AS summary
 FROM ({JUDGED_WINDOWS}) WHERE idle

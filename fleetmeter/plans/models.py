@@ -7,15 +7,15 @@ from fleetmeter.jobs.learning import train_idle_risk
 from fleetmeter.models import arima, energy, evaluation, power, refitted, regimes, seasonal, stl
 from fleetmeter.operators.windows import WINDOW_KEY, efficiency_windows, utilization_windows
 from fleetmeter.runtime import new_workspace
-from fleetmeter.sources.files import load_table
+from fleetmeter.sources.files import load_log
 
 
 def _utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-    return utilization_windows(load_table(spark, data_dir, "gpu_telemetry"))
+    return utilization_windows(load_log(spark, data_dir))
 
 
 def _efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return efficiency_windows(load_table(spark, data_dir, "gpu_telemetry"))
+    return efficiency_windows(load_log(spark, data_dir))
 
 
 def seasonal_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def idle_risk_calibrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def power_model_robust(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each GPU type's idle draw and watts per point of utilisation, unswayed by sensor spikes."""
-    return power.power_models(load_table(spark, data_dir, "gpu_telemetry"))
+    return power.power_models(load_log(spark, data_dir))
 
 
 def operating_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

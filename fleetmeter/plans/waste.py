@@ -5,22 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.operators import waste
 from fleetmeter.operators.windows import efficiency_windows, utilization_windows
 from fleetmeter.runtime import new_workspace
-from fleetmeter.sources.files import load_table, table_source
+from fleetmeter.sources.files import load_log, load_table, table_source
 from fleetmeter.streaming.monitors import WasteFractionJob
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "gpu_telemetry")
-
-
 def waste_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deployments look busy but do little useful work, and what should be done about it."""
-    return waste.wasteful_deployments(efficiency_windows(_log(spark, data_dir)))
+    return waste.wasteful_deployments(efficiency_windows(load_log(spark, data_dir)))
 
 
 def waste_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each deployment's time that is idle or under-batched, and its worth per GPU and month."""
-    return waste.waste_fraction(efficiency_windows(_log(spark, data_dir)))
+    return waste.waste_fraction(efficiency_windows(load_log(spark, data_dir)))
 
 
 def stream_waste_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,21 +27,21 @@ def stream_waste_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def idle_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployment's lulls, and whether they still last."""
-    return waste.idle_episodes(utilization_windows(_log(spark, data_dir)))
+    return waste.idle_episodes(utilization_windows(load_log(spark, data_dir)))
 
 
 def prefill_guard_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busy windows that a rule on generated tokens alone would flag, by the safeguard that spares them."""
-    return waste.prefill_guard_audit(efficiency_windows(_log(spark, data_dir)))
+    return waste.prefill_guard_audit(efficiency_windows(load_log(spark, data_dir)))
 
 
 def reclaim_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's five deployments that wasted the most money."""
-    spend = waste.wasted_spend(_log(spark, data_dir), load_table(spark, data_dir, "device_specs"))
+    spend = waste.wasted_spend(load_log(spark, data_dir), load_table(spark, data_dir, "device_specs"))
     return waste.reclaim_ranking(spend, load_table(spark, data_dir, "watchlist"))
 
 
 def reclaim_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly savings per GPU type for assumed shares of waste: per GPU, per hundred, and for the fleet."""
     scenarios = waste.reclaim_scenarios(load_table(spark, data_dir, "device_specs"))
-    return waste.scale_to_fleet(scenarios, _log(spark, data_dir))
+    return waste.scale_to_fleet(scenarios, load_log(spark, data_dir))

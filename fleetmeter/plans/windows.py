@@ -4,11 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.jobs.governance import WINDOW_FIGURES
 from fleetmeter.jobs.incremental import merge_hourly_loads
-from fleetmeter.operators.windows import WINDOW_INPUTS, WINDOW_KEY, efficiency_windows
+from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_INPUTS, WINDOW_KEY, efficiency_windows
 from fleetmeter.runtime import new_workspace
-from fleetmeter.sources.files import load_table, table_source
+from fleetmeter.sources.files import load_log, load_table, table_source
 from fleetmeter.streaming.changelog import WindowChangelogJob
 from fleetmeter.streaming.clocks import DeploymentClockJob
 from fleetmeter.streaming.monitors import ServingMetricsJob
@@ -17,7 +16,7 @@ from fleetmeter.streaming.replay import replay
 
 def window_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deployment's windows: mean load, token and energy changes, and energy per generated token."""
-    return efficiency_windows(load_table(spark, data_dir, "gpu_telemetry"))
+    return efficiency_windows(load_log(spark, data_dir))
 
 
 def stream_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +27,7 @@ def stream_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's current revision, after the log has been played to the changelog job in several batches."""
-    log = load_table(spark, data_dir, "gpu_telemetry").select("appended_at", *WINDOW_INPUTS)
+    log = load_log(spark, data_dir).select("appended_at", *WINDOW_INPUTS)
     make_job = partial(WindowChangelogJob, spark, output=new_workspace(spark, "changelog"))
     job = replay(log, new_workspace(spark, "inbox"), make_job)
     return job.current().select(*WINDOW_KEY, "revision", "samples", *WINDOW_FIGURES)
@@ -36,7 +35,7 @@ def stream_window_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored window table after the log has been merged into it hour by hour."""
-    log = load_table(spark, data_dir, "gpu_telemetry")
+    log = load_log(spark, data_dir)
     return merge_hourly_loads(spark, log, new_workspace(spark, "merged-windows"))
 
 

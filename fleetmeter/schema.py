@@ -38,6 +38,10 @@ RECORD_SCHEMA = as_schema(RECORD_TYPES)
 # The measured fields: everything after the identity and the poll time.
 READING_FIELDS = RECORD_FIELDS[RECORD_FIELDS.index("ts") + 1 :]
 
+# Counters belong to one GPU of one deployment. A setup is a model on a type of GPU.
+GPU_KEY = ("deployment_id", "gpu_uuid")
+SETUP_KEY = ("model_id", "gpu_model")
+
 # The gpu_uuid of a record whose hardware exporter named no device.
 UNKNOWN_GPU = "GPU-unknown"
 
@@ -57,7 +61,5 @@ TABLE_SCHEMAS = {
     "sweep_samples": SWEEP_SAMPLES_SCHEMA,
     "watchlist": "deployment_id string, owner_team string",
     "model_specs": "model_id string, n_params double, bytes_per_param double",
-    "device_specs": (
-        "gpu_model string, peak_flops double, peak_bytes_s double, tdp_w double, hourly_usd double"
-    ),
+    "device_specs": "gpu_model string, peak_flops double, peak_bytes_s double, tdp_w double, hourly_usd double",
 }

@@ -70,6 +70,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table_source(data_dir, name).read(spark)
 
 
+def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the telemetry log, the input table that most queries start from."""
+    return load_table(spark, data_dir, "gpu_telemetry")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
-from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, WINDOW_FIGURES, GovernanceStore, derive_table
+from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, GovernanceStore, derive_table
 from fleetmeter.operators.selection import select_deployments
-from fleetmeter.operators.windows import WINDOW_KEY, WINDOW_SCHEMA, measurable
+from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY, WINDOW_SCHEMA, measurable
 from fleetmeter.runtime import cached, run_together
 from fleetmeter.sources.files import Source, write_batch
 from fleetmeter.sources.lake import HourlyLake

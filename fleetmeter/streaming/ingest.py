@@ -56,9 +56,7 @@ class ScrapeIngestJob(StreamJob):
 class TopicDecodeJob(StreamJob):
     """Decode the telemetry topic into a table, and keep what cannot be decoded in a dead-letter table."""
 
-    def __init__(
-        self, spark: SparkSession, source: Source, output: str, registry: Mapping[int, RecordSchema]
-    ) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str, registry: Mapping[int, RecordSchema]) -> None:
         super().__init__(spark, source, output)
         self._registry = registry
 

@@ -1,6 +1,6 @@
 """The agent proposes sensibly, and the guardrails hold whatever an agent proposes."""
 
-from fleetmeter.operators import agent
+from fleetmeter.models import agent
 from fleetmeter.plans import governance
 from fleetmeter.plans.governance_sql import HOURLY_GOVERNANCE_COUNTS
 from tests.support.builders import moment, table
