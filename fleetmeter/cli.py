@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.config import Policy
 from fleetmeter.jobs.governance import backfill
 from fleetmeter.jobs.ingest import ingest_scrapes
-from fleetmeter.jobs.sweeps import cost_report, recompute_frontiers, serving_report, shown
+from fleetmeter.jobs.sweeps import cost_report, load_captures, recompute_frontiers, serving_report, shown
 from fleetmeter.plans import fleet, governance, models, records, scrapes, sweeps, waste, windows
 from fleetmeter.schema import TABLE_SCHEMAS
 from fleetmeter.sources.files import FileSource, load_table
-from fleetmeter.sources.sweeps import read_captures
 from fleetmeter.streaming.governance import GovernanceJob
 from fleetmeter.streaming.ingest import ScrapeIngestJob
 
@@ -71,7 +70,7 @@ def _frontiers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the cost report, or the serving report, on captured sweeps."""
-    samples = read_captures(spark, args.captures)
+    samples = load_captures(spark, args.captures)
     runs, devices = (load_table(spark, args.tables, name) for name in ("sweep_runs", "device_specs"))
     if args.serving:
         report = serving_report(samples, runs, load_table(spark, args.tables, "model_specs"), devices)

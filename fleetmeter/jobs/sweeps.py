@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmeter.config import DEFAULT_PROTOCOL, SweepProtocol
 from fleetmeter.functions.numeric import nearest_integer, round_half_even
 from fleetmeter.operators import frontier
-from fleetmeter.operators.phases import measure_phases, run_summary
+from fleetmeter.operators.phases import SAMPLE_INPUTS, measure_phases, run_summary
 from fleetmeter.operators.waste import reclaim_scenarios
 from fleetmeter.runtime import cut_lineage, run_together
 from fleetmeter.sources.folders import subfolder
@@ -65,11 +65,17 @@ class Report:
         return phases
 
 
+def load_captures(spark: SparkSession, captures: str) -> DataFrame:
+    """The few columns of the captures that analyses need. Unpacking the JSON costs most, so it is done once."""
+    return cut_lineage(read_captures(spark, captures).select(*SAMPLE_INPUTS))
+
+
 def recompute_frontiers(
     spark: SparkSession, captures: str, results: str, protocol: SweepProtocol = DEFAULT_PROTOCOL
 ) -> DataFrame:
     """Recompute the frontier of every captured run, write each run's CSV, and return what the files hold."""
-    write_frontiers(frontier.efficiency_frontier(measure_phases(read_captures(spark, captures), protocol)), results)
+    phases = measure_phases(load_captures(spark, captures), protocol)
+    write_frontiers(frontier.efficiency_frontier(phases), results)
     return read_frontiers(spark, results)
 
 

@@ -20,8 +20,12 @@ PHASE_KEY = ("run_id", "concurrency")
 
 _CAPTURE_ORDER = ("ts", "line_no")
 _COUNTERS = ("energy_mj", "prompt_tokens_total", "generation_tokens_total")
+_MEASURED = (*_COUNTERS, "gpu_util_pct", "ttft_seconds")
 _TTFT_P95 = Quantile("ttft_seconds", 0.95)
 
+# The columns of a sample that the sweep analyses read.
+SAMPLE_INPUTS = ("run_id", *_CAPTURE_ORDER, "num_requests_running", "power_watts", *_MEASURED)
+
 
 def order_samples(samples: DataFrame, columns: Sequence[str]) -> OrderedSeries:
     """Some columns of each run's samples in time order, ties in capture order."""
@@ -133,8 +137,7 @@ def measure_phases(samples: DataFrame, protocol: SweepProtocol = DEFAULT_PROTOCO
     Spark drops the aggregates and input columns of figures that a caller does not select. The record's
     latencies are means, so ``ttft_p95_s`` is a quantile of means and not of single requests.
     """
-    columns = [*_COUNTERS, "gpu_util_pct", "ttft_seconds"]
-    plateaus = _plateaus(samples, protocol, columns).with_columns(ttft_seconds=positive_or_null("ttft_seconds"))
+    plateaus = _plateaus(samples, protocol, _MEASURED).with_columns(ttft_seconds=positive_or_null("ttft_seconds"))
     figures = [
         *_throughput(),
         _counter_method_energy(protocol).alias("j_per_1k_counter"),

@@ -51,7 +51,8 @@ def write_frontiers(frontier: DataFrame, folder: str) -> None:
     The earlier results of those runs are replaced, and all others stay.
     """
     rows = frontier.select("run_id", *_FRONTIER_TYPES)
-    runs = rows.repartition(fixed_partitions(rows.sparkSession), "run_id")
+    # The rows are few but the files are many, so the runs are dealt out anew to all tasks.
+    runs = rows.repartition(fixed_partitions(rows.sparkSession), F.xxhash64("run_id"))
     _replacing_runs(runs.sortWithinPartitions("run_id", "concurrency")).csv(folder, header=True)
 
 
