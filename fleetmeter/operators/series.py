@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numeric import ColumnOrName, as_column
@@ -79,7 +79,8 @@ def _oversized(keys: DataFrame) -> Column | None:
     There cannot be as many such keys as shuffle partitions, which bounds what is fetched here.
     """
     spark, key = keys.sparkSession, F.xxhash64(*keys.columns)
-    floor, partitions = int(spark.conf.get(MIN_SLICED_ROWS_SETTING, str(_MIN_SLICED_ROWS))), shuffle_partitions(spark)
+    floor = int(spark.conf.get(MIN_SLICED_ROWS_SETTING, str(_MIN_SLICED_ROWS)))
+    partitions = shuffle_partitions(spark)
     largest = keys.groupBy(key).count().where(F.col("count") > floor).orderBy(F.desc("count")).take(partitions)
     fair_share = keys.count() / partitions if largest else 0
     oversized = [key_hash for key_hash, size in largest if size > fair_share]
@@ -93,12 +94,14 @@ class OrderedSeries:
     Attributes:
         whole: The rows of the series that fit one task each.
         sliced: The rows of the other series, if there are any, with the number of their slice.
+        has_pending_windows: Whether reading the sliced rows takes a shuffle and a sort.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
     sliced: DataFrame | None = None
+    has_pending_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_by: DataFrame | None = None) -> Self:
@@ -151,28 +154,32 @@ class OrderedSeries:
 
     def _fold(self, within: Sequence[str], folds: Mapping[str, Fold], until: int) -> Self:
         group = [*self.keys, *within]
-
-        def frame(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-            return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
-
-        def folded(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-            window = frame(partition, self.order)
-            return rows.withColumns({name: fold.reduce(fold.value).over(window) for name, fold in folds.items()})
-
+        whole = self._with_windows(self.whole, group, folds, until)
         if self.sliced is None:
-            return replace(self, whole=folded(self.whole, group))
-
-        own_slice, position, other_slices = [*group, _SLICE], F.struct(*self.order), frame(group, [_SLICE])
-        summaries = self.sliced.groupBy(*own_slice).agg(*(f.aggregate(position).alias(n) for n, f in folds.items()))
-        # Structs are equal even where their fields are null, so a null key finds its summaries too.
-        carried = summaries.select(
-            F.struct(*own_slice).alias(_CARRIED_TO),
-            F.struct(*(f.reduce(F.col(n)).over(other_slices).alias(n) for n, f in folds.items())).alias(_CARRIED),
-        )
-        rows = self.sliced.join(broadcast_if_small(cut_lineage(carried)), F.struct(*own_slice) == F.col(_CARRIED_TO))
+            return replace(self, whole=whole)
+
+        # The slices are read twice below, so windows that earlier steps put on them are computed first.
+        slices = cut_lineage(self.sliced) if self.has_pending_windows else self.sliced
+        rows = self._with_carried(slices, group, folds, until)
         results = {name: F.col(_CARRIED)[name] for name in folds}
-        if until != Window.unboundedFollowing:
-            rows = folded(rows, own_slice)
+        is_running = until != Window.unboundedFollowing
+        if is_running:
+            one_per_task = rows.repartitionById(shuffle_partitions(rows.sparkSession), F.col(_SLICE))
+            rows = self._with_windows(one_per_task, [*group, _SLICE], folds, until)
             results = {name: fold.combine(results[name], F.col(name)) for name, fold in folds.items()}
-        sliced = rows.withColumns(results).drop(_CARRIED_TO, _CARRIED)
-        return replace(self, whole=folded(self.whole, group), sliced=sliced)
+        sliced = rows.withColumns(results).drop(_CARRIED)
+        return replace(self, whole=whole, sliced=sliced, has_pending_windows=is_running)
+
+    def _with_windows(self, rows: DataFrame, group: Sequence[str], folds: Mapping[str, Fold], until: int) -> DataFrame:
+        frame = Window.partitionBy(*group).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, until)
+        return rows.withColumns({name: fold.reduce(fold.value).over(frame) for name, fold in folds.items()})
+
+    def _with_carried(self, rows: DataFrame, group: Sequence[str], folds: Mapping[str, Fold], until: int) -> DataFrame:
+        """Reduce each slice to one row, fold over those rows, and hand each slice its result."""
+        own_slice, position = [*group, _SLICE], F.struct(*self.order)
+        summaries = rows.groupBy(*own_slice).agg(*(fold.aggregate(position).alias(n) for n, fold in folds.items()))
+        frame = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, until)
+        results = F.struct(*(fold.reduce(F.col(name)).over(frame).alias(name) for name, fold in folds.items()))
+        # Structs are equal even where their fields are null, so a null key finds its results too.
+        carried = cut_lineage(summaries.select(F.struct(*own_slice).alias(_CARRIED_TO), results.alias(_CARRIED)))
+        return rows.join(broadcast_if_small(carried), F.struct(*own_slice) == F.col(_CARRIED_TO)).drop(_CARRIED_TO)

@@ -65,7 +65,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count narrow, stored rows, and have them broadcast if they are few. Otherwise joins shuffle them."""
+    """Count narrow rows that are stored or cached. Joins broadcast them if they are few, and else shuffle."""
     return stored.hint("broadcast") if stored.count() <= _MAX_BROADCAST_ROWS else stored
 
 

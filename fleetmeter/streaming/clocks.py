@@ -2,8 +2,8 @@
 
 Spark keeps a single watermark per query, and state keyed by deployment would send a large deployment's every row
 to one task. This job instead works out, from a few numbers per deployment and window, the arrival time at which
-each window closed, and joins that to the rows by window. What must outlive a batch, the summaries of open
-windows and two marks per deployment, is written beside the output.
+each window closed. Only the windows that got rows after that time are joined back to the rows. What must outlive
+a batch, the summaries of open windows and two marks per deployment, is written beside the output.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import period_start
 from fleetmeter.operators import windows
 from fleetmeter.operators.windows import WINDOW_KEY
-from fleetmeter.runtime import cached, run_together
+from fleetmeter.runtime import broadcast_if_small, cached, run_together
 from fleetmeter.sources.files import read_output, write_batch
 from fleetmeter.streaming.job import Query, WindowedJob
 
@@ -55,56 +55,71 @@ class DeploymentClockJob(WindowedJob):
         still_open = read_output(spark, self._carried("open", batch_id - 1), windows.PARTIAL_SCHEMA)
         marks = read_output(spark, self._carried("marks", batch_id - 1), _MARK_SCHEMA)
         with cached(self._timeline(batch, still_open, marks)) as timeline:
-            drain_marks = timeline.where(F.col("deployment_id").isNull() & F.col("arrival").isNotNull())
-            drained_ms = drain_marks.agg(F.unix_millis(F.max("window_start"))).first()[0]
+            drained_ms = _drained_until(timeline)
             with cached(_tally(batch, still_open, timeline, drained_ms)) as tallies:
                 tallies.count()
-                closed, late, waiting = (
-                    tallies.where(F.col("fate") == fate).drop("fate") for fate in ("closed", "late", "open")
-                )
-                dropped = late.groupBy("deployment_id").agg(F.sum("samples").alias("dropped_rows"))
-                published = {"windows": windows.roll_up(closed, *WINDOW_KEY), "dropped": dropped}
-                carried = {"open": waiting, "marks": _next_marks(timeline, drained_ms)}
-                writes = [partial(write_batch, rows, self._folder(name), batch_id) for name, rows in published.items()]
-                for name, rows in carried.items():
-                    writes.append(partial(rows.write.parquet, self._carried(name, batch_id), mode="overwrite"))
-                run_together(spark, writes)
+                self._write(tallies, _next_marks(timeline, drained_ms), batch_id)
+
+    def _write(self, tallies: DataFrame, marks: DataFrame, batch_id: int) -> None:
+        def having(fate: str) -> DataFrame:
+            return tallies.where(F.col("fate") == fate).drop("fate")
+
+        closed = windows.roll_up(having("closed"), *WINDOW_KEY)
+        dropped = having("late").groupBy("deployment_id").agg(F.sum("samples").alias("dropped_rows"))
+        writes = [
+            partial(write_batch, closed, self._folder("windows"), batch_id),
+            partial(write_batch, dropped, self._folder("dropped"), batch_id),
+            partial(having("open").write.parquet, self._carried("open", batch_id), mode="overwrite"),
+            partial(marks.write.parquet, self._carried("marks", batch_id), mode="overwrite"),
+        ]
+        run_together(tallies.sparkSession, writes)
 
     def _carried(self, name: str, batch_id: int) -> str:
         """Batches take turns with two folders, so a batch that is replayed still finds its predecessor's."""
         return self._folder("carried", f"{name}-{batch_id % 2}")
 
     def _timeline(self, batch: DataFrame, still_open: DataFrame, marks: DataFrame) -> DataFrame:
-        """One row per deployment and window: its earliest mark, if any, and the arrival it was ``closed_at``."""
+        """One line per deployment and window: its earliest mark, its ``last_row``, and when it was ``closed_at``."""
         passed = period_start(F.col("ts") - self.policy.lateness_ms, self.policy.window_ms)
         seen = batch.groupBy(*WINDOW_KEY, passed.alias("passed")).agg(
-            F.min("arrival").alias("first"), F.max("arrival").alias("now")
+            F.min("arrival").alias("first_row"), F.max("arrival").alias("last_row")
         )
         # Rows leave a mark, and they need a line for their own window even if nobody has marked it yet.
-        lines = F.stack(F.lit(2), "passed", "first", "window_start", F.lit(None)).alias("window_start", "arrival")
+        lines = seen.selectExpr(
+            "deployment_id",
+            "stack(2, passed, first_row, NULL, window_start, NULL, last_row) AS (window_start, arrival, last_row)",
+        )
         deployment = Window.partitionBy("deployment_id")
         later_windows = deployment.orderBy(F.desc("window_start")).rowsBetween(Window.unboundedPreceding, -1)
+        now = F.max(F.greatest("now", "last_row")).over(deployment)
         return (
-            seen.select("deployment_id", lines, "now")
-            .unionByName(marks)
+            lines.unionByName(marks, allowMissingColumns=True)
             .unionByName(still_open.select(*WINDOW_KEY).distinct(), allowMissingColumns=True)
             .repartition("deployment_id")
             .groupBy(*WINDOW_KEY)
-            .agg(F.min("arrival").alias("arrival"), F.max("now").alias("now"))
-            .withColumns({"closed_at": F.min("arrival").over(later_windows), "now": F.max("now").over(deployment)})
+            .agg(F.min("arrival").alias("arrival"), F.max("last_row").alias("last_row"), F.max("now").alias("now"))
+            .withColumns({"closed_at": F.min("arrival").over(later_windows), "now": now})
         )
 
 
+def _drained_until(timeline: DataFrame) -> int | None:
+    """If the batch holds a drain marker: the instant before which all windows of all deployments close."""
+    markers = timeline.where(F.col("deployment_id").isNull() & F.col("arrival").isNotNull())
+    return markers.agg(F.unix_millis(F.max("window_start"))).first()[0]
+
+
 def _tally(batch: DataFrame, still_open: DataFrame, timeline: DataFrame, drained_ms: int | None) -> DataFrame:
     """Summaries per GPU, window and ``fate``: late, unmeasurable, closed or open."""
+    closed_at, key = F.col("closed_at"), list(WINDOW_KEY)
+    overrun = broadcast_if_small(timeline.where(F.col("last_row") > closed_at).select(*key, "closed_at"))
+    rejection = F.when(F.col("arrival") > closed_at, "late").when(~windows.is_measurable(), "unmeasurable")
+    partials = windows.gpu_partials(batch.join(overrun, key, "left"), *key, rejection.alias("rejection"))
+
     # More rows may tie with the one that closed a window, so it is published only after a later arrival.
-    is_final = (F.col("closed_at") < F.col("now")) | (F.unix_millis("window_start") < F.lit(drained_ms))
-    fates = timeline.select(*WINDOW_KEY, "closed_at", F.when(is_final, "closed").otherwise("open").alias("fate"))
-    own_fate = F.when(F.col("arrival") > F.col("closed_at"), "late").when(~windows.is_measurable(), "unmeasurable")
-    rows = batch.join(fates, list(WINDOW_KEY)).withColumn("fate", own_fate.otherwise(F.col("fate")))
-    carried = still_open.join(fates.drop("closed_at"), list(WINDOW_KEY))
-    partials = windows.gpu_partials(rows, *WINDOW_KEY, "fate").unionByName(carried)
-    return windows.merge_partials(partials, *WINDOW_KEY, "fate")
+    is_final = (closed_at < F.col("now")) | (F.unix_millis("window_start") < F.lit(drained_ms))
+    states = timeline.select(*key, F.when(is_final, "closed").otherwise("open").alias("state"))
+    summaries = partials.unionByName(still_open, allowMissingColumns=True).join(states, key)
+    return windows.merge_partials(summaries, *key, F.coalesce("rejection", "state").alias("fate"))
 
 
 def _next_marks(timeline: DataFrame, drained_ms: int | None) -> DataFrame:

@@ -42,6 +42,7 @@ def _stream_settings(spark: SparkSession, output: str) -> Iterator[None]:
     with _starting:
         settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
         settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(spark))
+        # Joins within a batch split a hot key even where that costs the next step a shuffle.
         settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] = "true"
         previous = {name: spark.conf.get(name, None) for name in settings}
         try:
