@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
@@ -63,10 +63,6 @@ def derive_table(name: str, scored: DataFrame, policy: Policy = DEFAULT_POLICY)
     raise ValueError(f"There is no governance table named {name}")
 
 
-def _stack(*tables: DataFrame) -> DataFrame:
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
-
-
 @dataclass(frozen=True)
 class GovernanceStore:
     """An output folder of the continuous job or of the backfill, which lay it out alike."""
@@ -92,15 +88,7 @@ class GovernanceStore:
 
     def overview(self) -> DataFrame:
         """One row per window with what each of the six tables says about it, gathered in a single shuffle."""
-        predicted = rules.next_forecast()["forecast_value"].alias("predicted_util")
-        stacked = _stack(
-            self._keyed("anomalies", *WINDOW_FIGURES, "anomaly.lower_bound", "anomaly.upper_bound"),
-            self._keyed("forecasts", predicted),
-            self._keyed("alerts", "efficiency_flag"),
-            self._keyed("capacity_risk", "risk_flag"),
-            self._keyed("waste", "waste_flag"),
-            self._keyed("remediation", "condition_flag"),
-        )
+        stacked = self._stacked()
         single = [name for name in stacked.columns if name not in (*WINDOW_KEY, "condition_flag")]
         return stacked.groupBy(*WINDOW_KEY).agg(
             *(F.max(name).alias(name) for name in single), F.count("condition_flag").alias("actions")
@@ -108,18 +96,11 @@ class GovernanceStore:
 
     def hourly_counts(self) -> DataFrame:
         """How many rows of each kind the tables hold per deployment and UTC hour."""
-        stacked = _stack(
-            self._keyed("anomalies", "avg_gpu_util", "anomaly.is_anomaly"),
-            self._keyed("forecasts", rules.next_forecast()["forecast_value"].alias("forecast_value")),
-            self._keyed("alerts", "efficiency_flag"),
-            self._keyed("capacity_risk", "risk_flag"),
-            self._keyed("waste", "waste_flag"),
-            self._keyed("remediation", "condition_flag"),
-        )
-        return stacked.groupBy("deployment_id", hour_start(F.unix_millis("window_start"))).agg(
+        hours = self._stacked().groupBy("deployment_id", hour_start(F.unix_millis("window_start")))
+        return hours.agg(
             F.count("avg_gpu_util").alias("windows"),
-            F.count("is_anomaly").alias("scored_windows"),
-            F.count("forecast_value").alias("forecast_windows"),
+            F.count("lower_bound").alias("scored_windows"),
+            F.count("predicted_util").alias("forecast_windows"),
             F.count("waste_flag").alias("waste_windows"),
             F.count_if(F.col("efficiency_flag") == rules.IDLE_WASTE).alias("idle_alerts"),
             F.count_if(F.col("efficiency_flag") == rules.SATURATION).alias("saturation_alerts"),
@@ -127,8 +108,18 @@ class GovernanceStore:
             F.count("condition_flag").alias("actions"),
         )
 
-    def _keyed(self, name: str, *columns: Column | str) -> DataFrame:
-        return self.table(name).select(*WINDOW_KEY, *columns)
+    def _stacked(self) -> DataFrame:
+        """The rows of all six tables below one another, each filling the window key and its own columns."""
+        own_columns = {
+            "anomalies": [*WINDOW_FIGURES, "anomaly.lower_bound", "anomaly.upper_bound"],
+            "forecasts": [rules.next_forecast()["forecast_value"].alias("predicted_util")],
+            "alerts": ["efficiency_flag"],
+            "capacity_risk": ["risk_flag"],
+            "waste": ["waste_flag"],
+            "remediation": ["condition_flag"],
+        }
+        tables = (self.table(name).select(*WINDOW_KEY, *columns) for name, columns in own_columns.items())
+        return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
 def backfill(

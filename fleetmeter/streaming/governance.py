@@ -23,6 +23,8 @@ class GovernanceJob(WindowedJob):
     The third follows that table, scores each window once against its deployment's model state, and derives all
     other outputs from the scored batch. Only window rows ever reach Python.
 
+    Checkpoints and state are shaped by the arguments, so keep them the same for the life of an output folder.
+
     Args:
         spark: The session.
         source: Telemetry records.
@@ -64,11 +66,13 @@ class GovernanceJob(WindowedJob):
             yield Query("archive", self.store.lake(RAW_LAKE).stream_writer(telemetry.drop("appended_at")))
 
         derived = {*self._tables, *self._derived_lakes}
+        if not derived:
+            return
         windows = closed_windows(self._with_drain_markers(measurable(telemetry)), self.policy)
         if derived == {"waste"}:
             # The waste rule needs no model, so on its own it hangs directly on the windows.
             yield Query("waste", windows.writeStream.foreachBatch(self._fan_out))
-        elif derived:
+        else:
             yield Query("windows", self._appending(windows, "windows"))
             closed = self._own_stream("windows", WINDOW_SCHEMA).select(*WINDOW_KEY, *WINDOW_FIGURES)
             scored = scored_windows(closed, self._model)

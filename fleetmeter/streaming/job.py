@@ -91,7 +91,7 @@ class StreamJob(ABC):
     def await_termination(self) -> None:
         """Block until the job is stopped. If one query fails, stop the others and raise its error."""
         try:
-            while not any(query.awaitTermination(1) for query in self.running.values()):
+            while self.running and not any(query.awaitTermination(1) for query in self.running.values()):
                 continue
         finally:
             self.stop()

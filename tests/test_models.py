@@ -236,6 +236,12 @@ def test_idle_probabilities_are_calibrated_and_the_model_is_kept(utilization, wi
     np.testing.assert_allclose(rescored["idle_probability"], probability)
 
 
+def test_the_idle_model_copes_with_no_history_and_with_a_fleet_that_never_idles(spark, tmp_path):
+    assert train_idle_risk(series(spark, new=[3]), str(tmp_path)).isEmpty()
+    scored = train_idle_risk(series(spark, busy=[80] * 10), str(tmp_path))
+    assert scored.select("next_idle", "idle_probability").collect() == [(False, 0), (False, 0)]
+
+
 class TestPowerModel:
     @staticmethod
     def assert_minimal(fit, readings: pd.DataFrame) -> None:

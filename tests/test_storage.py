@@ -9,13 +9,15 @@ from fleetmeter.jobs import incremental, publishing
 from fleetmeter.jobs.governance import backfill
 from fleetmeter.jobs.recommendations import recommend
 from fleetmeter.operators.rules import IDLE_WASTE, PLAYBOOK, idle_events
+from fleetmeter.plans import governance
+from fleetmeter.plans.governance_sql import IDLE_EVENTS
 from fleetmeter.schema import RECORD_FIELDS
 from fleetmeter.sources.avro_files import avro_source, write_avro
 from fleetmeter.sources.lake import raw_archive
 from fleetmeter.sources.registry import RecordSchema, SchemaError
 from fleetmeter.streaming.governance import GovernanceJob
 from tests.support.builders import avro_schema, log, millis, moment, record, series
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 HOUR_S = 3_600
 SCHEMA = RecordSchema.parse(avro_schema())
@@ -128,3 +130,14 @@ def test_a_stored_reply_is_never_replaced_and_the_model_sees_only_new_summaries(
     stored = ["Be brief. First.", PLAYBOOK[IDLE_WASTE].text]
     assert replies([1, 2, 50], first_model) == stored
     assert replies([1, 2, 50, 3], second_model) == [*stored, "Second."]
+
+
+def test_the_offline_model_advises_on_every_idle_window(spark, hostile_dir):
+    events = f"""
+        SELECT deployment_id, window_start, event_type,
+            if(avg_gpu_util < 5, 'Release the GPU', 'Move the load onto a shared GPU') AS recommendation
+        FROM ({IDLE_EVENTS})
+    """
+    stored = governance.model_recommendations(spark, hostile_dir)
+    remedies = stored.withColumn("recommendation", F.substring_index("recommendation", ":", 1))
+    assert_same_rows(remedies, run_sql(hostile_dir, events))
