@@ -2,16 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_MAX_BROADCAST_ROWS = 500_000
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -65,8 +66,25 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Count narrow rows that are stored or cached. Joins broadcast them if they are few, and else shuffle."""
-    return stored.hint("broadcast") if stored.count() <= _MAX_BROADCAST_ROWS else stored
+    """Weigh rows that are stored or cached. Joins broadcast them if they are 32 MB of JSON or less, else shuffle."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return stored.hint("broadcast") if size <= _MAX_BROADCAST_BYTES else stored
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
