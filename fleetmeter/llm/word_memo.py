@@ -29,6 +29,8 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     starts_word[_MAYBE_WHITE_SPACE] = False
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[gaps] = starts_word[data[gaps + 1]]
+    # What follows a text's last byte belongs to another text.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_slices(data, cuts), np.searchsorted(cuts, offsets)

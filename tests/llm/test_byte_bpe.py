@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -18,7 +18,7 @@ from fleetmeter.llm.word_memo import WordMemo
 from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, numbered, odd_documents, vocabulary_file
 from tests.support.builders import table
 
-AWKWARD_TEXTS = st.lists(st.text(" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'sdlé\u0301Σİ1.«…推\U0001f680", max_size=30))
+AWKWARD_TEXTS = st.lists(st.text(" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000'sdlé\u0301Σİ1.,~«…推\U0001f680", max_size=30))
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,7 @@ def memo_and_plain(request, vocabulary, by_ranks):
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(texts=AWKWARD_TEXTS)
+@example(texts=["\n\n", "1"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(memo_and_plain, texts):
     memo, plain = memo_and_plain
     ids, offsets = memo.encode(pa.array(["sliced away", *texts])[1:])
