@@ -70,7 +70,8 @@ def _sorted_by_pair(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
     if int(pairs.max()).bit_length() + place_bits > 63:
         order = np.argsort(pairs)
         return pairs[order], places[order]
-    both = np.sort(pairs << place_bits | places)
+    both = pairs << place_bits | places
+    both.sort()
     return both >> place_bits, both & ((1 << place_bits) - 1)
 
 
@@ -97,10 +98,12 @@ def compress(tokens: np.ndarray) -> Grammar:
     while len(open_places) >= MIN_USES:
         pairs, ranks = _rank_pairs(sequence, open_places, len(lengths))
         is_open = ranks > 0
-        winners = np.flatnonzero(ranks > np.maximum(np.roll(ranks, 1), np.roll(ranks, -1)))
+        places = np.flatnonzero(is_open)
+        winners = places.compress(ranks[places] > np.maximum(ranks[places - 1], ranks[1:][places]))
         won_by = ranks[winners] - 1
         pays = np.bincount(won_by, minlength=len(pairs)) >= MIN_USES
-        winners, won_by = winners[pays[won_by]], won_by[pays[won_by]]
+        is_paid_for = pays[won_by]
+        winners, won_by = winners[is_paid_for], won_by[is_paid_for]
 
         sequence[winners] = (len(lengths) + np.cumsum(pays) - 1)[won_by]
         rules.append(pairs[pays])

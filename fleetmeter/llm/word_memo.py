@@ -1,12 +1,14 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow batches, once for each distinct word.
 
-Most words of a corpus are repeats. A batch is cut before each space or line feed that precedes a word, only the
-pieces not seen before are encoded, and the ids are put together again with array operations. That equals
-encoding whole texts for every tokenizer that cuts there anyway, as byte-level BPE with the usual pattern and
-all tokenizers that split at white space do.
+Most words of a corpus are repeats. A batch is cut before each space or line feed that precedes a word, and between
+a letter and ASCII punctuation. Only the pieces not seen before are encoded, and the ids are put together again with
+array operations. That equals encoding whole texts for every tokenizer that cuts there anyway, as byte-level BPE
+with the usual pattern does, and all tokenizers that split at white space and punctuation.
 """
 
 import os
+import string
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -18,17 +20,26 @@ from fleetmeter.llm.arrays import binary_slices, flat_bytes, offsets_of
 
 # First bytes of all white space characters beyond ASCII. No cut is made before them, to be safe.
 _MAYBE_WHITE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
+_SEPARATOR = " ~"
+
+
+def _byte_class(members: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(members.encode()))
 
 
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts in order, and the offsets between the texts, counted in pieces."""
     data, offsets = flat_bytes(texts)
-    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     starts_word = np.arange(256) > ord(" ")
     starts_word[_MAYBE_WHITE_SPACE] = False
+    # Spaces, line feeds and all common punctuation come before the letters in ASCII.
+    places = np.flatnonzero(data[:-1] < ord("A"))
+    before, found, after = data[places - 1], data[places], data[1:][places]
+    before_word = _byte_class(" \n").take(found) & starts_word.take(after)
+    after_letter = _byte_class(string.punctuation).take(found) & _byte_class(string.ascii_letters).take(before)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[gaps] = starts_word[data[gaps + 1]]
+    is_cut[places] = before_word | after_letter
     # What follows a text's last byte belongs to another text.
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
@@ -36,6 +47,11 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_slices(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _portions(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _WORDS_PER_CALL):
+        yield words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
 class WordMemo:
     """A tokenizer that remembers the ids of words, in at most ``capacity_bytes``.
 
@@ -50,7 +66,8 @@ class WordMemo:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._capacity_bytes = capacity_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._separator_ids = self._encoded([_SEPARATOR])[0]
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets between the texts. No text may be null."""
@@ -61,20 +78,39 @@ class WordMemo:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, as one binary value each."""
-        if self._words.nbytes + self._ids.nbytes > self._capacity_bytes:
+        if self._known.nbytes > self._capacity_bytes:
             # Frequent words were met early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        entry = np.full(len(words), -1)
-        entry[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unseen = words.filter(pa.array(entry < 0))
-        entry[entry < 0] = len(self._words) + np.arange(len(unseen))
-        encoded = [self._encode(unseen[at : at + _WORDS_PER_CALL]) for at in range(0, len(unseen), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(entry)
-
-    def _encode(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.cast(pa.string()).to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+            self._known = self._known[: len(self._known) // 2].combine_chunks()
+        places = pc.index_in(self._known["word"], value_set=words)
+        seen_ids, seen_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), seen_places)
+
+        # A piece that begins at a cut of the first kind is encoded alike after any other piece.
+        can_follow = pc.match_substring_regex(words.take(new_places).cast(pa.string()), r"^[ \n]\pL[^~]*$")
+        can_follow = can_follow.to_numpy(zero_copy_only=False)
+        in_rows, alone = new_places[can_follow], new_places[~can_follow]
+        encoded = [*map(self._encode_row, _portions(words.take(in_rows)))]
+        encoded += map(self._encode_each, _portions(words.take(alone)))
+        new_ids, new_places = pa.chunked_array(encoded, pa.binary()).combine_chunks(), np.concatenate([in_rows, alone])
+        if len(new_places):
+            new = pa.table({"word": words.take(new_places), "ids": new_ids})
+            self._known = pa.concat_tables([self._known, new])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([seen_places, new_places])] = np.arange(len(words))
+        return pa.concat_arrays([*seen_ids.chunks, new_ids]).take(order)
+
+    def _encode_row(self, words: list[str]) -> pa.Array:
+        """Encode the words as one text with a separator after each, which costs half as much as one by one."""
+        ids = np.array(self._encoded([_SEPARATOR.join([*words, ""])])[0], np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return binary_slices(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        ids = self._encoded(words)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return binary_slices(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths))
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
