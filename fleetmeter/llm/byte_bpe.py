@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -23,11 +23,12 @@ from fleetmeter.llm.arrays import binary_slices, flat_bytes, offsets_of
 from fleetmeter.llm.expressions import unwrapped, valid_text_of, whole_row
 from fleetmeter.llm.staging import limit_arrow_batches, per_worker
 from fleetmeter.llm.word_memo import WordMemo
+from fleetmeter.schema import as_schema
 
 # The usual split pattern of byte-level BPE: contractions, then runs of letters, digits, signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TOKEN_COLUMNS = ("token_ids", "token_starts", "token_ends")
+_TOKEN_COLUMNS = {**dict.fromkeys(("token_ids", "token_starts", "token_ends"), "array<int>"), "packed_ids": "binary"}
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -78,13 +79,25 @@ def _token_bytes(tokenizer_json: str) -> pa.Array:
     return pa.array(pieces, pa.binary())
 
 
+def _decode(id_lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    # Read as unsigned, negative ids are too large as well.
+    ids = id_lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+    data, byte_offsets = flat_bytes(token_bytes.take(np.minimum(ids, len(token_bytes) - 1)))
+    return binary_slices(data, byte_offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
+
+
+def _decoded_columns(decoded: Column) -> dict[str, Column]:
+    return {"decoded_bytes": decoded, "decoded_text": F.make_valid_utf8(decoded.cast("string"))}
+
+
 class _Encoder:
     def __init__(self, tokenizer_json: str) -> None:
         self._memo = WordMemo(tokenizer_json)
-        self._token_sizes = pc.binary_length(_token_bytes(tokenizer_json)).to_numpy()
+        self.token_bytes = _token_bytes(tokenizer_json)
+        self._token_sizes = pc.binary_length(self.token_bytes).to_numpy()
 
-    def encode(self, texts: pa.Array) -> pa.StructArray:
-        """Ids and offsets. The tokens cover the texts' bytes without gaps, so their sizes tell where they lie."""
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The token columns. Tokens cover the texts' bytes without gaps, so their sizes tell where they lie."""
         ids, token_offsets = self._memo.encode(texts)
         data, text_offsets = flat_bytes(texts)
         # begun[i] counts the characters that begin before byte i. Bytes 10xxxxxx only continue one.
@@ -96,25 +109,33 @@ class _Encoder:
         ends = begun[byte_offsets[1:]] - in_earlier_texts
         bounds = pa.array(token_offsets, pa.int32())
         columns = [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (ids, starts, ends)]
-        return pa.StructArray.from_arrays(columns, _TOKEN_COLUMNS)
+        return [*columns, binary_slices(ids, token_offsets)]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", decode: bool = False) -> DataFrame:
     """Add ``token_ids`` of the whole text, without special tokens, and ``token_starts`` and ``token_ends``.
 
     Offsets count code points from 0, and the end is exclusive. Tokens that share a character all cover the whole
     of it. A null or empty text has no tokens. Rows are encoded one by one, so repeated rows stay repeated and an
     empty table stays empty.
+
+    ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, as data loaders read them. With
+    ``decode``, the columns of ``decode_tokens`` are added as well, which saves a second Python process in each task.
     """
     limit_arrow_batches(docs.sparkSession)
     encoder = per_worker(docs.sparkSession, _Encoder, vocabulary.tokenizer_json)
+    fields = _TOKEN_COLUMNS | ({"bytes": "binary"} if decode else {})
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in _TOKEN_COLUMNS))
+    @F.arrow_udf(as_schema(fields))
     def encode(texts: pa.Array) -> pa.Array:
-        return encoder().encode(texts)
+        columns = encoder().encode(texts)
+        if decode:
+            columns.append(_decode(columns[0], encoder().token_bytes))
+        return pa.StructArray.from_arrays(columns, list(fields))
 
-    encoded = docs.select(whole_row(), encode(valid_text_of(text_col)).alias("tokens"))
-    return unwrapped(encoded, **{name: F.col("tokens")[name] for name in _TOKEN_COLUMNS})
+    encoded, tokens = docs.select(whole_row(), encode(valid_text_of(text_col)).alias("tokens")), F.col("tokens")
+    decoded = _decoded_columns(tokens["bytes"]) if decode else {}
+    return unwrapped(encoded, **{name: tokens[name] for name in _TOKEN_COLUMNS}, **decoded)
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -128,12 +149,7 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
 
     @F.arrow_udf("binary")
     def decode(id_lists: pa.Array) -> pa.Array:
-        pieces = token_bytes()
-        # Read as unsigned, negative ids are too large as well.
-        ids = id_lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        data, byte_offsets = flat_bytes(pieces.take(np.minimum(ids, len(pieces) - 1)))
-        return binary_slices(data, byte_offsets[offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())])
+        return _decode(id_lists, token_bytes())
 
     decoded = rows.select(whole_row(), decode(F.col(ids_col).try_cast("array<int>")).alias("bytes"))
-    text = F.make_valid_utf8(F.col("bytes").cast("string"))
-    return unwrapped(decoded, decoded_bytes=F.col("bytes"), decoded_text=text)
+    return unwrapped(decoded, **_decoded_columns(F.col("bytes")))

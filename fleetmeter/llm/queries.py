@@ -4,16 +4,12 @@ They read ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``) or
 ``url``). Vocabulary files come from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.arrays import offsets_of
-from fleetmeter.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts
+from fleetmeter.llm.byte_bpe import Vocabulary, encode_texts
 from fleetmeter.llm.exact_dedup import mark_copies
 from fleetmeter.llm.expressions import text_of
 from fleetmeter.llm.language import fit_language_model, identify_languages
@@ -76,18 +72,11 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text and decode it again: the number of tokens, and digests of the ids and of the decoded bytes."""
-
-    @F.arrow_udf("string")
-    def sha256_of_ids(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = id_lists.flatten().to_numpy().astype("<u4"), offsets_of(id_lists.value_lengths().to_numpy())
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
-
-    vocabulary = byte_vocabulary(tokenizer_dir)
-    encoded = encode_texts(spread(load_documents(spark, data_dir).select("doc_id", "text")), vocabulary)
-    return decode_tokens(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    docs = spread(load_documents(spark, data_dir).select("doc_id", "text"))
+    return encode_texts(docs, byte_vocabulary(tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        sha256_of_ids("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
