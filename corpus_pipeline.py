@@ -8,7 +8,7 @@ executor never sends the job back to an earlier stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.byte_bpe import decode_tokens, encode_texts
+from fleetmeter.llm.byte_bpe import encode_texts
 from fleetmeter.llm.exact_dedup import drop_copies
 from fleetmeter.llm.expressions import text_of, unwrapped, whole_row
 from fleetmeter.llm.language import fit_language_model, identify_languages
@@ -49,9 +49,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, and whether decoding them gives its text back. A null text has no tokens."""
-    vocabulary = byte_vocabulary()
-    encoded = encode_texts(spread(docs.select("doc_id", "text", "lang", "source")), vocabulary)
-    return decode_tokens(encoded.drop("token_starts", "token_ends"), vocabulary).select(
+    texts = spread(docs.select("doc_id", "text", "lang", "source"))
+    return encode_texts(texts, byte_vocabulary(), decode=True).select(
         "doc_id",
         "lang",
         "source",
