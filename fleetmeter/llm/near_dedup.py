@@ -13,6 +13,7 @@ Of rows that repeat both id and text, one stays. An empty table gives an empty r
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -59,14 +60,8 @@ def _distinct_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _banded_vectors(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Vectors with their ``buckets``. A text whose shared weight is below the threshold can have no link."""
     sampler = WeightedSampler(likeness.bands * likeness.band_size, likeness.seed)
-
-    @F.arrow_udf("array<long>")
-    def buckets(shingles: pa.Array, weights: pa.Array) -> pa.Array:
-        vectors = map(unpack, shingles.to_pylist(), weights.to_pylist())
-        return pa.array([sampler.band_keys(vector, likeness.bands) for vector in vectors], pa.list_(pa.int64()))
-
-    vectors = shingle_vectors(texts, likeness.shingle_words, likeness.threshold - _SLACK)
-    return stored(vectors.withColumn("buckets", buckets("shingles", "weights")), "shingle-vectors")
+    sketch = partial(sampler.band_keys, bands=likeness.bands)
+    return stored(shingle_vectors(texts, likeness.shingle_words, likeness.threshold - _SLACK, sketch), "vectors")
 
 
 def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:

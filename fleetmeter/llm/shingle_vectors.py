@@ -10,7 +10,7 @@ A shingle that only one text has can never be matched, so all such shingles of a
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetmeter.llm.arrays import all_characters, binary_slices, code_points, flat_bytes, mixed, offsets_of, runs_of
 from fleetmeter.llm.staging import limit_arrow_batches, per_worker, stored
+from fleetmeter.llm.weighted_minhash import Vector
+
+Sketch = Callable[[Vector], np.ndarray]
 
 _BLOCK_BYTES = 4 << 20
 _COUNTS = "block long, shingles binary, counts binary"
@@ -30,6 +33,7 @@ _VECTOR = pa.schema(
         "private": pa.float64(),
         "shingles": pa.binary(),
         "weights": pa.binary(),
+        "buckets": pa.list_(pa.int64()),
     }
 )
 
@@ -114,25 +118,28 @@ class _Frequencies:
         return np.where(self._shingles[at] == shingles, self._counts[at], 1)
 
 
-def _vector(shingles: np.ndarray, weights: np.ndarray, is_shared: np.ndarray) -> dict:
+def _vector(shingles: np.ndarray, weights: np.ndarray, is_shared: np.ndarray, sketch: Sketch) -> dict:
     """The shared shingles, followed by one of the private ones that carries the weight of them all."""
     private = weights[~is_shared].sum(keepdims=True).astype(np.float32)
     shared = weights[is_shared].astype(np.float32)
     carrier = shingles[~is_shared][:1]
+    vector = np.concatenate([shingles[is_shared], carrier]), np.concatenate([shared, private[: len(carrier)]])
     return {
         "shared": shared.sum(dtype=np.float64),
         "private": float(private[0]),
-        "shingles": np.concatenate([shingles[is_shared], carrier]).tobytes(),
-        "weights": np.concatenate([shared, private[: len(carrier)]]).tobytes(),
+        "shingles": vector[0].tobytes(),
+        "weights": vector[1].tobytes(),
+        "buckets": sketch(vector),
     }
 
 
-def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
+def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, sketch: Sketch) -> DataFrame:
     """The vectors of the texts that have at least the share ``min_shared`` of their weight in shared shingles.
 
     ``texts`` is a stored table of distinct texts in no particular order, with ``node`` numbering each file's rows
     consecutively, and ``size`` in bytes. A shingle's weight is ``(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))``.
-    The result has ``node``, the sums ``shared`` and ``private``, and packed ``shingles`` and ``weights``.
+    The result has ``node``, the sums ``shared`` and ``private``, packed ``shingles`` and ``weights``, and the
+    ``buckets`` that the sketch gives.
     """
     spark = texts.sparkSession
     limit_arrow_batches(spark)
@@ -154,7 +161,7 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) ->
             having = frequencies.of(shingles)
             weights = (1 + np.log(counts)) * (1 + np.log((1 + corpus_texts) / (1 + having)))
             if len(shingles) and weights[having > 1].sum() >= min_shared * weights.sum():
-                vectors.append({"node": node, **_vector(shingles, weights, having > 1)})
+                vectors.append({"node": node, **_vector(shingles, weights, having > 1, sketch)})
         return pa.Table.from_pylist(vectors, _VECTOR)
 
     asked = blocks.drop("node").mapInArrow(ask, f"range long, {_COUNTS}")
@@ -162,6 +169,6 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float) ->
     return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(weigh, from_arrow_schema(_VECTOR))
 
 
-def unpack(shingles: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+def unpack(shingles: bytes, weights: bytes) -> Vector:
     """A vector's packed columns as arrays."""
     return np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float32)
