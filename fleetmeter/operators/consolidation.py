@@ -1,98 +1,54 @@
 """A plan for sharing GPUs: which loads fit together on one GPU, hour by hour.
 
-A pool is the GPUs of one type that serve one model in one hour. Small pools are packed whole by best fit,
-largest load first. A large pool is packed in shards, and then only the lightest hosts are packed again. In
-both cases no two hosts of the final plan could be merged.
+A pool is the GPUs of one type that serve one model in one hour. Every GPU starts as a host. In each pass, every
+light host, one that is at most half full, moves to the heavy host whose room fits it best, or else pairs with
+another light one. That at least halves the light hosts. When none can move, no two hosts could be merged.
 """
 
-from bisect import bisect_left, insort
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import HOUR_MS, floor_ms
-from fleetmeter.runtime import cut_lineage, fixed_partitions
+from fleetmeter.functions.clock import hour_start
+from fleetmeter.runtime import cut_lineage
 from fleetmeter.schema import UNKNOWN_GPU
 
-_POOL = ("hour_ms", "model_id", "gpu_model")
-
-
-def _best_fit(gpus: pd.DataFrame, capacity_pct: float) -> pd.DataFrame:
-    """Put each load on the fullest host with room for it. A load that fits nowhere becomes a host."""
-    gpus = gpus.sort_values(["load_pct", "gpu_uuid"], ascending=[False, True])
-    rooms: list[tuple[float, str]] = []
-    hosts = []
-    for gpu, load in zip(gpus["gpu_uuid"], gpus["load_pct"], strict=True):
-        tightest = bisect_left(rooms, (load,))
-        room, host = rooms.pop(tightest) if tightest < len(rooms) else (capacity_pct, gpu)
-        insort(rooms, (room - load, host))
-        hosts.append(host)
-    return gpus.assign(host_uuid=hosts)
-
+_POOL = ("hour_start", "model_id", "gpu_model")
+# Loads are added as whole numbers, so that the plan does not depend on the order of a sum.
+_UNITS_PER_PCT = 10**12
 
-@dataclass(frozen=True)
-class _Packer:
-    capacity_pct: float
-    shard_gpus: int
 
-    def pack(self, loads: DataFrame) -> DataFrame:
-        """Add ``host_uuid`` to rows of pool, ``gpu_uuid`` and ``load_pct``."""
-        loads = cut_lineage(loads)
-        sizes = loads.groupBy(*_POOL).agg(F.ceil(F.count("*") / self.shard_gpus).alias("shards"))
-        if sizes.where(F.col("shards") > 1).isEmpty():
-            return self._pack_groups(loads, _POOL)
-        sharded = loads.join(sizes, list(_POOL)).withColumn("shard", F.pmod(F.xxhash64("gpu_uuid"), "shards"))
-        plan = self._pack_groups(sharded, [*_POOL, "shard"])
-        # Only a shard's lightest host can be half empty. Packing those leaves at most one such host in the pool,
-        # and if that one fits anywhere, it fits on the pool's second lightest.
-        plan = self._repack_lightest(plan, [*_POOL, "shard"], 1)
-        return self._repack_lightest(plan, _POOL, 2).drop("shards", "shard")
+def _moves(plan: DataFrame, capacity: int) -> DataFrame:
+    """The ``new_host`` of each host that can move in this pass. No host takes more than one, or moves and takes."""
+    hosts = plan.groupBy(*_POOL, "host_uuid").agg(F.sum("units").alias("units"))
+    units, host = F.col("units"), F.col("host_uuid")
+    is_light = 2 * units <= capacity
+    largest_first = F.least(units, capacity - units).desc(), is_light, host
+    # In that order a room opens a bracket and a load closes one. Matching brackets are neighbours at one depth.
+    in_pool = Window.partitionBy(*_POOL).orderBy(*largest_first)
+    depth = F.sum(F.when(is_light, -1).otherwise(1)).over(in_pool) + is_light.cast("int")
+    at_depth = Window.partitionBy(*_POOL, "depth").orderBy(*largest_first)
+    light = hosts.withColumn("depth", depth).withColumn("room", F.lag(host).over(at_depth)).where(is_light)
 
-    def _pack_groups(self, loads: DataFrame, group: Sequence[str]) -> DataFrame:
-        def pack_group(gpus: pd.DataFrame) -> pd.DataFrame:
-            return _best_fit(gpus, self.capacity_pct)
+    left_over = Window.partitionBy(*_POOL, "room").orderBy(*largest_first)
+    partner = F.when(F.row_number().over(left_over) % 2 == 0, F.lag(host).over(left_over))
+    return light.select(*_POOL, host, F.coalesce("room", partner).alias("new_host"))
 
-        schema = loads.withColumn("host_uuid", F.col("gpu_uuid")).schema
-        spaced = loads.repartition(fixed_partitions(loads.sparkSession), *group)
-        return spaced.groupBy(*group).applyInPandas(pack_group, schema)
 
-    def _repack_lightest(self, plan: DataFrame, group: Sequence[str], count: int) -> DataFrame:
-        plan = cut_lineage(plan)
-        hosts = plan.groupBy(*group, F.col("host_uuid").alias("gpu_uuid")).agg(F.sum("load_pct").alias("load_pct"))
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("load_pct", "gpu_uuid"))
-        lightest = hosts.withColumn("place", place).where(F.col("place") <= count)
-        moves = self.pack(lightest.select(*_POOL, "gpu_uuid", "load_pct")).select(
-            *_POOL, F.col("gpu_uuid").alias("host_uuid"), F.col("host_uuid").alias("new_host")
-        )
-        moved = plan.join(moves, [*_POOL, "host_uuid"], "left")
-        return moved.withColumn("host_uuid", F.coalesce("new_host", "host_uuid")).drop("new_host")
-
-
-def consolidation_plan(telemetry: DataFrame, capacity_pct: float = 90.0, shard_gpus: int = 5_000) -> DataFrame:
+def consolidation_plan(telemetry: DataFrame, capacity_pct: float = 90.0) -> DataFrame:
     """Per pool and GPU: its mean load, the GPU that should take that load, and whether it is thereby released.
 
-    Args:
-        telemetry: Telemetry records.
-        capacity_pct: The most that the loads sharing one GPU may add up to.
-        shard_gpus: About how many GPUs are packed together in one task.
+    The loads that share a GPU add up to at most ``capacity_pct``. Pools of all sizes are packed in the same way.
     """
-    if shard_gpus < 2:
-        raise ValueError("shard_gpus must be at least 2")
-    loads = (
+    plan = cut_lineage(
         telemetry.where(F.col("gpu_util_pct").between(0, 100) & (F.col("gpu_uuid") != UNKNOWN_GPU))
-        .groupBy(floor_ms("ts", HOUR_MS).alias("hour_ms"), "model_id", "gpu_model", "gpu_uuid")
+        .groupBy(hour_start("ts"), "model_id", "gpu_model", "gpu_uuid")
         .agg(F.avg("gpu_util_pct").alias("load_pct"))
+        .withColumn("units", F.rint(F.col("load_pct") * _UNITS_PER_PCT).cast("bigint"))
+        .withColumns({"host_uuid": F.col("gpu_uuid"), "new_host": F.col("gpu_uuid")})
     )
-    plan = _Packer(capacity_pct, shard_gpus).pack(loads)
-    return plan.select(
-        F.timestamp_millis("hour_ms").alias("hour_start"),
-        "model_id",
-        "gpu_model",
-        "gpu_uuid",
-        "load_pct",
-        "host_uuid",
-        (F.col("host_uuid") != F.col("gpu_uuid")).alias("released"),
-    )
+    while not plan.where(F.col("new_host").isNotNull()).isEmpty():
+        moves = _moves(plan, round(capacity_pct * _UNITS_PER_PCT))
+        moved = plan.drop("new_host").join(moves, [*_POOL, "host_uuid"], "left")
+        plan = cut_lineage(moved.withColumn("host_uuid", F.coalesce("new_host", "host_uuid")))
+    released = F.col("host_uuid") != F.col("gpu_uuid")
+    return plan.select(*_POOL, "gpu_uuid", "load_pct", "host_uuid", released.alias("released"))

@@ -2,8 +2,6 @@
 
 from random import Random
 
-import pytest
-
 from fleetmeter.operators.consolidation import consolidation_plan
 from fleetmeter.plans import fleet
 from tests.support.builders import log, record
@@ -32,16 +30,19 @@ def test_plan_for_a_real_fleet(spark, data_dir):
     assert_lawful(plan)
 
 
-@pytest.mark.parametrize("shard_gpus", [1_000, 6])
-def test_large_pools_are_packed_in_shards(spark, shard_gpus):
+def test_pools_of_any_size_are_packed_lawfully_and_tightly(spark):
     random = Random(5)
     pools = {f"mixed {number}": [random.uniform(0, 100) for _ in range(10 + number)] for number in range(30)}
     pools |= {"tiny": [0.5] * 150, "full": [95.0, 90.0, 0.0, 0.0], "alone": [3.0]}
+    pools |= {"halves": [45.0] * 5, "large": [random.uniform(0, 90) for _ in range(6_000)]}
     records = [
         record(model_id=name, gpu_uuid=f"GPU-{number}", gpu_util_pct=load)
         for name, loads in pools.items()
         for number, load in enumerate(loads)
     ]
-    plan = consolidation_plan(log(spark, records), shard_gpus=shard_gpus).toArrow()
+    plan = consolidation_plan(log(spark, records)).toArrow()
     assert plan.num_rows == len(records)
     assert_lawful(plan)
+    hosts = {row["host_uuid"] for row in plan.to_pylist() if row["model_id"] == "large"}
+    assert len(hosts) < 1.03 * sum(pools["large"]) / 90
+    assert_same_rows(consolidation_plan(log(spark, records[::-1]).repartition(3)), plan)
