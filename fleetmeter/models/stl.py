@@ -7,6 +7,7 @@ to cycle, and leaves lulls and bursts to the remainder.
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from fleetmeter.config import DEFAULT_MODEL
@@ -15,8 +16,9 @@ from fleetmeter.models.chunks import map_chunks
 # The seasonal pattern at one place in the cycle is smoothed over this many cycles on either side.
 _SEASONAL_REACH = 4
 _INNER_PASSES = 2
-# A value's influence on the decomposition has faded out this many cycles away.
-_OVERLAP_CYCLES = 40
+_ROBUST_PASSES = 4
+# An outlier is judged against the remainders of this many cycles on either side.
+_SCALE_REACH = 10
 
 
 class Components(NamedTuple):
@@ -56,7 +58,17 @@ def _seasonal_pattern(detrended: np.ndarray, weights: np.ndarray, period: int) -
     return cycles[period:-period] - _smooth(slow, np.ones_like(slow), period // 2)
 
 
-def stl(values: np.ndarray, period: int, robust_passes: int = 4) -> Components:
+def _local_median(values: np.ndarray, reach: int) -> np.ndarray:
+    return pd.Series(values).rolling(2 * reach + 1, min_periods=1, center=True).median().to_numpy()
+
+
+def _influence(period: int) -> int:
+    """How many windows away a value can still change the decomposition: the reaches of all smoothers, added up."""
+    seasonal = _SEASONAL_REACH * period + period + period // 2
+    return (_ROBUST_PASSES + 1) * (_INNER_PASSES * (seasonal + period) + _SCALE_REACH * period)
+
+
+def stl(values: np.ndarray, period: int, robust_passes: int = _ROBUST_PASSES) -> Components:
     """Decompose evenly spaced values. Fewer than two cycles show no pattern and get a seasonal part of 0."""
     trend, seasonal, weights = np.zeros_like(values), np.zeros_like(values), np.ones_like(values)
     for _ in range(robust_passes + 1):
@@ -67,7 +79,7 @@ def stl(values: np.ndarray, period: int, robust_passes: int = 4) -> Components:
                 seasonal = _seasonal_pattern(values - trend, floored, period)
             trend = _smooth(values - seasonal, floored, period)
         remainder = values - trend - seasonal
-        outlying = max(6 * np.median(np.abs(remainder)), 1e-6)
+        outlying = np.maximum(6 * _local_median(np.abs(remainder), _SCALE_REACH * period), 1e-6)
         weights = (1 - np.minimum(np.abs(remainder) / outlying, 1) ** 2) ** 2
     return Components(trend, seasonal, remainder, weights)
 
@@ -75,10 +87,10 @@ def stl(values: np.ndarray, period: int, robust_passes: int = 4) -> Components:
 def stl_decompose(windows: DataFrame, period: int = DEFAULT_MODEL.period, chunk_windows: int = 5_760) -> DataFrame:
     """Split every deployment's utilisation into ``trend``, ``seasonal`` and ``remainder``, which add up to it.
 
-    The method is local, so a long series is decomposed in overlapping chunks, in parallel. What counts as an
-    outlier is judged per chunk.
+    The method is local, so a long series is decomposed in overlapping chunks, in parallel. They overlap by as
+    far as any value's influence goes, so the result does not depend on ``chunk_windows``.
     """
-    overlap = _OVERLAP_CYCLES * period
+    overlap = _influence(period)
     return map_chunks(
         windows,
         lambda values, _offset: stl(values, period),
