@@ -76,12 +76,15 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*(candidate(*indexed) for indexed in enumerate(centres.tolist()))))["index"]
 
 
-def cluster_regimes(windows: DataFrame, regimes: int = 4) -> DataFrame:
-    """Each window's ``regime_features`` and its ``regime``, numbered from 0 by rising mean token volume."""
+def cluster_regimes(windows: DataFrame, regimes: int = 4, max_passes: int = _MAX_PASSES) -> DataFrame:
+    """Each window's ``regime_features`` and its ``regime``, numbered from 0 by rising mean token volume.
+
+    Raises if the regimes have not settled after ``max_passes``.
+    """
     features = cut_lineage(regime_features(windows))
     centres = _starting_centres(features, regimes)
     assignment = F.lit(-1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         nearest = _nearest(centres)
         per_regime = features.groupBy(nearest.alias("regime")).agg(
             F.array(*(F.avg(name) for name in FEATURES)).alias("mean"),
@@ -94,5 +97,7 @@ def cluster_regimes(windows: DataFrame, regimes: int = 4) -> DataFrame:
         assignment = nearest
         for group in groups:
             centres[group.regime] = group.mean
+    else:
+        raise RuntimeError(f"The regimes have not settled after {max_passes} passes")
     ranks = centres[:, FEATURES.index("volume")].argsort().argsort()
     return features.withColumn("regime", F.get(F.lit(ranks.tolist()), assignment))
