@@ -125,8 +125,11 @@ def _readings_in(samples: Column, exporter: str) -> Column:
 
 def scrape_readings(scrapes: DataFrame) -> DataFrame:
     """Reduce each scrape to its tick, ``exporter`` and ``scrape_id``, the GPU it names, and its raw ``readings``."""
+    # Most lines of a serving body are histogram buckets, which the record never uses. Any hardware line may name a GPU.
+    used = [metric for source in FIELD_SOURCES if source.exporter == SERVING_EXPORTER for metric in source.metrics]
+    parsed = _if_from(SERVING_EXPORTER, exposition.samples_of("body", used)).otherwise(exposition.samples_of("body"))
     samples = F.col("samples")
-    return scrapes.withColumn("samples", exposition.samples_of("body")).select(
+    return scrapes.withColumn("samples", parsed).select(
         *TICK_KEY,
         "exporter",
         "scrape_id",
