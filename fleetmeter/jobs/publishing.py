@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import utc_date
 from fleetmeter.functions.numeric import finite_or_null
 from fleetmeter.operators.series import OrderedSeries
+from fleetmeter.runtime import fixed_partitions
 from fleetmeter.schema import RECORD_FIELDS
 from fleetmeter.sources.avro_files import check_fits, read_avro, with_envelope, write_avro
 from fleetmeter.sources.catalog import BucketedTable
@@ -30,17 +31,19 @@ def publish_avro(log: DataFrame, schema: RecordSchema, output: str) -> DataFrame
     return read_avro(log.sparkSession, folder, published)
 
 
-def compact_archive(archived: DataFrame, table: str, output: str, buckets: int = 16) -> DataFrame:
+def compact_archive(archived: DataFrame, table: str, output: str, buckets: int | None = None) -> DataFrame:
     """Fold archived rows into a named table split by ``event_date`` and bucketed by deployment, and return it.
 
     The table has one row per GPU and poll time: the first in the log, with the number of ``archived_rows`` that
-    it stands for. Only the dates in the input are replaced, so pass whole UTC days.
+    it stands for. Only the dates in the input are replaced, so pass whole UTC days. A new table gets as many
+    ``buckets`` as the session has shuffle partitions, unless told otherwise; pass the same number to adopt old files.
     """
     rest = [name for name in ("record_id", *RECORD_FIELDS) if name not in _POLL_KEY]
     polls = archived.groupBy(*_POLL_KEY).agg(F.min(F.struct(*rest)).alias("first"), F.count("*").alias("archived_rows"))
     history = polls.select(*_POLL_KEY, "first.*", "archived_rows").select(
         "record_id", *RECORD_FIELDS, "archived_rows", utc_date("ts").alias("event_date")
     )
+    buckets = buckets or fixed_partitions(archived.sparkSession)
     target = BucketedTable(table, subfolder(output, "history"), "event_date", "deployment_id", _POLL_KEY, buckets)
     target.replace_partitions(history)
     return archived.sparkSession.table(table)
@@ -48,9 +51,17 @@ def compact_archive(archived: DataFrame, table: str, output: str, buckets: int =
 
 def daily_history(history: DataFrame) -> DataFrame:
     """Per deployment and date of the history table: its rows, the repeats left out, its GPUs and mean load."""
-    return history.groupBy("deployment_id", "event_date").agg(
+    util = finite_or_null("gpu_util_pct")
+    # Grouped by the bare deployment, Spark would scan bucket by bucket, with all of a large deployment in one task.
+    per_gpu = history.groupBy(F.struct("deployment_id", "event_date", "gpu_uuid").alias("gpu")).agg(
         F.count("*").alias("records"),
-        F.sum(F.col("archived_rows") - 1).alias("repeats_removed"),
-        F.count_distinct("gpu_uuid").alias("gpus"),
-        F.avg(finite_or_null("gpu_util_pct")).alias("avg_gpu_util"),
+        F.sum(F.col("archived_rows") - 1).alias("repeats"),
+        F.sum(util).alias("util_sum"),
+        F.count(util).alias("readings"),
+    )
+    return per_gpu.groupBy("gpu.deployment_id", "gpu.event_date").agg(
+        F.sum("records").alias("records"),
+        F.sum("repeats").alias("repeats_removed"),
+        F.count("gpu.gpu_uuid").alias("gpus"),
+        F.try_divide(F.sum("util_sum"), F.sum("readings")).alias("avg_gpu_util"),
     )
