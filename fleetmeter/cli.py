@@ -6,13 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmeter.config import Policy
-from fleetmeter.jobs.governance import backfill
+from fleetmeter.config import MODEL_METHODS, SeasonalModel
+from fleetmeter.jobs.governance import GovernanceStore, backfill
 from fleetmeter.jobs.ingest import ingest_scrapes
 from fleetmeter.jobs.sweeps import cost_report, load_captures, recompute_frontiers, serving_report, shown
 from fleetmeter.plans import fleet, governance, models, records, scrapes, sweeps, waste, windows
 from fleetmeter.schema import TABLE_SCHEMAS
-from fleetmeter.sources.files import FileSource, load_table
+from fleetmeter.sources.files import FileSource, Source, load_table
+from fleetmeter.sources.frames import DecodedTopic
+from fleetmeter.sources.registry import load_registry
 from fleetmeter.streaming.governance import GovernanceJob
 from fleetmeter.streaming.ingest import ScrapeIngestJob
 
@@ -38,11 +40,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _telemetry(spark: SparkSession, args: argparse.Namespace) -> Source:
+    if not args.registry:
+        return FileSource(args.telemetry, TABLE_SCHEMAS["gpu_telemetry"], args.format)
+    registry = load_registry(FileSource(args.registry, TABLE_SCHEMAS["schema_versions"]).read(spark))
+    return DecodedTopic(FileSource(args.telemetry, TABLE_SCHEMAS["topic_frames"], args.format), registry)
+
+
 def _govern(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Follow a folder of telemetry, and maintain the governance tables and lakes."""
-    source = FileSource(args.telemetry, TABLE_SCHEMAS["gpu_telemetry"], args.format)
-    policy = Policy(max_clock_lead_ms=1000 * args.max_clock_lead)
-    job = GovernanceJob(spark, source, args.output, args.deployment, policy=policy)
+    """Follow a folder of telemetry or encoded frames, and maintain the governance tables and lakes."""
+    model = SeasonalModel(method=args.model)
+    job = GovernanceJob(spark, _telemetry(spark, args), args.output, args.deployment, model=model)
     if args.drain:
         job.drain()
     else:
@@ -50,8 +58,13 @@ def _govern(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the governance tables from the raw archive."""
-    backfill(spark, args.archive, args.output)
+    """Rebuild the governance tables from the raw archive, in a new folder or in that of a stopped job."""
+    backfill(spark, args.archive, args.output, model=SeasonalModel(method=args.model))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files in the governance tables of a stopped job."""
+    GovernanceStore(spark, args.output).compact()
 
 
 def _bridge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,11 +114,11 @@ def _parser() -> argparse.ArgumentParser:
     govern.add_argument("--format", choices=("parquet", "json", "avro"), default="parquet")
     govern.add_argument("--deployment", action="append", help="govern only this one; may be repeated")
     govern.add_argument("--drain", action="store_true", help="process what is there, close all windows and exit")
-    govern.add_argument(
-        "--max-clock-lead", type=int, default=60, help="seconds by which a poll time may lie in the future"
-    )
+    govern.add_argument("--registry", help="a table of schema versions; the input is then read as encoded frames")
 
-    command("backfill", _backfill, "archive", "output")
+    for scoring in (govern, command("backfill", _backfill, "archive", "output")):
+        scoring.add_argument("--model", choices=MODEL_METHODS, default=SeasonalModel.method)
+    command("compact", _compact, "output")
     bridge = command("bridge", _bridge, "scrapes", "output")
     bridge.add_argument("--follow", action="store_true", help="keep running, and take in new files")
     command("frontiers", _frontiers, "captures", "results")

@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from statistics import NormalDist
 
+MODEL_METHODS = ("running", "stl")
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -10,9 +12,7 @@ class Policy:
 
     Attributes:
         window_ms: Length of the tumbling, epoch-aligned windows.
-        lateness_ms: How far event time may pass a window's end before the window closes.
-        max_clock_lead_ms: If set, continuous jobs keep rows out of their windows whose poll time lies further
-            in the future than this. One such row would otherwise make all others late.
+        lateness_ms: How far a deployment's own poll times may pass a window's end before the window closes.
         idle_util: A window is idle strictly below this mean utilisation.
         risk_util: A forecast strictly below this utilisation is a capacity risk.
         busy_util: A window looks busy from this mean utilisation on.
@@ -25,7 +25,6 @@ class Policy:
 
     window_ms: int = 15_000
     lateness_ms: int = 5_000
-    max_clock_lead_ms: int | None = None
     idle_util: float = 25.0
     risk_util: float = 20.0
     busy_util: float = 90.0
@@ -55,6 +54,9 @@ class SeasonalModel:
         anomaly_training: Windows that must precede the first one judged against a band.
         forecast_training: Windows, the current one included, needed for the first forecast.
         horizon: How many windows ahead each forecast list reaches.
+        method: ``running`` keeps one autoregression over all history. ``stl`` refits STL and ARMA once per cycle,
+            follows a pattern that changes, and forecasts one window ahead.
+        history_cycles: The cycles that a fit of the ``stl`` method looks back on.
     """
 
     period: int = 12
@@ -63,12 +65,16 @@ class SeasonalModel:
     anomaly_training: int = 30
     forecast_training: int = 36
     horizon: int = 1
+    method: str = "running"
+    history_cycles: int = 10
 
     def __post_init__(self) -> None:
         if self.period < 2 or self.horizon < 1:
             raise ValueError("period must be at least 2 and horizon at least 1")
         if not 0 < self.confidence_pct < 100:
             raise ValueError("confidence_pct must lie strictly between 0 and 100")
+        if self.method not in MODEL_METHODS or (self.method == "stl" and self.horizon > 1):
+            raise ValueError(f"method must be one of {MODEL_METHODS}, and stl has a horizon of 1")
 
     @property
     def band_sigmas(self) -> float:

@@ -1,6 +1,6 @@
 """Time arithmetic on epoch milliseconds. Results are in UTC whatever the session's time zone."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numeric import ColumnOrName, as_column
@@ -10,6 +10,11 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
+def epoch_ms_of(rows: DataFrame, name: str) -> Column:
+    """A column that holds either timestamps or epoch milliseconds, as the latter."""
+    return F.unix_millis(name) if dict(rows.dtypes)[name] == "timestamp" else F.col(name)
+
+
 def floor_ms(epoch_ms: ColumnOrName, period_ms: int) -> Column:
     """The first millisecond of the epoch-aligned period that holds an instant."""
     return as_column(epoch_ms) - F.pmod(epoch_ms, F.lit(period_ms))

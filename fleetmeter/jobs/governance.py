@@ -1,20 +1,27 @@
 """The six governance tables and three lakes, and the batch job that rebuilds the tables from the archive."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
 from fleetmeter.functions.clock import hour_start
-from fleetmeter.models.seasonal import score_windows
-from fleetmeter.operators import rules
-from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY, efficiency_windows
+from fleetmeter.models.folds import STATE_SCHEMA, State, fold_windows, split_fold
+from fleetmeter.models.scoring import Scorer, scorer_for
+from fleetmeter.operators import rules, windows
+from fleetmeter.operators.clocks import CLOCK_SCHEMA, OPEN, advance_clocks, with_fates
+from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY
 from fleetmeter.runtime import cut_lineage, run_together
-from fleetmeter.sources.files import read_output
-from fleetmeter.sources.folders import subfolder
+from fleetmeter.sources.files import no_rows
+from fleetmeter.sources.folders import exists, is_same_place, numbers_in, subfolder, touch
+from fleetmeter.sources.job_folder import CLOCKS, OPEN_WINDOWS, SERIES_STATES, WINDOWS_QUERY, JobFolder
 from fleetmeter.sources.lake import HourlyLake, raw_archive
+from fleetmeter.sources.tables import CellTable
 
 _KEY = "deployment_id string, window_start timestamp"
 _BAND = "lower_bound double, upper_bound double"
@@ -22,7 +29,7 @@ _TOKENS = "gen_tokens_win bigint, prompt_tokens_win bigint"
 
 TABLES = {
     "anomalies": (
-        f"{_KEY}, avg_gpu_util double, {_TOKENS}, joules_per_1k_tokens double, "
+        f"{_KEY}, samples bigint, avg_gpu_util double, {_TOKENS}, joules_per_1k_tokens double, "
         f"anomaly struct<is_anomaly boolean, forecast_value double, {_BAND}>"
     ),
     "alerts": (
@@ -44,11 +51,16 @@ RAW_LAKE = "telemetry"
 LAKES = (RAW_LAKE, "alerts", "capacity_risk")
 
 
+def window_figures(partials: DataFrame) -> DataFrame:
+    """What rules and models need of the windows whose merged summaries per GPU are given."""
+    return windows.roll_up(partials, *WINDOW_KEY).select(*WINDOW_KEY, "samples", *WINDOW_FIGURES)
+
+
 def derive_table(name: str, scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The rows that some scored windows add to one of the ``TABLES``."""
     match name:
         case "anomalies":
-            return scored.select(*WINDOW_KEY, *WINDOW_FIGURES, "anomaly")
+            return scored.select(*WINDOW_KEY, "samples", *WINDOW_FIGURES, "anomaly")
         case "alerts":
             return rules.efficiency_alerts(scored)
         case "forecasts":
@@ -64,27 +76,47 @@ def derive_table(name: str, scored: DataFrame, policy: Policy = DEFAULT_POLICY)
 
 
 @dataclass(frozen=True)
-class GovernanceStore:
-    """An output folder of the continuous job or of the backfill, which lay it out alike."""
+class GovernanceStore(JobFolder):
+    """An output folder of the continuous job and of the backfill, which share one layout."""
 
-    spark: SparkSession
-    folder: str
     records_per_file: int = HourlyLake.records_per_file
 
-    def table_folder(self, name: str) -> str:
-        """Where one of the ``TABLES`` lies."""
-        return subfolder(self.folder, "tables", name)
+    def cells(self, name: str) -> CellTable:
+        """One of the ``TABLES``, split by hour and distributed by deployment."""
+        return CellTable(self.spark, subfolder(self.folder, "tables", name), TABLES[name])
+
+    def table(
+        self, name: str, start_ms: int | None = None, end_ms: int | None = None, deployment: str | None = None
+    ) -> DataFrame:
+        """One of the ``TABLES``, or just a time range or a deployment of it. Only that part is opened."""
+        return self.cells(name).read(start_ms, end_ms, deployment)
+
+    def compact(self) -> None:
+        """Leave one file for each hour and bucket. A running job does that itself for the hours that it has left."""
+        last_batch = self.last_batch(WINDOWS_QUERY)
+        run_together(self.spark, [partial(self.cells(name).compact, last_batch) for name in TABLES])
+
+    def is_half_backfilled(self) -> bool:
+        """Whether the last backfill failed, so that the tables may not fit what the job carries."""
+        return self._backfills("started")[-1:] != self._backfills("finished")[-1:]
+
+    @contextmanager
+    def backfilling(self) -> Iterator[None]:
+        """Record the start of a backfill, and its end if it succeeds."""
+        number = len(self._backfills("started"))
+        touch(self.spark, subfolder(self.folder, "backfills", f"started-{number}"))
+        yield
+        touch(self.spark, subfolder(self.folder, "backfills", f"finished-{number}"))
 
-    def table(self, name: str) -> DataFrame:
-        """The present content of one of the ``TABLES``."""
-        return read_output(self.spark, self.table_folder(name), TABLES[name])
+    def _backfills(self, event: str) -> list[int]:
+        return numbers_in(self.spark, subfolder(self.folder, "backfills"), f"{event}-")
 
     def lake(self, name: str) -> HourlyLake:
         """One of the ``LAKES``."""
         path = subfolder(self.folder, "lakes", name)
         if name == RAW_LAKE:
             return raw_archive(path, self.records_per_file)
-        return HourlyLake(path, TABLES[name], "window_start", self.records_per_file)
+        return HourlyLake(path, TABLES[name], "window_start", self.records_per_file, is_sparse=True)
 
     def overview(self) -> DataFrame:
         """One row per window with what each of the six tables says about it, gathered in a single shuffle."""
@@ -111,7 +143,7 @@ class GovernanceStore:
     def _stacked(self) -> DataFrame:
         """The rows of all six tables below one another, each filling the window key and its own columns."""
         own_columns = {
-            "anomalies": [*WINDOW_FIGURES, "anomaly.lower_bound", "anomaly.upper_bound"],
+            "anomalies": ["samples", *WINDOW_FIGURES, "anomaly.lower_bound", "anomaly.upper_bound"],
             "forecasts": [rules.next_forecast()["forecast_value"].alias("predicted_util")],
             "alerts": ["efficiency_flag"],
             "capacity_risk": ["risk_flag"],
@@ -122,6 +154,14 @@ class GovernanceStore:
         return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
 
 
+def _model_states(scored: DataFrame, scorer: Scorer) -> DataFrame:
+    def remember(state: State, values: np.ndarray) -> tuple[State, list[np.ndarray]]:
+        return scorer.remember(state, values), []
+
+    series, fresh = scored.select(*WINDOW_KEY, "avg_gpu_util"), no_rows(scored.sparkSession, STATE_SCHEMA)
+    return split_fold(fold_windows(series, fresh, remember, outputs=[]))[1]
+
+
 def backfill(
     spark: SparkSession,
     archive: str,
@@ -131,15 +171,29 @@ def backfill(
 ) -> GovernanceStore:
     """Rebuild the six tables from the raw archive, replacing what an earlier or a failed run left.
 
-    The archive is read once, windowed once and scored once. Scoring leaves each deployment's rows in one task,
-    so the tables come out keyed by deployment without another shuffle.
+    The archive is read once, windowed once and scored once, and every row counts, however late it came. The clocks
+    and model states are rebuilt too, so a continuous job can go on from the result. In the folder of a stopped job,
+    the windows that are still open stay open for it, and a batch that it has not completed is left to its replay.
+    The alert and risk lakes are not touched: they record what was said at the time.
     """
-    store = GovernanceStore(spark, output)
-    windows = efficiency_windows(raw_archive(archive).read(spark), policy)
-    scored = cut_lineage(score_windows(windows, model).select(*WINDOW_KEY, *WINDOW_FIGURES, "anomaly", "fc"))
-
-    def write(name: str) -> None:
-        derive_table(name, scored, policy).write.parquet(store.table_folder(name), mode="overwrite")
-
-    run_together(spark, [partial(write, name) for name in TABLES])
+    store, scorer = GovernanceStore(spark, output), scorer_for(model)
+    last_batch, has_job = store.last_batch(WINDOWS_QUERY), exists(spark, store.checkpoint(WINDOWS_QUERY))
+    is_own_archive = has_job and is_same_place(spark, archive, store.lake(RAW_LAKE).path)
+    records = raw_archive(archive).read(spark, last_batch if is_own_archive else None)
+
+    groups = "deployment_id", windows.window_start(policy), windows.is_measurable().alias("counts")
+    summaries = cut_lineage(windows.gpu_partials(records, *groups, also=[F.max("ts").alias("newest")]))
+    clocks = advance_clocks(summaries, store.carried(CLOCKS, CLOCK_SCHEMA, last_batch), policy, drain=not has_job)
+    judged = with_fates(summaries.where("counts").drop("counts", "newest"), clocks := cut_lineage(clocks))
+    scored = cut_lineage(scorer.score(window_figures(judged.where(F.col("fate") != OPEN))))
+
+    writes = [partial(store.cells(name).overwrite, derive_table(name, scored, policy)) for name in TABLES]
+    writes += [
+        partial(store.carry, CLOCKS, clocks, last_batch),
+        partial(store.carry, OPEN_WINDOWS, judged.where(F.col("fate") == OPEN).drop("fate"), last_batch),
+        partial(store.carry, SERIES_STATES, _model_states(scored, scorer), last_batch),
+        partial(store.late_records.overwrite, no_rows(spark, store.late_records.schema)),
+    ]
+    with store.backfilling():
+        run_together(spark, writes)
     return store

@@ -1,7 +1,5 @@
 """A stored window table that is refreshed from deliveries of telemetry, however late their rows are."""
 
-from collections.abc import Collection, Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,42 +8,24 @@ from fleetmeter.functions.clock import HOUR_MS, floor_ms
 from fleetmeter.operators import windows
 from fleetmeter.operators.selection import arrived_between
 from fleetmeter.sources.folders import exists, subfolder, touch
-from fleetmeter.sources.journal import DELIVERY, PERIOD, Journal, PeriodTable, with_period
+from fleetmeter.sources.tables import BATCH, CellTable, HourlyTable
 
+DELIVERED_SCHEMA = f"{windows.PARTIAL_SCHEMA}, delivery bigint"
 REVISED_WINDOW_SCHEMA = f"{windows.WINDOW_SCHEMA}, revision bigint, last_delivery bigint"
 
 
-class WindowStore:
-    """Each window's current figures, with its ``revision``: the number of deliveries that brought it rows.
-
-    A delivery is reduced to mergeable summaries per GPU and window, so earlier telemetry is never read again.
-    """
-
-    def __init__(self, folder: str, policy: Policy = DEFAULT_POLICY, period_ms: int = HOUR_MS) -> None:
-        self.table = PeriodTable(subfolder(folder, "windows"), REVISED_WINDOW_SCHEMA)
-        self._partials = Journal(subfolder(folder, "partials"), windows.PARTIAL_SCHEMA)
-        self._policy = policy
-        self._period_ms = period_ms
-
-    def receive(self, telemetry: DataFrame, delivery: Column | int) -> Mapping[int, Collection[int]]:
-        """Journal one or more whole deliveries, and tell which periods each touches. This may be repeated."""
-        rows = windows.measurable(telemetry).withColumn(DELIVERY, F.lit(delivery))
-        partials = windows.gpu_partials(rows, DELIVERY, "deployment_id", windows.window_start(self._policy))
-        entries = with_period(partials, F.unix_millis("window_start"), self._period_ms)
-        return self._partials.record(entries, F.col(DELIVERY))
-
-    def merge(self, spark: SparkSession, periods: Collection[int], waiting: Collection[int] = ()) -> None:
-        """Bring some periods of the table up to date with all deliveries received, but for those still waiting."""
-        if periods:
-            partials = self._partials.read_periods(spark, periods)
-            self.table.replace(_merge(partials.where(~F.col(DELIVERY).isin(list(waiting)))))
+def delivered_partials(telemetry: DataFrame, delivery: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Mergeable summaries per delivery, GPU and window, so that earlier telemetry never has to be read again."""
+    groups = delivery.cast("bigint").alias("delivery"), "deployment_id", windows.window_start(policy)
+    return windows.gpu_partials(windows.measurable(telemetry), *groups)
 
 
-def _merge(partials: DataFrame) -> DataFrame:
+def revised_windows(partials: DataFrame) -> DataFrame:
+    """Each window's figures, with its ``revision``: the number of deliveries that brought it rows."""
     # Numbering a window's deliveries takes the only exchange; both aggregations then run where the rows are.
-    key = [*windows.WINDOW_KEY, PERIOD]
-    revision = F.dense_rank().over(Window.partitionBy(*key).orderBy(DELIVERY)).cast("bigint")
-    numbered = partials.withColumns({"revision": revision, "last_delivery": F.col(DELIVERY)})
+    key = windows.WINDOW_KEY
+    revision = F.dense_rank().over(Window.partitionBy(*key).orderBy("delivery")).cast("bigint")
+    numbered = partials.withColumns({"revision": revision, "last_delivery": F.col("delivery")})
     newest = [F.max(name).alias(name) for name in ("revision", "last_delivery")]
     merged = windows.roll_up(windows.merge_partials(numbered, *key, also=newest), *key, also=newest)
     return merged.drop("gpus", "avg_running", "energy_joules_win")
@@ -57,18 +37,22 @@ def merge_hourly_loads(spark: SparkSession, log: DataFrame, output: str, policy:
     Loads go oldest first. A finished load is recorded with its size and is skipped by later runs, unless its
     hour has grown since. The table tells how many ``loads`` fed each window, and the ``last_load``.
     """
-    store, load = WindowStore(output, policy), floor_ms(F.unix_millis("appended_at"), HOUR_MS)
-    receipts = {
-        start_ms: subfolder(output, "finished_loads", f"from-{start_ms}-rows-{size}")
-        for start_ms, size in log.groupBy(load).count().collect()
-    }
-    waiting = sorted(start_ms for start_ms, receipt in receipts.items() if not exists(spark, receipt))
-    if waiting:
+    table = HourlyTable(spark, subfolder(output, "windows"), REVISED_WINDOW_SCHEMA, "window_start")
+    partials = CellTable(spark, subfolder(output, "partials"), DELIVERED_SCHEMA)
+    load, hour = (floor_ms(F.unix_millis(name), HOUR_MS) for name in ("appended_at", "window_start"))
+
+    census = log.select("*", windows.window_start(policy)).groupBy(load)
+    loads = census.agg(F.count("*"), F.collect_set(F.when(windows.is_measurable(), hour))).collect()
+    receipts = {start: subfolder(output, "finished_loads", f"from-{start}-rows-{size}") for start, size, _ in loads}
+    touched = {start: hours for start, _, hours in loads}
+    if waiting := sorted(start for start, receipt in receipts.items() if not exists(spark, receipt)):
         # However many loads are waiting, the log is read once to summarise them all.
         new_rows = arrived_between(log, waiting[0], waiting[-1] + HOUR_MS).where(load.isin(waiting))
-        touched = store.receive(new_rows, load)
-        for done, start_ms in enumerate(waiting, start=1):
-            store.merge(spark, touched[start_ms], waiting[done:])
-            touch(spark, receipts[start_ms])
-    table = store.table.read(spark).withColumnsRenamed({"revision": "loads", "last_delivery": "last_load"})
-    return table.withColumn("last_load", F.timestamp_millis("last_load"))
+        partials.append_batches(delivered_partials(new_rows, load, policy).withColumn(BATCH, F.col("delivery")))
+    for done, start in enumerate(waiting, start=1):
+        if hours := touched[start]:
+            due = hour.isin(hours) & ~F.col("delivery").isin(waiting[done:])
+            table.replace(revised_windows(partials.read(min(hours), max(hours) + HOUR_MS).where(due)))
+        touch(spark, receipts[start])
+    merged = table.read().withColumnsRenamed({"revision": "loads", "last_delivery": "last_load"})
+    return merged.withColumn("last_load", F.timestamp_millis("last_load"))

@@ -10,7 +10,7 @@ from fleetmeter.operators.sketches import ENERGY_SUMMARY_SCHEMA, hourly_energy_s
 from fleetmeter.operators.windows import WINDOW_KEY
 from fleetmeter.runtime import cut_lineage
 from fleetmeter.sources.folders import subfolder
-from fleetmeter.sources.journal import PeriodTable, with_period
+from fleetmeter.sources.tables import HourlyTable
 
 
 def _model_folder(output: str) -> str:
@@ -46,6 +46,7 @@ def store_energy_summaries(windows: DataFrame, output: str) -> DataFrame:
 
     An hour that is summarised again is replaced, so pass whole hours.
     """
-    table = PeriodTable(subfolder(output, "energy_summaries"), ENERGY_SUMMARY_SCHEMA)
-    table.replace(with_period(hourly_energy_summaries(windows), F.unix_millis("hour_start")))
-    return table.read(windows.sparkSession)
+    folder = subfolder(output, "energy_summaries")
+    table = HourlyTable(windows.sparkSession, folder, ENERGY_SUMMARY_SCHEMA, "hour_start")
+    table.replace(hourly_energy_summaries(windows))
+    return table.read()

@@ -1,12 +1,14 @@
 """Storing one text-model recommendation per idle event, without ever asking about an event twice."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from fleetmeter.functions.clock import HOUR_MS, floor_ms
 from fleetmeter.operators.advice import DEFAULT_INSTRUCTION, TextModel, offline_model, with_recommendations
 from fleetmeter.operators.windows import WINDOW_KEY
-from fleetmeter.runtime import fixed_partitions
+from fleetmeter.runtime import fixed_partitions, new_workspace
 from fleetmeter.sources.files import read_output
-from fleetmeter.sources.folders import subfolder
+from fleetmeter.sources.folders import numbers_in, subfolder
 
 _EVENT = "deployment_id string, window_start timestamp, event_type string"
 
@@ -21,7 +23,8 @@ def recommend(
     """Stage new events, ask the model about those without a stored reply, and return all stored replies.
 
     Both tables are only ever appended to. A model may answer differently each time, and this way neither a
-    rerun nor a retried task can replace or double a reply.
+    rerun nor a retried task can replace or double a reply. Replies are stored an hour of events at a time, oldest
+    first, so a failure loses only those of one hour.
     """
     spark = events.sparkSession
     staged, answered = subfolder(output, "events"), subfolder(output, "recommendations")
@@ -35,7 +38,11 @@ def recommend(
     fresh = _not_yet_in(staged_events(), events.select(*WINDOW_KEY, "event_type", "summary"))
     fresh.write.parquet(staged, mode="append")
 
-    questions = _not_yet_in(replies(), staged_events()).repartition(fixed_partitions(spark), *WINDOW_KEY)
-    answers = with_recommendations(questions.sortWithinPartitions(*WINDOW_KEY), model, instruction)
-    answers.drop("summary").write.parquet(answered, mode="append")
+    waiting = new_workspace(spark, "questions")
+    hour = floor_ms(F.unix_millis("window_start"), HOUR_MS)
+    _not_yet_in(replies(), staged_events()).withColumn("hour_ms", hour).write.partitionBy("hour_ms").parquet(waiting)
+    for hour_ms in numbers_in(spark, waiting, "hour_ms="):
+        questions = read_output(spark, subfolder(waiting, f"hour_ms={hour_ms}"), f"{_EVENT}, summary string")
+        dealt = questions.repartition(fixed_partitions(spark), *WINDOW_KEY).sortWithinPartitions(*WINDOW_KEY)
+        with_recommendations(dealt, model, instruction).drop("summary").write.parquet(answered, mode="append")
     return replies()

@@ -3,12 +3,13 @@
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.models.seasonal import in_time
 from fleetmeter.runtime import fixed_partitions
+from fleetmeter.schema import as_schema
 
 # Gets a stretch of a series and its zero-based offset in the series; gives arrays of the same length.
 ChunkRoutine = Callable[[np.ndarray, int], Sequence[np.ndarray]]
@@ -28,24 +29,21 @@ def map_chunks(
         after: Later windows that the routine also gets to see.
     """
 
-    def run(chunk: pd.DataFrame) -> pd.DataFrame:
-        chunk = chunk.sort_values("offset")
-        results = routine(chunk["avg_gpu_util"].to_numpy(), int(chunk["offset"].iloc[0]))
-        chunk = chunk.assign(**dict(zip(outputs, results, strict=True)))
-        return chunk[chunk["offset"] // length == chunk["chunk"]].drop(columns=["offset", "chunk"])
+    def run(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("offset")
+        offsets = chunk["offset"].to_numpy()
+        for name, result in zip(outputs, routine(chunk["avg_gpu_util"].to_numpy(), int(offsets[0])), strict=True):
+            chunk = chunk.append_column(name, pa.array(result, pa.float64(), from_pandas=True))
+        return chunk.filter(pa.array(offsets // length == chunk["chunk"].to_numpy())).drop_columns(["offset", "chunk"])
 
     offset = F.col("offset")
     seen_by = F.sequence(F.floor(F.greatest(offset - after, F.lit(0)) / length), F.floor((offset + before) / length))
-    chunks = windows.select(
-        "deployment_id",
-        F.unix_millis("window_start").alias("start_ms"),
-        "avg_gpu_util",
-        (F.row_number().over(in_time()) - 1).alias("offset"),
-    ).withColumn("chunk", F.explode(seen_by))
-    doubles = ", ".join(f"{name} double" for name in ("avg_gpu_util", *outputs))
+    # Times cross into Python as numbers, where no time zone can touch them.
+    rows = windows.withColumn("window_start", F.unix_millis("window_start"))
+    chunks = rows.withColumn("offset", F.row_number().over(in_time()) - 1).withColumn("chunk", F.explode(seen_by))
     return (
         chunks.repartition(fixed_partitions(windows.sparkSession), "deployment_id", "chunk")
         .groupBy("deployment_id", "chunk")
-        .applyInPandas(run, f"deployment_id string, start_ms bigint, {doubles}")
-        .select("deployment_id", F.timestamp_millis("start_ms").alias("window_start"), "avg_gpu_util", *outputs)
+        .applyInArrow(run, as_schema({**dict(rows.dtypes), **dict.fromkeys(outputs, "double")}))
+        .withColumn("window_start", F.timestamp_millis("window_start"))
     )

@@ -3,13 +3,15 @@
 import math
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from fleetmeter.config import SeasonalModel
-from fleetmeter.models.seasonal import FLAT_VARIANCE, MAX_PHI
+from fleetmeter.models.folds import State
+from fleetmeter.models.seasonal import FLAT_VARIANCE, MAX_PHI, fit_fields, score_fits, score_windows
 
-STATE_SCHEMA = (
-    "windows bigint, recent array<double>, slot_sums array<double>, adjusted double, pairs bigint, "
-    "mean_u double, mean_v double, spread_u double, spread_v double, co_spread double"
-)
+_FITS = ("fit", "prior_fit")
 
 
 @dataclass
@@ -20,8 +22,6 @@ class RunningFit:
     """
 
     windows: int = 0
-    recent: list[float] = field(default_factory=list)
-    slot_sums: list[float] = field(default_factory=list)
     adjusted: float = math.nan
     pairs: int = 0
     mean_u: float = 0.0
@@ -29,6 +29,22 @@ class RunningFit:
     spread_u: float = 0.0
     spread_v: float = 0.0
     co_spread: float = 0.0
+    recent: list[float] = field(default_factory=list)
+    slot_sums: list[float] = field(default_factory=list)
+
+    @classmethod
+    def from_state(cls, state: State, model: SeasonalModel) -> "RunningFit":
+        """The fit that gave a state, or a new one for an empty state. Slot sums begin once a cycle is full."""
+        if not state:
+            return cls()
+        windows, adjusted, pairs, *moments = state[:8]
+        lists = list(state[8:])
+        return cls(int(windows), adjusted, int(pairs), *moments, lists[: model.period], lists[model.period :])
+
+    def as_state(self) -> State:
+        """All fields as one list of numbers."""
+        *numbers, recent, slot_sums = vars(self).values()
+        return [*numbers, *recent, *slot_sums]
 
     def add(self, value: float, model: SeasonalModel) -> None:
         """Take in the series' next value."""
@@ -67,3 +83,42 @@ class RunningFit:
         self.spread_u += offset_u * (u - self.mean_u)
         self.spread_v += offset_v * (v - self.mean_v)
         self.co_spread += offset_u * (v - self.mean_v)
+
+
+@dataclass(frozen=True)
+class RunningScorer:
+    """Scores whole series in window functions, and goes on from a state with a ``RunningFit``."""
+
+    model: SeasonalModel
+
+    def score(self, windows: DataFrame) -> DataFrame:
+        """Add ``anomaly`` and ``fc`` to whole series."""
+        return score_windows(windows, self.model).select(*windows.columns, "anomaly", "fc")
+
+    @property
+    def outputs(self) -> list[str]:
+        """A window's number, and the fields of the fits with and without it."""
+        return ["window_no", *(f"{fit}_{name}" for fit in _FITS for name in fit_fields(self.model))]
+
+    def step(self, state: State, values: np.ndarray) -> tuple[State, list[np.ndarray]]:
+        """The step for ``fold_windows``."""
+        running = RunningFit.from_state(state, self.model)
+        numbers, fits = running.windows + np.arange(1, len(values) + 1), [running.fit(self.model)]
+        for value in values.tolist():
+            running.add(value, self.model)
+            fits.append(running.fit(self.model))
+        by_field = np.array(fits).T
+        return running.as_state(), [numbers, *by_field[:, 1:], *by_field[:, :-1]]
+
+    def remember(self, state: State, values: np.ndarray) -> State:
+        """Only the state that ``step`` would give."""
+        running = RunningFit.from_state(state, self.model)
+        for value in values.tolist():
+            running.add(value, self.model)
+        return running.as_state()
+
+    def finish(self, folded: DataFrame) -> DataFrame:
+        """Turn the ``outputs`` into ``anomaly`` and ``fc``."""
+        fields = fit_fields(self.model)
+        fits = {fit: F.struct(*(F.col(f"{fit}_{name}").alias(name) for name in fields)) for fit in _FITS}
+        return score_fits(folded.withColumns(fits), self.model).drop(*self.outputs, *_FITS)

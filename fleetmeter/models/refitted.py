@@ -1,19 +1,21 @@
-"""A second model for anomaly bands: STL plus ARMA, refitted once per cycle on a trailing stretch of history.
+"""A second model for bands and forecasts: STL plus ARMA, refitted once per cycle on a trailing stretch of history.
 
-It costs more than ``models.seasonal`` and runs in batch only, but it forgets: it follows a load pattern that
-changes, and one old incident does not widen its bands for ever.
+It costs more than ``models.seasonal``, but it forgets: it follows a load pattern that changes, and one old
+incident does not widen its bands for ever.
 """
 
-from functools import partial
+from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_MODEL, SeasonalModel
 from fleetmeter.models.chunks import map_chunks
+from fleetmeter.models.folds import State
 from fleetmeter.models.stl import stl
 
 # The orders tried, and the order of the long autoregression whose residuals stand in for the unseen shocks.
@@ -25,66 +27,129 @@ _CYCLES_AVERAGED = 4
 _MIN_SIGMA = 1e-6
 
 
-def _regress(predictors: np.ndarray, target: np.ndarray, known: int) -> tuple[np.ndarray, float]:
-    """Fit on the first ``known`` rows; give the predictions for all rows and the mean squared residual."""
-    predicted = predictors @ np.linalg.lstsq(predictors[:known], target[:known], rcond=1e-9)[0]
-    return predicted, max(float(np.mean((target - predicted)[:known] ** 2)), _MIN_SIGMA**2)
+class _Regression(NamedTuple):
+    coefficients: np.ndarray
+    predicted: np.ndarray
+    mse: float
 
 
-def _arma_forecasts(past: np.ndarray, coming: np.ndarray) -> tuple[np.ndarray, float]:
-    """Predict each coming value from those before it, by the ARMA model of the past with the lowest AIC.
+def _regress(predictors: np.ndarray, target: np.ndarray, known: int) -> _Regression:
+    """Fit on the first ``known`` rows, and predict all rows."""
+    coefficients = np.linalg.lstsq(predictors[:known], target[:known], rcond=1e-9)[0]
+    predicted = predictors @ coefficients
+    return _Regression(coefficients, predicted, max(float(np.mean((target - predicted)[:known] ** 2)), _MIN_SIGMA**2))
 
-    The coefficients are estimated in two regressions, after Hannan and Rissanen (1982).
+
+def _is_stable(coefficients: np.ndarray) -> bool:
+    """Whether a shock dies away in a recursion with these coefficients."""
+    return np.abs(coefficients).sum() < 1 or bool((np.abs(np.roots([1, *-coefficients])) < 1).all())
+
+
+def _arma_forecasts(past: np.ndarray, coming: np.ndarray) -> tuple[float, np.ndarray, float]:
+    """Of the stable ARMA model of the past with the lowest AIC: that AIC, its predictions and its squared error.
+
+    Each coming value is predicted from those before it. The coefficients are estimated in two regressions, after
+    Hannan and Rissanen (1982). The model without terms is always stable.
     """
     level = past.mean()
     lags = sliding_window_view(np.concatenate([past, coming]) - level, _LONG_ORDER + 1)[:, ::-1]
-    shocks = lags[:, 0] - _regress(lags[:, 1:], lags[:, 0], len(past) - _LONG_ORDER)[0]
-    known = len(past) - _LONG_ORDER - 1
-    fits = []
-    for ar, ma in product(_AR_ORDERS, _MA_ORDERS):
-        predicted, mse = _regress(np.column_stack([lags[1:, 1 : ar + 1], *[shocks[:-1]] * ma]), lags[1:, 0], known)
-        fits.append((known * np.log(mse) + 2 * (ar + ma), level + predicted[known:], mse))
-    return min(fits, key=lambda fit: fit[0])[1:]
-
-
-def _expectations(values: np.ndarray, offset: int, model: SeasonalModel, history: int) -> np.ndarray:
-    """The expected value and its standard error for a stretch of a series; NaN where history is lacking."""
-    period, result = model.period, np.full((2, len(values)), np.nan)
-    # Refits fall on the same windows however the series is cut.
-    earliest = history if offset else model.anomaly_training
-    first = earliest + (model.anomaly_training - offset - earliest) % period
-    for start in range(first, len(values), period):
-        past, coming = values[max(0, start - history) : start], values[start : start + period]
-        pattern = stl(past, period, robust_passes=1).seasonal if model.seasonal else np.zeros_like(past)
-        repeated = np.resize(pattern[-period:], len(coming))
-        predicted, mse = _arma_forecasts(past - pattern, coming - repeated)
-        # The pattern was fitted to the past, so residuals there are smaller than errors to come.
-        cycles = np.clip(len(past) / period, 2, _CYCLES_AVERAGED)
-        optimism = (cycles + 1) / (cycles - 1) if pattern.any() else 1
-        result[0, start : start + period] = repeated + predicted
-        result[1, start : start + period] = np.sqrt(mse * optimism)
-    return result
+    long_fit = _regress(lags[:, 1:], lags[:, 0], len(past) - _LONG_ORDER)
+    shocks, known, fits = lags[:, 0] - long_fit.predicted, len(past) - _LONG_ORDER - 1, []
+    for ar, ma in product(_AR_ORDERS, _MA_ORDERS if _is_stable(long_fit.coefficients) else [0]):
+        fit = _regress(np.column_stack([lags[1:, 1 : ar + 1], *[shocks[:-1]] * ma]), lags[1:, 0], known)
+        if _is_stable(fit.coefficients[:ar]) and _is_stable(-fit.coefficients[ar:]):
+            fits.append((known * np.log(fit.mse) + 2 * (ar + ma), level + fit.predicted[known:], fit.mse))
+    return min(fits, key=lambda fit: fit[0])
 
 
-def refitted_anomalies(
-    windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL, history_cycles: int = 10, chunk_windows: int = 5_760
-) -> DataFrame:
-    """Each window's utilisation with an ``anomaly`` struct as in ``seasonal.score_windows``.
+@dataclass(frozen=True)
+class RefittedScorer:
+    """Scores windows with the refitted model. Its state is the number of windows and the values a fit can need."""
 
-    A fit needs only the last ``history_cycles``, so a long series is scored in parallel chunks with no change to
-    the result.
-    """
-    if model.anomaly_training < 3 * _LONG_ORDER:
-        raise ValueError(f"This model needs at least {3 * _LONG_ORDER} windows of training")
-    history = max(history_cycles * model.period, model.anomaly_training)
-    routine = partial(_expectations, model=model, history=history)
-    outputs = ("forecast_value", "sigma")
-    scored = map_chunks(windows, routine, outputs, length=chunk_windows, before=history + model.period, after=0)
-    expected, margin = F.col("forecast_value"), model.band_sigmas * F.col("sigma")
-    anomaly = F.struct(
-        (~F.col("avg_gpu_util").between(expected - margin, expected + margin)).alias("is_anomaly"),
-        expected,
-        (expected - margin).alias("lower_bound"),
-        (expected + margin).alias("upper_bound"),
-    )
-    return scored.withColumn("anomaly", F.when(expected.isNotNull(), anomaly)).drop(*outputs)
+    model: SeasonalModel = DEFAULT_MODEL
+    chunk_windows: int = 5_760
+
+    def __post_init__(self) -> None:
+        if self._training < 3 * _LONG_ORDER:
+            raise ValueError(f"This model needs at least {3 * _LONG_ORDER} windows of training")
+
+    def score(self, windows: DataFrame) -> DataFrame:
+        """Add ``anomaly`` and ``fc``. A long series is scored in parallel chunks, with no change to the result."""
+
+        def routine(values: np.ndarray, offset: int) -> list[np.ndarray]:
+            return self._columns(values, offset, first=self._memory if offset else 0)
+
+        chunked = map_chunks(windows, routine, self.outputs, length=self.chunk_windows, before=self._memory, after=0)
+        return self.finish(chunked)
+
+    @property
+    def outputs(self) -> list[str]:
+        """A window's number, its expectation and standard error, and the forecast and fit for the next window."""
+        return ["window_no", "expected", "expected_sigma", "next", "next_sigma", "rmse", "aic"]
+
+    def step(self, state: State, values: np.ndarray) -> tuple[State, list[np.ndarray]]:
+        """The step for ``fold_windows``."""
+        seen, *recent = state or [0]
+        columns = self._columns(np.concatenate([recent, values]), int(seen) - len(recent), first=len(recent))
+        return self.remember(state, values), [column[len(recent) :] for column in columns]
+
+    def remember(self, state: State, values: np.ndarray) -> State:
+        """Only the state that ``step`` would give."""
+        seen, *recent = state or [0]
+        return [seen + len(values), *np.concatenate([recent, values])[-self._memory :].tolist()]
+
+    def finish(self, folded: DataFrame) -> DataFrame:
+        """Turn the ``outputs`` into ``anomaly`` and ``fc``, as ``seasonal.score_windows`` gives them."""
+
+        def band(name: str) -> list[Column]:
+            centre, margin = F.col(name), self.model.band_sigmas * F.col(f"{name}_sigma")
+            bounds = (centre - margin).alias("lower_bound"), (centre + margin).alias("upper_bound")
+            return [centre.alias("forecast_value"), *bounds]
+
+        util, number = F.col("avg_gpu_util"), F.col("window_no")
+        anomaly = F.struct((~util.between(*band("expected")[1:])).alias("is_anomaly"), *band("expected"))
+        forecast = F.struct(*band("next"), util.alias("actual_value"), "rmse", "aic")
+        scores = {
+            "anomaly": F.when(number > self.model.anomaly_training, anomaly),
+            "fc": F.when(number >= self.model.forecast_training, F.array(forecast)),
+        }
+        return folded.withColumns(scores).drop(*self.outputs)
+
+    @property
+    def _training(self) -> int:
+        return min(self.model.anomaly_training, self.model.forecast_training)
+
+    @property
+    def _history(self) -> int:
+        return max(self.model.history_cycles * self.model.period, self._training)
+
+    @property
+    def _memory(self) -> int:
+        return self._history + self.model.period
+
+    def _columns(self, values: np.ndarray, offset: int, first: int) -> list[np.ndarray]:
+        """The ``outputs`` for a stretch that starts at ``offset`` in its series. They hold from index ``first`` on."""
+        period, fits = self.model.period, np.full((4, len(values) + 1), np.nan)
+        # No prediction reads its own value, so any will do for the window after the last.
+        extended = np.append(values, 0.0)
+        # Refits fall on the same windows however the series is cut.
+        refits_before = max(offset + first - self._training, 0) // period
+        for start in range(self._training + refits_before * period - offset, len(extended), period):
+            past = extended[max(0, start - self._history) : start]
+            fits[:, start : start + period] = self._predict_cycle(past, extended[start : start + period])
+        return [offset + np.arange(1, len(values) + 1), *fits[:2, :-1], *fits[:, 1:]]
+
+    def _predict_cycle(self, past: np.ndarray, coming: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each coming value, from those before it: the expectation, its standard error, and RMSE and AIC."""
+        period = self.model.period
+        pattern = stl(past, period, robust_passes=1).seasonal if self.model.seasonal else np.zeros_like(past)
+        repeated = pattern[-period:][: len(coming)] if pattern.any() else np.zeros_like(coming)
+        aic, predicted, mse = _arma_forecasts(past - pattern, coming - repeated)
+        # The pattern was fitted to the past, so residuals there are smaller than errors to come.
+        cycles = np.clip(len(past) / period, 2, _CYCLES_AVERAGED)
+        optimism = (cycles + 1) / (cycles - 1) if pattern.any() else 1
+        # A pattern laid on a lull or a burst would otherwise expect loads that the series has never had.
+        earlier = np.concatenate([past, coming[:-1]])
+        lowest, highest = (extreme.accumulate(earlier)[-len(coming) :] for extreme in (np.minimum, np.maximum))
+        expected = np.clip(repeated + predicted, lowest, highest)
+        return np.broadcast_arrays(expected, np.sqrt(mse * optimism), np.sqrt(mse), aic)

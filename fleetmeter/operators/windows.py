@@ -52,7 +52,7 @@ def window_start(policy: Policy = DEFAULT_POLICY) -> Column:
     return period_start("ts", policy.window_ms).alias("window_start")
 
 
-def gpu_partials(rows: DataFrame, *groups: ColumnOrName) -> DataFrame:
+def gpu_partials(rows: DataFrame, *groups: ColumnOrName, also: Sequence[Column] = ()) -> DataFrame:
     """Per group and GPU: the row count, gauge sums, and each counter's lowest and highest reading."""
     return rows.groupBy(*groups, "gpu_uuid").agg(
         F.count("gpu_util_pct").alias("samples"),
@@ -60,6 +60,7 @@ def gpu_partials(rows: DataFrame, *groups: ColumnOrName) -> DataFrame:
         F.sum("num_requests_running").alias("running_sum"),
         *(F.min(field).alias(f"{name}_low") for name, field in _COUNTERS.items()),
         *(F.max(field).alias(f"{name}_high") for name, field in _COUNTERS.items()),
+        *also,
     )
 
 

@@ -1,28 +1,40 @@
 """The governance tables and lakes, from the continuous job and from the batch jobs beside it."""
 
 from collections.abc import Collection
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmeter.config import DEFAULT_MODEL, SeasonalModel
 from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, GovernanceStore, backfill
 from fleetmeter.jobs.recommendations import recommend
+from fleetmeter.jobs.topic import frame_outcomes
 from fleetmeter.models import agent
 from fleetmeter.models.seasonal import band_columns
 from fleetmeter.operators import rules
 from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY, utilization_windows
-from fleetmeter.runtime import new_workspace, spread
+from fleetmeter.runtime import cut_lineage, new_workspace, spread
 from fleetmeter.schema import RECORD_FIELDS
 from fleetmeter.sources.files import load_log, load_table, table_source
+from fleetmeter.sources.frames import DecodedTopic
 from fleetmeter.sources.lake import raw_archive
+from fleetmeter.sources.registry import load_registry
 from fleetmeter.streaming.governance import GovernanceJob
 from fleetmeter.streaming.monitors import IdleEventJob
+from fleetmeter.streaming.replay import Replay
+
+_CUT = datetime(2026, 4, 1, tzinfo=UTC)
 
 
 def _govern(
-    spark: SparkSession, data_dir: str, tables: Collection[str] = (), lakes: Collection[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    tables: Collection[str] = (),
+    lakes: Collection[str] = (),
+    model: SeasonalModel = DEFAULT_MODEL,
 ) -> GovernanceStore:
     source, output = table_source(data_dir, "gpu_telemetry"), new_workspace(spark, "governance")
-    job = GovernanceJob(spark, source, output, tables=tables, lakes=lakes)
+    job = GovernanceJob(spark, source, output, tables=tables, lakes=lakes, model=model)
     return job.drain().store
 
 
@@ -32,7 +44,35 @@ def _landed(spark: SparkSession, data_dir: str, lake: str) -> DataFrame:
 
 def governance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole continuous job over the log, and show per window what its six tables hold."""
-    return _govern(spark, data_dir, TABLES, LAKES).overview()
+    return _govern(spark, data_dir, TABLES, LAKES).overview().drop("samples")
+
+
+def governance_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed the whole job from the encoded topic, an hour at a time, and tell what became of every message."""
+    replay = Replay(load_table(spark, data_dir, "topic_frames"), new_workspace(spark, "topic"))
+    topic = DecodedTopic(replay.source(), load_registry(load_table(spark, data_dir, "schema_versions")))
+    job = GovernanceJob(spark, topic, new_workspace(spark, "governance"))
+    replay.play(job, replay.hourly_spans())
+    return frame_outcomes(job.drain().store)
+
+
+def governance_lakehouse(spark: SparkSession, data_dir: str, cut: datetime = _CUT) -> DataFrame:
+    """The six tables after an hourly feed, a stop, a backfill that recovers late rows, a resumed job and compaction."""
+    replay, cut_ms = Replay(load_log(spark, data_dir), new_workspace(spark, "inbox")), round(cut.timestamp() * 1000)
+    job, hours = GovernanceJob(spark, replay.source(), new_workspace(spark, "governance")), replay.hourly_spans()
+    replay.play(job, [(start, min(end, cut_ms)) for start, end in hours if start < cut_ms])
+    backfill(spark, job.store.lake(RAW_LAKE).path, job.output)
+    replay.play(job, [(max(start, cut_ms), end) for start, end in hours if end > cut_ms])
+    job.drain().store.compact()
+    return job.store.overview()
+
+
+def stream_stl_capacity_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every window's band, forecast and flags from the continuous job with the model that follows changing load."""
+    store = _govern(spark, data_dir, TABLES, model=SeasonalModel(method="stl"))
+    bands = store.table("anomalies").select(*WINDOW_KEY, "avg_gpu_util", *band_columns()).drop("is_anomaly")
+    flags = store.overview().select(*WINDOW_KEY, "predicted_util", "efficiency_flag", "risk_flag")
+    return bands.join(flags, list(WINDOW_KEY))
 
 
 def governance_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +137,4 @@ def model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_remediation_agent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per deployment and hour: the evidence, the scaling action proposed from it, and the guardrails' decision."""
     tables = (load_table(spark, data_dir, name) for name in ("gpu_telemetry", "watchlist", "device_specs"))
-    return agent.review_deployments(agent.gather_evidence(*tables))
+    return agent.review_deployments(cut_lineage(agent.gather_evidence(*tables)))

@@ -2,7 +2,7 @@
 
 from fleetmeter.plans.models_sql import NEXT_WINDOW_FITS, SEASONAL_BANDS, SEASONAL_DECOMPOSITION
 from fleetmeter.plans.waste_sql import JUDGED_WINDOWS
-from fleetmeter.plans.windows_sql import WINDOW_EFFICIENCY
+from fleetmeter.plans.windows_sql import WINDOW_EFFICIENCY, WINDOW_MS
 
 ANOMALIES = f"""
 SELECT deployment_id, window_start, w.avg_gpu_util, gen_tokens_win, prompt_tokens_win, joules_per_1k_tokens,
@@ -81,3 +81,29 @@ SELECT deployment_id, window_start, avg_gpu_util, 'IDLE_WINDOW' AS event_type, p
 ) AS summary
 FROM ({JUDGED_WINDOWS}) WHERE idle
 """
+
+# The log with ``is_late``, for a job that gets one delivery per UTC hour of arrival.
+HOURLY_LATENESS = f"""
+SELECT *, coalesce({WINDOW_MS} + 20000 <= max(ts) OVER (
+    PARTITION BY deployment_id ORDER BY epoch_ms(appended_at) // 3600000
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+), false) AS is_late
+FROM gpu_telemetry
+"""
+
+
+def overview_of(rows: str) -> str:
+    """What the tables hold, with each window's ``samples``, if just the rows of a query count."""
+    return f"""
+    WITH counting AS ({rows})
+    FROM (
+        WITH gpu_telemetry AS (FROM counting)
+        SELECT deployment_id, window_start, samples, o.* EXCLUDE (deployment_id, window_start)
+        FROM ({WINDOW_EFFICIENCY}) JOIN ({GOVERNANCE_OVERVIEW}) o USING (deployment_id, window_start)
+    )
+    """
+
+
+REPAIRED_OVERVIEW = overview_of(
+    f"FROM ({HOURLY_LATENESS}) WHERE NOT is_late OR epoch_ms(appended_at) < epoch_ms(TIMESTAMP '2026-04-01')"
+)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.jobs.learning import train_idle_risk
 from fleetmeter.models import arima, energy, evaluation, power, refitted, regimes, seasonal, stl
+from fleetmeter.operators import incidents
 from fleetmeter.operators.windows import WINDOW_KEY, efficiency_windows, utilization_windows
 from fleetmeter.runtime import new_workspace
 from fleetmeter.sources.files import load_log
@@ -31,6 +32,11 @@ def seasonal_ar_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*WINDOW_KEY, "avg_gpu_util", phi, *seasonal.band_columns())
 
 
+def saturation_latency_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch in which a deployment missed its latency goal, and how early a saturation alert caught it."""
+    return incidents.latency_incidents(seasonal.score_windows(incidents.latency_windows(load_log(spark, data_dir))))
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good each deployment's next-window forecasts, bands and idle warnings have been."""
     return evaluation.backtest(_utilization(spark, data_dir))
@@ -53,7 +59,7 @@ def stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stl_arma_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window's expectation, band and anomaly flag from a model that is refitted on recent history."""
-    scored = refitted.refitted_anomalies(_utilization(spark, data_dir))
+    scored = refitted.RefittedScorer().score(_utilization(spark, data_dir))
     return scored.select(*WINDOW_KEY, "avg_gpu_util", *seasonal.band_columns())
 
 

@@ -1,6 +1,6 @@
 """DuckDB SQL for those results of ``plans.models`` that have a closed form."""
 
-from fleetmeter.plans.windows_sql import WINDOW_EFFICIENCY
+from fleetmeter.plans.windows_sql import WINDOW_EFFICIENCY, WINDOW_MS
 
 SEASONAL_DECOMPOSITION = f"""
 WITH trended AS (
@@ -47,6 +47,26 @@ FROM ({SEASONAL_DECOMPOSITION}) w LEFT JOIN (SELECT * FROM ({NEXT_WINDOW_FITS})
     ON f.deployment_id = w.deployment_id AND f.window_no = w.window_no - 1
 """
 
+LATENCY_INCIDENTS = f"""
+WITH breaches AS (
+    SELECT deployment_id, {WINDOW_MS} AS start_ms, max(num_requests_waiting) AS waiting,
+        avg(ttft_seconds) FILTER (isfinite(ttft_seconds) AND ttft_seconds > 0) AS ttft
+    FROM gpu_telemetry WHERE isfinite(gpu_util_pct) GROUP BY ALL HAVING ttft > 1 + 1e-9
+), runs AS (
+    SELECT *, start_ms - 15000 * row_number() OVER (PARTITION BY deployment_id ORDER BY start_ms) AS run FROM breaches
+), incidents AS (
+    SELECT deployment_id, min(start_ms) AS from_ms, max(start_ms) + 15000 AS to_ms, count(*) AS windows,
+        max(ttft) AS peak_ttft_s, max(waiting) AS max_waiting
+    FROM runs GROUP BY deployment_id, run
+), alerts AS (
+    SELECT deployment_id, epoch_ms(window_start) AS at_ms FROM ({SEASONAL_BANDS}) WHERE avg_gpu_util > upper_bound
+)
+SELECT i.deployment_id, epoch_ms(from_ms) AS incident_start, epoch_ms(to_ms) AS incident_end, windows, peak_ttft_s,
+    max_waiting, count(at_ms) AS alerts, max(from_ms - at_ms) // 1000 AS lead_s
+FROM incidents i LEFT JOIN alerts a ON a.deployment_id = i.deployment_id AND at_ms >= from_ms - 60000 AND at_ms < to_ms
+GROUP BY ALL
+"""
+
 FORECAST_BACKTEST = f"""
 WITH compared AS (
     SELECT *, avg_gpu_util - expected_util AS miss, expected_util < 20 AS warned, avg_gpu_util < 20 AS idle,

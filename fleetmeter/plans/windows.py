@@ -1,7 +1,5 @@
 """Queries that give windows: at once, from a stream, and from hourly loads."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmeter.jobs.incremental import merge_hourly_loads
@@ -11,7 +9,7 @@ from fleetmeter.sources.files import load_log, load_table, table_source
 from fleetmeter.streaming.changelog import WindowChangelogJob
 from fleetmeter.streaming.clocks import DeploymentClockJob
 from fleetmeter.streaming.monitors import ServingMetricsJob
-from fleetmeter.streaming.replay import replay
+from fleetmeter.streaming.replay import Replay
 
 
 def window_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +25,9 @@ def stream_windows_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_window_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each window's current revision, after the log has been played to the changelog job in several batches."""
-    log = load_log(spark, data_dir).select("appended_at", *WINDOW_INPUTS)
-    make_job = partial(WindowChangelogJob, spark, output=new_workspace(spark, "changelog"))
-    job = replay(log, new_workspace(spark, "inbox"), make_job)
+    replay = Replay(load_log(spark, data_dir).select("appended_at", *WINDOW_INPUTS), new_workspace(spark, "inbox"))
+    job = WindowChangelogJob(spark, replay.source(), new_workspace(spark, "changelog"))
+    replay.play(job, replay.equal_spans(3))
     return job.current().select(*WINDOW_KEY, "revision", "samples", *WINDOW_FIGURES)
 
 

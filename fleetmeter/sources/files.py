@@ -30,7 +30,10 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class FileSource:
-    """A file, or a folder to which files are added, in Parquet, JSON, Avro or another Spark format."""
+    """A file, or a folder to which files are added, in Parquet, JSON, Avro or another Spark format.
+
+    A line of text that does not fit the schema is an error; ``jobs.ingest.ingest_lines`` can sort such lines out.
+    """
 
     path: str
     schema: str = RECORD_SCHEMA
@@ -44,7 +47,7 @@ class FileSource:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows that are there now."""
-        return spark.read.load(self.path, self._provider, self.schema, **self.options)
+        return spark.read.load(self.path, self._provider, self.schema, **self._settings)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of all present and future files."""
@@ -53,7 +56,11 @@ class FileSource:
             # Spark streams folders and patterns only, so a single file is named by a pattern that matches it.
             parent, slash, name = path.rpartition("/")
             path = f"{parent}{slash}{{{name}}}"
-        return spark.readStream.load(path, self._provider, self.schema, **self.options)
+        return spark.readStream.load(path, self._provider, self.schema, **self._settings)
+
+    @property
+    def _settings(self) -> dict[str, str]:
+        return {"mode": "FAILFAST", **self.options}
 
     @property
     def _provider(self) -> str:
@@ -91,7 +98,8 @@ def read_partitions(
 ) -> DataFrame:
     """Read some partition folders of a table without listing the others. Absent ones are skipped."""
     present = [path for name in partitions if exists(spark, path := subfolder(folder, name))]
-    return spark.read.load(present, file_format, schema, basePath=folder) if present else no_rows(spark, schema)
+    reader = spark.read.options(basePath=folder, mode="FAILFAST")
+    return reader.load(present, file_format, schema) if present else no_rows(spark, schema)
 
 
 def by_deployment(rows: DataFrame, *order: str, within: Sequence[str] = ()) -> DataFrame:
@@ -101,8 +109,3 @@ def by_deployment(rows: DataFrame, *order: str, within: Sequence[str] = ()) -> D
     """
     keys = [*within, "deployment_id"]
     return rows.hint("rebalance", *keys).sortWithinPartitions(*keys, *order)
-
-
-def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Add one micro-batch to a Parquet table. A batch that is replayed replaces its own earlier attempt."""
-    rows.write.mode("overwrite").parquet(subfolder(folder, f"batch_id={batch_id}"))

@@ -1,5 +1,6 @@
 """The few file system calls that DataFrames do not offer. They work on any file system Hadoop can reach."""
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,3 +38,19 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def is_same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name the same file or folder, however they are spelt."""
+    located = (_locate(spark, path) for path in (one, other))
+    return len({file_system.makeQualified(location).toString() for file_system, location in located}) == 1
+
+
+def numbers_in(spark: SparkSession, folder: str, prefix: str = "", depth: int = 1) -> list[int]:
+    """The sorted, distinct numbers ``n`` of the entries ``<prefix><n>`` that lie so deep below a folder, if it exists."""
+    file_system, location = _locate(spark, folder)
+    entries = [location] if file_system.exists(location) else []
+    for _ in range(depth):
+        entries = [status.getPath() for parent in entries for status in file_system.listStatus(parent)]
+    matches = (re.fullmatch(rf"{re.escape(prefix)}(-?\d+)", entry.getName()) for entry in entries)
+    return sorted({int(match[1]) for match in matches if match})

@@ -104,9 +104,17 @@ def evolved_records(frames: DataFrame, registry: Mapping[int, RecordSchema]) ->
     return decoded.where(F.col("status") == OK).select("frame_id", "writer_version", *fields)
 
 
+def dead_letters(decoded: DataFrame) -> DataFrame:
+    """The frames that ``decode_frames`` could not decode, whole, with their ``status``."""
+    return decoded.where(F.col("status") != OK).select("frame_id", "appended_at", "msg_key", "msg_value", "status")
+
+
 @dataclass(frozen=True)
 class DecodedTopic:
-    """A source of frames seen as a source of telemetry records. Undecodable frames are passed over."""
+    """A source of frames seen as a source of telemetry records, with the frame's id as ``record_id``.
+
+    A continuous job that reads it keeps the undecodable frames as dead letters.
+    """
 
     frames: Source
     registry: Mapping[int, RecordSchema]
@@ -124,6 +132,10 @@ class DecodedTopic:
         """Those records and all that follow."""
         return self._records(self.frames.stream(spark))
 
+    def undecodable(self, spark: SparkSession) -> DataFrame:
+        """The stream of the frames that give no record."""
+        return dead_letters(decode_frames(self.frames.stream(spark), self.registry, fields=()))
+
     def _records(self, frames: DataFrame) -> DataFrame:
         decoded = decode_frames(frames, self.registry).where(F.col("status") == OK)
         return decoded.select(F.col("frame_id").alias("record_id"), "appended_at", *RECORD_FIELDS)

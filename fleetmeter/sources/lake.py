@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from fleetmeter.functions.clock import HOUR_MS, utc_date, utc_hour
+from fleetmeter.functions.clock import HOUR_MS, epoch_ms_of, utc_date, utc_hour
 from fleetmeter.schema import RECORD_SCHEMA
 from fleetmeter.sources.files import no_rows, read_partitions
 from fleetmeter.sources.folders import exists, subfolder
@@ -17,17 +16,19 @@ _FOLDERS = ("year", "month", "day", "hour")
 
 @dataclass(frozen=True)
 class HourlyLake:
-    """A lake at ``path`` whose rows have the given schema.
+    """A lake at ``path`` whose rows have the given schema. A damaged line fails whatever reads it.
 
     Attributes:
         time_column: The column that decides a row's folder: a timestamp, or epoch milliseconds.
         records_per_file: The most rows that one file may hold.
+        is_sparse: Whether a task has too few rows to fill a file, so that a batch is gathered by hour first.
     """
 
     path: str
     schema: str
     time_column: str
     records_per_file: int = 1_000
+    is_sparse: bool = False
 
     def write(self, rows: DataFrame) -> None:
         """Land a table. The hours that it covers are replaced, and all others are left as they are."""
@@ -35,41 +36,32 @@ class HourlyLake:
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Land one micro-batch in folders of its own within the hours, so that a replay doubles nothing."""
-        self._replace(self._with_folders(rows).withColumn("batch_id", F.lit(batch_id)), (*_FOLDERS, "batch_id"))
+        landed = self._with_folders(rows).withColumn("batch_id", F.lit(batch_id))
+        self._replace(landed.hint("rebalance", *_FOLDERS) if self.is_sparse else landed, (*_FOLDERS, "batch_id"))
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """Land a stream exactly once, through the commit log of Spark's file sink."""
-        writer = self._with_folders(rows).writeStream.format("json").partitionBy(*_FOLDERS)
-        return writer.options(path=self.path, maxRecordsPerFile=self.records_per_file)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, with the ``hour_start`` that their folder names."""
+    def read(self, spark: SparkSession, last_batch: int | None = None) -> DataFrame:
+        """All rows, or those of the micro-batches up to ``last_batch``, with the ``hour_start`` of their folder."""
         schema = self._stored_schema
-        stored = spark.read.json(self.path, schema) if exists(spark, self.path) else no_rows(spark, schema)
+        there = exists(spark, self.path)
+        stored = spark.read.json(self.path, schema, mode="FAILFAST") if there else no_rows(spark, schema)
+        if last_batch is not None:
+            stored = stored.where(F.coalesce("batch_id", F.lit(-1)) <= last_batch)
         return self._from_folders(stored)
 
     def read_range(self, spark: SparkSession, start_ms: int, end_ms: int) -> DataFrame:
         """The rows from one instant up to, but without, another. Other hours are neither listed nor opened."""
         hours = range(start_ms - start_ms % HOUR_MS, end_ms, HOUR_MS)
-        if exists(spark, subfolder(self.path, "_spark_metadata")):
-            # A streamed lake is read through its commit log, which leaves out the files of failed tasks.
-            rows = self.read(spark).where(F.unix_millis("hour_start").between(hours.start, end_ms - 1))
-        else:
-            starts = (datetime.fromtimestamp(hour_ms // 1000, UTC) for hour_ms in hours)
-            folders = [f"{start:year=%Y/month=%m/day=%d/hour=%H}" for start in starts]
-            rows = self._from_folders(read_partitions(spark, self.path, folders, self._stored_schema, "json"))
-        return rows.where(self._epoch_ms(rows).between(start_ms, end_ms - 1))
+        starts = (datetime.fromtimestamp(hour_ms // 1000, UTC) for hour_ms in hours)
+        folders = [f"{start:year=%Y/month=%m/day=%d/hour=%H}" for start in starts]
+        rows = self._from_folders(read_partitions(spark, self.path, folders, self._stored_schema, "json"))
+        return rows.where(epoch_ms_of(rows, self.time_column).between(start_ms, end_ms - 1))
 
     @property
     def _stored_schema(self) -> str:
-        return ", ".join([self.schema, *(f"{name} int" for name in _FOLDERS)])
-
-    def _epoch_ms(self, rows: DataFrame) -> Column:
-        is_timestamp = dict(rows.dtypes)[self.time_column] == "timestamp"
-        return F.unix_millis(self.time_column) if is_timestamp else F.col(self.time_column)
+        return ", ".join([self.schema, *(f"{name} int" for name in _FOLDERS), "batch_id bigint"])
 
     def _with_folders(self, rows: DataFrame) -> DataFrame:
-        epoch_ms = self._epoch_ms(rows)
+        epoch_ms = epoch_ms_of(rows, self.time_column)
         date = utc_date(epoch_ms)
         two_digits = {"month": F.month(date), "day": F.day(date), "hour": utc_hour(epoch_ms)}
         padded = {name: F.lpad(part.cast("string"), 2, "0") for name, part in two_digits.items()}

@@ -39,8 +39,9 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The samples of all runs: ``run_id``, ``line_no`` and the record fields.
 
     A capture may be a single gzip file of bare records. Its ``line_no`` then only rises in file order.
+    A damaged line is an error.
     """
-    samples = spark.read.json(folder, SWEEP_SAMPLES_SCHEMA)
+    samples = spark.read.json(folder, SWEEP_SAMPLES_SCHEMA, mode="FAILFAST")
     line_no = F.coalesce("line_no", F.monotonically_increasing_id()).alias("line_no")
     return samples.select("run_id", line_no, *RECORD_FIELDS)
 

@@ -1,30 +1,30 @@
 """Early results: every batch publishes a new revision of each window that it brings rows for."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
-from fleetmeter.functions.clock import HOUR_MS
-from fleetmeter.jobs.incremental import REVISED_WINDOW_SCHEMA, WindowStore
+from fleetmeter.jobs.incremental import DELIVERED_SCHEMA, REVISED_WINDOW_SCHEMA, delivered_partials, revised_windows
 from fleetmeter.operators.windows import WINDOW_INPUTS, WINDOW_KEY
-from fleetmeter.sources.files import Source, read_output, write_batch
+from fleetmeter.runtime import cached, run_together
+from fleetmeter.sources.files import Source
+from fleetmeter.sources.tables import BATCH, LOOKUP_PERIOD_MS, CellTable, newest_rows
 from fleetmeter.streaming.job import Query, StreamJob
 
 
 def latest_revisions(changelog: DataFrame, version: str = "revision") -> DataFrame:
     """Collapse a changelog to each window's newest row, in whatever order and however often its rows come."""
-    figures = F.struct(*(name for name in changelog.columns if name not in WINDOW_KEY))
-    newest = changelog.groupBy(*WINDOW_KEY).agg(F.max_by(figures, version).alias("newest"))
-    return newest.select(*WINDOW_KEY, "newest.*")
+    return newest_rows(changelog, WINDOW_KEY, version)
 
 
 class WindowChangelogJob(StreamJob):
     """Append every revision of a window to a changelog, and keep a table of only the current ones.
 
-    Windows never close, so every row counts however late it is. The job holds no stream state: what it needs
-    of earlier batches is in the ``WindowStore``, which it rewrites in partitions of ``period_ms``.
+    Windows never close, so every row counts however late it is. The job holds no stream state. It stores each
+    batch's summaries per GPU and window, and reads and writes only the windows that a batch touches.
     """
 
     def __init__(
@@ -33,25 +33,30 @@ class WindowChangelogJob(StreamJob):
         source: Source,
         output: str,
         policy: Policy = DEFAULT_POLICY,
-        period_ms: int = HOUR_MS,
+        period_ms: int = LOOKUP_PERIOD_MS,
     ) -> None:
         super().__init__(spark, source, output)
-        self._store = WindowStore(output, policy, period_ms)
+        self._policy = policy
+        self._partials = CellTable(spark, self._folder("partials"), DELIVERED_SCHEMA, period_ms=period_ms)
+        self._changelog = CellTable(spark, self._folder("changelog"), REVISED_WINDOW_SCHEMA)
+        self._current = CellTable(spark, self._folder("windows"), REVISED_WINDOW_SCHEMA, upsert_key=WINDOW_KEY)
 
     def current(self) -> DataFrame:
         """Each window's newest revision."""
-        return self._store.table.read(self.spark)
+        return self._current.read()
 
     def changelog(self) -> DataFrame:
         """Every revision ever published. ``last_delivery`` is the batch that published it."""
-        return read_output(self.spark, self._folder("changelog"), REVISED_WINDOW_SCHEMA)
+        return self._changelog.read()
 
     def _queries(self) -> Iterator[Query]:
         rows = self.source.stream(self.spark).select(*WINDOW_INPUTS)
         yield Query("revisions", rows.writeStream.foreachBatch(self._revise))
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
-        spark, periods = batch.sparkSession, self._store.receive(batch, batch_id)[batch_id]
-        self._store.merge(spark, periods)
-        revised = self._store.table.read_periods(spark, periods).where(F.col("last_delivery") == batch_id)
-        write_batch(revised, self._folder("changelog"), batch_id)
+        with cached(delivered_partials(batch, F.lit(batch_id), self._policy)) as fresh:
+            earlier = self._partials.matching(fresh.select(*WINDOW_KEY)).where(F.col(BATCH) < batch_id)
+            with cached(revised_windows(fresh.unionByName(earlier.drop(BATCH)))) as revised:
+                writes = [partial(table.append, revised, batch_id) for table in (self._changelog, self._current)]
+                run_together(batch.sparkSession, writes)
+            self._partials.append(fresh, batch_id)

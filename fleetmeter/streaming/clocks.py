@@ -1,7 +1,7 @@
-"""Closing windows by each deployment's own clock, so that one fast clock cannot make other deployments late.
+"""Closing windows by each deployment's own clock and the rows' arrival times, wherever the batches are cut.
 
-Spark keeps a single watermark per query, and state keyed by deployment would send a large deployment's every row
-to one task. This job instead works out, from a few numbers per deployment and window, the arrival time at which
+``streaming.windows`` never lets the rows of one batch make each other late. Replaying a log as a live job would
+have seen it needs just that. This job works out, from a few numbers per deployment and window, the arrival at which
 each window closed. Only the windows that got rows after that time are joined back to the rows. What must outlive
 a batch, the summaries of open windows and two marks per deployment, is written beside the output.
 """
@@ -16,7 +16,8 @@ from fleetmeter.functions.clock import period_start
 from fleetmeter.operators import windows
 from fleetmeter.operators.windows import WINDOW_KEY
 from fleetmeter.runtime import broadcast_if_small, cached, run_together
-from fleetmeter.sources.files import read_output, write_batch
+from fleetmeter.sources.job_folder import OPEN_WINDOWS, WINDOWS_QUERY
+from fleetmeter.sources.tables import CellTable
 from fleetmeter.streaming.job import Query, WindowedJob
 
 # A mark says: a row that came at `arrival` closed all of its deployment's windows before `window_start`.
@@ -35,12 +36,18 @@ class DeploymentClockJob(WindowedJob):
 
     def windows(self) -> DataFrame:
         """The closed windows, computed from the rows that came in time."""
-        return read_output(self.spark, self._folder("windows"), windows.WINDOW_SCHEMA)
+        return self._closed().read()
 
     def dropped_rows(self) -> DataFrame:
         """Per deployment that lost any: the number of ``dropped_rows``."""
-        batches = read_output(self.spark, self._folder("dropped"), "deployment_id string, dropped_rows bigint")
-        return batches.groupBy("deployment_id").agg(F.sum("dropped_rows").alias("dropped_rows"))
+        return self._dropped().read().groupBy("deployment_id").agg(F.sum("samples").alias("dropped_rows"))
+
+    def _closed(self) -> CellTable:
+        return CellTable(self.spark, self._folder("windows"), windows.WINDOW_SCHEMA)
+
+    def _dropped(self) -> CellTable:
+        schema = "deployment_id string, window_start timestamp, samples bigint"
+        return CellTable(self.spark, self._folder("dropped"), schema)
 
     def _queries(self) -> Iterator[Query]:
         rows = self._with_drain_markers(self.source.stream(self.spark)).select(
@@ -48,36 +55,32 @@ class DeploymentClockJob(WindowedJob):
             windows.window_start(self.policy),
             F.coalesce(F.unix_micros("appended_at"), F.lit(_LONG_AGO)).alias("arrival"),
         )
-        yield Query("windows", rows.writeStream.foreachBatch(self._advance))
+        yield Query(WINDOWS_QUERY, rows.writeStream.foreachBatch(self._advance))
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        still_open = read_output(spark, self._carried("open", batch_id - 1), windows.PARTIAL_SCHEMA)
-        marks = read_output(spark, self._carried("marks", batch_id - 1), _MARK_SCHEMA)
+        still_open = self.store.carried(OPEN_WINDOWS, windows.PARTIAL_SCHEMA, batch_id - 1)
+        marks = self.store.carried("marks", _MARK_SCHEMA, batch_id - 1)
         with cached(self._timeline(batch, still_open, marks)) as timeline:
-            drained_ms = _drained_until(timeline)
-            with cached(_tally(batch, still_open, timeline, drained_ms)) as tallies:
+            # Only a drain marker has no deployment.
+            drains = timeline.where(F.col("deployment_id").isNull()).count() > 0
+            with cached(_tally(batch, still_open, timeline, drains)) as tallies:
                 tallies.count()
-                self._write(tallies, _next_marks(timeline, drained_ms), batch_id)
+                window_end = F.timestamp_millis(F.unix_millis("window_start") + self.policy.window_ms)
+                drained = tallies.where(F.lit(drains)).select("deployment_id", window_end.alias("window_start"))
+                self._write(tallies, _next_marks(timeline, drained), batch_id)
 
     def _write(self, tallies: DataFrame, marks: DataFrame, batch_id: int) -> None:
         def having(fate: str) -> DataFrame:
             return tallies.where(F.col("fate") == fate).drop("fate")
 
-        closed = windows.roll_up(having("closed"), *WINDOW_KEY)
-        dropped = having("late").groupBy("deployment_id").agg(F.sum("samples").alias("dropped_rows"))
         writes = [
-            partial(write_batch, closed, self._folder("windows"), batch_id),
-            partial(write_batch, dropped, self._folder("dropped"), batch_id),
-            partial(having("open").write.parquet, self._carried("open", batch_id), mode="overwrite"),
-            partial(marks.write.parquet, self._carried("marks", batch_id), mode="overwrite"),
+            partial(self._closed().append, windows.roll_up(having("closed"), *WINDOW_KEY), batch_id),
+            partial(self._dropped().append, having("late").select(*WINDOW_KEY, "samples"), batch_id),
+            partial(self.store.carry, OPEN_WINDOWS, having("open"), batch_id),
+            partial(self.store.carry, "marks", marks, batch_id),
         ]
         run_together(tallies.sparkSession, writes)
 
-    def _carried(self, name: str, batch_id: int) -> str:
-        """Batches take turns with two folders, so a batch that is replayed still finds its predecessor's."""
-        return self._folder("carried", f"{name}-{batch_id % 2}")
-
     def _timeline(self, batch: DataFrame, still_open: DataFrame, marks: DataFrame) -> DataFrame:
         """One line per deployment and window: its earliest mark, its ``last_row``, and when it was ``closed_at``."""
         passed = period_start(F.col("ts") - self.policy.lateness_ms, self.policy.window_ms)
@@ -102,13 +105,7 @@ class DeploymentClockJob(WindowedJob):
         )
 
 
-def _drained_until(timeline: DataFrame) -> int | None:
-    """If the batch holds a drain marker: the instant before which all windows of all deployments close."""
-    markers = timeline.where(F.col("deployment_id").isNull() & F.col("arrival").isNotNull())
-    return markers.agg(F.unix_millis(F.max("window_start"))).first()[0]
-
-
-def _tally(batch: DataFrame, still_open: DataFrame, timeline: DataFrame, drained_ms: int | None) -> DataFrame:
+def _tally(batch: DataFrame, still_open: DataFrame, timeline: DataFrame, drains: bool) -> DataFrame:
     """Summaries per GPU, window and ``fate``: late, unmeasurable, closed or open."""
     closed_at, key = F.col("closed_at"), list(WINDOW_KEY)
     overrun = broadcast_if_small(timeline.where(F.col("last_row") > closed_at).select(*key, "closed_at"))
@@ -116,19 +113,17 @@ def _tally(batch: DataFrame, still_open: DataFrame, timeline: DataFrame, drained
     partials = windows.gpu_partials(batch.join(overrun, key, "left"), *key, rejection.alias("rejection"))
 
     # More rows may tie with the one that closed a window, so it is published only after a later arrival.
-    is_final = (closed_at < F.col("now")) | (F.unix_millis("window_start") < F.lit(drained_ms))
+    is_final = (closed_at < F.col("now")) | F.lit(drains)
     states = timeline.select(*key, F.when(is_final, "closed").otherwise("open").alias("state"))
     summaries = partials.unionByName(still_open, allowMissingColumns=True).join(states, key)
     return windows.merge_partials(summaries, *key, F.coalesce("rejection", "state").alias("fate"))
 
 
-def _next_marks(timeline: DataFrame, drained_ms: int | None) -> DataFrame:
+def _next_marks(timeline: DataFrame, drained: DataFrame) -> DataFrame:
     """Per deployment: the furthest mark whose windows are published, and the furthest of its latest arrival."""
     arrival = F.when(F.col("arrival") < F.col("now"), _LONG_AGO).otherwise(F.col("arrival"))
     marks = timeline.dropna(subset=["deployment_id", "arrival"]).withColumn("arrival", arrival)
-    if drained_ms is not None:
-        drained = {"window_start": F.timestamp_millis(F.lit(drained_ms)), "arrival": F.lit(_LONG_AGO)}
-        marks = marks.unionByName(marks.withColumns(drained))
+    marks = marks.unionByName(drained.withColumn("arrival", F.lit(_LONG_AGO)), allowMissingColumns=True)
     return marks.groupBy("deployment_id", "arrival").agg(
         F.max("window_start").alias("window_start"), F.max("now").alias("now")
     )

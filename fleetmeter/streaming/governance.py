@@ -4,30 +4,32 @@ from collections.abc import Collection, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
-from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, GovernanceStore, derive_table
+from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, GovernanceStore, derive_table, window_figures
+from fleetmeter.models.scoring import scorer_for
 from fleetmeter.operators.selection import select_deployments
-from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY, WINDOW_SCHEMA, measurable
-from fleetmeter.runtime import cached, run_together
-from fleetmeter.sources.files import Source, write_batch
+from fleetmeter.runtime import run_together
+from fleetmeter.schema import RECORD_FIELDS
+from fleetmeter.sources.files import Source
 from fleetmeter.sources.lake import HourlyLake
-from fleetmeter.streaming.job import Query, WindowedJob
-from fleetmeter.streaming.windows import closed_windows, scored_windows
+from fleetmeter.streaming.job import DRAIN_MARKER, Query
+from fleetmeter.streaming.windows import ClosedWindowJob
 
 
-class GovernanceJob(WindowedJob):
+class GovernanceJob(ClosedWindowJob):
     """Maintain the anomaly, alert, forecast, capacity risk, waste and remediation tables, and land the lakes.
 
-    Three queries share the work. One archives the raw records. One closes windows and appends them to a table.
-    The third follows that table, scores each window once against its deployment's model state, and derives all
-    other outputs from the scored batch. Only window rows ever reach Python.
+    Each batch is archived, and the windows that it closes are scored once against their deployment's model state.
+    All other outputs derive from those scored windows. Only window rows ever reach Python. While the job is
+    stopped, ``backfill`` can repair its folder from the archive, and the job then goes on from the repaired history.
 
-    Checkpoints and state are shaped by the arguments, so keep them the same for the life of an output folder.
+    What the job carries is shaped by the arguments, so keep them the same for the life of an output folder.
 
     Args:
         spark: The session.
-        source: Telemetry records.
+        source: Telemetry records, or a ``DecodedTopic``, whose bad frames are kept as dead letters.
         output: The folder for tables, lakes and checkpoints; read it through ``store``.
         deployments: The deployments to govern; all by default.
         tables: The tables to maintain.
@@ -55,39 +57,37 @@ class GovernanceJob(WindowedJob):
         super().__init__(spark, source, output, policy)
         self.store = GovernanceStore(spark, output, records_per_file)
         self._deployments = deployments
-        self._tables = tuple(tables)
         self._archives = RAW_LAKE in lakes
-        self._derived_lakes = tuple(name for name in lakes if name != RAW_LAKE)
-        self._model = model
-
-    def _queries(self) -> Iterator[Query]:
-        telemetry = select_deployments(self.source.stream(self.spark), self._deployments)
+        self._writers = [(name, self.store.cells(name).append) for name in tables]
+        self._writers += [(name, self.store.lake(name).write_batch) for name in lakes if name != RAW_LAKE]
+        self._scorer = scorer_for(model)
         if self._archives:
-            yield Query("archive", self.store.lake(RAW_LAKE).stream_writer(telemetry.drop("appended_at")))
+            self._inputs = RECORD_FIELDS
 
-        derived = {*self._tables, *self._derived_lakes}
-        if not derived:
-            return
-        windows = closed_windows(self._with_drain_markers(measurable(telemetry)), self.policy)
-        if derived == {"waste"}:
-            # The waste rule needs no model, so on its own it hangs directly on the windows.
-            yield Query("waste", windows.writeStream.foreachBatch(self._fan_out))
-        else:
-            yield Query("windows", self._appending(windows, "windows"))
-            closed = self._own_stream("windows", WINDOW_SCHEMA).select(*WINDOW_KEY, *WINDOW_FIGURES)
-            scored = scored_windows(closed, self._model)
-            yield Query("rules", scored.writeStream.foreachBatch(self._fan_out), fed_by="windows")
+    def _records(self) -> DataFrame:
+        return select_deployments(super()._records(), self._deployments)
 
-    def _fan_out(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.sortWithinPartitions(*WINDOW_KEY)) as windows:
+    def _queries(self) -> Iterator[Query]:
+        if self.store.is_half_backfilled():
+            raise RuntimeError(f"A backfill of {self.output} has not finished; run it again first")
+        return super()._queries()
 
-            def maintain(name: str) -> None:
-                write_batch(derive_table(name, windows, self.policy), self.store.table_folder(name), batch_id)
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        records = batch.where(F.col(DRAIN_MARKER).isNull()).drop(DRAIN_MARKER)
+        steps = [partial(super()._advance, batch, batch_id)] if self._writers else []
+        if self._archives:
+            steps.append(partial(self.store.lake(RAW_LAKE).write_batch, records, batch_id))
+        run_together(batch.sparkSession, steps)
 
-            def land(name: str) -> None:
-                self.store.lake(name).write_batch(derive_table(name, windows, self.policy), batch_id)
+    def _publish(self, closed: DataFrame, batch_id: int) -> None:
+        windows = window_figures(closed)
+        if [name for name, _ in self._writers] == ["waste"]:
+            # The waste rule needs no model.
+            self._fan_out(windows, batch_id)
+            return
+        with self._folded(windows, batch_id, self._scorer.step, self._scorer.outputs) as folded:
+            self._fan_out(self._scorer.finish(folded), batch_id)
 
-            if windows.count():
-                writes = [partial(maintain, name) for name in self._tables]
-                writes += [partial(land, name) for name in self._derived_lakes]
-                run_together(batch.sparkSession, writes)
+    def _fan_out(self, scored: DataFrame, batch_id: int) -> None:
+        writes = [partial(write, derive_table(name, scored, self.policy), batch_id) for name, write in self._writers]
+        run_together(scored.sparkSession, writes)

@@ -1,56 +1,52 @@
 """Continuous ingestion: scrapes and encoded messages become telemetry, and repeated records are removed."""
 
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetmeter.functions.clock import HOUR_MS
 from fleetmeter.operators import bridge
-from fleetmeter.runtime import cached, spread
-from fleetmeter.schema import RECORD_FIELDS, RECORD_SCHEMA, TABLE_SCHEMAS
-from fleetmeter.sources.files import Source, read_output, write_batch
-from fleetmeter.sources.frames import OK, decode_frames
-from fleetmeter.sources.journal import DELIVERY, PERIOD, Journal, PeriodTable, with_period
+from fleetmeter.runtime import cached, run_together, spread
+from fleetmeter.schema import GPU_KEY, RECORD_FIELDS, RECORD_SCHEMA
+from fleetmeter.sources.files import Source
+from fleetmeter.sources.frames import OK, dead_letters, decode_frames
 from fleetmeter.sources.registry import RecordSchema
+from fleetmeter.sources.tables import BATCH, LOOKUP_PERIOD_MS, CellTable
 from fleetmeter.streaming.job import Query, StreamJob
 
 
 class ScrapeIngestJob(StreamJob):
     """Keep one telemetry record per polling tick, from scrapes whose sides arrive apart, late or twice.
 
-    Each scrape's digest goes to a journal, and the ticks of the periods touched are paired again from it. A late
-    side thus completes its record, and a newer fetch can move a tick into or out of the quarantine.
+    Each scrape's digest is stored. The ticks that a batch touches, and no others, are paired again with their
+    earlier digests and upserted. A late side thus completes its record, and a newer fetch can move a tick into or
+    out of the quarantine.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str, period_ms: int = HOUR_MS) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str, period_ms: int = LOOKUP_PERIOD_MS) -> None:
         super().__init__(spark, source, output)
-        self._period_ms = period_ms
-        self._readings = Journal(self._folder("readings"), bridge.READINGS_SCHEMA)
-        self._records = PeriodTable(self._folder("telemetry"), f"node_id bigint, {RECORD_SCHEMA}")
-        self._quarantine = PeriodTable(self._folder("quarantine"), f"{bridge.TICK_SCHEMA}, problems string")
+        self._readings = CellTable(spark, self._folder("readings"), bridge.READINGS_SCHEMA, "ts", period_ms)
+        schema = f"node_id bigint, {RECORD_SCHEMA}, problems string"
+        self._ticks = CellTable(spark, self._folder("ticks"), schema, "ts", upsert_key=bridge.TICK_KEY)
 
     def records(self) -> DataFrame:
         """The current record of every tick that passes the check."""
-        return self._records.read(self.spark)
+        return self._ticks.read().where(F.col("problems") == "").drop("problems")
 
     def quarantine(self) -> DataFrame:
         """The ticks that currently fail the check, with their problems."""
-        return self._quarantine.read(self.spark)
+        return self._ticks.read().where(F.col("problems") != "").select(*bridge.TICK_KEY, "problems")
 
     def _queries(self) -> Iterator[Query]:
         yield Query("ticks", self.source.stream(self.spark).writeStream.foreachBatch(self._upsert))
 
     def _upsert(self, scrapes: DataFrame, batch_id: int) -> None:
-        spark = scrapes.sparkSession
-        readings = with_period(bridge.scrape_readings(spread(scrapes)), "ts", self._period_ms)
-        periods = self._readings.record(readings, batch_id)[batch_id]
-        checked = bridge.checked_records(bridge.latest_readings(self._readings.read_periods(spark, periods)))
-        ordered = with_period(checked, "ts", self._period_ms).sortWithinPartitions(PERIOD, "deployment_id", "ts")
-        with cached(ordered) as ticks:
-            passed = F.col("problems") == ""
-            self._records.replace(ticks.where(passed).drop("problems"), periods)
-            self._quarantine.replace(ticks.where(~passed).select(*bridge.TICK_KEY, "problems", PERIOD), periods)
+        with cached(bridge.scrape_readings(spread(scrapes))) as fresh:
+            earlier = self._readings.matching(fresh.select(*bridge.TICK_KEY)).where(F.col(BATCH) < batch_id)
+            ticks = bridge.checked_records(bridge.latest_readings(fresh.unionByName(earlier.drop(BATCH))))
+            writes = [partial(self._ticks.append, ticks, batch_id), partial(self._readings.append, fresh, batch_id)]
+            run_together(scrapes.sparkSession, writes)
 
 
 class TopicDecodeJob(StreamJob):
@@ -59,16 +55,12 @@ class TopicDecodeJob(StreamJob):
     def __init__(self, spark: SparkSession, source: Source, output: str, registry: Mapping[int, RecordSchema]) -> None:
         super().__init__(spark, source, output)
         self._registry = registry
+        schema = f"frame_id bigint, appended_at timestamp, {RECORD_SCHEMA}"
+        self._decoded = CellTable(spark, self._folder("telemetry"), schema, "ts")
 
     def records(self) -> DataFrame:
         """The decoded records, each with the ``frame_id`` and ``appended_at`` of its message."""
-        schema = f"frame_id bigint, appended_at timestamp, {RECORD_SCHEMA}"
-        return read_output(self.spark, self._folder("telemetry"), schema)
-
-    def dead_letters(self) -> DataFrame:
-        """The other messages, whole, with the ``status`` that says what is wrong with them."""
-        schema = f"{TABLE_SCHEMAS['topic_frames']}, status string"
-        return read_output(self.spark, self._folder("dead_letters"), schema)
+        return self._decoded.read()
 
     def _queries(self) -> Iterator[Query]:
         decoded = decode_frames(self.source.stream(self.spark), self._registry)
@@ -76,40 +68,30 @@ class TopicDecodeJob(StreamJob):
 
     def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as decoded:
-            ok, origin = F.col("status") == OK, ["frame_id", "appended_at"]
-            tables = {
-                "telemetry": decoded.where(ok).select(*origin, *RECORD_FIELDS),
-                "dead_letters": decoded.where(~ok).select(*origin, "msg_key", "msg_value", "status"),
-            }
-            for name, rows in tables.items():
-                write_batch(rows, self._folder(name), batch_id)
+            records = decoded.where(F.col("status") == OK).select("frame_id", "appended_at", *RECORD_FIELDS)
+            self._decoded.append(records, batch_id)
+            self.store.dead_letters.append(dead_letters(decoded), batch_id)
 
 
 class DeduplicationJob(StreamJob):
     """Append each distinct telemetry record once, however long after the first a repeat comes.
 
-    Stream state for that would have to hold every record for ever. A repeat has its original's poll time,
-    though, so each batch is instead checked against the periods of the clean table that it touches.
+    Stream state for that would have to hold every record for ever. A repeat has its original's GPU and poll time,
+    though, so each batch is instead checked against just the clean records that have those.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, output: str, period_ms: int = HOUR_MS) -> None:
+    def __init__(self, spark: SparkSession, source: Source, output: str, period_ms: int = LOOKUP_PERIOD_MS) -> None:
         super().__init__(spark, source, output)
-        self._period_ms = period_ms
-        self._clean = Journal(self._folder("telemetry"), RECORD_SCHEMA)
+        self._clean = CellTable(spark, self._folder("telemetry"), RECORD_SCHEMA, "ts", period_ms)
 
     def records(self) -> DataFrame:
         """The distinct records so far."""
-        return self._clean.read(self.spark)
+        return self._clean.read()
 
     def _queries(self) -> Iterator[Query]:
-        records = with_period(self.source.stream(self.spark).select(*RECORD_FIELDS), "ts", self._period_ms)
+        records = self.source.stream(self.spark).select(*RECORD_FIELDS)
         yield Query("records", records.writeStream.foreachBatch(self._append_new))
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
-        if batch_id > 0:
-            periods, oldest = batch.agg(F.collect_set(PERIOD), F.min("ts")).first()
-            stored = self._clean.read_periods(batch.sparkSession, periods)
-            earlier = stored.where((F.col(DELIVERY) < batch_id) & (F.col("ts") >= F.lit(oldest)))
-            fresh = batch.subtract(earlier.drop(DELIVERY))
-        self._clean.record(fresh.sortWithinPartitions(PERIOD, "ts"), batch_id)
+        earlier = self._clean.matching(batch.select(*GPU_KEY, "ts")).where(F.col(BATCH) < batch_id)
+        self._clean.append(batch.subtract(earlier.drop(BATCH)), batch_id)

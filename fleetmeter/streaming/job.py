@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
-from fleetmeter.functions.clock import floor_ms
-from fleetmeter.runtime import fixed_partitions, is_local
+from fleetmeter.runtime import fixed_partitions, is_local, session_settings
 from fleetmeter.sources.files import FileSource, Source
 from fleetmeter.sources.folders import make_folder, subfolder
+from fleetmeter.sources.frames import DecodedTopic
+from fleetmeter.sources.job_folder import JobFolder
+
+# True in the rows with which ``drain`` closes all windows, and null in all others.
+DRAIN_MARKER = "is_drain_marker"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# These apply only where the session has no value of its own. On a cluster, state stays off the heap.
-_CLUSTER_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+# These apply only where the session has no value of its own.
+_DEFAULTS = {
+    # Joins within a batch split a hot key even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small batch may write to many folders, which should not fall to a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 # A local disk renames atomically and has checksums already; Spark's default would fork a process per file.
 _LOCAL_DISK_DEFAULTS = {
@@ -38,31 +44,18 @@ _starting = threading.Lock()
 def _stream_settings(spark: SparkSession, output: str) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are changed for that moment only."""
     on_local_disk = is_local(spark) and output.startswith(("/", "file:"))
-    defaults = _LOCAL_DISK_DEFAULTS if on_local_disk else _CLUSTER_DEFAULTS
+    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if on_local_disk else {})
     with _starting:
         settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(spark))
-        # Joins within a batch split a hot key even where that costs the next step a shuffle.
-        settings["spark.sql.adaptive.forceOptimizeSkewedJoin"] = "true"
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
+        with session_settings(spark, settings | {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}):
             yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
 
 
 class Query(NamedTuple):
-    """One streaming query of a job. ``fed_by`` names an earlier query whose output it reads."""
+    """One streaming query of a job."""
 
     name: str
     writer: DataStreamWriter
-    fed_by: str | None = None
 
 
 class StreamJob(ABC):
@@ -75,17 +68,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.source = source
         self.output = output
+        self.store = JobFolder(spark, output)
         self.running: dict[str, StreamingQuery] = {}
 
     @abstractmethod
     def _queries(self) -> Iterator[Query]:
-        """The job's queries, each after the one that feeds it."""
+        """The job's queries."""
 
     def start(self, interval: str = "5 seconds") -> Self:
         """Start all queries in the background, each looking for new rows at the given interval."""
         with self._stopping_on_failure():
-            for query in self._queries():
-                self._launch(query, processingTime=interval)
+            self._launch(processingTime=interval)
         return self
 
     def await_termination(self) -> None:
@@ -104,30 +97,26 @@ class StreamJob(ABC):
     def catch_up(self) -> Self:
         """Process all rows that the source holds now, then stop. Windows that are still open stay open."""
         with self._stopping_on_failure():
-            for query in self._queries():
-                if query.fed_by:
-                    self.running[query.fed_by].awaitTermination()
-                self._launch(query, availableNow=True)
+            self._launch(availableNow=True)
             for running in self.running.values():
                 running.awaitTermination()
         return self
 
+    def dead_letters(self) -> DataFrame:
+        """The messages of a topic that could not be decoded, whole, with the ``status`` that says why."""
+        return self.store.dead_letters.read()
+
     def _folder(self, *names: str) -> str:
         return subfolder(self.output, *names)
 
-    def _own_stream(self, name: str, schema: str) -> DataFrame:
-        """Follow a Parquet folder that this job itself writes."""
-        make_folder(self.spark, self._folder(name))
-        return FileSource(self._folder(name), schema).stream(self.spark)
-
-    def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        """Append to a Parquet folder exactly once, through the commit log of Spark's file sink."""
-        return rows.writeStream.format("parquet").option("path", self._folder(name))
-
-    def _launch(self, query: Query, **trigger: Any) -> None:
-        writer = query.writer.option("checkpointLocation", self._folder("checkpoints", query.name))
-        with _stream_settings(self.spark, self.output):
-            self.running[query.name] = writer.trigger(**trigger).start()
+    def _launch(self, **trigger: Any) -> None:
+        queries = list(self._queries())
+        if isinstance(self.source, DecodedTopic):
+            undecodable = self.source.undecodable(self.spark)
+            queries.append(Query("dead_letters", undecodable.writeStream.foreachBatch(self.store.dead_letters.append)))
+        for name, writer in queries:
+            with _stream_settings(self.spark, self.output):
+                self.running[name] = writer.trigger(**trigger).start(checkpointLocation=self.store.checkpoint(name))
 
     @contextmanager
     def _stopping_on_failure(self) -> Iterator[None]:
@@ -139,39 +128,26 @@ class StreamJob(ABC):
 
 
 class WindowedJob(StreamJob):
-    """A job that holds each window open until event time has passed its end by the lateness bound."""
+    """A job that holds each window open until its deployment's clock has passed its end by the lateness bound."""
 
     def __init__(self, spark: SparkSession, source: Source, output: str, policy: Policy = DEFAULT_POLICY) -> None:
         super().__init__(spark, source, output)
         self.policy = policy
 
     def drain(self) -> Self:
-        """Process all rows that the source holds now, close every window up to the newest row's, and stop.
+        """Process all that the source holds now, close each deployment's windows up to its newest row's, and stop.
 
         Unless the source is paced, the backlog is one batch and none of its rows is late for another. The job
         can be started again afterwards; rows for the windows closed here then count as late.
         """
         if self.source.is_paced:
             self.catch_up()
-        size, lateness = self.policy.window_ms, self.policy.lateness_ms
-        newest = self._plausible(self.source.read(self.spark)).agg(F.max("ts").alias("ts")).dropna()
-        marker = newest.withColumn("ts", floor_ms("ts", size) + size + lateness)
+        marker = self.spark.range(1, numPartitions=1).select(F.lit(True).alias(DRAIN_MARKER))
         marker.write.parquet(self._folder("drain_markers"), mode="append")
         return self.catch_up()
 
-    def dropped_by_watermark(self) -> int:
-        """How often the recent batches refused a late contribution to a closed window.
-
-        Rows are combined within a task before this check, so several late rows may count as one.
-        """
-        batches = (progress for query in self.running.values() for progress in query.recentProgress)
-        return sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-
     def _with_drain_markers(self, rows: DataFrame) -> DataFrame:
-        """Add the markers with which ``drain`` moves event time on. All their columns but ``ts`` are null."""
-        markers = self._own_stream("drain_markers", "ts bigint")
-        return self._plausible(rows).unionByName(markers, allowMissingColumns=True)
-
-    def _plausible(self, rows: DataFrame) -> DataFrame:
-        lead = self.policy.max_clock_lead_ms
-        return rows if lead is None else rows.where(F.col("ts") <= F.unix_millis(F.current_timestamp()) + lead)
+        """Add the markers that ``drain`` writes. All their other columns are null."""
+        make_folder(self.spark, self._folder("drain_markers"))
+        markers = FileSource(self._folder("drain_markers"), f"{DRAIN_MARKER} boolean").stream(self.spark)
+        return rows.unionByName(markers, allowMissingColumns=True)

@@ -1,64 +1,68 @@
 """Continuous jobs that each append one row per closed window to a single table."""
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
-from fleetmeter.functions import serving
-from fleetmeter.operators.rules import idle_events
-from fleetmeter.operators.selection import attach_specs
-from fleetmeter.operators.windows import WINDOW_SCHEMA, measurable
-from fleetmeter.schema import UNKNOWN_GPU
-from fleetmeter.sources.files import Source, read_output
-from fleetmeter.streaming.job import Query, WindowedJob
-from fleetmeter.streaming.windows import closed_windows, event_window, running_waste_fraction, with_watermark
+from fleetmeter.functions.numeric import ColumnOrName
+from fleetmeter.models.folds import State
+from fleetmeter.operators import rules, serving_windows
+from fleetmeter.operators.windows import WINDOW_KEY, roll_up
+from fleetmeter.sources.files import Source
+from fleetmeter.sources.tables import CellTable
+from fleetmeter.streaming.windows import ClosedWindowJob
 
+_KEY = "deployment_id string, window_start timestamp"
 
-class IdleEventJob(WindowedJob):
+
+class IdleEventJob(ClosedWindowJob):
     """Append an event with a text summary for every idle window. An event is never revised."""
 
     def events(self) -> DataFrame:
         """All events so far."""
-        schema = (
-            "deployment_id string, window_start timestamp, avg_gpu_util double, event_type string, "
-            "summary string"
-        )
-        return read_output(self.spark, self._folder("idle_events"), schema)
-
-    def _queries(self) -> Iterator[Query]:
-        rows = with_watermark(self._with_drain_markers(measurable(self.source.stream(self.spark))), self.policy)
-        windows = (
-            rows.groupBy("deployment_id", event_window(self.policy))
-            .agg(F.avg("gpu_util_pct").alias("avg_gpu_util"))
-            .withColumn("window_start", F.col("window.start"))
-        )
-        yield Query("idle_events", self._appending(idle_events(windows, self.policy), "idle_events"))
-
-
-class WasteFractionJob(WindowedJob):
+        return self._table().read()
+
+    def _table(self) -> CellTable:
+        schema = f"{_KEY}, avg_gpu_util double, event_type string, summary string"
+        return CellTable(self.spark, self._folder("idle_events"), schema)
+
+    def _publish(self, closed: DataFrame, batch_id: int) -> None:
+        self._table().append(rules.idle_events(roll_up(closed, *WINDOW_KEY), self.policy), batch_id)
+
+
+def _count_flagged(state: State, flags: np.ndarray) -> tuple[State, list[np.ndarray]]:
+    seen_before, flagged_before = state or (0, 0)
+    seen, flagged = seen_before + np.arange(1.0, len(flags) + 1), flagged_before + np.cumsum(flags)
+    return [seen[-1], flagged[-1]], [seen, flagged / seen]
+
+
+class WasteFractionJob(ClosedWindowJob):
     """Track the share of each deployment's windows that were idle or wasteful, as each window closes."""
 
     def fractions(self) -> DataFrame:
         """Every closed window's verdict and running share."""
-        schema = (
-            "deployment_id string, window_start timestamp, verdict string, windows_so_far bigint, "
-            "fraction_so_far double"
-        )
-        return read_output(self.spark, self._folder("waste_fraction"), schema)
+        return self._table().read()
+
+    def _table(self) -> CellTable:
+        schema = f"{_KEY}, verdict string, windows_so_far bigint, fraction_so_far double"
+        return CellTable(self.spark, self._folder("waste_fraction"), schema)
 
-    def _queries(self) -> Iterator[Query]:
-        rows = self._with_drain_markers(measurable(self.source.stream(self.spark)))
-        yield Query("windows", self._appending(closed_windows(rows, self.policy), "windows"))
-        fractions = running_waste_fraction(self._own_stream("windows", WINDOW_SCHEMA), self.policy)
-        yield Query("waste_fraction", self._appending(fractions, "waste_fraction"), fed_by="windows")
+    def _publish(self, closed: DataFrame, batch_id: int) -> None:
+        judged = roll_up(closed, *WINDOW_KEY).select(*WINDOW_KEY, rules.verdict(self.policy).alias("verdict"))
+        flagged = judged.withColumn("flag", (F.col("verdict") != "ok").cast("double"))
+        with self._folded(flagged, batch_id, _count_flagged, ["seen", "fraction_so_far"], "flag") as counted:
+            seen = F.col("seen").cast("bigint").alias("windows_so_far")
+            self._table().append(counted.select(*judged.columns, seen, "fraction_so_far"), batch_id)
 
 
-class ServingMetricsJob(WindowedJob):
+class ServingMetricsJob(ClosedWindowJob):
     """Compute use, bandwidth use and goodput of every GPU and window, from the stream and the spec tables."""
 
-    _KEY = ("deployment_id", "gpu_uuid", "model_id", "gpu_model")
+    _inputs = serving_windows.INPUTS
+    _summary_schema = serving_windows.SUMMARY_SCHEMA
 
     def __init__(
         self,
@@ -70,44 +74,21 @@ class ServingMetricsJob(WindowedJob):
         policy: Policy = DEFAULT_POLICY,
     ) -> None:
         super().__init__(spark, source, output, policy)
-        self._models = models
-        self._devices = devices
+        self._specs = models, devices
+        self._table = CellTable(spark, self._folder("serving_metrics"), serving_windows.METRICS_SCHEMA)
 
     def metrics(self) -> DataFrame:
         """The figures of all closed windows that span some time."""
-        schema = (
-            "deployment_id string, gpu_uuid string, model_id string, gpu_model string, "
-            "window_start timestamp, useful_tps double, mfu_pct double, mbu_pct double, goodput_tps double"
-        )
-        return read_output(self.spark, self._folder("serving_metrics"), schema)
-
-    def _queries(self) -> Iterator[Query]:
-        # A token counter of 0 means that the serving exporter did not answer.
-        reported = (F.col("gpu_uuid") != UNKNOWN_GPU) & (F.col("generation_tokens_total") != 0)
-        rows = self._with_drain_markers(self.source.stream(self.spark).where(reported))
-
-        seconds = (F.max("ts") - F.min("ts")) / 1000
-        prompt_tps, gen_tps = (
-            F.try_divide(F.max(counter) - F.min(counter), seconds)
-            for counter in ("prompt_tokens_total", "generation_tokens_total")
-        )
-        windows = (
-            with_watermark(rows, self.policy)
-            .groupBy(*self._KEY, event_window(self.policy))
-            .agg(
-                gen_tps.alias("gen_tps"),
-                (prompt_tps + gen_tps).alias("useful_tps"),
-                F.avg("num_requests_running").alias("batch_size"),
-                serving.latency_goal_share(self.policy.ttft_goal_s).alias("goal_share"),
-            )
-            .where(F.col("useful_tps").isNotNull())
-        )
-        metrics = attach_specs(windows, self._models, self._devices).select(
-            *self._KEY,
-            F.col("window.start").alias("window_start"),
-            "useful_tps",
-            serving.mfu_pct("useful_tps").alias("mfu_pct"),
-            serving.mbu_pct("gen_tps", "batch_size").alias("mbu_pct"),
-            (F.col("useful_tps") * F.col("goal_share")).alias("goodput_tps"),
-        )
-        yield Query("serving_metrics", self._appending(metrics, "serving_metrics"))
+        return self._table.read()
+
+    def _counts(self) -> Column:
+        return serving_windows.is_reported()
+
+    def _summarise(self, rows: DataFrame, *groups: ColumnOrName, also: Sequence[Column]) -> DataFrame:
+        return serving_windows.summarise(rows, *groups, ttft_goal_s=self.policy.ttft_goal_s, also=also)
+
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        return serving_windows.merge(summaries, *WINDOW_KEY)
+
+    def _publish(self, closed: DataFrame, batch_id: int) -> None:
+        self._table.append(serving_windows.metrics(closed, *self._specs), batch_id)

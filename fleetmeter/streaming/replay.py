@@ -1,34 +1,51 @@
 """Playing a stored log to a continuous job in several deliveries, in the order in which its rows arrived."""
 
-from collections.abc import Callable
-from typing import TypeVar
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.functions.clock import HOUR_MS, floor_ms
 from fleetmeter.operators.selection import arrived_between
 from fleetmeter.schema import as_schema
-from fleetmeter.sources.files import FileSource, Source
-from fleetmeter.sources.folders import exists, subfolder
+from fleetmeter.sources.files import FileSource
+from fleetmeter.sources.folders import exists, make_folder, subfolder
 from fleetmeter.streaming.job import StreamJob
 
-Job = TypeVar("Job", bound=StreamJob)
-
-
-def replay(log: DataFrame, inbox: str, make_job: Callable[[Source], Job], deliveries: int = 3) -> Job:
-    """Cut a log into equal spans of ``appended_at``, and let a job catch up after each is put in its inbox.
-
-    A replay that was interrupted goes on with the first delivery that is not complete.
-    """
-    job = make_job(FileSource(inbox, as_schema(log.dtypes), options={"recursiveFileLookup": "true"}))
-    first, last = log.agg(F.unix_millis(F.min("appended_at")), F.unix_millis(F.max("appended_at"))).first()
-    if first is None:
-        return job
-    span = (last - first) // deliveries + 1
-    for number in range(deliveries):
-        folder = subfolder(inbox, f"delivery-{number}")
-        if not exists(log.sparkSession, subfolder(folder, "_SUCCESS")):
-            start = first + number * span
-            arrived_between(log, start, start + span).write.parquet(folder, mode="overwrite")
-        job.catch_up()
-    return job
+# Arrival times in epoch milliseconds: from the first up to, but without, the second.
+Span = tuple[int, int]
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A log with ``appended_at``, and the folder in which a job finds its deliveries."""
+
+    log: DataFrame
+    inbox: str
+
+    def source(self) -> FileSource:
+        """The source for the job."""
+        make_folder(self.log.sparkSession, self.inbox)
+        return FileSource(self.inbox, as_schema(self.log.dtypes), options={"recursiveFileLookup": "true"})
+
+    def equal_spans(self, count: int) -> list[Span]:
+        """The time from the first to the last arrival, cut into equal spans."""
+        first, last = self.log.agg(F.unix_millis(F.min("appended_at")), F.unix_millis(F.max("appended_at"))).first()
+        if first is None:
+            return []
+        length = (last - first) // count + 1
+        return [(start, start + length) for start in range(first, last + 1, length)]
+
+    def hourly_spans(self) -> list[Span]:
+        """The UTC hours in which rows arrived, oldest first."""
+        hours = self.log.select(floor_ms(F.unix_millis("appended_at"), HOUR_MS)).distinct().collect()
+        return sorted((start, start + HOUR_MS) for (start,) in hours)
+
+    def play(self, job: StreamJob, spans: Iterable[Span]) -> None:
+        """Deliver each span's rows and let the job catch up. Spans that were delivered before are not doubled."""
+        for start, end in spans:
+            folder = subfolder(self.inbox, f"from-{start}")
+            if not exists(self.log.sparkSession, subfolder(folder, "_SUCCESS")):
+                arrived_between(self.log, start, end).write.parquet(folder, mode="overwrite")
+            job.catch_up()

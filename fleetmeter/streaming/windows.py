@@ -1,98 +1,106 @@
-"""Operators on streams: closing event-time windows, and carrying state from one window to the next."""
+"""Closing event-time windows by each deployment's own clock.
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import astuple
+Spark keeps one watermark per query, so a single fast clock would make every other deployment late. These jobs
+keep a clock per deployment instead, in tables beside their output, together with the summaries of open windows.
+A batch is combined per GPU and window before anything else, so a large deployment spreads over the cluster, and
+a backfill can repair what is carried, which it could not do with Spark's stream state.
+"""
+
+from abc import abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
-from fleetmeter.models import seasonal
-from fleetmeter.models.online import STATE_SCHEMA, RunningFit
-from fleetmeter.operators import rules
-from fleetmeter.operators.selection import with_event_time
-from fleetmeter.operators.windows import WINDOW_KEY, gpu_partials, roll_up
-from fleetmeter.schema import as_schema
-
-# Gets a deployment's state, or None at first, and one column of its new windows in time order. Gives the next
-# state, and an array for each column that it adds to those windows.
-WindowStep = Callable[[tuple | None, np.ndarray], tuple[tuple, Sequence[np.ndarray]]]
-
 
-def with_watermark(telemetry: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Add ``event_time`` and bound its disorder. The watermark is shared by all deployments of the stream."""
-    return with_event_time(telemetry).withWatermark("event_time", f"{policy.lateness_ms} milliseconds")
+from fleetmeter.functions.numeric import ColumnOrName
+from fleetmeter.models.folds import STATE_SCHEMA, Step, fold_windows, split_fold
+from fleetmeter.operators import windows
+from fleetmeter.operators.clocks import CLOCK_SCHEMA, CLOSED, LATE, OPEN, advance_clocks, with_fates
+from fleetmeter.operators.windows import WINDOW_KEY
+from fleetmeter.runtime import cached, run_together
+from fleetmeter.sources.job_folder import CLOCKS, OPEN_WINDOWS, SERIES_STATES, WINDOWS_QUERY
+from fleetmeter.streaming.job import DRAIN_MARKER, Query, WindowedJob
 
 
-def event_window(policy: Policy = DEFAULT_POLICY) -> Column:
-    """The tumbling ``window`` that holds a row's ``event_time``."""
-    return F.window("event_time", f"{policy.window_ms} milliseconds")
+class ClosedWindowJob(WindowedJob):
+    """Publish each window once, when its deployment's rows have passed its end by the lateness bound.
 
-
-def closed_windows(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The streaming form of ``efficiency_windows`` over measurable rows: each window once, when it closes.
-
-    State is one small summary per GPU and open window. Rows without a utilisation only move event time on.
+    A row is late only if an earlier batch closed its window; the rows of one batch never make each other late.
+    By default a window is summarised as ``operators.windows`` does.
     """
-    partials = gpu_partials(with_watermark(rows, policy), "deployment_id", event_window(policy))
-    windows = roll_up(partials, "deployment_id", "window").where(F.col("samples") > 0)
-    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-
-
-def fold_windows(
-    windows: DataFrame, column: str, step: WindowStep, added: Mapping[str, str], state_schema: str
-) -> DataFrame:
-    """Run a step over each deployment's closed windows in time order, with its state kept between batches."""
-
-    def advance(_key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(chunks)
-        in_time = new["start_ms"].to_numpy().argsort()
-        given = {name: values.to_numpy()[in_time] for name, values in new.items()}
-        next_state, results = step(state.getOption, given[column])
-        state.update(next_state)
-        yield pd.DataFrame(given | dict(zip(added, results, strict=True)))
-
-    # Times cross into Python as numbers, where no time zone can touch them.
-    rows = windows.withColumn("start_ms", F.unix_millis("window_start")).drop("window_start")
-    schema = as_schema({**dict(rows.dtypes), **added})
-    folded = rows.groupBy("deployment_id").applyInPandasWithState(
-        advance, schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
-    return folded.withColumn("window_start", F.timestamp_millis("start_ms")).drop("start_ms")
-
-
-def scored_windows(windows: DataFrame, model: SeasonalModel = DEFAULT_MODEL) -> DataFrame:
-    """The streaming form of ``seasonal.score_windows``: add ``anomaly`` and ``fc`` to closed windows."""
-
-    def step(state: tuple | None, utilizations: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
-        running = RunningFit(*state or ())
-        numbers, fits = running.windows + np.arange(1, len(utilizations) + 1), [running.fit(model)]
-        for util in utilizations.tolist():
-            running.add(util, model)
-            fits.append(running.fit(model))
-        by_field = np.array(fits).T
-        return astuple(running), [numbers, *by_field[:, 1:], *by_field[:, :-1]]
-
-    fits, fields = ("fit", "prior_fit"), seasonal.fit_fields(model)
-    added = {"window_no": "bigint", **{f"{fit}_{field}": "double" for fit in fits for field in fields}}
-    structs = {fit: F.struct(*(F.expr(f"{fit}_{field} AS {field}") for field in fields)) for fit in fits}
-    fitted = fold_windows(windows, "avg_gpu_util", step, added, STATE_SCHEMA).withColumns(structs)
-    return seasonal.score_fits(fitted, model).select(*windows.columns, "anomaly", "fc")
-
-
-def running_waste_fraction(windows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each closed window's ``verdict``, and the share of its deployment's windows so far that were not ok."""
-
-    def step(state: tuple | None, verdicts: np.ndarray) -> tuple[tuple, list[np.ndarray]]:
-        seen_before, flagged_before = state or (0, 0)
-        seen = seen_before + np.arange(1, len(verdicts) + 1)
-        flagged = flagged_before + np.cumsum(verdicts != "ok")
-        return (int(seen[-1]), int(flagged[-1])), [seen, flagged / seen]
-
-    judged = windows.select(*WINDOW_KEY, rules.verdict(policy).alias("verdict"))
-    added = {"windows_so_far": "bigint", "fraction_so_far": "double"}
-    counted = fold_windows(judged, "verdict", step, added, "seen bigint, flagged bigint")
-    return counted.select(*judged.columns, *added)
+
+    _inputs: Sequence[str] = windows.WINDOW_INPUTS
+    _summary_schema = windows.PARTIAL_SCHEMA
+
+    def late_records(self) -> DataFrame:
+        """The records that came after their window had closed, and that no backfill has recovered since."""
+        return self.store.late_records.read()
+
+    def dropped_rows(self) -> DataFrame:
+        """Per deployment that has late records: the number of these ``dropped_rows``."""
+        return self.late_records().groupBy("deployment_id").agg(F.count("*").alias("dropped_rows"))
+
+    @abstractmethod
+    def _publish(self, closed: DataFrame, batch_id: int) -> None:
+        """Write what follows from the merged summaries of the windows that a batch closes. This may be repeated."""
+
+    def _counts(self) -> Column:
+        """Whether a row counts towards its window. All rows move the clock."""
+        return windows.is_measurable()
+
+    def _summarise(self, rows: DataFrame, *groups: ColumnOrName, also: Sequence[Column]) -> DataFrame:
+        return windows.gpu_partials(rows, *groups, also=also)
+
+    def _merge(self, summaries: DataFrame) -> DataFrame:
+        return windows.merge_partials(summaries, *WINDOW_KEY)
+
+    def _records(self) -> DataFrame:
+        rows = self.source.stream(self.spark)
+        record_id = F.col("record_id") if "record_id" in rows.columns else F.lit(None).cast("bigint")
+        return rows.select(record_id.alias("record_id"), *self._inputs)
+
+    def _queries(self) -> Iterator[Query]:
+        yield Query(WINDOWS_QUERY, self._with_drain_markers(self._records()).writeStream.foreachBatch(self._advance))
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("*", windows.window_start(self.policy), self._counts().alias("counts"))
+        summaries = self._summarise(rows, *WINDOW_KEY, "counts", DRAIN_MARKER, also=[F.max("ts").alias("newest")])
+        still_open = self.store.carried(OPEN_WINDOWS, self._summary_schema, batch_id - 1)
+        with cached(summaries) as fresh:
+            pending = fresh.unionByName(still_open.withColumn("counts", F.lit(True)), allowMissingColumns=True)
+            judged, fate = with_fates(pending, self._move_clocks(fresh, batch_id)), F.col("fate")
+            closed, stay_open = (self._merge(judged.where(F.col("counts") & (fate == one))) for one in (CLOSED, OPEN))
+            writes = [
+                partial(self._publish, closed, batch_id),
+                partial(self.store.carry, OPEN_WINDOWS, stay_open, batch_id),
+                partial(self._keep_late, rows, judged.where(fate == LATE).select(*WINDOW_KEY), batch_id),
+            ]
+            run_together(batch.sparkSession, writes)
+
+    def _move_clocks(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        is_record = F.col(DRAIN_MARKER).isNull()
+        is_unplaced = is_record & (F.col("deployment_id").isNull() | F.col("window_start").isNull())
+        markers, unplaced = fresh.agg(F.count(DRAIN_MARKER), F.count_if(is_unplaced)).first()
+        if unplaced:
+            raise ValueError(f"Batch {batch_id} holds records without a deployment or a poll time")
+        before = self.store.carried(CLOCKS, CLOCK_SCHEMA, batch_id - 1)
+        self.store.carry(CLOCKS, advance_clocks(fresh.where(is_record), before, self.policy, markers > 0), batch_id)
+        return self.store.carried(CLOCKS, CLOCK_SCHEMA, batch_id)
+
+    def _keep_late(self, rows: DataFrame, late_windows: DataFrame, batch_id: int) -> None:
+        if not late_windows.isEmpty():
+            late = rows.join(late_windows, list(WINDOW_KEY), "semi")
+            self.store.late_records.append(late.select("record_id", "deployment_id", "gpu_uuid", "ts"), batch_id)
+
+    @contextmanager
+    def _folded(
+        self, closed: DataFrame, batch_id: int, step: Step, outputs: Sequence[str], value: str = "avg_gpu_util"
+    ) -> Iterator[DataFrame]:
+        """Closed windows with the outputs of a step that goes on from where the last batch left each deployment."""
+        before = self.store.carried(SERIES_STATES, STATE_SCHEMA, batch_id - 1)
+        with cached(fold_windows(closed, before, step, outputs, value)) as folded:
+            stepped, states = split_fold(folded)
+            self.store.carry(SERIES_STATES, states, batch_id)
+            yield stepped

@@ -1,11 +1,12 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from fleetmeter.operators.series import MIN_SLICED_ROWS_SETTING
-from tests.support.builders import settings
+from tests.support.builders import Inbox, settings
 from tests.support.hostile import write_hostile_tables
 
 
@@ -32,6 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A folder of realistic input tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -48,3 +51,15 @@ def slicing(spark: SparkSession) -> Iterator[None]:
     """Slice every series that holds more than one partition's share of the rows, however few they are."""
     with settings(spark, {MIN_SLICED_ROWS_SETTING: "0"}):
         yield
+
+
+@pytest.fixture
+def inbox(spark: SparkSession, tmp_path: Path) -> Inbox:
+    """A folder of telemetry for a continuous job to follow."""
+    return Inbox(tmp_path / "inbox")
+
+
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    """An output folder for a job."""
+    return str(tmp_path / "output")

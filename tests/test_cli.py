@@ -7,7 +7,8 @@ import pytest
 from fleetmeter.cli import main, named_queries
 from fleetmeter.jobs.governance import GovernanceStore
 from fleetmeter.sources.sweeps import write_captures
-from tests.support.builders import record, table
+from tests.support.builders import avro_schema, moment, record, table
+from tests.support.plain import encode_frame
 
 
 def run(*arguments):
@@ -29,13 +30,25 @@ def test_query_and_bridge_write_their_results(spark, hostile_dir, tmp_path):
     assert sorted(outcomes.collect()) == [("quarantine",), ("records",)]
 
 
-def test_govern_keeps_a_far_future_row_out_of_the_windows_but_in_the_archive(spark, tmp_path):
+def test_govern_and_backfill_agree_even_on_a_far_future_row(spark, tmp_path):
     records = [record(ts=ts, gpu_util_pct=99.0) for ts in (1_700_000_000_000, 99_000_000_000_000)]
     (tmp_path / "telemetry.json").write_text("\n".join(map(json.dumps, records)))
     run("govern", tmp_path / "telemetry.json", tmp_path / "live", "--format", "json", "--drain")
     run("backfill", tmp_path / "live" / "lakes" / "telemetry", tmp_path / "rebuilt")
+    run("compact", tmp_path / "live")
     stores = (GovernanceStore(spark, str(tmp_path / name)) for name in ("live", "rebuilt"))
-    assert [store.table("remediation").count() for store in stores] == [1, 2]
+    assert [store.table("remediation").count() for store in stores] == [2, 2]
+
+
+def test_govern_reads_encoded_frames_and_keeps_dead_letters(spark, tmp_path):
+    message = encode_frame(1, avro_schema(), record(gpu_util_pct=99.0))
+    frames = [(1, moment(0), None, message), (2, moment(0), None, message[:-1])]
+    table(spark, frames, "topic_frames").write.parquet(str(tmp_path / "topic"))
+    table(spark, [(1, avro_schema())], "schema_versions").write.parquet(str(tmp_path / "registry"))
+    run("govern", tmp_path / "topic", tmp_path / "live", "--registry", tmp_path / "registry", "--drain")
+    store = GovernanceStore(spark, str(tmp_path / "live"))
+    assert store.table("waste").count() == 1
+    assert store.dead_letters.read().select("msg_value", "status").collect() == [(message[:-1], "bad_body")]
 
 
 def test_frontiers_and_report_start_from_captures(spark, hostile_dir, tmp_path, capsys):

@@ -133,11 +133,10 @@ class TestStl:
     def test_a_flat_series_is_all_trend(self, length):
         assert stl.stl(np.full(length, 42.0), 12).trend == pytest.approx([42] * length)
 
-    def test_chunks_leave_no_seams(self, spark):
-        values = cyclic(2_000, noise=1.0)
-        chunked = in_order(stl.stl_decompose(series(spark, a=values), chunk_windows=250))
-        whole = stl.stl(values, 12)
-        np.testing.assert_allclose(chunked[["trend", "seasonal"]].T, [whole.trend, whole.seasonal], atol=0.25)
+    def test_chunks_change_nothing_even_where_the_noise_changes(self, spark):
+        values = np.concatenate([cyclic(3_000, noise=0.5), cyclic(3_000, noise=8.0)])
+        chunked = in_order(stl.stl_decompose(series(spark, a=values), chunk_windows=700))
+        np.testing.assert_allclose(chunked[list(stl.Components._fields)].T, stl.stl(values, 12), atol=1e-9)
 
 
 class TestRefittedModel:
@@ -152,15 +151,20 @@ class TestRefittedModel:
         assert (actual - rows["expected_util"]).abs().mean() < (actual - earlier_mean)[judged].abs().mean()
 
     def test_neither_chunks_nor_later_windows_change_a_band(self, spark):
-        values, columns = cyclic(300), [*KEY, "anomaly.*"]
-        whole = refitted.refitted_anomalies(series(spark, a=values[:250]), history_cycles=4)
-        chunked = refitted.refitted_anomalies(series(spark, a=values), history_cycles=4, chunk_windows=31)
+        values, columns, model = cyclic(300), [*KEY, "anomaly.*", "fc"], SeasonalModel(history_cycles=4)
+        whole = refitted.RefittedScorer(model).score(series(spark, a=values[:250]))
+        chunked = refitted.RefittedScorer(model, chunk_windows=31).score(series(spark, a=values))
         assert_same_rows(chunked.select(columns).orderBy(KEY).limit(250), whole.select(columns))
 
+    def test_a_burst_after_a_nearly_flat_past_gives_no_wild_expectation(self):
+        values = np.concatenate([5 + 1e-4 * 1.15 ** np.arange(42), [100, 0, 100, 0, 100, 100]])
+        expected = refitted.RefittedScorer().step((), values)[1][1][30:]
+        assert ((expected >= 0) & (expected <= 100)).all()
+
     def test_follows_a_changed_pattern_and_feeds_the_alert_rule(self, spark):
         values = np.concatenate([cyclic(240), 110 - cyclic(240, seed=2)])
         values[470] -= 20
-        alerts = efficiency_alerts(refitted.refitted_anomalies(series(spark, a=values, flat=[7.3] * 60)))
+        alerts = efficiency_alerts(refitted.RefittedScorer().score(series(spark, a=values, flat=[7.3] * 60)))
         flags = {(row["deployment_id"], row["window_start"]): row["efficiency_flag"] for row in rows_of(alerts)}
         assert flags["a", moment(470 * 15)] == "IDLE_WASTE"
         assert {name for name, _ in flags} == {"a"} and len(flags) < 0.12 * len(values)
@@ -301,3 +305,7 @@ class TestRegimes:
         records = [record(15 * index, gpu_util_pct=5.0 + 90 * (index % 2)) for index in range(6)]
         clustered = regimes.cluster_regimes(efficiency_windows(log(spark, records)))
         assert sorted(clustered.groupBy("regime").count().collect()) == [(0, 3), (1, 3)]
+
+    def test_regimes_that_have_not_settled_are_an_error(self, spark):
+        with pytest.raises(RuntimeError, match="not settled"):
+            regimes.cluster_regimes(efficiency_windows(log(spark, [record()])), max_passes=1)

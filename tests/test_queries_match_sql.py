@@ -29,6 +29,7 @@ from tests.support.compare import as_arrow, assert_same_rows, run_sql
 EQUIVALENT_SQL = {
     governance.governance_stream: governance_sql.GOVERNANCE_OVERVIEW,
     governance.governance_backfill: governance_sql.HOURLY_GOVERNANCE_COUNTS,
+    governance.governance_lakehouse: governance_sql.REPAIRED_OVERVIEW,
     governance.stream_anomaly_table: governance_sql.ANOMALIES,
     governance.stream_alerts_lake: governance_sql.ALERTS,
     governance.stream_forecast_table: governance_sql.FORECASTS,
@@ -97,6 +98,7 @@ EQUIVALENT_SQL = {
     sweeps.rightsizing_choice: sweeps_sql.RIGHTSIZING_CHOICE,
     models.seasonal_decompose: models_sql.SEASONAL_DECOMPOSITION,
     models.seasonal_ar_bands: models_sql.SEASONAL_BANDS,
+    models.saturation_latency_incidents: models_sql.LATENCY_INCIDENTS,
     models.forecast_backtest: models_sql.FORECAST_BACKTEST,
     models.season_length_detection: models_sql.SEASON_LENGTHS,
 }

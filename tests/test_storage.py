@@ -1,5 +1,6 @@
 """Lakes, Avro files, the history table, and batch jobs that must be safe to run again."""
 
+import json
 import math
 
 import pytest
@@ -15,6 +16,7 @@ from fleetmeter.schema import RECORD_FIELDS
 from fleetmeter.sources.avro_files import avro_source, write_avro
 from fleetmeter.sources.lake import raw_archive
 from fleetmeter.sources.registry import RecordSchema, SchemaError
+from fleetmeter.sources.sweeps import read_captures
 from fleetmeter.streaming.governance import GovernanceJob
 from tests.support.builders import avro_schema, log, millis, moment, record, series
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -47,6 +49,29 @@ class TestLake:
         assert folders == {"day=14/hour=23", "day=15/hour=00"}
         assert lake.read_range(spark, 0, 1).isEmpty()
 
+    def test_a_streamed_lake_is_read_by_hour_and_a_replay_doubles_nothing(self, spark, tmp_path):
+        lake = raw_archive(str(tmp_path))
+        for batch_id in (0, 1, 1):
+            lake.write_batch(log(spark, [record(batch_id), record(HOUR_S)]), batch_id)
+        within = lake.read_range(spark, millis(0), millis(HOUR_S))
+        assert sorted(row.ts for row in within.collect()) == [millis(0), millis(1)]
+        assert all("hour=08" in path for path in within.inputFiles())
+
+
+def test_a_damaged_line_fails_whatever_reads_it(spark, tmp_path):
+    # A record that is cut off on purpose.
+    cut_off = json.dumps(record())[:-9]
+    for folder in ("archive/year=2027/month=01/day=15/hour=08", "captures/run_id=1"):
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "part.json").write_text(cut_off)
+    for read in (
+        lambda: backfill(spark, str(tmp_path / "archive"), str(tmp_path / "output")),
+        raw_archive(str(tmp_path / "archive")).read_range(spark, millis(0), millis(1)).collect,
+        read_captures(spark, str(tmp_path / "captures")).collect,
+    ):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            read()
+
 
 class TestAvroFiles:
     def test_files_keep_arrival_order_and_a_rerun_replaces_them(self, spark, tmp_path):
@@ -88,6 +113,13 @@ def test_history_table_replaces_only_the_dates_it_is_given(spark, tmp_path):
     assert (layout["event_date"], layout["deployment_id"]) == ((True, False), (False, True))
 
 
+def test_the_history_summary_is_not_tied_to_the_buckets(spark, tmp_path, capsys):
+    history = publishing.compact_archive(log(spark, [record()]), "summed_history", str(tmp_path), buckets=2)
+    publishing.daily_history(history).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Bucketed: false" in plan and "hashpartitioning(_groupingexpression" in plan
+
+
 def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     archive, output = raw_archive(str(tmp_path / "archive")), str(tmp_path / "output")
     archive.write(log(spark, [record(0, gpu_util_pct=99.0), record(15, gpu_util_pct=99.0)]))
@@ -132,6 +164,19 @@ def test_a_stored_reply_is_never_replaced_and_the_model_sees_only_new_summaries(
     assert replies([1, 2, 50, 3], second_model) == [*stored, "Second."]
 
 
+def test_a_failing_model_loses_only_the_replies_of_one_hour(spark, tmp_path):
+    def failing_model(_instruction, summaries):
+        if any("avg_util=2." in summary for summary in summaries):
+            raise ConnectionError("simulated outage")
+        return ["First."] * len(summaries)
+
+    events = idle_events(series(spark, chat=[1, *[50] * 239, 2]))
+    with pytest.raises(Exception, match="simulated outage"):
+        recommend(events, str(tmp_path), failing_model)
+    stored = recommend(events, str(tmp_path), lambda _instruction, summaries: ["Second."] * len(summaries))
+    assert [row.recommendation for row in stored.orderBy("window_start").collect()] == ["First.", "Second."]
+
+
 def test_the_offline_model_advises_on_every_idle_window(spark, hostile_dir):
     events = f"""
         SELECT deployment_id, window_start, event_type,

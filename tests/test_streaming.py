@@ -4,12 +4,9 @@ import itertools
 import math
 import time
 from datetime import timedelta
-from random import Random
-
-import pytest
 
 from fleetmeter.config import SeasonalModel
-from fleetmeter.jobs.governance import RAW_LAKE, TABLES, backfill
+from fleetmeter.jobs.governance import RAW_LAKE, backfill
 from fleetmeter.operators.bridge import scrapes_to_telemetry
 from fleetmeter.operators.windows import efficiency_windows
 from fleetmeter.plans import windows
@@ -22,45 +19,10 @@ from fleetmeter.streaming.clocks import DeploymentClockJob
 from fleetmeter.streaming.governance import GovernanceJob
 from fleetmeter.streaming.ingest import DeduplicationJob, ScrapeIngestJob, TopicDecodeJob
 from fleetmeter.streaming.monitors import IdleEventJob, WasteFractionJob
-from tests.support.builders import Inbox, as_log, avro_schema, log, moment, record, scrape, table
+from tests.support.builders import Inbox, as_log, avro_schema, log, millis, moment, record, scrape, table
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.plain import encode_frame
-
-
-@pytest.fixture
-def inbox(spark, tmp_path):
-    return Inbox(tmp_path / "inbox")
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
-def crash_after_writing(job, handler: str) -> None:
-    """Let the job's next batch write everything and then fail, so that a restart has to replay it."""
-    write = getattr(job, handler)
-
-    def write_and_fail(batch, batch_id):
-        write(batch, batch_id)
-        raise OSError("simulated crash")
-
-    setattr(job, handler, write_and_fail)
-    with pytest.raises(Exception, match="simulated crash"):
-        job.catch_up()
-    assert not any(query.isActive for query in job.running.values())
-
-
-def cyclic_fleet():
-    """Twenty minutes across an hour boundary: a cyclic deployment on two GPUs, a wasteful one and an ignored one."""
-    random = Random(3)
-    for second in range(-600, 600, 5):
-        wave = 50 + 45 * math.sin(2 * math.pi * second / 180) + random.gauss(0, 2)
-        counters = {"generation_tokens_total": 10_000 + 3 * second, "energy_mj": 10**6 + 900 * second}
-        for gpu in ("GPU-1", "GPU-2"):
-            yield record(second, gpu_uuid=gpu, gpu_util_pct=2.0 if 210 <= second < 240 else wave, **counters)
-        yield record(second, deployment_id="busy", gpu_util_pct=random.uniform(92, 99), **counters)
-        yield record(second, deployment_id="ignored")
+from tests.support.streams import assert_same_tables, crash_after_writing, cyclic_fleet
 
 
 def test_governance_with_stops_and_a_crash_equals_the_backfill_of_its_own_archive(spark, inbox, output, tmp_path):
@@ -82,10 +44,7 @@ def test_governance_with_stops_and_a_crash_equals_the_backfill_of_its_own_archiv
         row["record_id"] for row in rows if row["deployment_id"] != "ignored"
     ]
     rebuilt = backfill(spark, archive.path, str(tmp_path / "rebuilt"), model=model)
-    nested = {"anomalies": "anomaly.*", "forecasts": "inline_outer(fc)"}
-    for name in TABLES:
-        flat = ["deployment_id", "window_start", nested[name]] if name in nested else ["*"]
-        assert_same_rows(streamed.table(name).selectExpr(flat), rebuilt.table(name).selectExpr(flat))
+    assert_same_tables(streamed, rebuilt)
     for name in ("alerts", "capacity_risk"):
         assert_same_rows(streamed.lake(name).read(spark).drop("hour_start"), streamed.table(name))
     lake_files = list((tmp_path / "output" / "lakes").glob("*/year=2027/month=01/day=15/hour=0[78]/**/*.json"))
@@ -97,12 +56,13 @@ def test_a_late_row_counts_only_while_its_window_is_open(spark, inbox, output):
     try:
         for seconds in ([1, 2, 14, 19], [3, 21], [22], [4, 65]):
             inbox.deliver(as_log(record(second, gpu_util_pct=float(second % 60)) for second in seconds))
-            job.running["idle_events"].processAllAvailable()
+            job.running["windows"].processAllAvailable()
     finally:
         job.stop()
     closed = {row["window_start"]: row["avg_gpu_util"] for row in rows_of(job.events())}
     assert closed == {moment(0): (1 + 2 + 14 + 3) / 4, moment(15): (19 + 21 + 22) / 3}
-    assert job.dropped_by_watermark() == 1
+    assert job.dropped_rows().collect() == [("chat", 1)]
+    assert job.late_records().first().ts == millis(4)
 
 
 def test_a_live_job_follows_a_topic(spark, tmp_path, output):
