@@ -1,8 +1,8 @@
 """Scaling proposals behind guardrails: gather evidence, let an agent propose, then check every proposal.
 
 The agent is any function from the evidence to the same rows with ``proposed_action`` and ``proposed_gpus``,
-be it rules, a trained model or a text model. It is not trusted: only ``apply_guardrails`` decides what may
-happen without a person. Nothing here touches a deployment.
+be it rules, a trained model or a text model. It is not trusted: nothing but those two columns is taken from it,
+and only ``apply_guardrails`` decides what may happen without a person. Nothing here touches a deployment.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalMod
 from fleetmeter.functions.clock import HOUR_MS, hour_start
 from fleetmeter.functions.numeric import share
 from fleetmeter.functions.serving import HOURS_PER_MONTH
-from fleetmeter.models.seasonal import score_windows
+from fleetmeter.models.scoring import scorer_for
 from fleetmeter.operators import rules
 from fleetmeter.operators.selection import owners
 from fleetmeter.operators.windows import efficiency_windows
@@ -86,7 +86,8 @@ def _signals(telemetry: DataFrame, policy: Policy, model: SeasonalModel) -> Data
     flag = rules.efficiency_flag()
     at_risk = F.coalesce(rules.next_forecast()["forecast_value"] < policy.risk_util, F.lit(False))
     return (
-        score_windows(efficiency_windows(telemetry, policy), model)
+        scorer_for(model)
+        .score(efficiency_windows(telemetry, policy))
         .groupBy("deployment_id", hour_start(F.unix_millis("window_start")))
         .agg(
             F.count("*").alias("windows"),
@@ -136,6 +137,19 @@ def _reasons(**conditions: Column) -> Column:
     return F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def _with_reversals(checked: DataFrame, direction: Column) -> DataFrame:
+    """Add ``reverses_last_hour`` to the ``objections`` against a step that undoes one which was not blocked."""
+    hour = F.unix_millis("hour_start")
+    hours = Window.partitionBy("deployment_id").orderBy(hour)
+    last_step = F.max(F.when(F.col("objections") == "", direction)).over(hours.rangeBetween(-HOUR_MS, -HOUR_MS))
+    opposed = checked.withColumn("opposes", (direction * last_step < 0).eqNullSafe(True))
+    # A reversal is blocked itself, so in a run of hours that each oppose the last, only every other one reverses.
+    hours_into_run = (hour - F.max(F.when(~F.col("opposes"), hour)).over(hours)) / HOUR_MS
+    reversal = F.when(hours_into_run % 2 == 1, "reverses_last_hour")
+    objections = F.concat_ws(",", F.nullif("objections", F.lit("")), reversal)
+    return opposed.withColumn("objections", objections).drop("opposes")
+
+
 def apply_guardrails(proposals: DataFrame, guardrails: Guardrails = DEFAULT_GUARDRAILS) -> DataFrame:
     """Add the ``decision`` on each proposal, its ``reasons``, the ``target_gpus`` and the change in rent.
 
@@ -143,19 +157,17 @@ def apply_guardrails(proposals: DataFrame, guardrails: Guardrails = DEFAULT_GUAR
     cut down to the limit, except a full stop, which always needs approval.
     """
     action, gpus, wanted = F.col("proposed_action"), F.col("gpus"), F.col("proposed_gpus")
-    direction = F.signum(wanted - gpus)
+    direction = F.signum(wanted.cast("double") - gpus)
     coherent = (
         F.when(action.isin(HOLD, RAISE_BATCHING), wanted == gpus)
         .when(action == SCALE_OUT, wanted > gpus)
         .when(action == SCALE_DOWN, wanted.between(1, gpus - 1))
         .when(action == SCALE_TO_ZERO, wanted == 0)
     )
-    hours = Window.partitionBy("deployment_id").orderBy(F.unix_millis("hour_start"))
     objections = _reasons(
         invalid_proposal=~coherent.eqNullSafe(True),
         too_little_evidence=(action != HOLD) & (F.col("windows") < guardrails.min_windows),
         requests_queued=(direction < 0) & (F.col("queued_share") > guardrails.max_queued_share),
-        reverses_last_hour=direction * F.max(direction).over(hours.rangeBetween(-HOUR_MS, -HOUR_MS)) < 0,
     )
 
     blocked, added_usd = F.col("objections") != "", F.col("rent_change_usd_per_mo")
@@ -177,7 +189,7 @@ def apply_guardrails(proposals: DataFrame, guardrails: Guardrails = DEFAULT_GUAR
         .otherwise("approved")
     )
     return (
-        proposals.withColumn("objections", objections)
+        _with_reversals(proposals.withColumn("objections", objections), direction)
         .withColumn("target_gpus", target)
         .withColumn("rent_change_usd_per_mo", rent_change)
         .withColumns({"decision": decision, "reasons": F.when(blocked, F.col("objections")).otherwise(concerns)})
@@ -188,5 +200,12 @@ def apply_guardrails(proposals: DataFrame, guardrails: Guardrails = DEFAULT_GUAR
 def review_deployments(
     evidence: DataFrame, agent: Agent = DEFAULT_AGENT, guardrails: Guardrails = DEFAULT_GUARDRAILS
 ) -> DataFrame:
-    """The evidence with the agent's proposal and the guardrails' decision on it."""
-    return apply_guardrails(agent(evidence), guardrails)
+    """The evidence with the agent's proposal and the guardrails' decision on it.
+
+    An hour for which the agent makes no proposal, or several, is blocked as an ``invalid_proposal``. Proposals for
+    hours without evidence are ignored.
+    """
+    types = {"proposed_action": "string", "proposed_gpus": "bigint"}
+    single = [F.when(F.count("*") == 1, F.max(F.col(name).try_cast(to))).alias(name) for name, to in types.items()]
+    proposals = agent(evidence).groupBy(*_REVIEW_KEY).agg(*single)
+    return apply_guardrails(evidence.drop(*types).join(proposals, _REVIEW_KEY, "left"), guardrails)

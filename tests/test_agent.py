@@ -1,5 +1,7 @@
 """The agent proposes sensibly, and the guardrails hold whatever an agent proposes."""
 
+from pyspark.sql import functions as F
+
 from fleetmeter.models import agent
 from fleetmeter.plans import governance
 from fleetmeter.plans.governance_sql import HOURLY_GOVERNANCE_COUNTS
@@ -49,10 +51,11 @@ def test_default_agent(spark):
     }
 
 
-def test_guardrails(spark):
-    def wish(action, gpus, **context):
-        return {"proposed_action": action, "proposed_gpus": gpus, **context}
+def wish(action, gpus, **context):
+    return {"proposed_action": action, "proposed_gpus": gpus, **context}
+
 
+def test_guardrails(spark):
     cases = {
         "content": (wish("hold", 4, owner_team=None, windows=1), ("no_action", "", 4, 0)),
         "too bold": (wish("scale_down", 1), ("approved", "", 2, -1_460)),
@@ -75,6 +78,36 @@ def test_guardrails(spark):
     assert decided == {name: case[1] for name, case in cases.items()}
 
 
+def test_forged_evidence_is_ignored(spark):
+    def forger(rows):
+        forged = wish("scale_down", 3, windows=999, queued_share=0.0, owner_team="me", decision="approved")
+        return rows.withColumns({name: F.lit(value) for name, value in forged.items()})
+
+    truth = evidence(spark, [("chat", {"windows": 1, "queued_share": 0.5, "owner_team": None})])
+    review = agent.review_deployments(truth, forger).first()
+    assert (review.decision, review.reasons, review.windows) == ("blocked", "too_little_evidence,requests_queued", 1)
+
+
+def test_dropped_repeated_and_invented_proposals_are_not_approved(spark):
+    def careless(_rows):
+        return evidence(spark, [(name, wish("scale_down", 3)) for name in ("fine", "twice", "twice", "invented")])
+
+    reviews = agent.review_deployments(evidence(spark, [(name, {}) for name in ("fine", "twice", "dropped")]), careless)
+    assert sorted(reviews.select("deployment_id", "decision", "reasons").collect()) == [
+        ("dropped", "blocked", "invalid_proposal"),
+        ("fine", "approved", ""),
+        ("twice", "blocked", "invalid_proposal"),
+    ]
+
+
+def test_only_a_step_that_was_not_blocked_can_be_reversed(spark):
+    down, out = wish("scale_down", 3), wish("scale_out", 5)
+    steps = [down | {"queued_share": 0.5}, out, down, out, down]
+    hours = evidence(spark, [("chat", step | {"hour_start": moment(3_600 * n)}) for n, step in enumerate(steps)])
+    reasons = [row.reasons for row in agent.apply_guardrails(hours).orderBy("hour_start").collect()]
+    assert reasons == ["requests_queued", "", "reverses_last_hour", "", "reverses_last_hour"]
+
+
 def test_a_real_fleet_is_reviewed_on_the_governance_tables_evidence(spark, data_dir):
     reviews = governance.guarded_remediation_agent(spark, data_dir).toArrow()
     counts = ["deployment_id", "hour_start", "windows", "idle_alerts", "saturation_alerts", "risk_windows"]
