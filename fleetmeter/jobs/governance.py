@@ -1,5 +1,6 @@
 """The six governance tables and three lakes, and the batch job that rebuilds the tables from the archive."""
 
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from fleetmeter.operators.clocks import CLOCK_SCHEMA, OPEN, advance_clocks, with
 from fleetmeter.operators.windows import WINDOW_FIGURES, WINDOW_KEY
 from fleetmeter.runtime import cut_lineage, run_together
 from fleetmeter.sources.files import no_rows
-from fleetmeter.sources.folders import exists, is_same_place, numbers_in, subfolder, touch
+from fleetmeter.sources.folders import exists, is_same_place, make_folder, numbers_in, subfolder, touch
 from fleetmeter.sources.job_folder import CLOCKS, OPEN_WINDOWS, SERIES_STATES, WINDOWS_QUERY, JobFolder
 from fleetmeter.sources.lake import HourlyLake, raw_archive
 from fleetmeter.sources.tables import CellTable
@@ -75,6 +76,12 @@ def derive_table(name: str, scored: DataFrame, policy: Policy = DEFAULT_POLICY)
     raise ValueError(f"There is no governance table named {name}")
 
 
+def _settings_code(policy: Policy, model: SeasonalModel) -> int:
+    """A number for the settings that shape open windows and model states."""
+    shape = policy.window_ms, model.method, model.period, model.seasonal, model.history_cycles
+    return zlib.crc32(repr(shape).encode())
+
+
 @dataclass(frozen=True)
 class GovernanceStore(JobFolder):
     """An output folder of the continuous job and of the backfill, which share one layout."""
@@ -96,20 +103,26 @@ class GovernanceStore(JobFolder):
         last_batch = self.last_batch(WINDOWS_QUERY)
         run_together(self.spark, [partial(self.cells(name).compact, last_batch) for name in TABLES])
 
-    def is_half_backfilled(self) -> bool:
-        """Whether the last backfill failed, so that the tables may not fit what the job carries."""
-        return self._backfills("started")[-1:] != self._backfills("finished")[-1:]
-
     @contextmanager
-    def backfilling(self) -> Iterator[None]:
-        """Record the start of a backfill, and its end if it succeeds."""
-        number = len(self._backfills("started"))
-        touch(self.spark, subfolder(self.folder, "backfills", f"started-{number}"))
+    def new_history(self, policy: Policy, model: SeasonalModel) -> Iterator[None]:
+        """Record that the tables and all that is carried are being made anew, and on success, with which settings."""
+        history = subfolder(self.folder, "histories", str(len(self._histories())))
+        make_folder(self.spark, history)
         yield
-        touch(self.spark, subfolder(self.folder, "backfills", f"finished-{number}"))
+        touch(self.spark, subfolder(history, f"settings-{_settings_code(policy, model)}"))
+
+    def continue_history(self, policy: Policy, model: SeasonalModel) -> None:
+        """Make sure that a job with these settings can go on from what the folder holds."""
+        if not self._histories():
+            touch(self.spark, subfolder(self.folder, "histories", "0", f"settings-{_settings_code(policy, model)}"))
+        recorded = numbers_in(self.spark, subfolder(self.folder, "histories", str(self._histories()[-1])), "settings-")
+        if not recorded:
+            raise RuntimeError(f"A backfill of {self.folder} has not finished; run it again first")
+        if recorded != [_settings_code(policy, model)]:
+            raise RuntimeError(f"{self.folder} was made with another window length or model; backfill it to change them")
 
-    def _backfills(self, event: str) -> list[int]:
-        return numbers_in(self.spark, subfolder(self.folder, "backfills"), f"{event}-")
+    def _histories(self) -> list[int]:
+        return numbers_in(self.spark, subfolder(self.folder, "histories"))
 
     def lake(self, name: str) -> HourlyLake:
         """One of the ``LAKES``."""
@@ -194,6 +207,6 @@ def backfill(
         partial(store.carry, SERIES_STATES, _model_states(scored, scorer), last_batch),
         partial(store.late_records.overwrite, no_rows(spark, store.late_records.schema)),
     ]
-    with store.backfilling():
+    with store.new_history(policy, model):
         run_together(spark, writes)
     return store

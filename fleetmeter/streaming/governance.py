@@ -25,7 +25,7 @@ class GovernanceJob(ClosedWindowJob):
     All other outputs derive from those scored windows. Only window rows ever reach Python. While the job is
     stopped, ``backfill`` can repair its folder from the archive, and the job then goes on from the repaired history.
 
-    What the job carries is shaped by the arguments, so keep them the same for the life of an output folder.
+    Keep the arguments the same for the life of an output folder. Only a backfill can change its windows or model.
 
     Args:
         spark: The session.
@@ -60,7 +60,7 @@ class GovernanceJob(ClosedWindowJob):
         self._archives = RAW_LAKE in lakes
         self._writers = [(name, self.store.cells(name).append) for name in tables]
         self._writers += [(name, self.store.lake(name).write_batch) for name in lakes if name != RAW_LAKE]
-        self._scorer = scorer_for(model)
+        self._model, self._scorer = model, scorer_for(model)
         if self._archives:
             self._inputs = RECORD_FIELDS
 
@@ -68,8 +68,7 @@ class GovernanceJob(ClosedWindowJob):
         return select_deployments(super()._records(), self._deployments)
 
     def _queries(self) -> Iterator[Query]:
-        if self.store.is_half_backfilled():
-            raise RuntimeError(f"A backfill of {self.output} has not finished; run it again first")
+        self.store.continue_history(self.policy, self._model)
         return super()._queries()
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:

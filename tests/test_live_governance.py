@@ -69,7 +69,7 @@ def test_a_backfill_recovers_late_rows_and_the_job_goes_on_from_it(spark, inbox,
 
     # Tiny Arrow batches cut every series many times on its way through Python.
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        backfill(spark, store.lake(RAW_LAKE).path, output)
+        backfill(spark, store.lake(RAW_LAKE).path, output, model=model)
         inbox.deliver(rows[800:])
         assert job().drain().dropped_rows().isEmpty()
     store.compact()
@@ -78,10 +78,13 @@ def test_a_backfill_recovers_late_rows_and_the_job_goes_on_from_it(spark, inbox,
     assert (one_hour.count(), len(one_hour.inputFiles())) == (40, 1)
 
 
-def test_the_job_does_not_go_on_from_a_failed_backfill(spark, inbox, output, tmp_path, monkeypatch):
+def test_the_job_does_not_go_on_from_another_model_or_a_failed_backfill(spark, inbox, output, tmp_path, monkeypatch):
     def crash(*_arguments):
         raise OSError("simulated crash")
 
+    GovernanceJob(spark, inbox.source, output).catch_up()
+    with pytest.raises(RuntimeError, match="another window length or model"):
+        GovernanceJob(spark, inbox.source, output, model=SeasonalModel(method="stl")).catch_up()
     monkeypatch.setattr(jobs, "run_together", crash)
     with pytest.raises(OSError, match="simulated crash"):
         backfill(spark, str(tmp_path / "archive"), output)
@@ -96,10 +99,12 @@ def test_a_record_without_a_deployment_stops_the_job(spark, inbox, output):
 
 
 def test_every_frame_of_the_topic_is_accounted_for(spark, data_dir):
-    frames, registry = table_source(data_dir, "topic_frames"), load_registry(load_table(spark, data_dir, "schema_versions"))
+    frames = table_source(data_dir, "topic_frames")
+    registry = load_registry(load_table(spark, data_dir, "schema_versions"))
     expected = f"""
         WITH judged AS (
-            SELECT record_id AS frame_id, if(is_late, 'late', if(isfinite(gpu_util_pct), 'counted', 'skipped')) AS outcome,
+            SELECT record_id AS frame_id,
+                if(is_late, 'late', if(isfinite(gpu_util_pct), 'counted', 'skipped')) AS outcome,
                 deployment_id, epoch_ms(ts // 15000 * 15000) AS window_start
             FROM ({HOURLY_LATENESS})
         ), described AS (
@@ -108,7 +113,8 @@ def test_every_frame_of_the_topic_is_accounted_for(spark, data_dir):
         FROM judged LEFT JOIN described USING (outcome, deployment_id, window_start)
         UNION ALL BY NAME SELECT frame_id, status AS outcome FROM undecoded
     """
-    records, undecoded = DecodedTopic(frames, registry).read(spark), dead_letters(decode_frames(frames.read(spark), registry))
+    records = DecodedTopic(frames, registry).read(spark)
+    undecoded = dead_letters(decode_frames(frames.read(spark), registry))
     outcomes = as_arrow(governance.governance_from_topic(spark, data_dir))
     assert_same_rows(outcomes, run_sql(data_dir, expected, gpu_telemetry=records, undecoded=undecoded))
     assert {"counted", "late", "bad_body"} <= set(outcomes["outcome"].to_pylist())
