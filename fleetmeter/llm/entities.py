@@ -31,6 +31,7 @@ _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _IN_MAILBOX = r"[\p{L}\p{N}._%+-]"
 _DOMAIN = r"(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+"
 _CAPITALISED = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++"
+_SURNAME = f"{_CAPITALISED}(?:-{_CAPITALISED})?"
 _NO_LETTER_BEFORE = r"(?<!\p{L})"
 # Each long look-behind follows a short one that nearly always fails, which keeps the search fast.
 _AFTER_SECRET_NAME = (
@@ -103,7 +104,7 @@ class Detector:
             _Form("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
             _Form("secret", f"(?:{KEY_PREFIXES})[A-Za-z0-9_-]{{16,}}+"),
             _Form("given_name", given, capital + _NO_LETTER_BEFORE, word_end),
-            _Form("surname", f"{_CAPITALISED}(?:-{_CAPITALISED})?", f"{capital}(?:{_AFTER_TITLE}|{after_name})", word_end),
+            _Form("surname", _SURNAME, f"{capital}(?:{_AFTER_TITLE}|{after_name})", word_end),
             _Form("secret", r"(?=[A-Za-z/+_-]*+\d|[A-Za-z/+_-]{20})[A-Za-z0-9/+_-]{8,}+", _AFTER_SECRET_NAME),
         ]
 

@@ -9,8 +9,12 @@ from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, assert_native, edit
 from tests.support.builders import table
 
 
+def shingles(words):
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+
+
 def jaccard(*texts):
-    one, other = ({tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in map(str.split, texts))
+    one, other = (shingles(text.split()) for text in texts)
     return len(one & other) / len(one | other)
 
 

@@ -100,9 +100,10 @@ def test_empty_table(spark):
 @pytest.mark.parametrize(("size", "spread"), [(3, 1.0), (300, 0.2), (300, 1.5)])
 def test_samples_agree_as_often_as_the_vectors_are_similar(size, spread):
     random, features = np.random.default_rng(size), mixed(np.arange(1, size + 2, dtype=np.uint64))
-    one, other = ((part, random.lognormal(1, spread, size).astype(np.float32)) for part in (features[1:], features[:-1]))
+    one, other = zip([features[1:], features[:-1]], random.lognormal(1, spread, (2, size)).astype(np.float32))
     sampler = WeightedSampler(10_000)
-    assert np.mean(sampler.sample(one) == sampler.sample(other)) == pytest.approx(weighted_jaccard(one, other), abs=0.02)
+    agreement = np.mean(sampler.sample(one) == sampler.sample(other))
+    assert agreement == pytest.approx(weighted_jaccard(one, other), abs=0.02)
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
