@@ -119,7 +119,7 @@ class GovernanceStore(JobFolder):
         if not recorded:
             raise RuntimeError(f"A backfill of {self.folder} has not finished; run it again first")
         if recorded != [_settings_code(policy, model)]:
-            raise RuntimeError(f"{self.folder} was made with another window length or model; backfill it to change them")
+            raise RuntimeError(f"{self.folder} was made with another window length or model; backfill it first")
 
     def _histories(self) -> list[int]:
         return numbers_in(self.spark, subfolder(self.folder, "histories"))

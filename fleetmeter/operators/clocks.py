@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmeter.config import DEFAULT_POLICY, Policy
+from fleetmeter.config import Policy
 from fleetmeter.functions.clock import floor_ms
 
 # All three are epoch milliseconds: the newest poll time seen, and the instants before which all windows had been
@@ -12,14 +12,16 @@ CLOCK_SCHEMA = "deployment_id string, newest bigint, closed_earlier bigint, clos
 LATE, CLOSED, OPEN = "late", "closed", "open"
 
 
-def advance_clocks(seen: DataFrame, clocks: DataFrame, policy: Policy = DEFAULT_POLICY, drain: bool = False) -> DataFrame:
+def advance_clocks(seen: DataFrame, clocks: DataFrame, policy: Policy, drain: bool) -> DataFrame:
     """The clocks after a batch whose rows of ``deployment_id`` and ``newest`` poll time have been seen.
 
     A window closes once its own deployment has passed its end by the lateness bound. To ``drain`` also closes the
     windows up to each deployment's newest row, but no later ones.
     """
     both = seen.select("deployment_id", "newest").unionByName(clocks, allowMissingColumns=True)
-    merged = both.groupBy("deployment_id").agg(F.max("newest").alias("newest"), F.max("closed_now").alias("closed_earlier"))
+    merged = both.groupBy("deployment_id").agg(
+        F.max("newest").alias("newest"), F.max("closed_now").alias("closed_earlier")
+    )
     passed = F.col("newest") + (policy.window_ms if drain else -policy.lateness_ms)
     return merged.withColumn("closed_now", F.greatest("closed_earlier", floor_ms(passed, policy.window_ms)))
 

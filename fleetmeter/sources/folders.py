@@ -47,7 +47,7 @@ def is_same_place(spark: SparkSession, one: str, other: str) -> bool:
 
 
 def numbers_in(spark: SparkSession, folder: str, prefix: str = "", depth: int = 1) -> list[int]:
-    """The sorted, distinct numbers ``n`` of the entries ``<prefix><n>`` that lie so deep below a folder, if it exists."""
+    """The sorted, distinct numbers ``n`` of the entries ``<prefix><n>`` that lie so deep below a folder, if any."""
     file_system, location = _locate(spark, folder)
     entries = [location] if file_system.exists(location) else []
     for _ in range(depth):

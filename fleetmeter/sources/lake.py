@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetmeter.functions.clock import HOUR_MS, epoch_ms_of, utc_date, utc_hour
 from fleetmeter.schema import RECORD_SCHEMA
 from fleetmeter.sources.files import no_rows, read_partitions
-from fleetmeter.sources.folders import exists, subfolder
+from fleetmeter.sources.folders import exists
 
 _FOLDERS = ("year", "month", "day", "hour")
 

@@ -50,21 +50,28 @@ def test_upserts_survive_a_compaction_that_fails_halfway(spark, tmp_path, monkey
     cells = CellTable(spark, str(tmp_path / "table"), SCHEMA, "ts", upsert_key=("deployment_id", "ts"))
     for batch_id, rows in enumerate([[("a", 0, 1), ("b", 0, 1), ("c", 0, 1)], [("a", 0, 2)]]):
         cells.append(table(spark, rows, SCHEMA), batch_id)
-    writer = CellTable._writer
+    writer, crash = CellTable._writer, {"value": F.raise_error(F.lit("simulated crash")).cast("int")}
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
-        crash = F.raise_error(F.lit("simulated crash")).cast("int")
-        patch.setattr(CellTable, "_writer", lambda own, rows, *cell: writer(own, rows.withColumn("value", crash), *cell))
+        patch.setattr(CellTable, "_writer", lambda own, rows, *cell: writer(own, rows.withColumns(crash), *cell))
         cells.compact(last_batch=1)
     cells.append(table(spark, [("b", 0, 3)], SCHEMA), 2)
     assert sorted(cells.read().collect()) == [("a", 0, 2), ("b", 0, 3), ("c", 0, 1)]
 
 
+def polled(second, deployment, version):
+    return record(second, deployment_id=deployment, energy_mj=version)
+
+
+def fetched(second, deployment, version):
+    return scrape("gpu", "", second, deployment_id=deployment, scrape_id=version)
+
+
 @pytest.mark.parametrize(
     ("job_type", "source", "row", "tables"),
     [
-        (WindowChangelogJob, "gpu_telemetry", lambda at, name, n: record(at, deployment_id=name, energy_mj=n), 3),
-        (DeduplicationJob, "gpu_telemetry", lambda at, name, n: record(at, deployment_id=name, energy_mj=n), 1),
-        (ScrapeIngestJob, "metric_scrapes", lambda at, name, n: scrape("gpu", "", at, deployment_id=name, scrape_id=n), 2),
+        (WindowChangelogJob, "gpu_telemetry", polled, 3),
+        (DeduplicationJob, "gpu_telemetry", polled, 1),
+        (ScrapeIngestJob, "metric_scrapes", fetched, 2),
     ],
     ids=["changelog", "deduplication", "scrapes"],
 )
@@ -78,7 +85,7 @@ def test_a_punctual_and_a_late_row_touch_little_of_a_full_hour(
 
     def watched(cells, keys):
         found = matching(cells, keys)
-        opened.append(len([path for path in found.inputFiles() if cells.folder in path]) / len(files_below(cells.folder)))
+        opened.append(sum(cells.folder in path for path in found.inputFiles()) / len(files_below(cells.folder)))
         return found
 
     monkeypatch.setattr(CellTable, "matching", watched)
