@@ -21,6 +21,11 @@ def sha256_bytes(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def uniform_hash(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random, but depends only on the columns. A retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it at each mention."""
     return F.transform(F.array(value), body)[0]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from fleetmeter.llm.arrays import all_characters, code_points, runs_of
-from fleetmeter.llm.expressions import unwrapped, valid_text_of, whole_row
+from fleetmeter.llm.expressions import uniform_hash, unwrapped, valid_text_of, whole_row
 from fleetmeter.llm.staging import limit_arrow_batches, per_worker
 
 UNDETERMINED = "und"
@@ -195,7 +195,7 @@ def fit_language_model(
     labelled = (
         docs.select(F.col(lang_col).cast("string").alias("lang"), valid_text_of(text_col).alias("text"))
         .where(F.col("lang").isNotNull())
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
+        .withColumn("draw", uniform_hash("text"))
     )
     census = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.min("draw").alias("lowest_draw"))
     labels = census.orderBy("lang").take(training.max_languages + 1)

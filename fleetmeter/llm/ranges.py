@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetmeter.llm.expressions import uniform_hash
+
 Key = int | bytes | tuple
 
 _SAMPLES_PER_RANGE = 20
@@ -35,7 +37,8 @@ def range_of(key: Column, splitters: Sequence[Key]) -> Column:
 
 
 def sample_splitters(rows: DataFrame, key: str, ranges: int) -> list[Key]:
-    """Keys that cut the rows into ranges of about equal counts, from a sample of 20 keys for each range."""
+    """Keys that cut the rows into ranges of about equal counts, from a sample of about 20 keys for each range."""
     keys = rows.select(key).dropna()
-    sample = sorted(row[0] for row in keys.orderBy(F.xxhash64(key)).take(ranges * _SAMPLES_PER_RANGE))
-    return sorted(set(sample[_SAMPLES_PER_RANGE - 1 : -1 : _SAMPLES_PER_RANGE]))
+    drawn = keys.where(uniform_hash(key) * keys.count() < ranges * _SAMPLES_PER_RANGE)
+    sample = sorted(row[0] for row in drawn.distinct().collect())
+    return sample[_SAMPLES_PER_RANGE - 1 : -1 : _SAMPLES_PER_RANGE]

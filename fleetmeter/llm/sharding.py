@@ -2,8 +2,8 @@
 
 The key space is cut into many small ranges at the quantiles of a sample that is weighted by size. The ranges are
 then weighed exactly, and the overfull ones are sampled and cut again. Consecutive ranges make up a shard, so no
-task ever handles a whole shard. The driver holds 16 keys for each range; their number follows from the numbers of
-shards and shuffle partitions, not from the data.
+task ever handles a whole shard. About 16 keys are collected for each range; their number follows from the
+numbers of shards and shuffle partitions, not from the data.
 """
 
 import math
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fleetmeter.llm.expressions import sha256_bytes, text_of, unwrapped, whole_row
+from fleetmeter.llm.expressions import sha256_bytes, text_of, uniform_hash, unwrapped, whole_row
 from fleetmeter.llm.ranges import constant_array, range_of
 from fleetmeter.llm.staging import stored
 from fleetmeter.runtime import shuffle_partitions
@@ -41,14 +41,11 @@ def _weigh(records: DataFrame, splitters: Sequence[Position]) -> list[Row]:
     return sorted(loads.collect())
 
 
-def _draw(records: DataFrame, size: int, seed: int) -> dict[int, list[tuple[Position, float]]]:
-    """A priority sample (Duffield, Lund and Thorup, 2007): by range, positions with the bytes that each stands for."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("position", F.lit(seed)), 11) + 1) / 2**53
-    drawn = records.withColumn("priority", F.col("size") / uniform).orderBy(F.desc("priority")).take(size + 1)
-    threshold = drawn.pop().priority if len(drawn) > size else 0.0
+def _draw(records: DataFrame, bytes_per_draw: float, seed: int) -> dict[int, list[tuple[Position, float]]]:
+    """By range, positions drawn with a chance in proportion to their size, and the bytes that each stands for."""
     sample = defaultdict(list)
-    for row in drawn:
-        sample[row.range].append((tuple(row.position), max(row.size, threshold)))
+    for row in records.where(uniform_hash("position", F.lit(seed)) * bytes_per_draw < F.col("size")).collect():
+        sample[row.range].append((tuple(row.position), max(row.size, bytes_per_draw)))
     return sample
 
 
@@ -73,7 +70,7 @@ def _find_splitters(records: DataFrame, ranges: int) -> tuple[list[Position], li
         pieces = {load.range: math.ceil(load.size / target) for load in overfull}
         ranged = records.withColumn("range", range_of(F.col("position"), splitters))
         inside = ranged.where(F.array_contains(constant_array(list(pieces)), F.col("range").cast("long")))
-        sample = _draw(inside, _SAMPLES_PER_RANGE * sum(pieces.values()), seed=len(splitters))
+        sample = _draw(inside, target / _SAMPLES_PER_RANGE, seed=len(splitters))
         cuts = [_cuts(load, sample[load.range], pieces[load.range]) for load in overfull]
         splitters = sorted(set(splitters).union(*cuts))
         loads = _weigh(records, splitters)
