@@ -18,8 +18,10 @@ LOOKUP_PERIOD_MS = 10 * MINUTE_MS
 _DEFAULT_BUCKETS = "4"
 # The batch of rows that were compacted or backfilled. It precedes all real ones.
 _BASE_BATCH = -1
-# This often, a writer compacts the periods to which none of that many batches has added.
+# This often, a writer compacts periods that hold at least as many batches, but none of the last so many.
 _QUIET_BATCHES = 12
+# It looks at this many periods each time, in turns, so an old table costs no more to keep than a young one.
+_PERIODS_PER_TURN = 48
 
 
 def newest_rows(rows: DataFrame, key: Collection[str], version: str) -> DataFrame:
@@ -49,8 +51,11 @@ class CellTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one micro-batch. A batch that is replayed replaces its own earlier attempt."""
         self.append_batches(rows.withColumn(BATCH, F.lit(batch_id)))
-        if batch_id and batch_id % _QUIET_BATCHES == 0:
-            self.compact(batch_id - _QUIET_BATCHES, revisit=False)
+        turn, since_turn = divmod(batch_id, _QUIET_BATCHES)
+        if turn and not since_turn:
+            periods = self._periods()
+            turns = len(periods) // _PERIODS_PER_TURN + 1
+            self._compact(periods[turn % turns :: turns], batch_id - _QUIET_BATCHES, _QUIET_BATCHES)
 
     def append_batches(self, rows: DataFrame) -> None:
         """Add several whole batches, which the rows name in ``batch_id``. This too may be repeated."""
@@ -60,6 +65,7 @@ class CellTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
+        self._finish_compaction()
         buckets, whole = self._buckets(), self._with_cells(rows).withColumn(BATCH, F.lit(_BASE_BATCH))
         self._writer(whole, PERIOD, BUCKET).parquet(self.folder)
         touch(self.spark, subfolder(self.folder, f"_buckets-{buckets}"))
@@ -80,7 +86,9 @@ class CellTable:
         """The stored rows, with ``batch_id``, that equal a row of ``keys`` in its columns, which must decide the cell.
 
         Only those cells are listed, and in them only the files that reach into the keys' span of time are read.
+        This is for the table's writer.
         """
+        self._finish_compaction()
         instant = epoch_ms_of(keys, self.time_column)
         periods = self._with_cells(keys).groupBy(PERIOD)
         spans = periods.agg(F.collect_set(BUCKET), F.min(instant), F.max(instant)).dropna().collect()
@@ -90,25 +98,22 @@ class CellTable:
         stored = self._read_folders(cells).where(" OR ".join(in_spans) or "false")
         return stored.join(keys, keys.columns, "semi").select(*stored.columns).drop(PERIOD, BUCKET)
 
-    def compact(self, last_batch: int, revisit: bool = True) -> None:
+    def compact(self, last_batch: int) -> None:
         """Merge the batches of every period that got none after ``last_batch``, which must not be replayed any more.
 
         A period is first copied aside, so a failure loses nothing: the next write completes the exchange. Until then,
-        readers miss that period. Without ``revisit``, periods that were compacted once are not listed again.
+        readers miss that period.
         """
         self._finish_compaction()
-        for period in self._periods():
-            folder = subfolder(self.folder, f"{PERIOD}={period}")
-            if not revisit and exists(self.spark, subfolder(folder, "_compacted")):
-                continue
-            batches = numbers_in(self.spark, folder, f"{BATCH}=", depth=2)
-            if len(batches) > 1 and batches[-1] <= last_batch:
-                rows = self._current(self._read_folders([f"{PERIOD}={period}"]))
-                rows.write.parquet(self._aside, mode="overwrite")
+        self._compact(self._periods(), last_batch, min_batches=2)
+
+    def _compact(self, periods: list[int], last_batch: int, min_batches: int) -> None:
+        for period in periods:
+            batches = numbers_in(self.spark, subfolder(self.folder, f"{PERIOD}={period}"), f"{BATCH}=", depth=2)
+            if len(batches) >= min_batches and batches[-1] <= last_batch:
+                self._current(self._read_folders([f"{PERIOD}={period}"])).write.parquet(self._aside, mode="overwrite")
                 touch(self.spark, subfolder(self._aside, f"_replaces-{period}"))
                 self._finish_compaction()
-            if batches and batches[-1] <= last_batch:
-                touch(self.spark, subfolder(folder, "_compacted"))
 
     def _finish_compaction(self) -> None:
         for period in numbers_in(self.spark, self._aside, "_replaces-"):

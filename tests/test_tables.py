@@ -54,6 +54,7 @@ def test_upserts_survive_a_compaction_that_fails_halfway(spark, tmp_path, monkey
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
         patch.setattr(CellTable, "_writer", lambda own, rows, *cell: writer(own, rows.withColumns(crash), *cell))
         cells.compact(last_batch=1)
+    assert cells.matching(table(spark, [("a", 0)], "deployment_id string, ts bigint")).first().value == 2
     cells.append(table(spark, [("b", 0, 3)], SCHEMA), 2)
     assert sorted(cells.read().collect()) == [("a", 0, 2), ("b", 0, 3), ("c", 0, 1)]
 
