@@ -18,8 +18,9 @@ from fleetmeter.llm.expressions import text_of, unwrapped, whole_row
 from fleetmeter.llm.staging import stored
 from fleetmeter.runtime import broadcast_if_small
 
-# A leaf's seeded order is cut into 2 ** 12 buckets, and only the bucket in which the budget ends is sorted.
-_BUCKET_BITS = 12
+# The draw at which a leaf's budget ends is narrowed down by so many leading bits in turn. Only the draws that share
+# all of them are sorted, so no task ever sees more than a small part of a leaf.
+_BUCKET_BITS = (7, 14)
 
 
 def _lookup(table: Mapping, key: Column) -> Column:
@@ -121,13 +122,14 @@ def _plan_epochs(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = stored(sizes.groupBy("path").agg(F.sum("n_tokens").alias("tokens")), "mix-leaves")
     epochs = {"whole_epochs": F.expr("budget div tokens"), "remainder": F.col("budget") % F.col("tokens")}
     budgets = stored(plan_budgets(leaves, recipe).withColumns(epochs), "mix-budgets")
-    drawn = (
-        sizes.join(broadcast_if_small(budgets), "path")
-        .withColumn("last_draw", recipe.draw(F.col("identity"), F.col("whole_epochs")))
-        .withColumn("bucket", F.shiftright("last_draw", 64 - _BUCKET_BITS))
-    )
-    last_buckets = broadcast_if_small(stored(_budget_ends_in(drawn, "bucket"), "mix-buckets"))
-    last_draws = _budget_ends_in(drawn.drop("remainder").join(last_buckets, ["path", "bucket"]), "last_draw")
+    drawn = sizes.join(broadcast_if_small(budgets), "path")
+    drawn = candidates = drawn.withColumn("last_draw", recipe.draw(F.col("identity"), F.col("whole_epochs")))
+    for bits in _BUCKET_BITS:
+        bucket = {"bucket": F.shiftright("last_draw", 64 - bits)}
+        last_buckets = stored(_budget_ends_in(candidates.withColumns(bucket), "bucket"), "mix-buckets")
+        bucketed = drawn.drop("remainder").withColumns(bucket)
+        candidates = bucketed.join(broadcast_if_small(last_buckets), ["path", "bucket"])
+    last_draws = _budget_ends_in(candidates, "last_draw")
     plan = budgets.join(last_draws.drop("remainder"), "path", "left")
     return stored(plan.select("path", "budget", "whole_epochs", "last_draw"), "mix-plan")
 

@@ -33,7 +33,7 @@ def test_shortages_go_to_siblings_first(spark, total, budgets):
 
 
 def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "_BUCKET_BITS", 3)
+    monkeypatch.setattr(mixing, "_BUCKET_BITS", (2, 4))
     rows = [(n, prose(1 + n % 23, n), "en" if n % 3 == 0 else "de", "hot" if n % 7 else "rare") for n in range(900)]
     docs, recipe = documents(spark, rows), Recipe(TREE, total_tokens=9_000, max_epochs=3)
     everything = mix_sources(docs, replace(recipe, total_tokens=10**9)).orderBy("epoch", "draw").collect()
