@@ -111,7 +111,7 @@ class TokenStore:
 
         A null or empty text is the end id alone. Null ids come first; rows with equal ids are all stored, ordered
         by a hash of their texts. A very long text makes a longer shard. An empty table makes an empty store.
-        The tokenizer must split at white space and punctuation, see ``word_memo``.
+        The names of special tokens in a text are encoded as ordinary text.
         """
         limit_arrow_batches(self.spark)
         memo = per_worker(self.spark, WordMemo, Path(tokenizer_path).read_text(encoding="utf-8"))

@@ -3,13 +3,14 @@
 Most words of a corpus are repeats. A batch is cut before each space or line feed that precedes a word, and between
 a letter and ASCII punctuation. Only the pieces not seen before are encoded, and the ids are put together again with
 array operations. That equals encoding whole texts for every tokenizer that cuts there anyway, as byte-level BPE
-with the usual pattern does, and all tokenizers that split at white space and punctuation.
+with the usual pattern does, and all tokenizers that split at white space and punctuation. Other tokenizers are
+recognised by their pre-tokenizer, and get whole texts.
 """
 
 import os
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,18 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_slices(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def _cuts_alike(tokenizer: Tokenizer) -> bool:
+    """Whether cutting beforehand leaves the pre-tokens as they are, tried on every kind of character around a cut."""
+
+    def pretokens(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [pretoken for pretoken, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    probe = "".join(map("".join, product("sS1.é \n", f" \n{string.punctuation}", "sS1.é \n")))
+    pieces = _cut_into_words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
+    return tokenizer.pre_tokenizer is not None and pretokens(probe) == [*chain.from_iterable(map(pretokens, pieces))]
+
+
 def _portions(words: pa.Array) -> Iterator[list[str]]:
     for start in range(0, len(words), _WORDS_PER_CALL):
         yield words[start : start + _WORDS_PER_CALL].cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
@@ -65,12 +78,15 @@ class WordMemo:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._capacity_bytes = capacity_bytes
+        self._by_word, self._capacity_bytes = _cuts_alike(self._tokenizer), capacity_bytes
         self._separator_ids = self._encoded([_SEPARATOR])[0]
         self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets between the texts. No text may be null."""
+        if not self._by_word:
+            data, offsets = flat_bytes(self._encode_each(texts.to_pylist()))
+            return data.view(np.int32), offsets // 4
         words, text_offsets = _cut_into_words(texts)
         numbered = words.dictionary_encode()
         data, word_offsets = flat_bytes(self._ids_of(numbered.dictionary).take(numbered.indices))
@@ -83,21 +99,23 @@ class WordMemo:
             self._known = self._known[: len(self._known) // 2].combine_chunks()
         places = pc.index_in(self._known["word"], value_set=words)
         seen_ids, seen_places = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
-        new_places = np.delete(np.arange(len(words)), seen_places)
+        new_places, new_ids = self._learn(words, np.delete(np.arange(len(words)), seen_places))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([seen_places, new_places])] = np.arange(len(words))
+        return pa.concat_arrays([*seen_ids.chunks, new_ids]).take(order)
 
-        # A piece that begins at a cut of the first kind is encoded alike after any other piece.
-        can_follow = pc.match_substring_regex(words.take(new_places).cast(pa.string()), r"^[ \n]\pL[^~]*$")
+    def _learn(self, words: pa.Array, places: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Encode and remember the words at some places. Gives those places in another order, and their ids."""
+        # A piece that begins with a gap and a letter is encoded alike after any other piece.
+        can_follow = pc.match_substring_regex(words.take(places).cast(pa.string()), r"^[ \n]\pL[^~]*$")
         can_follow = can_follow.to_numpy(zero_copy_only=False)
-        in_rows, alone = new_places[can_follow], new_places[~can_follow]
+        in_rows, alone = places[can_follow], places[~can_follow]
         encoded = [*map(self._encode_row, _portions(words.take(in_rows)))]
         encoded += map(self._encode_each, _portions(words.take(alone)))
-        new_ids, new_places = pa.chunked_array(encoded, pa.binary()).combine_chunks(), np.concatenate([in_rows, alone])
-        if len(new_places):
-            new = pa.table({"word": words.take(new_places), "ids": new_ids})
-            self._known = pa.concat_tables([self._known, new])
-        order = np.empty(len(words), np.int64)
-        order[np.concatenate([seen_places, new_places])] = np.arange(len(words))
-        return pa.concat_arrays([*seen_ids.chunks, new_ids]).take(order)
+        places, ids = np.concatenate([in_rows, alone]), pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        if len(places):
+            self._known = pa.concat_tables([self._known, pa.table({"word": words.take(places), "ids": ids})])
+        return places, ids
 
     def _encode_row(self, words: list[str]) -> pa.Array:
         """Encode the words as one text with a separator after each, which costs half as much as one by one."""

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from fleetmeter.llm import queries
 from fleetmeter.llm.byte_bpe import SPLIT_PATTERN, Vocabulary, byte_characters, decode_tokens, encode_texts
@@ -33,12 +33,14 @@ def by_ranks():
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-@pytest.fixture(scope="module", params=["bytes", "words"])
+@pytest.fixture(scope="module", params=["bytes", "words", "uncut"])
 def memo_and_plain(request, vocabulary, by_ranks):
     """A memo so small that it keeps forgetting, and the encoder of whole texts that it must equal."""
     if request.param == "bytes":
         return WordMemo(vocabulary.tokenizer_json, capacity_bytes=500), by_ranks
     whole = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
+    if request.param == "uncut":
+        whole.pre_tokenizer = pre_tokenizers.ByteLevel(use_regex=False)
     return WordMemo(whole.to_str(), capacity_bytes=500), lambda text: whole.encode(text, add_special_tokens=False).ids
 
 
