@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetmeter.llm.staging import stored
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, assert_clashes_kept, documents, edited, numbered, prose, with_clashes
@@ -33,6 +35,15 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark):
     assert all(row.round_trip_ok and row.n_tokens == len(row.token_ids) > 0 for row in results[-1])
 
 
+def test_the_last_stages_take_odd_rows_that_earlier_ones_would_remove(spark):
+    docs = with_clashes(documents(spark, ODD_ROWS)).withColumns({"epoch": F.lit("mine"), "n_tokens": F.lit("mine")})
+    mixed = corpus_pipeline.mix_to_target_weights(spark, docs, "")
+    assert mixed.columns == docs.columns and set() < set(mixed.collect()) <= set(docs.collect())
+    encoded = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert all(row.round_trip_ok for row in encoded)
+    assert Counter((row.doc_id, row.n_tokens > 0) for row in encoded) == Counter((n, bool(t)) for n, t, *_ in ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     numbered(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
