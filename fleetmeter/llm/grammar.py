@@ -56,12 +56,11 @@ class Grammar:
         return tokens
 
 
-def _without_overlaps(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """In a run of one symbol, only every other pair can be replaced, and so only those are counted."""
-    doubles = np.flatnonzero(sequence[places] == sequence[1:][places])
+def _overlapping(places: np.ndarray, is_double: np.ndarray) -> np.ndarray:
+    """The indexes of every other pair in a run of one symbol. They overlap the rest, and cannot be replaced too."""
+    doubles = np.flatnonzero(is_double)
     starts, lengths = runs_of(places[doubles] - np.arange(len(doubles)))
-    steps_into_run = np.arange(len(doubles)) - np.repeat(starts, lengths)
-    return np.delete(places, doubles[steps_into_run % 2 == 1])
+    return doubles[(np.arange(len(doubles)) - np.repeat(starts, lengths)) % 2 == 1]
 
 
 def _sorted_by_pair(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,41 +75,56 @@ def _sorted_by_pair(pairs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray,
 
 
 def _rank_pairs(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs among those at the places, rarest first, and at each place the rank of its pair, or 0."""
-    places = _without_overlaps(sequence, places)
-    pairs, places = _sorted_by_pair(sequence[places].astype(np.int64) * symbols + sequence[1:][places], places)
+    """The frequent pairs among those at the places, rarest first, and the rank of each place's pair, from 1.
+
+    The rank is 0 where there is no frequent pair, and -1 where one overlaps itself.
+    """
+    left, right = sequence.take(places), sequence[1:].take(places)
+    pairs, overlapping = left * np.int64(symbols) + right, _overlapping(places, left == right)
+    # With a number of its own, an overlapping pair is not counted with the others.
+    pairs[overlapping] = -1 - overlapping
+    pairs, by_pair = _sorted_by_pair(pairs, places)
     starts, counts = runs_of(pairs)
     frequent = counts >= MIN_USES
-    places, pairs, counts = places[np.repeat(frequent, counts)], pairs[starts[frequent]], counts[frequent]
+    by_pair = by_pair.compress(np.repeat(frequent, counts))
+    pairs, counts = pairs.take(starts.compress(frequent)), counts.compress(frequent)
     # Ties fall by a hash. A repeated passage then shrinks by a third in each pass, whatever its ids.
     order = np.lexsort([mixed(pairs.view(np.uint64)), counts])
     ranks = np.zeros(len(sequence), np.int32)
-    ranks[places] = np.repeat((np.argsort(order) + 1).astype(np.int32), counts)
+    ranks[by_pair] = np.repeat((np.argsort(order) + 1).astype(np.int32), counts)
+    ranks[places[overlapping]] = -np.sign(ranks[places[overlapping] - 1])
     return np.column_stack(np.divmod(pairs[order], symbols)).astype(np.int32), ranks
 
 
+def _choose_rules(pairs: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pairs that outrank their neighbours often enough, the places where they do, and the rule for each place."""
+    around = np.pad(ranks, 1)
+    winners = np.flatnonzero((ranks > 0) & (ranks > around[:-2]) & (ranks > around[2:]))
+    won_by = ranks.take(winners) - 1
+    pays = np.bincount(won_by, minlength=len(pairs)) >= MIN_USES
+    is_paid_for = pays.take(won_by)
+    return pairs[pays], winners[is_paid_for], (np.cumsum(pays) - 1).take(won_by[is_paid_for])
+
+
 def compress(tokens: np.ndarray) -> Grammar:
     """A grammar that expands to exactly the given token ids, none of which may be negative."""
-    sequence, terminals = tokens.astype(np.int32), int(tokens.max(initial=0)) + 1
+    sequence, stays = tokens.astype(np.int32), np.ones(len(tokens), bool)
+    terminals = int(tokens.max(initial=0)) + 1
     rules, lengths = [np.empty((0, 2), np.int32)], np.ones(terminals, np.int32)
-    # A rare pair never becomes frequent, so only places with a frequent or a new pair are counted again.
-    open_places = np.arange(len(sequence) - 1)
-    while len(open_places) >= MIN_USES:
-        pairs, ranks = _rank_pairs(sequence, open_places, len(lengths))
-        is_open = ranks > 0
-        places = np.flatnonzero(is_open)
-        winners = places.compress(ranks[places] > np.maximum(ranks[places - 1], ranks[1:][places]))
-        won_by = ranks[winners] - 1
-        pays = np.bincount(won_by, minlength=len(pairs)) >= MIN_USES
-        is_paid_for = pays[won_by]
-        winners, won_by = winners[is_paid_for], won_by[is_paid_for]
-
-        sequence[winners] = (len(lengths) + np.cumsum(pays) - 1)[won_by]
-        rules.append(pairs[pays])
-        lengths = np.concatenate([lengths, lengths[pairs[pays]].sum(axis=1, dtype=np.int32)])
-
-        stays = np.ones(len(sequence), bool)
-        stays[winners + 1] = False
-        is_open[winners - 1] = True
-        sequence, open_places = sequence[stays], np.flatnonzero(is_open[stays][:-1])
-    return Grammar(terminals, np.concatenate(rules), lengths[terminals:], sequence)
+    # Where a pair is rare, so is every pair that later takes its place. Each pass therefore works only on the
+    # symbols that are still ``live``, and ``is_open`` tells which of them form a pair with the next.
+    live, is_open = np.arange(len(tokens)), np.arange(len(tokens)) < len(tokens) - 1
+    while np.count_nonzero(is_open) >= MIN_USES:
+        pairs, ranks = _rank_pairs(sequence.take(live), np.flatnonzero(is_open), len(lengths))
+        new_rules, places, rule_numbers = _choose_rules(pairs, ranks)
+        sequence[live.take(places)] = len(lengths) + rule_numbers
+        stays[live.take(places + 1)] = False
+        rules.append(new_rules)
+        lengths = np.concatenate([lengths, lengths[new_rules].sum(axis=1, dtype=np.int32)])
+
+        is_open = ranks != 0
+        is_open[places] = is_open[places + 1]
+        is_live = is_open | np.roll(is_open, 1)
+        is_live[places + 1] = False
+        live, is_open = live.compress(is_live), is_open.compress(is_live)
+    return Grammar(terminals, np.concatenate(rules), lengths[terminals:], sequence.compress(stays))

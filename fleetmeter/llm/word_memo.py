@@ -120,8 +120,8 @@ class WordMemo:
     def _encode_row(self, words: list[str]) -> pa.Array:
         """Encode the words as one text with a separator after each, which costs half as much as one by one."""
         ids = np.array(self._encoded([_SEPARATOR.join([*words, ""])])[0], np.int32)
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(ends) != len(words):
+        ends = np.flatnonzero(ids[:, np.newaxis] == self._separator_ids)
+        if len(self._separator_ids) != 1 or len(ends) != len(words):
             return self._encode_each(words)
         return binary_slices(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
 
