@@ -196,8 +196,9 @@ def backfill(
 
     groups = "deployment_id", windows.window_start(policy), windows.is_measurable().alias("counts")
     summaries = cut_lineage(windows.gpu_partials(records, *groups, also=[F.max("ts").alias("newest")]))
-    clocks = advance_clocks(summaries, store.carried(CLOCKS, CLOCK_SCHEMA, last_batch), policy, drain=not has_job)
-    judged = with_fates(summaries.where("counts").drop("counts", "newest"), clocks := cut_lineage(clocks))
+    earlier = store.carried(CLOCKS, CLOCK_SCHEMA, last_batch) if has_job else no_rows(spark, CLOCK_SCHEMA)
+    clocks = cut_lineage(advance_clocks(summaries, earlier, policy, drain=not has_job))
+    judged = with_fates(summaries.where("counts").drop("counts", "newest"), clocks)
     scored = cut_lineage(scorer.score(window_figures(judged.where(F.col("fate") != OPEN))))
 
     writes = [partial(store.cells(name).overwrite, derive_table(name, scored, policy)) for name in TABLES]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import HOUR_MS, MINUTE_MS, epoch_ms_of, floor_ms
 from fleetmeter.sources.files import no_rows, read_output, read_partitions
-from fleetmeter.sources.folders import exists, numbers_in, subfolder, touch
+from fleetmeter.sources.folders import numbers_in, subfolder, touch
 
 BUCKETS_SETTING = "spark.fleetmeter.table.buckets"
 PERIOD, BUCKET, BATCH = "period_start_ms", "bucket", "batch_id"

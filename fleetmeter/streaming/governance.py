@@ -1,6 +1,7 @@
 """The continuous governance job: one telemetry stream feeds six tables and three hourly lakes."""
 
 from collections.abc import Collection, Iterator
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_MODEL, DEFAULT_POLICY, Policy, SeasonalModel
 from fleetmeter.jobs.governance import LAKES, RAW_LAKE, TABLES, GovernanceStore, derive_table, window_figures
+from fleetmeter.models.folds import fold_windows
 from fleetmeter.models.scoring import scorer_for
 from fleetmeter.operators.selection import select_deployments
 from fleetmeter.runtime import run_together
@@ -79,13 +81,15 @@ class GovernanceJob(ClosedWindowJob):
         run_together(batch.sparkSession, steps)
 
     def _publish(self, closed: DataFrame, batch_id: int) -> None:
-        windows = window_figures(closed)
-        if [name for name, _ in self._writers] == ["waste"]:
-            # The waste rule needs no model.
-            self._fan_out(windows, batch_id)
-            return
-        with self._folded(windows, batch_id, self._scorer.step, self._scorer.outputs) as folded:
-            self._fan_out(self._scorer.finish(folded), batch_id)
+        windows, scorer = window_figures(closed), self._scorer
+
+        def score(states: DataFrame) -> DataFrame:
+            return scorer.finish(fold_windows(windows, states, scorer.step, scorer.outputs))
+
+        # The waste rule alone needs no model.
+        only_waste = [name for name, _ in self._writers] == ["waste"]
+        with nullcontext(windows) if only_waste else self._folded(score, batch_id) as scored:
+            self._fan_out(scored, batch_id)
 
     def _fan_out(self, scored: DataFrame, batch_id: int) -> None:
         writes = [partial(write, derive_table(name, scored, self.policy), batch_id) for name, write in self._writers]

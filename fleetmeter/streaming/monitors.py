@@ -1,6 +1,7 @@
 """Continuous jobs that each append one row per closed window to a single table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetmeter.config import DEFAULT_POLICY, Policy
 from fleetmeter.functions.numeric import ColumnOrName
-from fleetmeter.models.folds import State
+from fleetmeter.models.folds import State, fold_windows
 from fleetmeter.operators import rules, serving_windows
 from fleetmeter.operators.windows import WINDOW_KEY, roll_up
 from fleetmeter.sources.files import Source
@@ -53,7 +54,8 @@ class WasteFractionJob(ClosedWindowJob):
     def _publish(self, closed: DataFrame, batch_id: int) -> None:
         judged = roll_up(closed, *WINDOW_KEY).select(*WINDOW_KEY, rules.verdict(self.policy).alias("verdict"))
         flagged = judged.withColumn("flag", (F.col("verdict") != "ok").cast("double"))
-        with self._folded(flagged, batch_id, _count_flagged, ["seen", "fraction_so_far"], "flag") as counted:
+        fold = partial(fold_windows, flagged, step=_count_flagged, outputs=["seen", "fraction_so_far"], value="flag")
+        with self._folded(fold, batch_id) as counted:
             seen = F.col("seen").cast("bigint").alias("windows_so_far")
             self._table().append(counted.select(*judged.columns, seen, "fraction_so_far"), batch_id)
 

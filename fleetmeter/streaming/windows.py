@@ -7,7 +7,7 @@ a backfill can repair what is carried, which it could not do with Spark's stream
 """
 
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.numeric import ColumnOrName
-from fleetmeter.models.folds import STATE_SCHEMA, Step, fold_windows, split_fold
+from fleetmeter.models.folds import STATE_SCHEMA, split_fold
 from fleetmeter.operators import windows
 from fleetmeter.operators.clocks import CLOCK_SCHEMA, CLOSED, LATE, OPEN, advance_clocks, with_fates
 from fleetmeter.operators.windows import WINDOW_KEY
@@ -95,12 +95,10 @@ class ClosedWindowJob(WindowedJob):
             self.store.late_records.append(late.select("record_id", "deployment_id", "gpu_uuid", "ts"), batch_id)
 
     @contextmanager
-    def _folded(
-        self, closed: DataFrame, batch_id: int, step: Step, outputs: Sequence[str], value: str = "avg_gpu_util"
-    ) -> Iterator[DataFrame]:
-        """Closed windows with the outputs of a step that goes on from where the last batch left each deployment."""
+    def _folded(self, fold: Callable[[DataFrame], DataFrame], batch_id: int) -> Iterator[DataFrame]:
+        """The windows that a fold gives for the last batch's states. The states that it reaches are carried on."""
         before = self.store.carried(SERIES_STATES, STATE_SCHEMA, batch_id - 1)
-        with cached(fold_windows(closed, before, step, outputs, value)) as folded:
+        with cached(fold(before)) as folded:
             stepped, states = split_fold(folded)
             self.store.carry(SERIES_STATES, states, batch_id)
             yield stepped
