@@ -10,6 +10,7 @@ recognised by their pre-tokenizer, and get whole texts.
 import os
 import string
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain, product
 
 import numpy as np
@@ -21,8 +22,8 @@ from fleetmeter.llm.arrays import binary_slices, flat_bytes, offsets_of
 
 # First bytes of all white space characters beyond ASCII. No cut is made before them, to be safe.
 _MAYBE_WHITE_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 512
-_SEPARATOR = " ~"
+_WORDS_PER_CALL = 4096
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 
 def _byte_class(members: str) -> np.ndarray:
@@ -48,13 +49,25 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_slices(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def _cuts_alike(tokenizer: Tokenizer) -> bool:
-    """Whether cutting beforehand leaves the pre-tokens as they are, tried on every kind of character around a cut."""
+def _pretokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+
+def _plain_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see each Latin letter, and a leading gap, where these stay within one pre-token."""
+    spellings = {}
+    if all(token.special for token in tokenizer.get_added_tokens_decoder().values()):
+        for before, character in [*product([""], " \n"), *product("a", _LATIN_LETTERS)]:
+            pieces = _pretokens(tokenizer, f"{before}{character}a")
+            if len(pieces) == 1 and pieces[0].startswith(before) and pieces[0].endswith("a"):
+                spellings[ord(character)] = pieces[0][len(before) : -1]
+    return spellings
 
-    def pretokens(text: str) -> list[str]:
-        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [pretoken for pretoken, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
+def _cuts_alike(tokenizer: Tokenizer) -> bool:
+    """Whether cutting beforehand leaves the pre-tokens as they are, tried on every kind of character around a cut."""
+    pretokens = partial(_pretokens, tokenizer)
     probe = "".join(map("".join, product("sS1.é \n", f" \n{string.punctuation}", "sS1.é \n")))
     pieces = _cut_into_words(pa.array([probe]))[0].cast(pa.string()).to_pylist()
     return tokenizer.pre_tokenizer is not None and pretokens(probe) == [*chain.from_iterable(map(pretokens, pieces))]
@@ -79,7 +92,9 @@ class WordMemo:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word, self._capacity_bytes = _cuts_alike(self._tokenizer), capacity_bytes
-        self._separator_ids = self._encoded([_SEPARATOR])[0]
+        self._spellings = _plain_spellings(self._tokenizer) if self._by_word else {}
+        gaps, letters = ("".join(c for c in kind if ord(c) in self._spellings) for kind in (" \n", _LATIN_LETTERS))
+        self._plain_word = f"^(?:{'|'.join(gaps)})?[{letters}]+$" if letters else "^$"
         self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,29 +121,25 @@ class WordMemo:
 
     def _learn(self, words: pa.Array, places: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Encode and remember the words at some places. Gives those places in another order, and their ids."""
-        # A piece that begins with a gap and a letter is encoded alike after any other piece.
-        can_follow = pc.match_substring_regex(words.take(places).cast(pa.string()), r"^[ \n]\pL[^~]*$")
-        can_follow = can_follow.to_numpy(zero_copy_only=False)
-        in_rows, alone = places[can_follow], places[~can_follow]
-        encoded = [*map(self._encode_row, _portions(words.take(in_rows)))]
-        encoded += map(self._encode_each, _portions(words.take(alone)))
-        places, ids = np.concatenate([in_rows, alone]), pa.chunked_array(encoded, pa.binary()).combine_chunks()
+        is_plain = pc.match_substring_regex(words.take(places).cast(pa.string()), self._plain_word)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain, others = places[is_plain], places[~is_plain]
+        encoded = [*map(self._encode_plain, _portions(words.take(plain)))]
+        encoded += map(self._encode_each, _portions(words.take(others)))
+        places, ids = np.concatenate([plain, others]), pa.chunked_array(encoded, pa.binary()).combine_chunks()
         if len(places):
             self._known = pa.concat_tables([self._known, pa.table({"word": words.take(places), "ids": ids})])
         return places, ids
 
-    def _encode_row(self, words: list[str]) -> pa.Array:
-        """Encode the words as one text with a separator after each, which costs half as much as one by one."""
-        ids = np.array(self._encoded([_SEPARATOR.join([*words, ""])])[0], np.int32)
-        ends = np.flatnonzero(ids[:, np.newaxis] == self._separator_ids)
-        if len(self._separator_ids) != 1 or len(ends) != len(words):
-            return self._encode_each(words)
-        return binary_slices(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+    def _encode_plain(self, words: list[str]) -> pa.Array:
+        """A word of plain letters is one pre-token, and can go straight to the model for much less."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words:
+            ids += [token.id for token in tokenize(word.translate(self._spellings))]
+            offsets.append(len(ids))
+        return binary_slices(np.array(ids, np.int32), np.array(offsets))
 
-    def _encode_each(self, words: list[str]) -> pa.Array:
-        ids = self._encoded(words)
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return binary_slices(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths))
-
-    def _encoded(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
