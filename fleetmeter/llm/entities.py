@@ -1,4 +1,4 @@
-"""Finding personal data and secrets in a text with one regular expression."""
+"""Finding personal data and secrets in a text with regular expressions."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,6 +7,8 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetmeter.llm.expressions import let
+
 # Common given names that are no ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (
@@ -33,12 +35,18 @@ _DOMAIN = r"(?:[\p{L}\p{N}-]++\.){1,8}\p{L}{2,}+"
 _CAPITALISED = r"(?:O['’]|Ma?c)?\p{Lu}\p{Ll}++"
 _SURNAME = f"{_CAPITALISED}(?:-{_CAPITALISED})?"
 _NO_LETTER_BEFORE = r"(?<!\p{L})"
+_NAME_START, _NAME_END = rf"(?=\p{{Lu}}){_NO_LETTER_BEFORE}", r"(?![\p{L}\p{N}])"
+_LOWER_CASE_WORD = r"(?<= )\p{Ll}++(?=[,.;:!?]?(?:\s|$))"
 # Each long look-behind follows a short one that nearly always fails, which keeps the search fast.
 _AFTER_SECRET_NAME = (
     r"""(?<=[=:"']|[=:] )(?<=(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)["']? ?[=:] ?["']?)"""
 )
-_AFTER_TITLE = rf"(?<={_NO_LETTER_BEFORE}(?:Mr|Mrs|Ms|Dr|Prof|Sr|Sra)\. )"
+_TITLES_WITH_STOP = "Mr|Mrs|Ms|Dr|Prof|Sr|Sra"
 _TITLES_WITHOUT_STOP = "Mr|Mrs|Ms|Dr|Herr|Frau|Madame|Monsieur|Señor|Señora"
+_AFTER_TITLE = rf"(?<={_NO_LETTER_BEFORE}(?:{_TITLES_WITH_STOP})\. )"
+_NO_TITLE = f"(?!(?:{_TITLES_WITH_STOP}|{_TITLES_WITHOUT_STOP}){_NAME_END})"
+# Initials and particles, which may stand between the words of a full name.
+_WITHIN_NAME = r"\p{Lu}\.|da|de|del|den|der|di|du|la|le|van|von"
 
 
 @dataclass(frozen=True)
@@ -56,7 +64,9 @@ class Detector:
     """Finds e-mail and IP addresses, phone, card, bank and social security numbers, secrets and names.
 
     Given names are those listed in ``given_names``, in groups of at least two names of one script and gender. A
-    surname is a capitalised word after a given name or a title.
+    surname is a capitalised word after a given name or a title. Once a text has given a full name, its words are
+    found wherever they stand in that text, as in "Dr. Ada Q. van Vexley ... Vexley's". A word that the text also
+    has in lower case is an ordinary one, and counts only directly after a given name or a title.
     """
 
     given_names: Mapping[tuple[str, str], Sequence[str]] = field(default_factory=lambda: GIVEN_NAMES)
@@ -67,22 +77,46 @@ class Detector:
         if too_few or len(set(names)) < len(names) or not all(map(str.isalpha, names)):
             raise ValueError("Given names must be distinct single words, at least two for each script and gender")
 
-    def mentions(self, text: Column) -> Column:
-        """Every mention of an entity, in order."""
-        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
+    def scan(self, text: Column) -> Column:
+        """All ``mentions`` of entities in order, and the ``gaps`` before, between and after them."""
+
+        def cut(pattern: Column) -> Column:
+            mentions = F.regexp_extract_all(text, pattern, 0)
+            return F.struct(mentions.alias("mentions"), F.split(text, pattern).alias("gaps"))
 
-    def gaps(self, text: Column) -> Column:
-        """What stands before, between and after the mentions."""
-        return F.split(text, self._pattern)
+        # The first alternative never matches. It keeps the group from matching everywhere if there are no names.
+        surnames = F.concat_ws("|", F.lit("(?!)"), self._surnames_in(text))
+        return let(F.concat(F.lit(f"{self._pattern}|{_NAME_START}(?:"), surnames, F.lit(f"){_NAME_END}")), cut)
 
     def has_mention(self, text: Column) -> Column:
         """Whether there is any mention. A null text has none."""
-        return F.coalesce(text.rlike(self._pattern), F.lit(False))
+        return F.coalesce(text.rlike(f"{self._pattern}|{self._full_name}"), F.lit(False))
 
     def kind_of(self, mention: Column) -> Column:
         """The first kind whose form the mention has."""
         return F.coalesce(*(F.when(mention.rlike(f"^(?:{form.pattern})$"), form.kind) for form in self._forms))
 
+    def _surnames_in(self, text: Column) -> Column:
+        """The distinct words of a text's full names, less those that it also has in lower case."""
+
+        def unusual_words(full_names: Column) -> Column:
+            words = F.regexp_extract_all(F.array_join(full_names, " "), F.lit(_CAPITALISED), 0)
+            ordinary = F.transform(F.regexp_extract_all(text, F.lit(_LOWER_CASE_WORD), 0), F.initcap)
+            return F.when(F.size(full_names) > 0, F.array_except(words, ordinary))
+
+        return let(F.regexp_extract_all(text, F.lit(self._full_name), 1), unusual_words)
+
+    @property
+    def _given(self) -> str:
+        return "|".join(chain.from_iterable(self.given_names.values()))
+
+    @property
+    def _full_name(self) -> str:
+        """A title or a given name, and as group 1 the up to three further words of the name."""
+        opening = rf"(?:{_TITLES_WITH_STOP})\.|{_TITLES_WITHOUT_STOP}|{self._given}"
+        further = f"(?: (?:{_WITHIN_NAME})){{0,6}} {_NO_TITLE}{_SURNAME}{_NAME_END}"
+        return f"{_NAME_START}(?:{opening})((?:{further}){{1,3}})"
+
     @property
     def _pattern(self) -> str:
         forms = "|".join(f"{form.before}(?:{form.pattern}){form.after}" for form in self._forms)
@@ -90,9 +124,8 @@ class Detector:
 
     @property
     def _forms(self) -> list[_Form]:
-        given = "|".join(chain.from_iterable(self.given_names.values()))
-        after_name = rf"(?<=\p{{Ll}} )(?<={_NO_LETTER_BEFORE}(?:{given}|{_TITLES_WITHOUT_STOP}) )"
-        capital, word_end, number_end = r"(?=\p{Lu})", r"(?![\p{L}\p{N}])", r"(?![A-Za-z0-9]|\.\d)"
+        after_name = rf"(?<=\p{{Ll}} )(?<={_NO_LETTER_BEFORE}(?:{self._given}|{_TITLES_WITHOUT_STOP}) )"
+        number_end = r"(?![A-Za-z0-9]|\.\d)"
         return [
             _Form("email", f"{_IN_MAILBOX}++@{_DOMAIN}", f"(?<!{_IN_MAILBOX})", ""),
             _Form("ipv4", rf"(?:{_OCTET}\.){{3}}{_OCTET}", r"(?=\d)(?<!\d\.)", number_end),
@@ -103,8 +136,8 @@ class Detector:
             _Form("phone", r"\+\d(?:[ ()-]{0,2}\d){8,14}", after=number_end),
             _Form("iban", r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
             _Form("secret", f"(?:{KEY_PREFIXES})[A-Za-z0-9_-]{{16,}}+"),
-            _Form("given_name", given, capital + _NO_LETTER_BEFORE, word_end),
-            _Form("surname", _SURNAME, f"{capital}(?:{_AFTER_TITLE}|{after_name})", word_end),
+            _Form("given_name", self._given, _NAME_START, _NAME_END),
+            _Form("surname", _SURNAME, f"{_NAME_START}(?:{_AFTER_TITLE}|{after_name}){_NO_TITLE}", _NAME_END),
             _Form("secret", r"(?=[A-Za-z/+_-]*+\d|[A-Za-z/+_-]{20})[A-Za-z0-9/+_-]{8,}+", _AFTER_SECRET_NAME),
         ]
 

@@ -95,10 +95,9 @@ def replace_personal_data(
     affected = docs.where(detector.has_mention(text)).select(
         F.monotonically_increasing_id().alias("number"),
         whole_row().withField(text_col, F.lit("")).alias("row"),
-        detector.mentions(text).alias("mentions"),
-        detector.gaps(text).alias("gaps"),
+        detector.scan(text).alias("scan"),
     )
-    found = cut_lineage(affected)
+    found = cut_lineage(affected).select("number", "row", "scan.*")
     joined = found.join(_replacements(found, key, detector), "number")
     pieces = F.zip_with("gaps", "entities.surrogate", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
     rewritten = unwrapped(joined, **{text_col: F.array_join(pieces, "")}, entities=F.col("entities"))
