@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.expressions import sha256_bytes, text_of, unwrapped, whole_row
+from fleetmeter.llm.repeats import keep_one_per_group
 from fleetmeter.llm.staging import stored
 from fleetmeter.runtime import shuffle_partitions
 
@@ -79,6 +80,6 @@ def mark_copies(
     # If the stages have shown that each digest stands for one text, the texts need not travel again.
     if groups.where(F.col("wanted").isNotNull()).count():
         members = members.where(F.coalesce("wanted", "content") == F.col("content"))
-    first_of_repeats = F.row_number().over(Window.partitionBy("digest", "id", "wanted").orderBy("lane")) == 1
-    kept = F.col("id").eqNullSafe(F.col("keep_id")) & first_of_repeats
-    return members.select(F.col("id").alias(id_col), "keep_id", "group_size", kept.alias("kept"), "digest")
+    marks = members.select("id", "keep_id", "group_size", F.expr("id <=> keep_id").alias("kept"), "digest", "wanted")
+    settled = keep_one_per_group(marks, "digest", "wanted")
+    return settled.select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", "digest")

@@ -16,11 +16,12 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.llm.components import connected_components
 from fleetmeter.llm.expressions import sha256_bytes, text_of, whole_row
+from fleetmeter.llm.repeats import keep_one_per_group
 from fleetmeter.llm.shingle_vectors import shingle_vectors, unpack
 from fleetmeter.llm.staging import stored
 from fleetmeter.llm.weighted_minhash import WeightedSampler, weighted_jaccard
@@ -163,9 +164,8 @@ def mark_near_copies(
     members, classes = _classes(docs, likeness, id_col, text_col)
     rows = docs.select(_row_key(id_col, text_col)).withColumn("digest", F.col("key.digest"))
     classed = rows.join(members, "digest").join(classes.withColumnRenamed("key", "keeper"), "root")
-    kept = (F.col("key") == F.col("keeper")) & (F.row_number().over(Window.partitionBy("key").orderBy("root")) == 1)
-    class_id = F.col("keeper.id").alias("class_id")
-    return stored(classed.select(F.col("key.id").alias(id_col), class_id, "class_size", kept.alias("kept")), "marks")
+    marks = classed.selectExpr("key.id", "keeper.id AS class_id", "class_size", "key = keeper AS kept", "root")
+    return keep_one_per_group(marks, "root").select(F.col("id").alias(id_col), "class_id", "class_size", "kept")
 
 
 def drop_near_copies(
@@ -175,5 +175,4 @@ def drop_near_copies(
     _, classes = _classes(docs, likeness, id_col, text_col)
     keepers = docs.select(whole_row(), _row_key(id_col, text_col)).join(classes, "key", "semi")
     other_columns = F.to_json(F.col("row").withField(text_col, F.col("row")[text_col].isNull()))
-    numbered = keepers.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy(other_columns)))
-    return numbered.where("repeat = 1").select("row.*")
+    return keepers.groupBy("key").agg(F.min_by("row", other_columns).alias("row")).select("row.*")
