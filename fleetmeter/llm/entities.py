@@ -28,6 +28,8 @@ GIVEN_NAMES = {
 # The beginnings that mark access keys of well-known services.
 KEY_PREFIXES = "AKIA|ASIA|gh[pousr]_|sk-|sk_live_|xox[abp]-"
 
+# No mention starts inside a word or with a short, plain word. Skipping those spares most of the search.
+_MENTION_START = r"(?<![A-Za-z0-9])(?![a-zß-ÿ]{0,19}+[.,]?\s)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _IN_MAILBOX = r"[\p{L}\p{N}._%+-]"
@@ -86,11 +88,12 @@ class Detector:
 
         # The first alternative never matches. It keeps the group from matching everywhere if there are no names.
         surnames = F.concat_ws("|", F.lit("(?!)"), self._surnames_in(text))
-        return let(F.concat(F.lit(f"{self._pattern}|{_NAME_START}(?:"), surnames, F.lit(f"){_NAME_END}")), cut)
+        before, after = f"{_MENTION_START}(?:{self._any_form}|{_NAME_START}(?:", f"){_NAME_END})"
+        return let(F.concat(F.lit(before), surnames, F.lit(after)), cut)
 
     def has_mention(self, text: Column) -> Column:
         """Whether there is any mention. A null text has none."""
-        return F.coalesce(text.rlike(f"{self._pattern}|{self._full_name}"), F.lit(False))
+        return F.coalesce(text.rlike(f"{_MENTION_START}(?:{self._any_form}|{self._full_name})"), F.lit(False))
 
     def kind_of(self, mention: Column) -> Column:
         """The first kind whose form the mention has."""
@@ -118,9 +121,8 @@ class Detector:
         return f"{_NAME_START}(?:{opening})((?:{further}){{1,3}})"
 
     @property
-    def _pattern(self) -> str:
-        forms = "|".join(f"{form.before}(?:{form.pattern}){form.after}" for form in self._forms)
-        return f"(?<![A-Za-z0-9])(?:{forms})"
+    def _any_form(self) -> str:
+        return "|".join(f"{form.before}(?:{form.pattern}){form.after}" for form in self._forms)
 
     @property
     def _forms(self) -> list[_Form]:
