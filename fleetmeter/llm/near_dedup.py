@@ -1,7 +1,8 @@
 """Near duplicates by weighted MinHash over TF-IDF shingles.
 
 Two texts are linked if they agree in a band of weighted samples and their weighted Jaccard similarity, computed
-exactly, reaches the threshold. Chains of links form classes. Boilerplate weighs little, so it links no texts.
+exactly, reaches the threshold. Chains of links form classes. Shingles that are commoner than the rest of their text, such as
+boilerplate, weigh less. Rarer ones weigh no more, so a near copy is found however many others there are.
 
 The pairs within a bucket are never all listed. Each member is first compared with one leader, which settles a
 family of any size in linear time. Two other members are compared only if they are still in different classes and
@@ -15,6 +16,7 @@ Of rows that repeat both id and text, one stays. An empty table gives an empty r
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,9 +26,11 @@ from fleetmeter.llm.expressions import sha256_bytes, text_of, whole_row
 from fleetmeter.llm.repeats import keep_one_per_group
 from fleetmeter.llm.shingle_vectors import shingle_vectors, unpack
 from fleetmeter.llm.staging import stored
-from fleetmeter.llm.weighted_minhash import WeightedSampler, weighted_jaccard
+from fleetmeter.llm.weighted_minhash import WeightedSampler, pair_similarities, weighted_jaccard
 
 _TILE_MEMBERS = 512
+# A member takes one place in a tile for each so many bytes of shingles, so that a tile of long texts fits in memory.
+_PLACE_BYTES = 8 << 10
 # Weights have single precision. Bounds allow for that, so that rounding never rules a link out.
 _SLACK = 1e-6
 
@@ -80,9 +84,26 @@ def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return stored(both.select("node", "other", measured.alias("similarity")), "similarities")
 
 
+def _links_in_tiles(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that reach the threshold. A vector travels once to a ``tile``, however many of its pairs it is in."""
+
+    def links(asked: pa.Table, members: pa.Table) -> pa.Table:
+        asked, members = asked.select(["node", "other"]).sort_by("node"), members.sort_by("node")
+        held = list(map(unpack, members["shingles"].to_pylist(), members["weights"].to_pylist()))
+        places = (np.searchsorted(members["node"].to_numpy(), end.to_numpy()) for end in asked.columns)
+        return asked.filter(pa.array(pair_similarities(held, *places) >= threshold))
+
+    asked = stored(pairs.groupBy("node", "other").agg(F.min("tile").alias("tile")), "open-pairs")
+    ends = asked.select(F.col("tile").alias("needed_in"), F.explode(F.array("node", "other")).alias("node"))
+    members = ends.distinct().join(vectors.select("node", "shingles", "weights"), "node")
+    tiles = asked.groupBy("tile").cogroup(members.groupBy("needed_in"))
+    return stored(tiles.applyInArrow(links, "node long, other long"), "further-links")
+
+
 def _followers(vectors: DataFrame) -> DataFrame:
     """All members of each bucket but its leader, ``other``: the most typical one, with the least private weight."""
-    members = vectors.select(F.explode("buckets").alias("bucket"), "node", "shared", "private")
+    placed = vectors.withColumn("places", F.ceil(F.octet_length("shingles") / _PLACE_BYTES))
+    members = placed.select(F.explode("buckets").alias("bucket"), "node", "shared", "private", "places")
     leader = F.min_by("node", F.struct(F.col("private") / F.col("shared"), "node"))
     sized = members.groupBy("bucket").agg(leader.alias("other"), F.count("*").alias("members"))
     leaders = stored(sized.where("members > 1").drop("members"), "bucket-leaders")
@@ -104,16 +125,16 @@ def _may_link(one: Column, other: Column, threshold: float) -> Column:
 
 
 def _open_pairs(followers: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of followers that might still join two classes.
+    """The pairs of followers that might still join two classes, each with the ``tile`` in which it met.
 
     Such a pair has a member outside the largest class of its bucket. Outsiders meet the members in tiles of a
     fixed size, so a large bucket is spread over many tasks.
     """
-    classes = followers.groupBy("bucket", "root").count()
+    classes = followers.groupBy("bucket", "root").agg(F.sum("places").alias("places"))
     buckets = classes.groupBy("bucket").agg(
-        F.max_by("root", F.struct("count", "root")).alias("largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_MEMBERS).alias("tile_rows"),
-        F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tile_columns"),
+        F.max_by("root", F.struct("places", "root")).alias("largest"),
+        F.ceil((F.sum("places") - F.max("places")) / _TILE_MEMBERS).alias("tile_rows"),
+        F.ceil(F.sum("places") / _TILE_MEMBERS).alias("tile_columns"),
     )
     members = followers.join(stored(buckets.where("tile_rows > 0"), "open-buckets"), "bucket")
     member = F.struct("node", "root", "shared", "private", "similarity", F.expr("root != largest").alias("outside"))
@@ -129,7 +150,8 @@ def _open_pairs(followers: DataFrame, threshold: float) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     met_once = ~other["outside"] | (one["node"] < other["node"])
     hopeful = tiles.where((one["root"] != other["root"]) & met_once & _may_link(one, other, threshold))
-    return hopeful.select(one["node"].alias("node"), other["node"].alias("other"))
+    tile = F.xxhash64("bucket", "tile_rows", "tile_columns").alias("tile")
+    return hopeful.select(tile, one["node"].alias("node"), other["node"].alias("other"))
 
 
 def link_classes(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -140,7 +162,7 @@ def link_classes(vectors: DataFrame, threshold: float) -> DataFrame:
     roots = connected_components(to_leaders.where(is_link).select("node", "other"))
 
     placed = stored(_with_roots(followers.join(to_leaders, ["node", "other"]), roots), "placed-members")
-    further = _measure(_open_pairs(placed, threshold), vectors).where(is_link).select("node", "other")
+    further = _links_in_tiles(_open_pairs(placed, threshold), vectors, threshold)
     return connected_components(roots.union(further)) if further.count() else roots
 
 

@@ -7,6 +7,9 @@ Hashes travel as packed arrays, and a shingle that is everywhere costs one entry
 
 A shingle that only one text has can never be matched, so all such shingles of a text are kept as one sum, its
 ``private`` weight. That changes no similarity.
+
+Rarity is measured against what is typical of the text itself. The more near copies a text has, the commoner its
+shingles are, so that by bare IDF a few edits would outweigh all that the copies have in common.
 """
 
 import math
@@ -118,6 +121,16 @@ class _Frequencies:
         return np.where(self._shingles[at] == shingles, self._counts[at], 1)
 
 
+def _relative_rarity(idf: np.ndarray, body_share: float) -> np.ndarray:
+    """Each IDF of a text over the mean IDF of its body, and at most 1.
+
+    The body is the commonest ``body_share`` of the shingles, which leaves out all edits of a near copy. An edit thus
+    weighs about as much as what it replaces, while boilerplate within a rarer text still weighs little.
+    """
+    body = np.sort(idf)[: max(1, math.ceil(body_share * len(idf)))]
+    return np.minimum(idf / body.mean(), 1) if len(idf) else idf
+
+
 def _vector(shingles: np.ndarray, weights: np.ndarray, is_shared: np.ndarray, sketch: Sketch) -> dict:
     """The shared shingles, followed by one of the private ones that carries the weight of them all."""
     private = weights[~is_shared].sum(keepdims=True).astype(np.float32)
@@ -137,7 +150,8 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, ske
     """The vectors of the texts that have at least the share ``min_shared`` of their weight in shared shingles.
 
     ``texts`` is a stored table of distinct texts in no particular order, with ``node`` numbering each file's rows
-    consecutively, and ``size`` in bytes. A shingle's weight is ``(1 + ln tf) * (1 + ln((1 + N) / (1 + df)))``.
+    consecutively, and ``size`` in bytes. A shingle's weight is ``(1 + ln tf) * min(1, idf / typical)``, where ``idf``
+    is ``1 + ln((1 + N) / (1 + df))`` and ``typical`` is its mean over the commonest ``min_shared`` of the text.
     The result has ``node``, the sums ``shared`` and ``private``, packed ``shingles`` and ``weights``, and the
     ``buckets`` that the sketch gives.
     """
@@ -159,7 +173,8 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, ske
         for node, text in zip(block["node"].to_pylist(), block["text"].to_pylist(), strict=True):
             shingles, counts = shingler().count(text)
             having = frequencies.of(shingles)
-            weights = (1 + np.log(counts)) * (1 + np.log((1 + corpus_texts) / (1 + having)))
+            idf = 1 + np.log((1 + corpus_texts) / (1 + having))
+            weights = (1 + np.log(counts)) * _relative_rarity(idf, min_shared)
             if len(shingles) and weights[having > 1].sum() >= min_shared * weights.sum():
                 vectors.append({"node": node, **_vector(shingles, weights, having > 1, sketch)})
         return pa.Table.from_pylist(vectors, _VECTOR)

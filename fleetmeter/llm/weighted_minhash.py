@@ -3,9 +3,11 @@
 A vector is a pair of arrays: distinct, well mixed 64-bit features and their positive weights.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from fleetmeter.llm.arrays import mixed
+from fleetmeter.llm.arrays import mixed, offsets_of, runs_of
 
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -19,6 +21,25 @@ def weighted_jaccard(one: Vector, other: Vector) -> float:
     return smaller / (one[1].sum(dtype=np.float64) + other[1].sum(dtype=np.float64) - smaller)
 
 
+def pair_similarities(vectors: Sequence[Vector], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """``weighted_jaccard`` for many pairs of places in a list of non-empty vectors. Sorted ``ones`` are fastest."""
+    features, codes = np.unique(np.concatenate([vector[0] for vector in vectors]), return_inverse=True)
+    weights = np.concatenate([vector[1] for vector in vectors])
+    lengths = np.array([len(vector[0]) for vector in vectors])
+    offsets = offsets_of(lengths)
+    own_weights, smaller = np.zeros(len(features), weights.dtype), np.empty(len(ones))
+    for start, size in zip(*runs_of(ones), strict=True):
+        own, partners = slice(offsets[ones[start]], offsets[ones[start] + 1]), others[start : start + size]
+        bounds = offsets_of(lengths[partners])
+        at = np.arange(bounds[-1]) + np.repeat(offsets[partners] - bounds[:-1], lengths[partners])
+        own_weights[codes[own]] = weights[own]
+        matched = np.minimum(own_weights[codes[at]], weights[at])
+        smaller[start : start + size] = np.add.reduceat(matched, bounds[:-1], dtype=np.float64)
+        own_weights[codes[own]] = 0
+    totals = np.add.reduceat(weights, offsets[:-1], dtype=np.float64)
+    return smaller / (totals[ones] + totals[others] - smaller)
+
+
 class WeightedSampler:
     """Draws samples from vectors. Two vectors give the same sample with the probability of their similarity."""
 

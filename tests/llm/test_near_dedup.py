@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from statistics import mean
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from fleetmeter.llm import near_dedup, queries, shingle_vectors
 from fleetmeter.llm.arrays import mixed
 from fleetmeter.llm.components import connected_components
 from fleetmeter.llm.near_dedup import drop_near_copies, link_classes, mark_near_copies
-from fleetmeter.llm.weighted_minhash import WeightedSampler, weighted_jaccard
+from fleetmeter.llm.weighted_minhash import WeightedSampler, pair_similarities, weighted_jaccard
 from tests.llm.corpora import ODD_ROWS, assert_clashes_kept, edited, numbered, odd_documents, prose
 from tests.support.builders import table
 
@@ -35,12 +36,18 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
         starts = range(max(len(words) - 4, 1) if words else 0)
         for shingle, count in Counter(tuple(words[at : at + 5]) for at in starts).items():
             holders[shingle].append((doc_id, 1 + math.log(count)))
-    for having in holders.values():
-        idf = 1 + math.log((1 + len(first_ids)) / (1 + len(having)))
-        for doc_id, tf in having:
-            totals[doc_id] += tf * idf
-        for (one, one_tf), (other, other_tf) in combinations(having, 2):
-            overlaps[one, other] += min(one_tf, other_tf) * idf
+    idfs = {shingle: 1 + math.log((1 + len(first_ids)) / (1 + len(having))) for shingle, having in holders.items()}
+    own_idfs = defaultdict(list)
+    for shingle, having in holders.items():
+        for doc_id, _ in having:
+            own_idfs[doc_id].append(idfs[shingle])
+    typical = {doc_id: mean(sorted(own)[: math.ceil(len(own) * 4 / 5)]) for doc_id, own in own_idfs.items()}
+    for shingle, having in holders.items():
+        weights = [(doc_id, tf * min(1, idfs[shingle] / typical[doc_id])) for doc_id, tf in having]
+        for doc_id, weight in weights:
+            totals[doc_id] += weight
+        for (one, one_weight), (other, other_weight) in combinations(weights, 2):
+            overlaps[one, other] += min(one_weight, other_weight)
     links = [pair for pair, both in overlaps.items() if both >= 0.8 * (totals[pair[0]] + totals[pair[1]] - both)]
     lowest = lowest_connected(first_ids.values(), links)
     return {doc_id: lowest[first_ids[text]] for doc_id, text in texts.items()}
@@ -73,6 +80,27 @@ def test_families_chains_and_boilerplate_over_many_blocks_and_tiles(spark, monke
     assert all(classes[doc_id] == doc_id for doc_id in range(len(texts) - 60, len(texts)))
 
 
+def test_near_copies_are_found_in_a_large_group_as_in_a_small_one(spark):
+    few, many = prose(150, 0), prose(150, 1)
+    texts = [few, edited(few, 3, 0), many, *(edited(many, 3, seed) for seed in range(1, 300))]
+    classes = dict(mark_near_copies(numbered(spark, texts)).select("doc_id", "class_id").collect())
+    assert [classes[doc_id] for doc_id in range(len(texts))] == [0] * 2 + [2] * 300
+
+
+def test_boilerplate_weighs_less_than_the_text_around_it(spark):
+    footer, article = prose(60, 0), prose(140, 1)
+    texts = [article, f"{article} {footer}", *(f"{prose(140, seed)} {footer}" for seed in range(2, 100))]
+    assert mark_near_copies(numbered(spark, texts)).where("NOT kept").collect() == [(1, 0, 2, False)]
+
+
+def test_many_pairs_at_once_have_the_similarities_of_single_pairs():
+    random, features = np.random.default_rng(0), mixed(np.arange(60, dtype=np.uint64))
+    vectors = [(random.permutation(features)[:size], random.random(size, np.float32) + 1) for size in (1, 9, 40, 60)]
+    ones, others = random.integers(len(vectors), size=(2, 50))
+    expected = [weighted_jaccard(vectors[one], vectors[other]) for one, other in zip(ones, others)]
+    assert pair_similarities(vectors, ones, others).tolist() == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_link_between_two_members_that_are_unlike_their_leader_is_found(spark):
     def vector(node, features):
         hashes, weights = mixed(np.array(features, np.uint64)), np.ones(len(features), np.float32)
