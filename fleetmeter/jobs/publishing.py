@@ -9,7 +9,7 @@ from fleetmeter.operators.series import OrderedSeries
 from fleetmeter.runtime import fixed_partitions
 from fleetmeter.schema import RECORD_FIELDS
 from fleetmeter.sources.avro_files import check_fits, read_avro, with_envelope, write_avro
-from fleetmeter.sources.catalog import BucketedTable
+from fleetmeter.sources.catalog import SHARE, BucketedTable
 from fleetmeter.sources.folders import subfolder
 from fleetmeter.sources.registry import RecordSchema
 
@@ -39,12 +39,13 @@ def compact_archive(archived: DataFrame, table: str, output: str, buckets: int |
     ``buckets`` as the session has shuffle partitions, unless told otherwise; pass the same number to adopt old files.
     """
     rest = [name for name in ("record_id", *RECORD_FIELDS) if name not in _POLL_KEY]
-    polls = archived.groupBy(*_POLL_KEY).agg(F.min(F.struct(*rest)).alias("first"), F.count("*").alias("archived_rows"))
-    history = polls.select(*_POLL_KEY, "first.*", "archived_rows").select(
-        "record_id", *RECORD_FIELDS, "archived_rows", utc_date("ts").alias("event_date")
-    )
     buckets = buckets or fixed_partitions(archived.sparkSession)
     target = BucketedTable(table, subfolder(output, "history"), "event_date", "deployment_id", _POLL_KEY, buckets)
+    arranged = target.arrange(archived.select(*_POLL_KEY, *rest, utc_date("ts").alias("event_date")))
+    polls = arranged.groupBy("event_date", SHARE, *_POLL_KEY).agg(
+        F.min(F.struct(*rest)).alias("first"), F.count("*").alias("archived_rows")
+    )
+    history = polls.select("*", "first.*").select("record_id", *RECORD_FIELDS, "archived_rows", "event_date")
     target.replace_partitions(history)
     return archived.sparkSession.table(table)
 

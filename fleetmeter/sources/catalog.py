@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetmeter.sources.folders import make_folder
 
+# The column that names the file of a partition that a row is meant for.
+SHARE = "_share"
+
+_ROWS_PER_FILE = 500_000
+
 
 @dataclass(frozen=True)
 class BucketedTable:
@@ -19,15 +24,27 @@ class BucketedTable:
     order: tuple[str, ...]
     buckets: int
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of each future file, its ``SHARE``, in one task. A large bucket gets several files.
+
+        Rows that are equal in ``order`` stay together, and a grouping that includes ``split_by`` and ``SHARE`` needs
+        no further shuffle. The rows are read twice, first only to count them.
+        """
+        # This is Spark's own bucket function.
+        bucketed = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(self.buckets)))
+        cell = [self.split_by, "_bucket"]
+        sizes = bucketed.groupBy(*cell).agg(F.ceil(F.count("*") / _ROWS_PER_FILE).alias("_files"))
+        sized = bucketed.join(sizes.where("_files > 1").hint("broadcast"), cell, "left")
+        file_no = F.pmod(F.xxhash64(*self.order), F.coalesce("_files", F.lit(1)))
+        share = file_no * self.buckets + F.col("_bucket")
+        return sized.select(*rows.columns, share.alias(SHARE)).repartition(self.split_by, SHARE)
+
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Write rows over the partitions that they cover. All other partitions stay as they are."""
+        """Write rows over the partitions that they cover, and leave all others. For few files, ``arrange`` them."""
         spark = rows.sparkSession
         if not spark.catalog.tableExists(self.name):
-            self._register(rows)
-        # This is Spark's own bucket function. A task thus writes few files, and a large bucket is shared out.
-        bucketed = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(self.buckets)))
-        balanced = bucketed.hint("rebalance", self.split_by, "_bucket")
-        balanced.select(*spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
+            self._register(rows.drop(SHARE))
+        rows.select(*spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
 
     def _register(self, rows: DataFrame) -> None:
         """Declare the table, taking in any partitions that an earlier session left at its path."""

@@ -12,6 +12,8 @@ from fleetmeter.sources.files import no_rows, read_partitions
 from fleetmeter.sources.folders import exists
 
 _FOLDERS = ("year", "month", "day", "hour")
+# Every line repeats all field names, so even gzip's fastest level removes most of the bytes.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class HourlyLake:
         time_column: The column that decides a row's folder: a timestamp, or epoch milliseconds.
         records_per_file: The most rows that one file may hold.
         is_sparse: Whether a task has too few rows to fill a file, so that a batch is gathered by hour first.
+        is_compressed: Whether new files are gzipped. Readers take both kinds, also side by side.
     """
 
     path: str
@@ -29,6 +32,7 @@ class HourlyLake:
     time_column: str
     records_per_file: int = 1_000
     is_sparse: bool = False
+    is_compressed: bool = False
 
     def write(self, rows: DataFrame) -> None:
         """Land a table. The hours that it covers are replaced, and all others are left as they are."""
@@ -69,6 +73,8 @@ class HourlyLake:
 
     def _replace(self, rows: DataFrame, folders: tuple[str, ...]) -> None:
         writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=self.records_per_file)
+        if self.is_compressed:
+            writer = writer.options(**_COMPRESSED)
         writer.partitionBy(*folders).json(self.path, mode="overwrite")
 
     @staticmethod
@@ -78,5 +84,5 @@ class HourlyLake:
 
 
 def raw_archive(path: str, records_per_file: int = HourlyLake.records_per_file) -> HourlyLake:
-    """The archive of telemetry records by poll time. ``record_id`` is null where the source had none."""
-    return HourlyLake(path, f"record_id bigint, {RECORD_SCHEMA}", "ts", records_per_file)
+    """The gzipped archive of telemetry records by poll time. ``record_id`` is null where the source had none."""
+    return HourlyLake(path, f"record_id bigint, {RECORD_SCHEMA}", "ts", records_per_file, is_compressed=True)

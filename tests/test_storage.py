@@ -1,5 +1,6 @@
 """Lakes, Avro files, the history table, and batch jobs that must be safe to run again."""
 
+import gzip
 import json
 import math
 
@@ -13,12 +14,13 @@ from fleetmeter.operators.rules import IDLE_WASTE, PLAYBOOK, idle_events
 from fleetmeter.plans import governance
 from fleetmeter.plans.governance_sql import IDLE_EVENTS
 from fleetmeter.schema import RECORD_FIELDS
+from fleetmeter.sources import catalog
 from fleetmeter.sources.avro_files import avro_source, write_avro
 from fleetmeter.sources.lake import raw_archive
 from fleetmeter.sources.registry import RecordSchema, SchemaError
 from fleetmeter.sources.sweeps import read_captures
 from fleetmeter.streaming.governance import GovernanceJob
-from tests.support.builders import avro_schema, log, millis, moment, record, series
+from tests.support.builders import avro_schema, log, millis, moment, record, series, settings
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 HOUR_S = 3_600
@@ -29,7 +31,17 @@ def files_below(folder):
     return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
 
 
+def lines_per_gzipped_file(folder):
+    return sorted(len(gzip.decompress(path.read_bytes()).splitlines()) for path in folder.rglob("part-*"))
+
+
 class TestLake:
+    def test_the_archive_takes_a_fraction_of_the_size_of_its_lines(self, spark, tmp_path):
+        records = [record(second) for second in range(1_200)]
+        raw_archive(str(tmp_path)).write(log(spark, records).coalesce(1))
+        assert lines_per_gzipped_file(tmp_path) == [200, 1_000]
+        assert sum(path.stat().st_size for path in tmp_path.rglob("part-*")) < len(json.dumps(records)) / 4
+
     def test_odd_values_survive_and_a_rewrite_replaces_only_its_hours(self, spark, tmp_path):
         odd = record(deployment_id=' "é推\n', model_id="", energy_mj=2**62 + 1)
         odd |= {"power_watts": math.nan, "fb_used_mib": -math.inf}
@@ -113,6 +125,25 @@ def test_history_table_replaces_only_the_dates_it_is_given(spark, tmp_path):
     assert (layout["event_date"], layout["deployment_id"]) == ((True, False), (False, True))
 
 
+def test_history_shuffles_whole_rows_once_and_shares_out_a_large_bucket(spark, tmp_path, monkeypatch, capsys):
+    replace_partitions = catalog.BucketedTable.replace_partitions
+
+    def explained(table, rows):
+        rows.explain()
+        replace_partitions(table, rows)
+
+    monkeypatch.setattr(catalog.BucketedTable, "replace_partitions", explained)
+    monkeypatch.setattr(catalog, "_ROWS_PER_FILE", 50)
+    records = [record(second, power_watts=watts) for watts in (9.0, 1.0) for second in range(100)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = publishing.compact_archive(log(spark, records), "shared_history", str(tmp_path), buckets=2)
+    kept = history.select("ts", "power_watts", "archived_rows").collect()
+    assert sorted(kept) == [(millis(second), 9, 2) for second in range(100)]
+    assert 1 < len(files_below(tmp_path)) <= 4
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning(" in line]
+    assert len(shuffles) == 2 and catalog.SHARE in shuffles[0] and "_bucket" in shuffles[1]
+
+
 def test_the_history_summary_is_not_tied_to_the_buckets(spark, tmp_path, capsys):
     history = publishing.compact_archive(log(spark, [record()]), "summed_history", str(tmp_path), buckets=2)
     publishing.daily_history(history).explain("formatted")

@@ -1,5 +1,6 @@
 """Continuous jobs give the batch result however their input is cut, and survive stops and failed batches."""
 
+import gzip
 import itertools
 import math
 import time
@@ -47,8 +48,10 @@ def test_governance_with_stops_and_a_crash_equals_the_backfill_of_its_own_archiv
     assert_same_tables(streamed, rebuilt)
     for name in ("alerts", "capacity_risk"):
         assert_same_rows(streamed.lake(name).read(spark).drop("hour_start"), streamed.table(name))
-    lake_files = list((tmp_path / "output" / "lakes").glob("*/year=2027/month=01/day=15/hour=0[78]/**/*.json"))
-    assert max(len(path.read_text().splitlines()) for path in lake_files) == 100
+    lake_files = list((tmp_path / "output" / "lakes").glob("*/year=2027/month=01/day=15/hour=0[78]/**/part-*"))
+    texts = [gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes() for path in lake_files]
+    assert max(len(text.splitlines()) for text in texts) == 100
+    assert all(path.name.endswith(".json.gz" if RAW_LAKE in path.parts else ".json") for path in lake_files)
 
 
 def test_a_late_row_counts_only_while_its_window_is_open(spark, inbox, output):
