@@ -1,21 +1,30 @@
 """Playing a stored log to a continuous job in several deliveries, in the order in which its rows arrived."""
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmeter.functions.clock import HOUR_MS, floor_ms
 from fleetmeter.operators.selection import arrived_between
+from fleetmeter.runtime import run_together
 from fleetmeter.schema import as_schema
 from fleetmeter.sources.files import FileSource
-from fleetmeter.sources.folders import exists, make_folder, subfolder
+from fleetmeter.sources.folders import exists, make_folder, rename, subfolder
 from fleetmeter.streaming.job import StreamJob
 
 # Arrival times in epoch milliseconds: from the first up to, but without, the second.
 Span = tuple[int, int]
 
+# A log is in arrival order, so one span lies in few splits and would leave most cores idle.
+_SPANS_AT_ONCE = 8
+# One task reads a whole row group. Small ones let all cores share a delivery, however few files it has.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -44,8 +53,24 @@ class Replay:
 
     def play(self, job: StreamJob, spans: Iterable[Span]) -> None:
         """Deliver each span's rows and let the job catch up. Spans that were delivered before are not doubled."""
+        remaining = iter(spans)
+        while upcoming := list(islice(remaining, _SPANS_AT_ONCE)):
+            prepared = self._prepare(upcoming)
+            for start, _ in upcoming:
+                if start in prepared:
+                    rename(self.log.sparkSession, prepared.pop(start), self._delivery(start))
+                job.catch_up()
+
+    def _delivery(self, start: int) -> str:
+        return subfolder(self.inbox, f"from-{start}")
+
+    def _prepare(self, spans: list[Span]) -> dict[int, str]:
+        """Write undelivered spans side by side, under names that Spark's readers skip. Gives each start's folder."""
+        spark, folders, writes = self.log.sparkSession, {}, []
         for start, end in spans:
-            folder = subfolder(self.inbox, f"from-{start}")
-            if not exists(self.log.sparkSession, subfolder(folder, "_SUCCESS")):
-                arrived_between(self.log, start, end).write.parquet(folder, mode="overwrite")
-            job.catch_up()
+            if start not in folders and not exists(spark, self._delivery(start)):
+                folders[start] = subfolder(self.inbox, f"_prepared-{uuid.uuid4().hex}")
+                writer = arrived_between(self.log, start, end).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+                writes.append(partial(writer.parquet, folders[start]))
+        run_together(spark, writes)
+        return folders

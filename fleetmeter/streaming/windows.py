@@ -23,6 +23,9 @@ from fleetmeter.runtime import cached, run_together
 from fleetmeter.sources.job_folder import CLOCKS, OPEN_WINDOWS, SERIES_STATES, WINDOWS_QUERY
 from fleetmeter.streaming.job import DRAIN_MARKER, Query, WindowedJob
 
+# Up to so many late windows are sent to the rows of a batch, which then need no shuffle.
+_MAX_BROADCAST_WINDOWS = 250_000
+
 
 class ClosedWindowJob(WindowedJob):
     """Publish each window once, when its deployment's rows have passed its end by the lateness bound.
@@ -71,7 +74,9 @@ class ClosedWindowJob(WindowedJob):
         with cached(summaries) as fresh:
             pending = fresh.unionByName(still_open.withColumn("counts", F.lit(True)), allowMissingColumns=True)
             judged, fate = with_fates(pending, self._move_clocks(fresh, batch_id)), F.col("fate")
-            closed, stay_open = (self._merge(judged.where(F.col("counts") & (fate == one))) for one in (CLOSED, OPEN))
+            closing, staying = (judged.where(F.col("counts") & (fate == one)) for one in (CLOSED, OPEN))
+            # One shuffle by window serves both the merge per GPU and the sum over a window's GPUs that follows it.
+            closed, stay_open = self._merge(closing.repartition(*WINDOW_KEY)), self._merge(staying)
             writes = [
                 partial(self._publish, closed, batch_id),
                 partial(self.store.carry, OPEN_WINDOWS, stay_open, batch_id),
@@ -90,8 +95,9 @@ class ClosedWindowJob(WindowedJob):
         return self.store.carried(CLOCKS, CLOCK_SCHEMA, batch_id)
 
     def _keep_late(self, rows: DataFrame, late_windows: DataFrame, batch_id: int) -> None:
-        if not late_windows.isEmpty():
-            late = rows.join(late_windows, list(WINDOW_KEY), "semi")
+        if count := late_windows.count():
+            keys = late_windows.hint("broadcast") if count <= _MAX_BROADCAST_WINDOWS else late_windows
+            late = rows.join(keys, list(WINDOW_KEY), "semi")
             self.store.late_records.append(late.select("record_id", "deployment_id", "gpu_uuid", "ts"), batch_id)
 
     @contextmanager
