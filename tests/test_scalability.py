@@ -6,10 +6,12 @@ from unittest.mock import Mock
 import pytest
 
 from fleetmeter import runtime
+from fleetmeter.jobs.governance import window_figures
 from fleetmeter.operators.selection import arrived_between, select_deployments
 from fleetmeter.plans import fleet, models, records, scrapes, sweeps, waste, windows
 from fleetmeter.sources.files import load_table
-from tests.support.builders import settings
+from fleetmeter.streaming.windows import ClosedWindowJob
+from tests.support.builders import as_log, record, settings
 
 # Shuffles by key. Only the first of each query ever carries anything like raw rows.
 SHUFFLES = {
@@ -70,3 +72,16 @@ def test_scratch_data_goes_to_the_shared_folder_and_a_cluster_must_name_one(spar
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(cluster)
+
+
+def test_closing_windows_takes_one_shuffle_for_the_merge_and_the_sum_over_gpus(spark, inbox, output, capsys):
+    plans = []
+
+    class ExplainedJob(ClosedWindowJob):
+        def _publish(self, closed, batch_id):
+            plans.extend(plan_of(rows, capsys) for rows in (closed, window_figures(closed)))
+
+    inbox.deliver(as_log([record(0), record(60)]))
+    ExplainedJob(spark, inbox.source, output).drain()
+    merged, summed = plans
+    assert summed.count("hashpartitioning(") == merged.count("hashpartitioning(")
