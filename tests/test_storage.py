@@ -160,6 +160,15 @@ def test_a_second_backfill_replaces_the_first(spark, tmp_path):
     assert counts.select("windows", "waste_windows", "actions").collect() == [(1, 0, 0)]
 
 
+def test_a_backfill_reads_plain_and_gzipped_files_side_by_side(spark, tmp_path):
+    archive = raw_archive(str(tmp_path / "archive"))
+    archive.write(log(spark, [record(0)]))
+    (gzipped,) = (tmp_path / "archive").rglob("*.json.gz")
+    gzipped.with_name("plain.json").write_text(json.dumps(record(15)))
+    counts = backfill(spark, archive.path, str(tmp_path / "output")).hourly_counts()
+    assert counts.select("windows").collect() == [(2,)]
+
+
 def test_hourly_loads_resume_and_leave_untouched_hours_alone(spark, tmp_path):
     def merge(records):
         merged = incremental.merge_hourly_loads(spark, log(spark, records), str(tmp_path))
