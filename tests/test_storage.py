@@ -20,7 +20,7 @@ from fleetmeter.sources.lake import raw_archive
 from fleetmeter.sources.registry import RecordSchema, SchemaError
 from fleetmeter.sources.sweeps import read_captures
 from fleetmeter.streaming.governance import GovernanceJob
-from tests.support.builders import avro_schema, log, millis, moment, record, series, settings
+from tests.support.builders import as_log, avro_schema, log, millis, moment, record, series, settings
 from tests.support.compare import assert_same_rows, rows_of, run_sql
 
 HOUR_S = 3_600
@@ -70,6 +70,13 @@ class TestLake:
         assert all("hour=08" in path for path in within.inputFiles())
 
 
+def test_the_stream_gzips_its_archive_and_keeps_the_cap_per_file(spark, inbox, output, tmp_path):
+    inbox.deliver(as_log(record(second) for second in range(1_200)))
+    job = GovernanceJob(spark, inbox.source, output, tables=(), lakes=["telemetry"]).catch_up()
+    assert lines_per_gzipped_file(tmp_path / "output" / "lakes") == [200, 1_000]
+    assert job.store.lake("telemetry").read(spark).select("record_id").distinct().count() == 1_200
+
+
 def test_a_damaged_line_fails_whatever_reads_it(spark, tmp_path):
     # A record that is cut off on purpose.
     cut_off = json.dumps(record())[:-9]
