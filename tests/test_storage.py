@@ -61,6 +61,18 @@ class TestLake:
         assert folders == {"day=14/hour=23", "day=15/hour=00"}
         assert lake.read_range(spark, 0, 1).isEmpty()
 
+    def test_a_cut_off_gzip_file_fails_only_the_ranges_that_touch_it(self, spark, tmp_path):
+        lake = raw_archive(str(tmp_path))
+        lake.write(log(spark, [record(0)]))
+        (whole,) = tmp_path.rglob("*.json.gz")
+        next_hour = whole.parent.with_name("hour=09")
+        next_hour.mkdir()
+        # This file is made up for the test, and cut off on purpose.
+        (next_hour / whole.name).write_bytes(gzip.compress(json.dumps(record(HOUR_S)).encode())[:-30])
+        assert lake.read_range(spark, millis(0), millis(HOUR_S)).select("ts").collect() == [(millis(0),)]
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            lake.read_range(spark, millis(0), millis(HOUR_S + 1)).collect()
+
     def test_a_streamed_lake_is_read_by_hour_and_a_replay_doubles_nothing(self, spark, tmp_path):
         lake = raw_archive(str(tmp_path))
         for batch_id in (0, 1, 1):
