@@ -6,13 +6,15 @@ boilerplate, weigh less. Rarer ones weigh no more, so a near copy is found howev
 
 The pairs within a bucket are never all listed. Each member is first compared with one leader, which settles a
 family of any size in linear time. Two other members are compared only if they are still in different classes and
-no bound rules their link out. The bounds are exact, so the classes are those that comparing all pairs would give.
+no bound rules their link out. A member that could reach the threshold only with the help of a rare shingle meets
+just the others that have it. The bounds are exact, so the classes are those that comparing all pairs would give.
 
 Copies of a text count once in the document frequencies, and always share a class. A null text is empty. A text
 without words is like no other text. Of each class the row with the smallest id stays; a null id is the largest.
 Of rows that repeat both id and text, one stays. An empty table gives an empty result.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,7 +28,7 @@ from fleetmeter.llm.expressions import sha256_bytes, text_of, whole_row
 from fleetmeter.llm.repeats import keep_one_per_group
 from fleetmeter.llm.shingle_vectors import shingle_vectors, unpack
 from fleetmeter.llm.staging import stored
-from fleetmeter.llm.weighted_minhash import WeightedSampler, pair_similarities, weighted_jaccard
+from fleetmeter.llm.weighted_minhash import WeightedSampler, pair_similarities, prefix_of, weighted_jaccard
 
 _TILE_MEMBERS = 512
 # A member takes one place in a tile for each so many bytes of shingles, so that a tile of long texts fits in memory.
@@ -85,17 +87,19 @@ def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _links_in_tiles(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs that reach the threshold. A vector travels once to a ``tile``, however many of its pairs it is in."""
+    """The pairs that agree in a band and reach the threshold. A vector travels only once to each ``tile``."""
 
     def links(asked: pa.Table, members: pa.Table) -> pa.Table:
         asked, members = asked.select(["node", "other"]).sort_by("node"), members.sort_by("node")
         held = list(map(unpack, members["shingles"].to_pylist(), members["weights"].to_pylist()))
-        places = (np.searchsorted(members["node"].to_numpy(), end.to_numpy()) for end in asked.columns)
-        return asked.filter(pa.array(pair_similarities(held, *places) >= threshold))
+        ones, others = (np.searchsorted(members["node"].to_numpy(), end.to_numpy()) for end in asked.columns)
+        buckets = np.array(members["buckets"].to_pylist())
+        agree = (buckets[ones] == buckets[others]).any(axis=1)
+        return asked.filter(pa.array(agree & (pair_similarities(held, ones, others) >= threshold)))
 
     asked = stored(pairs.groupBy("node", "other").agg(F.min("tile").alias("tile")), "open-pairs")
     ends = asked.select(F.col("tile").alias("needed_in"), F.explode(F.array("node", "other")).alias("node"))
-    members = ends.distinct().join(vectors.select("node", "shingles", "weights"), "node")
+    members = ends.distinct().join(vectors.select("node", "shingles", "weights", "buckets"), "node")
     tiles = asked.groupBy("tile").cogroup(members.groupBy("needed_in"))
     return stored(tiles.applyInArrow(links, "node long, other long"), "further-links")
 
@@ -114,11 +118,68 @@ def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _unsettled(followers: DataFrame) -> DataFrame:
+    """The followers of buckets with several classes, with the ``crowd`` and the ``lightest`` total in those buckets."""
+    buckets = followers.groupBy("bucket").agg(
+        (F.min("root") != F.max("root")).alias("is_mixed"),
+        F.count("*").alias("crowd"),
+        F.min("total").alias("lightest"),
+    )
+    members = followers.join(stored(buckets.where("is_mixed"), "mixed-buckets"), "bucket")
+    return members.groupBy("node", "root", "places", "total").agg(
+        F.sum("crowd").alias("crowd"), F.min("lightest").alias("lightest")
+    )
+
+
+def _prefixes(nodes: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Each ``shingle`` that could be the rarest one that a node shares with a near copy, and the ``rest`` from it on.
+
+    A node's ``crowd`` is divided evenly among its rows.
+    """
+
+    def unfold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = map(unpack, batch["shingles"].to_pylist(), batch["weights"].to_pylist())
+            found = list(map(prefix_of, held, batch["shared"].to_pylist(), batch["needed"].to_pylist()))
+            shingles, rests = map(np.concatenate, zip(*found, strict=True))
+            lengths = np.array([len(prefix[0]) for prefix in found])
+            owners = np.repeat(np.arange(len(found)), lengths)
+            own = {name: batch[name].take(owners) for name in ("node", "root", "places", "total")}
+            crowds = batch["crowd"].to_numpy()[owners] / lengths[owners]
+            yield pa.record_batch({**own, "crowd": crowds, "shingle": shingles.view(np.int64), "rest": rests})
+
+    # A similarity of t takes an overlap of t / (1 + t) of both totals, and a partner at least t times as heavy.
+    least, total = threshold - _SLACK, F.col("total")
+    needed = least / (1 + least) * (total + F.greatest("lightest", least * total))
+    whole = nodes.withColumn("needed", needed).join(vectors.select("node", "shared", "shingles", "weights"), "node")
+    schema = "node long, root long, places long, total double, crowd double, shingle long, rest double"
+    return stored(whole.mapInArrow(unfold, schema), "prefixes")
+
+
+def _narrowed(followers: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Smaller buckets in which every link between two classes still meets, matching at most either one's ``rest``.
+
+    A pair meets by the rarest shingle that it shares. A rare shingle is a bucket of its own. Where that would make
+    more pairs than its holders have in their bands, it counts as common, and they meet in the buckets of their bands.
+    A follower that cannot reach the threshold by common shingles alone leaves those.
+    """
+    prefixes = _prefixes(_unsettled(followers), vectors, threshold)
+    shingles = prefixes.groupBy("shingle").agg(
+        (F.min("root") != F.max("root")).alias("is_mixed"), (F.count("*") < F.avg("crowd")).alias("is_rare")
+    )
+    held = prefixes.join(stored(shingles.where("is_mixed"), "mixed-shingles"), "shingle")
+    common = held.where("NOT is_rare").groupBy("node").agg(F.max("rest").alias("rest"))
+    # The holders of a shingle have no leader. Equal similarities rule nothing out.
+    rare = held.where("is_rare").withColumns({"bucket": F.col("shingle"), "similarity": F.lit(0.0)})
+    columns = "bucket", "node", "root", "places", "total", "rest", "similarity"
+    return stored(followers.join(common, "node").select(*columns).union(rare.select(*columns)), "narrowed-members")
+
+
 def _may_link(one: Column, other: Column, threshold: float) -> Column:
     """Whether neither of two upper bounds on the similarity of two followers lies below the threshold."""
-    # At best, all shared weight of the lighter text is matched.
-    together = F.greatest(one["shared"], other["shared"]) + one["private"] + other["private"]
-    by_weight = F.least(one["shared"], other["shared"]) / together
+    # At best, all of the lighter rest is matched.
+    matched = F.least(one["rest"], other["rest"])
+    by_weight = matched / (one["total"] + other["total"] - matched)
     # One minus the similarity is a metric, so the distances to the leader obey the triangle inequality.
     by_leader = 1 - F.abs(one["similarity"] - other["similarity"])
     return F.least(by_weight, by_leader) >= threshold - _SLACK
@@ -137,7 +198,7 @@ def _open_pairs(followers: DataFrame, threshold: float) -> DataFrame:
         F.ceil(F.sum("places") / _TILE_MEMBERS).alias("tile_columns"),
     )
     members = followers.join(stored(buckets.where("tile_rows > 0"), "open-buckets"), "bucket")
-    member = F.struct("node", "root", "shared", "private", "similarity", F.expr("root != largest").alias("outside"))
+    member = F.struct("node", "root", "total", "rest", "similarity", F.expr("root != largest").alias("outside"))
 
     def tiled(rows: DataFrame, name: str, dealt_over: str, copied_over: str) -> DataFrame:
         own = F.pmod(F.xxhash64("node"), F.col(dealt_over)).alias(dealt_over)
@@ -155,14 +216,18 @@ def _open_pairs(followers: DataFrame, threshold: float) -> DataFrame:
 
 
 def link_classes(vectors: DataFrame, threshold: float) -> DataFrame:
-    """From vectors with ``buckets``: the ``root`` of every ``node`` that is linked to a lower one by some chain."""
+    """From vectors with ``buckets``: the ``root`` of every ``node`` that is linked to a lower one by some chain.
+
+    All vectors must list their shared shingles in the same order. Rarest first leaves the fewest pairs to compare.
+    """
     is_link = F.col("similarity") >= threshold
     followers = _followers(vectors)
     to_leaders = _measure(followers.select("node", "other"), vectors)
     roots = connected_components(to_leaders.where(is_link).select("node", "other"))
 
     placed = stored(_with_roots(followers.join(to_leaders, ["node", "other"]), roots), "placed-members")
-    further = _links_in_tiles(_open_pairs(placed, threshold), vectors, threshold)
+    narrowed = _narrowed(placed.withColumn("total", F.col("shared") + F.col("private")), vectors, threshold)
+    further = _links_in_tiles(_open_pairs(narrowed, threshold), vectors, threshold)
     return connected_components(roots.union(further)) if further.count() else roots
 
 

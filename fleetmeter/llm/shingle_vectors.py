@@ -153,7 +153,7 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, ske
     consecutively, and ``size`` in bytes. A shingle's weight is ``(1 + ln tf) * min(1, idf / typical)``, where ``idf``
     is ``1 + ln((1 + N) / (1 + df))`` and ``typical`` is its mean over the commonest ``min_shared`` of the text.
     The result has ``node``, the sums ``shared`` and ``private``, packed ``shingles`` and ``weights``, and the
-    ``buckets`` that the sketch gives.
+    ``buckets`` that the sketch gives. Shared shingles are listed rarest first, and equally rare ones by their hash.
     """
     spark = texts.sparkSession
     limit_arrow_batches(spark)
@@ -176,7 +176,8 @@ def shingle_vectors(texts: DataFrame, shingle_words: int, min_shared: float, ske
             idf = 1 + np.log((1 + corpus_texts) / (1 + having))
             weights = (1 + np.log(counts)) * _relative_rarity(idf, min_shared)
             if len(shingles) and weights[having > 1].sum() >= min_shared * weights.sum():
-                vectors.append({"node": node, **_vector(shingles, weights, having > 1, sketch)})
+                order = np.argsort(having, kind="stable")
+                vectors.append({"node": node, **_vector(shingles[order], weights[order], having[order] > 1, sketch)})
         return pa.Table.from_pylist(vectors, _VECTOR)
 
     asked = blocks.drop("node").mapInArrow(ask, f"range long, {_COUNTS}")

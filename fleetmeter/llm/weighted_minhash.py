@@ -40,6 +40,15 @@ def pair_similarities(vectors: Sequence[Vector], ones: np.ndarray, others: np.nd
     return smaller / (totals[ones] + totals[others] - smaller)
 
 
+def prefix_of(vector: Vector, shared: float, needed: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features at which an overlap of ``needed`` can still begin, and the weight left from each of them on.
+
+    Only the first ``shared`` of the vector's weight can be matched at all.
+    """
+    rests = shared - np.cumsum(vector[1], dtype=np.float64) + vector[1]
+    return vector[0][rests >= needed], rests[rests >= needed]
+
+
 class WeightedSampler:
     """Draws samples from vectors. Two vectors give the same sample with the probability of their similarity."""
 

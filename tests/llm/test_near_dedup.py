@@ -87,6 +87,39 @@ def test_near_copies_are_found_in_a_large_group_as_in_a_small_one(spark):
     assert [classes[doc_id] for doc_id in range(len(texts))] == [0] * 2 + [2] * 300
 
 
+def test_members_on_the_fringe_of_a_family_are_not_paired_with_all_of_it(spark, monkeypatch):
+    def variant(*edits):
+        words = prose(150, 0).split()
+        for edit in edits:
+            words[5 + 5 * (edit % 28)] = f"new{edit}"
+        return " ".join(words)
+
+    def counted(*arguments, open_pairs=near_dedup._open_pairs):
+        listed.append((pairs := open_pairs(*arguments)).count())
+        return pairs
+
+    listed = []
+    monkeypatch.setattr(near_dedup, "_open_pairs", counted)
+    # Four edits are one too many. Only an even text of the fringe has a close one with one of its edits and no other.
+    fringe = [variant(*range(4 * n, 4 * n + 4)) for n in range(100)]
+    close = [variant(4 * n, 4 * n + 2_805) if n % 2 else variant(4 * n) for n in range(100)]
+    texts = [variant(), *close, *fringe]
+    classes = assert_equals_brute_force(mark_near_copies(numbered(spark, texts)), dict(enumerate(texts)))
+    assert [classes[101 + n] for n in range(100)] == [101 + n if n % 2 else 0 for n in range(100)]
+    assert 0 < sum(listed) < 5 * len(texts)
+
+
+def test_a_family_without_its_original_whose_members_share_edits_and_differ_in_length(spark):
+    random, texts = Random(0), []
+    for _ in range(250):
+        words = prose(120, 0).split()
+        for at in random.sample(range(120), random.randint(3, 5)):
+            words[at] = random.choice(["", "one", "two words"])
+        texts.append(" ".join(words[: random.randint(105, 120)]))
+    classes = assert_equals_brute_force(mark_near_copies(numbered(spark, texts)), dict(enumerate(texts)))
+    assert 1 < len(set(classes.values())) < len(set(texts))
+
+
 def test_boilerplate_weighs_less_than_the_text_around_it(spark):
     footer, article = prose(60, 0), prose(140, 1)
     texts = [article, f"{article} {footer}", *(f"{prose(140, seed)} {footer}" for seed in range(2, 100))]
